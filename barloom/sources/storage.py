@@ -1,0 +1,182 @@
+"""Locations on the cluster's file system, and scratch tables that cut lineage."""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cached_property
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_scoped_scratch: ContextVar[list[Location] | None] = ContextVar("scoped_scratch", default=None)
+
+
+class Location:
+    """A file or folder on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: object):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: object) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def __str__(self) -> str:
+        return self.path
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
+    def exists(self) -> bool:
+        """Whether anything lies here."""
+        return self._fs.exists(self._hadoop_path)
+
+    def make_folder(self) -> Location:
+        """Create this folder and its parents if they are missing."""
+        self._fs.mkdirs(self._hadoop_path)
+        return self
+
+    def names(self) -> list[str]:
+        """The names directly inside this folder; none if it is missing."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
+
+    def fingerprint(self) -> str:
+        """A digest of path, size, file count and modification time, which changes when the data does."""
+        summary = self._fs.getContentSummary(self._hadoop_path)
+        modified = self._fs.getFileStatus(self._hadoop_path).getModificationTime()
+        facts = (self.path, summary.getLength(), summary.getFileCount(), modified)
+        return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a location that must not exist yet."""
+        if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"cannot move {self} to {target}")
+
+    def read_json(self) -> Any:
+        """The value in a small JSON file."""
+        stream = self._fs.open(self._hadoop_path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_json(self, value: Any) -> None:
+        """Create a small JSON file that appears complete or not at all."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft._hadoop_path, False)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+
+class Journal:
+    """Numbered JSON records in a folder. The newest one is the truth; none is ever changed."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self.length = self._count()
+
+    def _record(self, number: int) -> Location:
+        return self._folder / f"{number:08d}.json"
+
+    def _count(self) -> int:
+        """Records are numbered without gaps, so a doubling search finds the end without a listing."""
+        present, absent = 0, 1
+        while self._record(absent).exists():
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._record(middle).exists() else (present, middle)
+        return present
+
+    def read(self, number: int) -> Any:
+        """The record with this number, counted from 1."""
+        return self._record(number).read_json()
+
+    def latest(self) -> Any:
+        """The newest record, or None."""
+        return self.read(self.length) if self.length else None
+
+    def append(self, record: Any) -> None:
+        """Add a record; fails if another writer added one since this journal was opened."""
+        self._record(self.length + 1).create_json(record)
+        self.length += 1
+
+
+def checkpoint_root(spark: SparkSession) -> Location:
+    """The shared folder that the session names for checkpoints.
+
+    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="barloom-"))
+        root = context.getCheckpointDir()
+    return Location(spark, root)
+
+
+def new_folder(spark: SparkSession) -> Location:
+    """An unused location under the checkpoint folder."""
+    return checkpoint_root(spark) / f"barloom-{uuid.uuid4().hex}"
+
+
+def session_folder(spark: SparkSession) -> Location:
+    """A new, empty folder that is removed when the application ends."""
+    folder = new_folder(spark).make_folder()
+    folder._fs.deleteOnExit(folder._hadoop_path)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table on shared storage and read them back.
+
+    The result survives the loss of executors, has no lineage, and has a known size, from which Spark
+    decides whether a join may broadcast it. It lasts until the enclosing ``scratch_scope`` ends, or
+    else as long as the application.
+    """
+    spark = rows.sparkSession
+    table = new_folder(spark)
+    rows.write.parquet(table.path)
+    scope = _scoped_scratch.get()
+    if scope is None:
+        table._fs.deleteOnExit(table._hadoop_path)
+    else:
+        scope.append(table)
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch tables that ``materialize`` made inside."""
+    tables: list[Location] = []
+    token = _scoped_scratch.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for table in tables:
+            table._fs.delete(table._hadoop_path, True)
