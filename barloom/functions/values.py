@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from fractions import Fraction
 
 
@@ -17,6 +17,16 @@ def array(items: Iterable[object]) -> str:
     return f"array({', '.join(map(str, items))})"
 
 
+def struct(**fields: str) -> str:
+    """A struct of the given named expressions."""
+    return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """A schema as text, from column names and types."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
 def is_finite(x: str) -> str:
     """False for NaN too, which Spark orders above infinity."""
     return f"(abs({x}) < double('inf'))"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 # Stands for the partitioning and order of a series; the series fills it in.
 SERIES = "{series}"
 
@@ -46,6 +49,24 @@ def rolling(function: str, x: str, rows: int, skip: int = 0) -> str:
     return f"if({full}, {trailing(f'{function}({x})', rows, skip)}, NULL)"
 
 
+def rolling_sums_and_deviations(x: str, lengths: Sequence[int], total: str, deviation: str) -> list[dict[str, str]]:
+    """Stages that add the sum and the sample deviation of several trailing windows, null unless full.
+
+    Columns are named by prefix and length. Spark aggregates a sliding frame afresh for every row, so
+    only one short frame slides and the windows are pieced together from its earlier results.
+    """
+    step = math.gcd(*lengths)
+    offsets = range(0, max(lengths), step)
+    pieces = {f"{name}{offset}": previous(name, offset) for offset in offsets for name in ("_sum", "_variance")}
+    totals, deviations = {}, {}
+    for n in lengths:
+        totals[f"{total}{n}"] = " + ".join(f"_sum{offset}" for offset in offsets[: n // step])
+        gaps = {offset: f"(_sum{offset} * {1 / step}D - {total}{n} * {1 / n}D)" for offset in offsets[: n // step]}
+        spread = " + ".join(f"_variance{offset} + {gap} * {gap}" for offset, gap in gaps.items())
+        deviations[f"{deviation}{n}"] = f"sqrt(({spread}) * {step} / {n - 1})"
+    return [{"_sum": rolling("sum", x, step), "_variance": trailing(f"var_pop({x})", step)}, pieces, totals, deviations]
+
+
 def rolling_correlation(x: str, y: str, rows: int) -> str:
     """Pearson correlation of the last ``rows`` pairs; null if one is missing or a side is constant."""
 

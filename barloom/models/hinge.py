@@ -8,7 +8,12 @@ from __future__ import annotations
 import numpy as np
 
 _OVER_RELAXATION = 1.6
-_SHRINKAGE_DECIMALS = 3
+_RETUNE_EVERY = 3
+_MAX_STEP = 1e3
+_FEW_COSTS = 6
+
+# Once cost times the features' smallest spread is this large, a higher cost changes nothing.
+_UNPENALISED = 1e5
 
 _MAX_NEWTON_STEPS = 200
 _RELATIVE_GAP = 1e-7
@@ -19,26 +24,33 @@ def solve_for_costs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights (one column per cost) and intercepts by ADMM (Boyd et al., 2011).
 
-    One decomposition serves every cost, and an iteration is two matrix products. Costs that shrink
-    all directions alike, as very large ones do, are solved once.
+    One decomposition serves every cost, and an iteration is two matrix products. The step grows until
+    the pressure from violated margins balances the margins, which matters when classes barely overlap.
     """
-    centre = features.mean(axis=0)
+    centre, dtype = features.mean(axis=0), features.dtype
     centred = features - centre
     spreads, axes = np.linalg.eigh((centred.T @ centred).astype(float))
-    spreads = np.maximum(spreads, np.finfo(centred.dtype).eps * spreads.max(initial=1e-20))
-    shrinkage = np.round(spreads / (spreads + 1 / costs[:, None]), _SHRINKAGE_DECIMALS)
-    _, distinct, copies = np.unique(shrinkage.sum(axis=1), return_index=True, return_inverse=True)
-    gains, axes, signs = (x.astype(centred.dtype) for x in (shrinkage[distinct] / spreads, axes, signs))
+    spreads = np.maximum(spreads, np.finfo(dtype).eps * spreads.max(initial=1e-20))
+    costs, copies = np.unique(np.minimum(costs, _UNPENALISED / spreads.min(initial=1e20)), return_inverse=True)
 
-    margins = np.ones((len(distinct), len(signs)), centred.dtype)
-    for _ in range(iterations):
-        pressure = np.minimum(np.maximum(1 - margins, 0), 1)
-        wanted = margins + pressure
-        targets = (wanted + pressure) * signs
-        intercepts = targets.sum(axis=1, keepdims=True) / len(signs)
-        weights = (targets @ centred @ axes * gains) @ axes.T
-        margins += _OVER_RELAXATION * ((weights @ centred.T + intercepts) * signs - wanted)
-    return weights[copies].T, (intercepts[:, 0] - weights @ centre)[copies]
+    # For a few costs, one matrix-vector product each is several times faster than a thin matrix product.
+    stack = (len(costs), 1) if len(costs) <= _FEW_COSTS else (len(costs),)
+    spreads, axes, signs, costs = (x.astype(dtype) for x in (spreads, axes, signs, costs.reshape(*stack, 1)))
+    margins, step = np.ones((*stack, len(signs)), dtype), np.ones_like(costs)
+    pressure = np.zeros_like(margins)
+    for iteration in range(1, iterations + 1):
+        targets = (margins + pressure) * signs
+        intercepts = targets.sum(axis=-1, keepdims=True) / len(signs)
+        weights = (targets @ centred @ axes / (spreads + step / costs)) @ axes.T
+        margins += _OVER_RELAXATION * ((weights @ centred.T + intercepts) * signs - margins) - pressure
+        pressure = np.minimum(np.maximum(1 - margins, 0), step)
+        margins += pressure
+        if iteration % _RETUNE_EVERY == 0:
+            imbalance = np.sqrt(np.vecdot(margins, margins) / (np.vecdot(pressure, pressure) + 1e-6))[..., None]
+            change = np.minimum(np.minimum(imbalance, 3), _MAX_STEP / step)
+            step, pressure = step * change, pressure * change
+    weights = weights.reshape(len(costs), len(spreads))
+    return weights[copies].T, (intercepts.ravel() - weights @ centre)[copies]
 
 
 def solve_precisely(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:

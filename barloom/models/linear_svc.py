@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.values import array, number
 from barloom.models.hinge import solve_precisely
 from barloom.models.linear import prediction
-from barloom.operators.frames import aggregate, variants
+from barloom.operators.frames import aggregate, variants, with_columns
 
 TOLERANCE = 5e-4
 MAX_FEATURES = 12
@@ -68,6 +68,8 @@ def fit(
     cell = _grid_cell(training, features)
     if cell is None:
         return {}
+    # Columns that cannot be null keep the generated code small enough for the JVM to compile.
+    training = training.selectExpr(*(f"coalesce({name}, 0) AS {name}" for name in (*features, "label")))
     tried: dict[int, list[np.ndarray]] = {name: [] for name in problems}
     lower_bounds, solved = {}, {}
     for _ in range(_MAX_PASSES):
@@ -134,21 +136,25 @@ def _cells(
     training: DataFrame, cell: str, problems: Mapping[int, Terms], tried: Mapping[int, Sequence[np.ndarray]]
 ) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Centres, labels and sizes of each problem's cells, split along the margins of the models tried."""
-    columns = [f"term{place}" for place in range(max(len(terms.slack) for terms in problems.values()))]
-
-    def described(name: int, terms: Terms) -> dict[str, str]:
-        sides = (f"if(label * {terms.score(model)} < 1, {2**bit}L, 0L)" for bit, model in enumerate(tried[name]))
-        padded = dict.fromkeys(columns, "0D") | dict(zip(columns, terms.expressions))
-        return {"sides": " + ".join(sides) or "0L"} | padded
-
-    each = variants("problem", {name: described(name, terms) for name, terms in problems.items()})
-    keys = ["problem", "cell", "label", "sides"]
-    means = {column: f"avg({column})" for column in columns}
-    cells = aggregate(training.selectExpr(f"{cell} AS cell", "label", each), keys, size="count(*)", **means)
-    table = cells.limit(_MAX_CELLS).toArrow().to_pandas().sort_values(keys)
+    distinct = dict.fromkeys(expression for terms in problems.values() for expression in terms.expressions)
+    columns = {expression: f"term{place}" for place, expression in enumerate(distinct)}
+    own = {name: [columns[expression] for expression in terms.expressions] for name, terms in problems.items()}
+
+    def sides(name: int) -> str:
+        scores = (prediction(own[name], array(map(number, model))) for model in tried[name])
+        return " + ".join(f"if(label * {score} < 1, {2**bit}L, 0L)" for bit, score in enumerate(scores)) or "0L"
+
+    terms = (f"{expression} AS {column}" for expression, column in columns.items())
+    margins = {f"sides{name}": sides(name) for name in problems}
+    rows = with_columns(training.selectExpr(f"{cell} AS cell", "label", *terms), **margins)
+    sums = {"size": "count(*)"} | {column: f"sum({column})" for column in columns.values()}
+    table = aggregate(rows, ["cell", "label", *margins], **sums).limit(_MAX_CELLS).toArrow().to_pandas()
     if len(table) == _MAX_CELLS:
         raise ArithmeticError(f"the fit needs over {_MAX_CELLS} cells; use KernelSvc instead")
-    return {
-        name: (part[columns[: len(problems[name].slack)]].to_numpy(), part["label"].to_numpy(), part["size"].to_numpy())
-        for name, part in table.groupby("problem")
-    }
+
+    def cells_of(name: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        cells = table.groupby(["cell", "label", f"sides{name}"], as_index=False)[["size", *own[name]]].sum()
+        sizes = cells["size"].to_numpy()
+        return cells[own[name]].to_numpy() / sizes[:, None], cells["label"].to_numpy(), sizes
+
+    return {name: cells_of(name) for name in problems}

@@ -18,9 +18,9 @@ import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from barloom.functions.values import array, number
+from barloom.functions.values import array
 from barloom.models.cart import EQUAL_VALUES, split_rows
-from barloom.operators.frames import aggregate, split_by_size, union, with_columns
+from barloom.operators.frames import aggregate, small_table, split_by_size, union, with_columns
 from barloom.operators.grouped import extend_groups
 from barloom.operators.layout import ALL_ROWS, ROWS_SO_FAR, window
 from barloom.session import task_rows
@@ -89,9 +89,9 @@ class Tree:
 
 
 def grow(rows: DataFrame, spec: TreeSpec) -> Tree:
-    """Fit one tree per key; keys without training rows give nothing."""
-    prepared = materialize(
-        with_columns(rows, path="''", _weight=f"if(is_train, double({spec.weight}), 0D)", _min_leaf=str(spec.min_leaf))
+    """Fit one tree per key; keys without training rows give nothing. Pass a stored table."""
+    prepared = with_columns(
+        rows, path="''", _weight=f"if(is_train, double({spec.weight}), 0D)", _min_leaf=str(spec.min_leaf)
     )
     small, large = split_by_size(prepared, spec.keys)
     placed, splits = [], []
@@ -102,39 +102,68 @@ def grow(rows: DataFrame, spec: TreeSpec) -> Tree:
     finished = _finish_small_nodes(small, spec)
     placed = union([*placed, finished.drop("_splits")])
     nodes = materialize(_describe(placed, union([*splits, finished.selectExpr(*spec.keys, "inline(_splits)")]), spec))
-    leaves = nodes.selectExpr(*spec.node_key, "node_id AS leaf_id", "predicted")
-    return Tree(placed.join(leaves, spec.node_key).selectExpr(*rows.columns, "leaf_id", "predicted"), nodes)
+    return Tree(_with_leaves(placed, nodes, spec, rows.columns), nodes)
+
+
+def predict(rows: DataFrame, nodes: DataFrame, spec: TreeSpec) -> DataFrame:
+    """Add ``leaf_id`` and ``predicted`` to new rows from a stored node table, by one join per level."""
+    (depth,) = nodes.selectExpr("coalesce(max(depth), 0)").first()
+    splits = nodes.where("feature IS NOT NULL").selectExpr(*spec.node_key, "feature AS _feature", "threshold AS _limit")
+    value = f"CASE _feature {' '.join(f'WHEN {name!r} THEN {name}' for name in spec.features)} END"
+    step = f"if(_feature IS NULL, path, concat(path, if({value} <= _limit, '0', '1')))"
+    placed = with_columns(rows, path="''")
+    for level in range(depth):
+        if level % _LEVELS_PER_TABLE == 0:
+            placed = materialize(placed)
+        placed = with_columns(placed.join(splits, spec.node_key, "left"), path=step).drop("_feature", "_limit")
+    return _with_leaves(placed, nodes, spec, rows.columns)
+
+
+def _with_leaves(placed: DataFrame, nodes: DataFrame, spec: TreeSpec, columns: Sequence[str]) -> DataFrame:
+    leaves = nodes.where("feature IS NULL").selectExpr(*spec.node_key, "node_id AS leaf_id", "predicted")
+    return placed.join(leaves, spec.node_key).selectExpr(*columns, "leaf_id", "predicted")
 
 
 def _split_large_nodes(rows: DataFrame, spec: TreeSpec) -> tuple[DataFrame, list[DataFrame]]:
     """Split until each row's node is in ``_state`` 'small' or 'leaf'; also returns each level's splits."""
     edges = _bin_edges(rows, spec)
-    bins = [f"_bin{place}" for place in range(len(edges))]
-    borders = [[-math.inf, *np.nextafter(cuts, math.inf).tolist(), math.inf] for cuts in edges]
-    active = Bucketizer(splitsArray=borders, inputCols=list(spec.features), outputCols=bins).transform(rows)
-    active = with_columns(active, _state="'large'")
-    named = f"{array(map(repr, spec.features))}[_feature] AS feature"
-    threshold = f"{array(array(map(number, cuts)) for cuts in edges)}[_feature][_bin] AS threshold"
+    cuts = [(i, j, spec.features[i], float(edge)) for i in range(len(edges)) for j, edge in enumerate(edges[i])]
+    cuts = small_table(rows.sparkSession, cuts, "_feature int, _bin int, feature string, threshold double")
+    needed = list(dict.fromkeys([*spec.node_key, "is_train", spec.target, "_weight", "_min_leaf"]))
+    active = materialize(_binned(rows, spec, edges, needed))
     limit, settled, splits = task_rows(rows.sparkSession), [], []
+    goes_low = "_bins[_feature] <= _bin"
+    child_state = f"if(if({goes_low}, _low_rows, _high_rows) > {limit}, 'large', 'small')"
     for depth in count(1):
-        best = materialize(_best_splits(active, bins, spec))
-        splits.append(best.selectExpr(*spec.node_key, named, threshold))
-        low = f"CASE _feature {' '.join(f'WHEN {i} THEN {name}' for i, name in enumerate(bins))} END <= _bin"
-        size = f"if(if({low}, _low_rows, _high_rows) > {limit}, 'large', 'small')"
-        unsplit = "if(_state = 'large', 'leaf', _state)"
-        moved = with_columns(
+        best = materialize(_best_splits(active.where("_state = 'large'"), spec))
+        splits.append(best)
+        at_limit = depth == spec.max_depth
+        active = with_columns(
             active.join(best, spec.node_key, "left"),
-            _state="'leaf'" if depth == spec.max_depth else f"if(_feature IS NULL, {unsplit}, {size})",
-            path=f"if(_feature IS NULL, path, concat(path, if({low}, '0', '1')))",
-        )
-        active = moved.drop("_feature", "_bin", "_low_rows", "_high_rows")
-        done = depth == spec.max_depth or best.where(f"greatest(_low_rows, _high_rows) > {limit}").isEmpty()
-        if done:
-            return union([*settled, active]).drop(*bins), splits
+            path=f"if(_feature IS NULL, path, concat(path, if({goes_low}, '0', '1')))",
+            _state=f"CASE WHEN _state != 'large' THEN _state WHEN _feature IS NULL OR {at_limit} THEN 'leaf'"
+            f" ELSE {child_state} END",
+        ).selectExpr(*active.columns)
+        if at_limit or best.where(f"greatest(_low_rows, _high_rows) > {limit}").isEmpty():
+            break
         if depth % _LEVELS_PER_TABLE == 0:
             stored = materialize(active)
             settled.append(stored.where("_state != 'large'"))
             active = stored.where("_state = 'large'")
+    named = union(splits).join(cuts, ["_feature", "_bin"])
+    unpacked = union([*settled, materialize(active)]).selectExpr(*needed, "_state", "_others.*")
+    return unpacked, [named.selectExpr(*spec.node_key, "feature", "threshold")]
+
+
+def _binned(rows: DataFrame, spec: TreeSpec, edges: Sequence[np.ndarray], needed: Sequence[str]) -> DataFrame:
+    """Add the array ``_bins`` and pack away all columns that splitting does not need."""
+    bins = [f"_bin{place}" for place in range(len(edges))]
+    borders = [[-math.inf, *np.nextafter(cuts, math.inf).tolist(), math.inf] for cuts in edges]
+    binned = Bucketizer(splitsArray=borders, inputCols=list(spec.features), outputCols=bins).transform(rows)
+    others = ", ".join(name for name in rows.columns if name not in needed)
+    return binned.selectExpr(
+        *needed, "'large' AS _state", f"CAST({array(bins)} AS array<int>) AS _bins", f"struct({others}) AS _others"
+    )
 
 
 def _bin_edges(rows: DataFrame, spec: TreeSpec) -> list[np.ndarray]:
@@ -147,10 +176,9 @@ def _bin_edges(rows: DataFrame, spec: TreeSpec) -> list[np.ndarray]:
     return [np.unique(np.quantile(column, levels, method="lower") + EQUAL_VALUES / 2) for column in values]
 
 
-def _best_splits(rows: DataFrame, bins: Sequence[str], spec: TreeSpec) -> DataFrame:
-    """Per large node that gains from a split: ``_feature``, the last lower ``_bin`` and both sides' sizes."""
-    large = rows.where("_state = 'large'")
-    cells = large.selectExpr("*", f"posexplode({array(f'int({name})' for name in bins)}) AS (_feature, _bin)")
+def _best_splits(rows: DataFrame, spec: TreeSpec) -> DataFrame:
+    """Per node that gains from a split: ``_feature``, the last lower ``_bin`` and both sides' sizes."""
+    cells = rows.selectExpr("*", "posexplode(_bins) AS (_feature, _bin)")
     sums = {"rows": "count(*)", "train": "count_if(is_train)", "weight": "sum(_weight)"} | spec.target_sums
     histogram = aggregate(cells, [*spec.node_key, "_min_leaf", "_feature", "_bin"], **sums)
     over = window([*spec.node_key, "_feature"], ["_bin"])

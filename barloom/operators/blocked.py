@@ -33,6 +33,9 @@ from barloom.sources.storage import materialize
 
 _OWN_COLUMNS = ("_block", "_row", "_rows")
 
+# How a running value continues from the blocks before; either side may be null.
+_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+
 # Block summaries are merged in two levels, this many blocks at a time in the first.
 _MERGE_WIDTH = 2048
 
@@ -89,16 +92,16 @@ class BlockedLayout(Layout):
         """Bring positions up to date and make every block but the last exactly ``size`` rows."""
         if self.is_dense:
             return self
-        base = self.stored()
+        base = self._computed(with_columns(self.rows, _row=f"row_number() OVER ({self._within_block}) - 1L")).stored()
         starts = aggregate(base.rows, self._block_key, _count="count(*)").selectExpr(
             *self._block_key,
             f"sum(_count) OVER ({self._across_blocks} {ROWS_SO_FAR}) - _count AS _start",
             f"sum(_count) OVER ({self._across_blocks} {ALL_ROWS}) AS _length",
         )
-        position = f"_start + row_number() OVER ({self._within_block}) - 1"
-        rows = with_columns(base._join_blocks(starts), _row=position, _rows="_length")
-        rows = with_columns(rows.drop("_start", "_length"), _block=f"_row DIV {self.size}")
-        return replace(self, rows=rows, is_dense=True, is_stored=False)
+        rows = with_columns(
+            base._join_blocks(starts), _row="_start + _row", _rows="_length", _block=f"(_start + _row) DIV {self.size}"
+        )
+        return replace(base, rows=rows.drop("_start", "_length"), is_dense=True)
 
     def _overlapping(self, before: int, after: int) -> DataFrame:
         """Copy each row into every block that has a row within reach of it. Needs dense positions."""
@@ -118,6 +121,9 @@ class BlockedLayout(Layout):
     def rekeyed(self, rows: DataFrame, keys: tuple[str, ...]) -> Self:
         return replace(self, rows=rows, keys=keys, is_dense=False, is_stored=False)
 
+    def ordered_by(self, order: tuple[str, ...]) -> Self:
+        return self.cut(self.visible_rows(), self.keys, order)
+
     def select(self, columns: Sequence[str]) -> Self:
         return super().select([*columns, *_OWN_COLUMNS])
 
@@ -139,19 +145,16 @@ class BlockedLayout(Layout):
         return dense._computed(self._without_borrowed(rows))
 
     def with_running(self, function: str, include_row: bool, values: Mapping[str, str]) -> Self:
-        base = self.stored()
+        over = f"OVER ({self._within_block} {ROWS_SO_FAR if include_row else EARLIER_ROWS})"
+        within = {f"_within_{name}": f"{function}({sql}) {over}" for name, sql in values.items()}
         totals = {f"_before_{name}": f"{function}({sql})" for name, sql in values.items()}
+        base = self._computed(with_columns(self.rows, **within)).stored()
         carried = aggregate(base.rows, self._block_key, **totals).selectExpr(
             *self._block_key,
             *(f"{function}({name}) OVER ({self._across_blocks} {EARLIER_ROWS}) AS {name}" for name in totals),
         )
-        combine = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
-        over = f"OVER ({self._within_block} {ROWS_SO_FAR if include_row else EARLIER_ROWS})"
-        rows = with_columns(
-            base._join_blocks(carried), **{name: f"{function}({sql}) {over}" for name, sql in values.items()}
-        )
-        rows = with_columns(rows, **{name: combine[function].format(f"_before_{name}", name) for name in values})
-        return base._computed(rows.drop(*totals))
+        combined = {name: _COMBINE[function].format(*parts) for name, *parts in zip(values, totals, within)}
+        return base.projected(with_columns(base._join_blocks(carried), **combined).drop(*totals, *within))
 
     def with_totals(self, aggregates: Mapping[str, str]) -> Self:
         base = self.stored()

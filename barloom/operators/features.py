@@ -23,7 +23,7 @@ from barloom.functions.windows import (
     previous,
     rolling,
     rolling_correlation,
-    trailing,
+    rolling_sums_and_deviations,
 )
 from barloom.operators.frames import variants
 from barloom.operators.series import Series
@@ -86,7 +86,7 @@ def with_daily_returns(bars: Series) -> Series:
 
 def _lag_stages(lookback: int) -> list[dict[str, str]]:
     lags = {name: previous("fwd_ret", lag) for lag, name in enumerate(lagged_return_names(lookback), 1)}
-    return [PREVIOUS_BAR | {"fwd_ret": forward_log_return("open_px")}, lags]
+    return [{"fwd_ret": forward_log_return("open_px")}, lags]
 
 
 def _average_stages(lookback: int) -> list[dict[str, str]]:
@@ -98,9 +98,15 @@ def _average_stages(lookback: int) -> list[dict[str, str]]:
     ]
 
 
+def with_lagged_returns(bars: Series, lookback: int = 10) -> Series:
+    """Add the open's ``fwd_ret`` and its earlier values."""
+    return bars.with_windows(*_lag_stages(lookback), before=lookback, after=1)
+
+
 def with_gaps_and_lags(bars: Series, lookback: int = 10) -> Series:
     """Add the previous bar's prices, the opening gaps, the open's ``fwd_ret`` and its earlier values."""
-    return bars.with_windows(*_lag_stages(lookback), before=lookback, after=1)
+    forward, lags = _lag_stages(lookback)
+    return bars.with_windows(PREVIOUS_BAR | forward, lags, before=lookback, after=1)
 
 
 def with_average_correlation(bars: Series, lookback: int = 10) -> Series:
@@ -137,24 +143,25 @@ def signal_label_table(bars: Series) -> Series:
 
 
 def intraday_model_table(bars: Series, lookback: int = 10) -> Series:
-    """Features known at each bar's open, with ``fwd_ret``, ``is_train`` and the three-way ``label``.
+    """Features known at each bar's open, with ``fwd_ret``, the split in time and the three-way ``label``.
 
     The number of training rows is a share of all bars, counted before the warm-up rows are removed, so
     a long lookback can leave a series without test rows.
     """
     features = intraday_feature_names(lookback)
-    (gaps, lags), (average, lagged_average, *correlation) = _lag_stages(lookback), _average_stages(lookback)
+    (forward, lags), (average, lagged_average, *correlation) = _lag_stages(lookback), _average_stages(lookback)
     rows = bars.scan(delayed(together(_strength(lookback), parabolic_stop()))).numbered()
-    rows = rows.with_windows(gaps | average, lags | lagged_average, *correlation, before=2 * lookback, after=1)
+    stages = [PREVIOUS_BAR | forward | average, lags | lagged_average, *correlation]
+    rows = rows.with_windows(*stages, before=2 * lookback, after=1)
     rows = rows.where(all_present([*features, "fwd_ret"])).select(*features, "fwd_ret", "n_rows AS n_bars")
-    rows = split_in_time(rows, of="n_bars").select(*features, "fwd_ret", "is_train")
-    return with_signal_labels(rows).select(*features, "fwd_ret", "is_train", "label")
+    rows = with_signal_labels(split_in_time(rows, of="n_bars"))
+    return rows.select(*features, "fwd_ret", "is_train", "label", "row_no", "n_rows", "n_train")
 
 
 def direction_table(bars: Series) -> Series:
     """Daily bars with their two spreads, the next day's direction and return, and the training split."""
     rows = split_in_time(with_direction(bars)).with_columns(**SPREADS)
-    return rows.select(*SPREADS, "label", "is_train", "fwd_ret", "row_no", "n_rows")
+    return rows.select(*SPREADS, "label", "is_train", "fwd_ret", "n_train")
 
 
 def indicator_table(bars: Series, lookback: int = 14, average: int = 20) -> Series:
@@ -175,15 +182,11 @@ def momentum_table(bars: Series) -> Series:
 
     Returns are of the adjusted close. A bar without one keeps its place, so no window spans a hole.
     """
-    longest = max(MOMENTUM_WINDOWS)
-    windows = (
-        {f"ret{n}": trailing("sum(ret1)", n) for n in MOMENTUM_WINDOWS}
-        | {f"std{n}": trailing("stddev_samp(ret1)", n) for n in MOMENTUM_WINDOWS}
-        | {"n_returns": trailing("count(ret1)", longest), "fwd_ret": following("ret1")}
-    )
+    first, *later = rolling_sums_and_deviations("ret1", MOMENTUM_WINDOWS, total="ret", deviation="std")
+    stages = [{"ret1": log_return("price")}, first | {"fwd_ret": following("ret1")}, *later]
     rows = bars.select(f"{positive_or_null('adj_close')} AS price", "volume")
-    rows = rows.with_windows({"ret1": log_return("price")}, windows, before=longest, after=1)
-    rows = rows.where(f"n_returns = {longest} AND {all_present(['volume', 'fwd_ret'])}")
+    rows = rows.with_windows(*stages, before=max(MOMENTUM_WINDOWS), after=1).select(*MOMENTUM_FEATURES, "fwd_ret")
+    rows = rows.where(all_present([f"ret{max(MOMENTUM_WINDOWS)}", "volume", "fwd_ret"]))
     return split_in_time(rows).select(*MOMENTUM_FEATURES, "fwd_ret", "is_train")
 
 

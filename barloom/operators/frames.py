@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from barloom.functions.values import array, struct
 from barloom.session import task_rows
 from barloom.sources.storage import materialize
 
@@ -15,12 +19,12 @@ MAX_BROADCAST_KEYS = 100_000
 SALTS = 256
 
 
-def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
+def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per key with the named aggregates."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
@@ -30,13 +34,15 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of configuration as a table that lives in the plan, so Spark knows its size."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
 def variants(name: str, columns_by_value: Mapping[object, Mapping[str, str]]) -> str:
     """A generator that turns each row into one row per value of ``name``, each with its own columns."""
-    structs = (
-        f"struct({value!r} AS {name}, {', '.join(f'{sql} AS {column}' for column, sql in columns.items())})"
-        for value, columns in columns_by_value.items()
-    )
-    return f"inline(array({', '.join(structs)}))"
+    return f"inline({array(struct(**{name: repr(value)}, **columns) for value, columns in columns_by_value.items())})"
 
 
 def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -73,13 +79,13 @@ def split_by_size(
     spark = rows.sparkSession
     sizes = aggregate(rows if sized_by is None else sized_by, keys, _size="count(*)")
     large = sizes.where(f"_size > {task_rows(spark)}")
-    found = large.orderBy("_size").take(MAX_BROADCAST_KEYS + 1)
-    if not found:
+    found = large.orderBy("_size").limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(found) == 0:
         return rows, None
     if not keys:
         return rows.limit(0), rows
     if len(found) <= MAX_BROADCAST_KEYS:
-        large, on = F.broadcast(spark.createDataFrame(found, large.schema).coalesce(1)), list(keys)
+        large, on = F.broadcast(spark.createDataFrame(found)), list(keys)
     else:
         large = materialize(large).selectExpr(*keys, f"explode(sequence(0L, {SALTS - 1}L)) AS _salt")
         rows, on = with_columns(rows, _salt=f"pmod(xxhash64(*), {SALTS})"), [*keys, "_salt"]

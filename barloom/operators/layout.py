@@ -93,6 +93,9 @@ class Layout(ABC):
         """Series with more keys, each holding some of the rows of a present one."""
         return replace(self, rows=rows, keys=keys)
 
+    def ordered_by(self, order: tuple[str, ...]) -> Self:
+        return replace(self, order=order)
+
     def select(self, columns: Sequence[str]) -> Self:
         return self.projected(self.rows.selectExpr(*self.keys, *self.order, *columns))
 

@@ -8,9 +8,10 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.values import array, number
-from barloom.operators.backtest import trading_day_performance
-from barloom.operators.frames import aggregate, union
+from barloom.functions.values import array, number, struct
+from barloom.operators.backtest import trading_day_figures
+from barloom.operators.frames import aggregate, union, with_columns
+from barloom.operators.metrics import by_segment
 
 Condition = tuple[str | None, str | None, float | None]
 
@@ -18,7 +19,7 @@ Condition = tuple[str | None, str | None, float | None]
 MOMENTUM_VOLATILITY_RULE = (("ret40", ">", -0.056), ("std5", ">", 0.015))
 
 OPERATORS = (">", "<=")
-RULES_PER_PASS = 200
+RULES_PER_PASS = 50
 
 
 def rule_side(conditions: Iterable[Condition | None] | None, features: Sequence[str]) -> str:
@@ -37,21 +38,22 @@ def rule_side(conditions: Iterable[Condition | None] | None, features: Sequence[
 
 
 def backtest_rules(rows: DataFrame, keys: Sequence[str], features: Sequence[str], rules: DataFrame) -> DataFrame:
-    """``trading_day_performance`` of every rule of a (``rule_id``, ``conditions``) table.
+    """Per key and segment: the ``trading_day_figures`` of every rule of a (``rule_id``, ``conditions``) table.
 
     Rules are hand-written configuration. They are compiled into the plan, a bounded number per pass
     over the rows, instead of being joined to every row.
     """
 
-    def one_pass(some_rules: Sequence) -> DataFrame:
-        sides = array(f"struct({rule.rule_id}L, {rule_side(rule.conditions, features)})" for rule in some_rules)
-        played = rows.selectExpr(
-            *keys, "is_train", "fwd_ret", f"inline(CAST({sides} AS array<struct<rule_id: bigint, side: int>>))"
+    def one_pass(some_rules: Sequence[tuple[int, Iterable[Condition] | None]]) -> DataFrame:
+        sides = {f"side{place}": rule_side(conditions, features) for place, (_, conditions) in enumerate(some_rules)}
+        results = array(
+            struct(rule_id=f"{rule_id}L", **trading_day_figures(side)) for (rule_id, _), side in zip(some_rules, sides)
         )
-        return trading_day_performance(played, ["rule_id", *keys])
+        by_rule = by_segment(with_columns(rows, **sides), keys, results=results).selectExpr("*", "inline(results)")
+        return by_rule.selectExpr("rule_id", "* EXCEPT (rule_id, results)")
 
     passes = batched(rules.selectExpr("rule_id", "conditions").toLocalIterator(), RULES_PER_PASS)
-    return union([one_pass(some_rules) for some_rules in passes] or [one_pass([])])
+    return union([one_pass(some_rules) for some_rules in passes] or [one_pass([(0, None)]).limit(0)])
 
 
 def best_rule_in_training(performance: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.recurrences import Recurrence
 from barloom.operators.blocked import BlockedLayout
-from barloom.operators.frames import aggregate, split_by_size, union, with_columns
-from barloom.operators.layout import Layout, Summary
+from barloom.operators.frames import aggregate, latest_versions, split_by_size, union, with_columns
+from barloom.operators.layout import Layout, Summary, window
 from barloom.operators.whole import WholeLayout
+from barloom.session import compute_partitions
 from barloom.sources.storage import materialize
 
 
@@ -43,6 +44,37 @@ class Series:
         """Series known to fit a task, such as those with one row per date."""
         return cls([WholeLayout(rows, tuple(keys), tuple(order))])
 
+    @classmethod
+    def of_versions(
+        cls,
+        sent: DataFrame,
+        key: Sequence[str],
+        version: str,
+        keep: str = "true",
+        columns: Sequence[str] = (),
+        bounded: bool = False,
+    ) -> Series:
+        """The newest version of each row of a feed, if it meets ``keep``. The last of ``key`` is the time.
+
+        A series that fits a task, copies included, sheds old versions within the sort that its windows
+        need anyway. A larger one is aggregated first, and is then cut into blocks unless its distinct
+        times are ``bounded``.
+        """
+        keys, order = tuple(key[:-1]), (key[-1],)
+        short, long = split_by_size(sent, keys)
+
+        def kept(rows: DataFrame) -> DataFrame:
+            return rows.where(keep).selectExpr(*([*key, *columns] if columns else sent.columns))
+
+        spread = short.repartition(compute_partitions(sent.sparkSession), *keys)
+        newer = f"lag({key[-1]}) OVER ({window(keys, [key[-1], f'{version} DESC'])})"
+        newest = spread.selectExpr("*", f"{newer} <=> {key[-1]} AS _is_old").where("NOT _is_old")
+        parts: list[Layout] = [WholeLayout(kept(newest), keys, order)]
+        if long is not None:
+            layout = WholeLayout if bounded else BlockedLayout.cut
+            parts.append(layout(kept(latest_versions(long, key, version)), keys, order))
+        return cls(parts)
+
     @property
     def identity(self) -> tuple[str, ...]:
         """The columns that identify a row."""
@@ -80,6 +112,10 @@ class Series:
         """Keep whole series, by a condition that is the same on all rows of each."""
         return self._each(lambda part: part.projected(part.rows.where(condition)))
 
+    def ordered_by(self, *order: str) -> Series:
+        """The same series in another order."""
+        return self._each(lambda part: part.ordered_by(order))
+
     def fan_out(self, key: str, generator: str) -> Series:
         """Make several series of each through a SQL generator that yields the new ``key``."""
         return self._each(lambda part: part.rekeyed(part.rows.selectExpr("*", generator), (*self.keys, key)))
@@ -95,7 +131,8 @@ class Series:
 
     def attach(self, per_series: DataFrame, how: str = "inner") -> Series:
         """An inner or left join with a table of one row per series."""
-        return self._each(lambda part: part.attach(per_series, how))
+        shared = materialize(per_series) if len(self._parts) > 1 else per_series
+        return self._each(lambda part: part.attach(shared, how))
 
     def stored(self) -> Series:
         """The same rows, computed once, for a series that is read several times."""

@@ -5,41 +5,61 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.values import ceil_share, floor_share, uniform_draw
-from barloom.operators.frames import aggregate, with_columns
+from barloom.operators.frames import aggregate, variants, with_columns
 from barloom.operators.series import Series
 
 TRAIN_SHARE = 0.8
 RANDOM_TEST_SHARE = 0.3
 
+_SLICES = 16_384
+
 
 def split_in_time(rows: Series, train_share: float = TRAIN_SHARE, of: str = "n_rows") -> Series:
-    """The first floor(share * ``of``) rows of each series train. Also adds ``row_no`` and ``n_rows``."""
-    return rows.numbered().with_columns(is_train=f"row_no < {floor_share(of, train_share)}")
+    """The first floor(share * ``of``) rows of each series train. Also adds ``row_no``, ``n_rows`` and ``n_train``."""
+    cut = floor_share(of, train_share)
+    return rows.numbered().with_columns(is_train=f"row_no < {cut}", n_train=f"least({cut}, n_rows)")
+
+
+def split_at_random(rows: Series, classes: Sequence[int], seed: int, test_share: float = RANDOM_TEST_SHARE) -> Series:
+    """Draw exactly ceil(share * N) test rows from each series, keeping the shares of each ``label``.
+
+    The draw depends on the seed and on each row's identity only.
+    """
+    counts = {label: f"_count{place}" for place, label in enumerate(classes)}
+    taken = {label: f"_taken{place}" for place, label in enumerate(classes)}
+    shuffled = rows.with_columns(_draw=uniform_draw(seed, rows.identity)).ordered_by("_draw", *rows.order)
+    shuffled = shuffled.with_totals(**{name: f"count_if(label = {label})" for label, name in counts.items()})
+    shuffled = shuffled.with_running(**{name: f"int(label = {label})" for label, name in taken.items()})
+    cases = (f"WHEN {label} THEN {taken[label]} > {quota}" for label, quota in _test_quotas(counts, test_share).items())
+    split = shuffled.with_columns(is_train=f"CASE label {' '.join(cases)} END")
+    return split.ordered_by(*rows.order).drop("_draw", *counts.values(), *taken.values())
 
 
-def split_at_random(
-    rows: DataFrame,
-    identity: Sequence[str],
-    classes: Sequence[int],
-    seed: int,
-    keys: Sequence[str] = (),
-    test_share: float = RANDOM_TEST_SHARE,
+def split_pooled_at_random(
+    rows: DataFrame, identity: Sequence[str], classes: Sequence[int], seed: int, test_share: float = RANDOM_TEST_SHARE
 ) -> DataFrame:
-    """Draw exactly ceil(share * N) test rows per key, keeping the shares of each ``label``.
+    """The same over all rows together, without shuffling them. They are read three times.
 
-    The draw depends on the seed and on each row's ``identity`` columns only. ``rows`` is read three
-    times, so pass a stored table.
+    A class's test rows are those with its lowest draws. Draws are uniform, so counts per slice of their
+    range show which slice holds the last test row, and only that slice is ranked. Both broadcasts hold
+    one row per class.
     """
-    counts = aggregate(rows, keys, **{f"_n{i}": f"count_if(label = {c})" for i, c in enumerate(classes)})
-    quotas = _test_quotas({c: f"_n{i}" for i, c in enumerate(classes)}, test_share)
-    pairs = ", ".join(f"{c}, {quota}" for c, quota in quotas.items())
-    quota_rows = counts.selectExpr(*keys, f"stack({len(classes)}, {pairs}) AS (label, _quota)")
     drawn = with_columns(rows, _draw=uniform_draw(seed, identity))
-    order = ["_draw", *(name for name in identity if name not in keys)]
-    shuffled = Series.of(drawn, [*keys, "label"], order).numbered().attach(quota_rows)
-    return shuffled.frame().selectExpr(*rows.columns, "row_no >= _quota AS is_train")
+    drawn = with_columns(drawn, _slice=f"int(_draw * {_SLICES})", _place=f"struct(_draw, {', '.join(identity)})")
+    slices = aggregate(drawn, ["label", "_slice"], _size="count(*)")
+    counts = {label: f"coalesce(sum(_size) FILTER (WHERE label = {label}), 0)" for label in classes}
+    quotas = {label: {"_quota": quota} for label, quota in _test_quotas(counts, test_share).items()}
+    wanted = "_quota + _size - sum(_size) OVER (PARTITION BY label ORDER BY _slice)"
+    ends = with_columns(slices.join(slices.selectExpr(variants("label", quotas)), "label"), _wanted=wanted)
+    ends = F.broadcast(ends.where("_wanted BETWEEN 1 AND _size"))
+    ranked = with_columns(
+        drawn.join(ends, ["label", "_slice"]), _rank="row_number() OVER (PARTITION BY label ORDER BY _place)"
+    )
+    last = F.broadcast(ranked.where("_rank = _wanted").selectExpr("label", "_place AS _last"))
+    return drawn.join(last, "label", "left").selectExpr(*rows.columns, "coalesce(_place > _last, true) AS is_train")
 
 
 def _test_quotas(counts: Mapping[int, str], test_share: float) -> dict[int, str]:

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.values import floor_share
+from barloom.functions.values import array
 from barloom.models import linear_svc, search
 from barloom.models.kernel_svc import DETAILED, EXACT, Examples, KernelSvc
 from barloom.models.kernels import Setting
@@ -17,7 +17,6 @@ from barloom.operators.features import SPREADS, direction_table
 from barloom.operators.folds import with_stratified_folds
 from barloom.operators.frames import left_out, union, with_columns
 from barloom.operators.metrics import accuracy_by_segment
-from barloom.operators.splits import TRAIN_SHARE
 from barloom.plans.validation import DAILY_FOLDS, rescaled_spreads
 from barloom.session import concurrently
 from barloom.sources.feeds import by_day, daily_series
@@ -50,10 +49,16 @@ def svc_poly(spark: SparkSession, data_dir: str, max_degree: int = 6) -> DataFra
     return _fit_and_evaluate(days, scaled, problems)
 
 
-def svc_rbf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score and prediction of every bar by one radial-kernel classifier for all symbols."""
+def svc_rbf(spark: SparkSession, data_dir: str, c: float = 1.0, gamma: float | str = DEFAULT_GAMMA) -> DataFrame:
+    """The score and prediction of every bar by one radial-kernel classifier for all symbols.
+
+    ``gamma="scale"`` divides the default by the variance of all training feature values.
+    """
     days = materialize(_days(spark, data_dir))
-    classifier = KernelSvc(_pooled(days), {0: DEFAULT_SETTING}, effort=DETAILED)
+    if gamma == "scale":
+        values = days.where("is_train").selectExpr(f"explode({array(FEATURES)}) AS x")
+        gamma = DEFAULT_GAMMA / (values.selectExpr("float(var_pop(x))").first()[0] or 1)
+    classifier = KernelSvc(_pooled(days), {0: Setting("rbf", c, gamma)}, effort=DETAILED)
     return classifier.predict(days, "is_train", "label").selectExpr(*_SCORED)
 
 
@@ -66,7 +71,7 @@ def svc_per_symbol(spark: SparkSession, data_dir: str, output_dir: str | None =
         days = direction_table(daily_series(spark, data_dir))
         days = days.with_totals(n_up="count_if(is_train AND label = 1)", n_down="count_if(is_train AND label = -1)")
         days = materialize(days.keep_series("n_up > 0 AND n_down > 0").frame())
-        examples = replace(_pooled(days), keys=["symbol"], group_size=floor_share("n_rows", TRAIN_SHARE))
+        examples = replace(_pooled(days), keys=["symbol"], group_size="n_train")
         scored = KernelSvc(examples, {0: DEFAULT_SETTING}, effort=EXACT).predict(days, "is_train", "label")
         scores = outputs.write("scores", scored.selectExpr(*_SCORED))
         outputs.write("unfitted", left_out(DAILY_BARS.read(spark, data_dir), scores))
@@ -76,7 +81,7 @@ def svc_per_symbol(spark: SparkSession, data_dir: str, output_dir: str | None =
 def svc_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """49 settings ranked by their accuracy on five class-balanced folds. Restartable.
 
-    Writes ``fold_scores``, and ``results`` as CSV with fit and score times.
+    Writes ``fold_scores`` and, with fit and score times, ``search_results`` and ``search_results_csv``.
     """
     return _search_job(spark, data_dir, output_dir, search.DAILY_GRID, "none")
 
@@ -84,7 +89,7 @@ def svc_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None =
 def svc_scaled_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """36 settings ranked likewise, with range scaling refitted inside every fold. Restartable.
 
-    Writes ``fold_scores``, and ``results`` as CSV with fit and score times.
+    Writes ``fold_scores`` and, with fit and score times, ``search_results`` and ``search_results_csv``.
     """
     return _search_job(spark, data_dir, output_dir, search.SCALED_DAILY_GRID, "range").drop("degree")
 
@@ -143,8 +148,8 @@ def _fit_and_evaluate(days: DataFrame, features: Sequence[str], problems: dict[i
 def _search(stages: Stages, examples: Examples, grid: Sequence[Setting], scaling: str) -> DataFrame:
     candidates = dict(enumerate(grid))
     scores = search.cross_validate(stages, examples, candidates, scaling)
-    ranked = search.rank_candidates(scores, candidates, DAILY_FOLDS)
-    stages.write_csv("results", search.as_flat_table(ranked, DAILY_FOLDS))
+    ranked = stages.stage("search_results", lambda: search.rank_candidates(scores, candidates, DAILY_FOLDS))
+    stages.write_csv("search_results_csv", search.as_flat_table(ranked, DAILY_FOLDS))
     return ranked
 
 

@@ -109,7 +109,7 @@ def walk_forward_ridge_scores(
     Compares a growing training window ('expanding') with one of constant length ('fixed').
     """
     lags, n_folds = features.lagged_return_names(lookback), INTRADAY_FOLDS
-    rows = features.with_gaps_and_lags(intraday_series(spark, data_dir), lookback)
+    rows = features.with_lagged_returns(intraday_series(spark, data_dir, "open_px"), lookback)
     rows = rows.where(all_present([*lags, "fwd_ret"])).select(*lags, "fwd_ret").numbered()
     # Both schemes test the same rows, so the fixed windows are numbered as a second set of folds.
     growing, fixed = walk_forward_columns(n_folds), walk_forward_columns(n_folds, fixed=True)

@@ -11,7 +11,6 @@ from barloom.operators.series import Series
 from barloom.operators.splits import split_at_random, split_in_time
 from barloom.sources.feeds import daily_series, intraday_series
 from barloom.sources.outputs import job
-from barloom.sources.storage import materialize
 from barloom.sources.tables import INTRADAY_BARS
 
 DAILY_FOLDS = 5
@@ -28,7 +27,7 @@ def split_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_stratified(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Each daily series split 70/30 at random, repeatably, keeping its shares of up and down days."""
     days = with_direction(daily_series(spark, data_dir), down=0).where("fwd_ret IS NOT NULL")
-    return split_at_random(materialize(days.frame("label")), days.identity, (0, 1), seed, keys=days.keys)
+    return split_at_random(days, (0, 1), seed).frame("label", "is_train")
 
 
 def folds_expanding(

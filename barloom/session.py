@@ -41,7 +41,7 @@ def block_rows(spark: SparkSession) -> int:
 
 def compute_partitions(spark: SparkSession, per_core: int = 1) -> int:
     """Partitions for a stage whose cost is arithmetic, which sizing by bytes would starve of cores."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(configured, per_core * spark.sparkContext.defaultParallelism)
 
 

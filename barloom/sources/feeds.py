@@ -31,9 +31,7 @@ def signals(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def intraday_series(spark: SparkSession, data_dir: str, *columns: str) -> Series:
     """Traded intraday bars with four good prices, with the given columns (default: the prices)."""
     sent = INTRADAY_BARS.read(spark, data_dir)
-    bars = latest_versions(sent, INTRADAY_BARS.key, "bar_id").where(IS_CLEAN_BAR)
-    bars = bars.selectExpr(*INTRADAY_BARS.key, *(columns or PRICES))
-    return Series.of(bars, ["symbol"], ["bar_time"], sized_by=sent)
+    return Series.of_versions(sent, INTRADAY_BARS.key, "bar_id", IS_CLEAN_BAR, columns or PRICES)
 
 
 def by_day(rows: DataFrame, *more_keys: str) -> Series:
@@ -43,7 +41,7 @@ def by_day(rows: DataFrame, *more_keys: str) -> Series:
 
 def daily_series(spark: SparkSession, data_dir: str, keep: str = HAS_PRICES) -> Series:
     """Current daily bars that meet a condition; by default those with four good prices."""
-    return by_day(current_rows(spark, data_dir, DAILY_BARS).where(keep))
+    return Series.of_versions(DAILY_BARS.read(spark, data_dir), DAILY_BARS.key, "bar_id", keep, bounded=True)
 
 
 def daily_closes(spark: SparkSession, data_dir: str) -> Series:
@@ -53,7 +51,7 @@ def daily_closes(spark: SparkSession, data_dir: str) -> Series:
 
 def all_daily_bars(spark: SparkSession, data_dir: str) -> Series:
     """Current daily bars, good or not, for measures in which a hole keeps its place."""
-    return by_day(current_rows(spark, data_dir, DAILY_BARS))
+    return daily_series(spark, data_dir, "true")
 
 
 def by_quarter(rows: DataFrame) -> Series:

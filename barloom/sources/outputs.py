@@ -48,7 +48,8 @@ class Outputs:
         """Store rows as CSV with a header, nulls as empty fields, and return them as read back."""
         path = (self.folder / name).path
         rows.write.csv(path, mode="overwrite", **_CSV_OPTIONS)
-        return self.spark.read.csv(path, rows.schema, multiLine=True, mode="FAILFAST", **_CSV_OPTIONS)
+        # An empty field is null whatever the marker; a marker that no text equals keeps "" from being null too.
+        return self.spark.read.csv(path, rows.schema, multiLine=True, mode="FAILFAST", nullValue="\0", **_CSV_OPTIONS)
 
 
 class Stages(Outputs):

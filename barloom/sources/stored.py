@@ -5,16 +5,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from barloom.operators.frames import aggregate, with_columns
+from barloom.functions.values import ddl
+from barloom.operators.frames import aggregate, small_table, with_columns
 from barloom.sources.storage import Journal, Location
 
 # Loads older than this many are forgotten; merging one of them again is harmless, only slower.
 _REMEMBERED_LOADS = 1000
 
+_FEW_PARTITIONS = 4
+
 _MERGE_COUNTS = {
     "n_inserted": "count_if(_held IS NULL)",
     "n_replaced": "count_if(_held < _newest)",
@@ -22,10 +24,6 @@ _MERGE_COUNTS = {
 }
 
 
-def _ddl(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
-
-
 class BatchLog:
     """An append-only table with a folder per numbered batch, so that writing a batch twice doubles nothing."""
 
@@ -43,13 +41,13 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before a number."""
-        rows = self._folder.spark.read.schema(f"{_ddl(self._columns)}, batch_no bigint").parquet(self._folder.path)
+        rows = self._folder.spark.read.schema(f"{ddl(self._columns)}, batch_no bigint").parquet(self._folder.path)
         return (rows if before is None else rows.where(f"batch_no < {before}")).drop("batch_no")
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows of one batch; none for a negative number."""
         paths = [self._batch(batch_no).path] if batch_no >= 0 else []
-        return self._folder.spark.read.schema(_ddl(self._columns)).parquet(*paths)
+        return self._folder.spark.read.schema(ddl(self._columns)).parquet(*paths)
 
     def _batch(self, batch_no: int) -> Location:
         return self._folder / f"batch_no={batch_no}"
@@ -83,11 +81,11 @@ class VersionedTable:
         places = self._current["places"]
         wanted = places if partitions is None else places.keys() & set(map(str, partitions))
         paths = (f"{self._folder}/{places[partition]}/part={partition}" for partition in sorted(wanted))
-        return self._folder.spark.read.schema(_ddl(self._columns)).parquet(*paths)
+        return self._folder.spark.read.schema(ddl(self._columns)).parquet(*paths)
 
     def replace(self, load: str, rows: DataFrame, partitions: Collection[int]) -> None:
         """Make ``rows`` the whole content of some partitions."""
-        self._commit(load, partitions, self._write(self._arranged(rows)), {})
+        self._commit(load, partitions, self._write(self._arranged(rows, partitions)), {})
 
     def merge(
         self, load: str, rows: DataFrame, key: Sequence[str], version: str, partitions: Collection[int] | None = None
@@ -111,19 +109,20 @@ class VersionedTable:
         # Counted in the writing stage, where Spark takes each task's figures once even if it is retried.
         counts = Observation()
         figures = (F.expr(f"{sql} AS {name}") for name, sql in _MERGE_COUNTS.items())
-        place = self._write(self._arranged(merged).observe(counts, *figures))
+        place = self._write(self._arranged(merged, partitions).observe(counts, *figures))
         self._commit(load, partitions, place, counts.get)
 
     def history(self) -> DataFrame:
         """Per ``version``: the name of its ``load`` and, for a merge, the rows inserted, replaced and ignored."""
         records = map(self._versions.read, range(1, self._versions.length + 1))
-        rows = [{"version": n, "load": record["loads"][-1], **record["counts"]} for n, record in enumerate(records, 1)]
-        schema = pa.schema({"version": pa.int64(), "load": pa.string()} | dict.fromkeys(_MERGE_COUNTS, pa.int64()))
-        return self._folder.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Few files for a small partition, and many tasks for a large one."""
-        return with_columns(rows, part=self._partition).hint("rebalance", "part")
+        rows = ((n, record["loads"][-1], *map(record["counts"].get, _MERGE_COUNTS)) for n, record in enumerate(records, 1))
+        columns = {"version": "bigint", "load": "string"} | dict.fromkeys(_MERGE_COUNTS, "bigint")
+        return small_table(self._folder.spark, rows, ddl(columns))
+
+    def _arranged(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
+        """Each task writes a file per partition, so rows of many partitions are regrouped first."""
+        rows = with_columns(rows, part=self._partition)
+        return rows.hint("rebalance", "part") if len(partitions) > _FEW_PARTITIONS else rows
 
     def _write(self, rows: DataFrame) -> str:
         place = f"data-{uuid.uuid4().hex}"

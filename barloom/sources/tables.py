@@ -33,11 +33,6 @@ class Table:
         """The column that orders the versions of a key."""
         return next(iter(self.columns))
 
-    @property
-    def ddl(self) -> str:
-        """The schema as DDL text."""
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
-
     def path(self, data_dir: str) -> str:
         """Where the table lies within a data folder."""
         return f"{data_dir}/{self.name}.parquet"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from barloom.functions.values import array, number
+from barloom.functions.values import array, ddl, number
 from barloom.sources.storage import Location
 from barloom.sources.tables import Table
 
@@ -38,7 +38,7 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The inbox as a stream with the table's declared schema."""
-        reader = self._inbox.spark.readStream.schema(self._table.ddl)
+        reader = self._inbox.spark.readStream.schema(ddl(self._table.columns))
         return reader.option("recursiveFileLookup", True).parquet(self._inbox.path)
 
     def deliver(self) -> bool:

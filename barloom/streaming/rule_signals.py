@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barloom.functions.values import positive_or_null
+from barloom.functions.values import ddl, positive_or_null
 from barloom.operators.rules import MOMENTUM_VOLATILITY_RULE, rule_side
 from barloom.sources.storage import Location
 
@@ -50,9 +50,8 @@ class LiveRuleSignals:
         """Follow a stream of daily bars."""
         price = f"{positive_or_null('adj_close')} AS price"
         arrivals = bars.selectExpr("symbol", "unix_date(trade_date) AS day", "bar_id", "received_at", price)
-        schema = ", ".join(f"{name} {kind}" for name, kind in _MEASURED.items())
         measured = arrivals.groupBy("symbol").applyInPandasWithState(
-            _advance, schema, _STATE, "append", GroupStateTimeout.NoTimeout
+            _advance, ddl(_MEASURED), _STATE, "append", GroupStateTimeout.NoTimeout
         )
         side = rule_side(MOMENTUM_VOLATILITY_RULE, _FEATURES)
         last_rule = [(f"last_{name}", operator, limit) for name, operator, limit in MOMENTUM_VOLATILITY_RULE]

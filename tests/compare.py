@@ -44,3 +44,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         else:
             same = (actual[name] == expected[name]) | (actual[name].isna() & expected[name].isna())
         assert same.all(), f"{name} differs on {(~same).sum()} rows:\n{actual[~same][:3]}\n{expected[~same][:3]}"
+
+
+def assert_stratified(rows: pd.DataFrame) -> None:
+    """30% of the rows, rounded up, are test rows, shared among the labels by largest remainder."""
+    wanted = -(-3 * len(rows) // 10)
+    quotas, remainders = divmod(rows.label.value_counts().sort_index() * wanted, len(rows))
+    quotas[remainders.sort_values(ascending=False, kind="stable").index[: wanted - quotas.sum()]] += 1
+    assert (~rows.is_train).groupby(rows.label).sum().to_dict() == quotas.to_dict()
