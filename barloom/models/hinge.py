@@ -22,35 +22,41 @@ _RELATIVE_GAP = 1e-7
 def solve_for_costs(
     features: np.ndarray, signs: np.ndarray, costs: np.ndarray, iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights (one column per cost) and intercepts by ADMM (Boyd et al., 2011).
+    """Weights and intercepts by ADMM (Boyd et al., 2011), for several feature sets of the same rows.
 
-    One decomposition serves every cost, and an iteration is two matrix products. The step grows until
-    the pressure from violated margins balances the margins, which matters when classes barely overlap.
+    ``features`` is indexed by (set, row, feature), and ``costs`` and both results by (set, cost).
+    One decomposition per set serves all its costs, and an iteration is two matrix products. The step
+    grows until the pressure from violated margins balances the margins, which matters when the classes
+    barely overlap.
     """
-    centre, dtype = features.mean(axis=0), features.dtype
-    centred = features - centre
-    spreads, axes = np.linalg.eigh((centred.T @ centred).astype(float))
-    spreads = np.maximum(spreads, np.finfo(dtype).eps * spreads.max(initial=1e-20))
-    costs, copies = np.unique(np.minimum(costs, _UNPENALISED / spreads.min(initial=1e20)), return_inverse=True)
+    centre, dtype = features.mean(axis=1, keepdims=True), features.dtype
+    centred = (features - centre)[:, None]
+    spreads, axes = np.linalg.eigh((centred.mT @ centred).astype(float))
+    spreads = np.maximum(spreads, np.finfo(dtype).eps * spreads.max(axis=2, keepdims=True, initial=1e-20))
+    copies = slice(None)
+    if len(costs) == 1:
+        highest = _UNPENALISED / spreads.min(initial=1e20)
+        distinct, copies = np.unique(np.minimum(costs[0], highest), return_inverse=True)
+        costs = distinct[None]
 
     # For a few costs, one matrix-vector product each is several times faster than a thin matrix product.
-    stack = (len(costs), 1) if len(costs) <= _FEW_COSTS else (len(costs),)
-    spreads, axes, signs, costs = (x.astype(dtype) for x in (spreads, axes, signs, costs.reshape(*stack, 1)))
-    margins, step = np.ones((*stack, len(signs)), dtype), np.ones_like(costs)
+    stacked = costs[:, :, None, None] if costs.shape[1] <= _FEW_COSTS else costs[:, None, :, None]
+    spreads, axes, signs, stacked = (x.astype(dtype) for x in (spreads[:, None], axes, signs, stacked))
+    margins, step = np.ones((*stacked.shape[:3], len(signs)), dtype), np.ones_like(stacked)
     pressure = np.zeros_like(margins)
     for iteration in range(1, iterations + 1):
         targets = (margins + pressure) * signs
         intercepts = targets.sum(axis=-1, keepdims=True) / len(signs)
-        weights = (targets @ centred @ axes / (spreads + step / costs)) @ axes.T
-        margins += _OVER_RELAXATION * ((weights @ centred.T + intercepts) * signs - margins) - pressure
+        weights = (targets @ centred @ axes / (spreads + step / stacked)) @ axes.mT
+        margins += _OVER_RELAXATION * ((weights @ centred.mT + intercepts) * signs - margins) - pressure
         pressure = np.minimum(np.maximum(1 - margins, 0), step)
         margins += pressure
         if iteration % _RETUNE_EVERY == 0:
             imbalance = np.sqrt(np.vecdot(margins, margins) / (np.vecdot(pressure, pressure) + 1e-6))[..., None]
             change = np.minimum(np.minimum(imbalance, 3), _MAX_STEP / step)
             step, pressure = step * change, pressure * change
-    weights = weights.reshape(len(costs), len(spreads))
-    return weights[copies].T, (intercepts.ravel() - weights @ centre)[copies]
+    weights = weights.reshape(*costs.shape, features.shape[2])
+    return weights[:, copies], (intercepts.reshape(costs.shape) - np.vecdot(weights, centre))[:, copies]
 
 
 def solve_precisely(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:

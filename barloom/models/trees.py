@@ -194,7 +194,8 @@ def _best_splits(rows: DataFrame, spec: TreeSpec) -> DataFrame:
         return f"try_divide({squares}, _{side}_weight)"
 
     split_merit = f"{merit('low')} + {merit('high')}"
-    allowed = sides.where(f"least(_low_train, _high_train) >= _min_leaf AND {split_merit} > {merit('all')} * (1 + 1e-12)")
+    gains = f"{split_merit} > {merit('all')} * (1 + 1e-12)"
+    allowed = sides.where(f"least(_low_train, _high_train) >= _min_leaf AND {gains}")
     best = aggregate(allowed, spec.node_key, best=f"max(struct({split_merit}, _feature, _bin, _low_rows, _high_rows))")
     return best.selectExpr(*spec.node_key, "best._feature", "best._bin", "best._low_rows", "best._high_rows")
 
@@ -239,6 +240,6 @@ def _describe(placed: DataFrame, splits: DataFrame, spec: TreeSpec) -> DataFrame
         ]
     else:
         figures = [f"greatest(squares / weight - {concentration}, 0) AS impurity", "sum0 / weight AS predicted"]
-    return nodes.join(splits, spec.node_key, "left").selectExpr(
-        *spec.keys, f"{_NODE_ID} AS node_id", "path", "length(path) AS depth", "feature", "threshold", "n_rows", *figures
-    )
+    place = (f"{_NODE_ID} AS node_id", "path", "length(path) AS depth")
+    nodes = nodes.join(splits, spec.node_key, "left")
+    return nodes.selectExpr(*spec.keys, *place, "feature", "threshold", "n_rows", *figures)

@@ -21,6 +21,7 @@ from barloom.operators.grouped import GroupFunction, extend_groups, reduce_group
 from barloom.operators.layout import (
     ALL_ROWS,
     EARLIER_ROWS,
+    NO_STATE,
     ROWS_SO_FAR,
     Block,
     Layout,
@@ -210,10 +211,10 @@ class BlockedLayout(Layout):
         the result equals a single sequential pass. Where it is not, as after a long flat stretch, the
         block runs again from that exit state; each repair settles at least one more block per series.
         """
-        dense = self._dense().stored()
+        dense = self._dense()
         rows = dense._overlapping(recurrence.memory, 0)
         if states is None:
-            rows = with_columns(rows, _given="CAST(NULL AS array<double>)")
+            rows = with_columns(rows, _given="NULL")
         else:
             long_keys = dense.rows.where("_row = 0").selectExpr(*self.keys)
             saved = states.join(long_keys, list(self.keys), "left_semi")
@@ -233,6 +234,7 @@ class BlockedLayout(Layout):
     def _run_blocks(self, rows: DataFrame, recurrence: Recurrence) -> DataFrame:
         outputs = ", ".join(f"{name} double" for name in recurrence.outputs)
         added = f"{outputs}, _entry array<double>, _exit array<double>"
+        rows = with_columns(rows, _given=f"coalesce(_given, {NO_STATE})")
         inputs = [*recurrence.inputs, "_row", "_given"]
         rows = extend_groups(rows, self._block_key, self.order, inputs, _block_run(recurrence, self.size), added)
         return materialize(self._without_borrowed(rows).drop("_given"))
@@ -254,7 +256,7 @@ def _block_run(recurrence: Recurrence, size: int) -> GroupFunction:
     def run(key, columns):
         given, length = columns["_given"][0], len(columns["_row"])
         borrowed = int(key[-1] * size - columns["_row"][0])
-        entry = recurrence.start if given is None else given
+        entry = given if len(given) else recurrence.start
         if borrowed:
             _, entry = recurrence.step(entry, {name: values[:borrowed] for name, values in columns.items()})
         outputs, exit_state = recurrence.step(entry, {name: values[borrowed:] for name, values in columns.items()})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.functions.values import array, struct
-from barloom.session import task_rows
+from barloom.session import compute_partitions, task_rows
 from barloom.sources.storage import materialize
 
 MAX_BROADCAST_KEYS = 100_000
@@ -69,6 +69,17 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return pieces.hint("rebalance").selectExpr("*", copies).drop("_from", "_copy")
 
 
+def per_key(rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a chain of groupings that all include ``keys``.
+
+    Groups that fit a task are brought together once, so that the chain needs no further shuffle for
+    them. Larger ones stay spread out and are aggregated step by step.
+    """
+    small, large = split_by_size(rows, keys)
+    together = small.repartition(compute_partitions(rows.sparkSession), *keys)
+    return union(transform(part) for part in (together, large) if part is not None)
+
+
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,15 +31,19 @@ def extend_groups(
     added: str,
 ) -> DataFrame:
     """Append the columns of the schema ``added``; ``function(key, columns)`` gives a value per row."""
-    fields = StructType.fromDDL(added)
+    fields, names = StructType.fromDDL(added), list(dict.fromkeys([*keys, *inputs]))
     arrow_fields = to_arrow_schema(fields)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in _whole_groups(batches, keys):
+    @F.arrow_udf(fields)
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for table, starts in _whole_groups((pa.record_batch(list(arrays), names) for arrays in batches), keys):
             results = _apply(function, table, starts, keys, inputs)
-            yield from _append(table, results, arrow_fields).to_batches()
+            yield pa.StructArray.from_arrays(_result_columns(results, arrow_fields), fields=list(arrow_fields))
 
-    return _sorted_groups(rows, keys, order).mapInArrow(run, StructType([*rows.schema, *fields]))
+    # Unlike mapInArrow, a UDF sends only its inputs to Python and keeps the partitioning. Its result
+    # depends on neighbouring rows, so it is marked to stop Spark from moving filters or sorts across it.
+    extended = _sorted_groups(rows, keys, order).withColumn("_added", run.asNondeterministic()(*names))
+    return extended.selectExpr("* EXCEPT (_added)", "_added.*")
 
 
 def reduce_groups(
@@ -60,7 +65,8 @@ def reduce_groups(
             sizes = [len(found[arrow_fields[0].name]) if found else 0 for found in results]
             if any(sizes):
                 key_rows = table.select(list(keys)).take(np.repeat(starts, sizes))
-                yield from _append(key_rows, list(filter(None, results)), arrow_fields).to_batches()
+                columns = [*key_rows.columns, *_result_columns(list(filter(None, results)), arrow_fields)]
+                yield from pa.table(columns, [*keys, *arrow_fields.names]).to_batches()
 
     needed = _sorted_groups(rows, keys, order, tasks_per_core).selectExpr(*dict.fromkeys([*keys, *inputs]))
     return needed.mapInArrow(run, StructType([*needed.schema[: len(keys)], *fields]))
@@ -108,13 +114,13 @@ def _apply(
     ]
 
 
-def _append(table: pa.Table, results: list[dict], fields: pa.Schema) -> pa.Table:
-    """Add the groups' results as columns. NaN in a NumPy array becomes null."""
-    for field in fields:
+def _result_columns(results: list[dict], fields: pa.Schema) -> list[pa.Array]:
+    """The groups' results, one after another. NaN in a NumPy array becomes null."""
+
+    def column(field: pa.Field) -> pa.Array:
         parts = [found[field.name] for found in results]
         if isinstance(parts[0], np.ndarray):
-            column = pa.array(np.concatenate(parts), field.type, from_pandas=True)
-        else:
-            column = pa.array([value for part in parts for value in part], field.type)
-        table = table.append_column(field, column)
-    return table
+            return pa.array(np.concatenate(parts), field.type, from_pandas=True)
+        return pa.array([value for part in parts for value in part], field.type)
+
+    return [column(field) for field in fields]

@@ -19,6 +19,9 @@ ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
+# On rows that carry no state into a scan. Spark converts null arrays to Arrow many times more slowly.
+NO_STATE = "CAST(array() AS array<double>)"
+
 
 @dataclass(frozen=True)
 class Block:

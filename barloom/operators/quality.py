@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barloom.functions.bars import HAS_PRICES, IS_TRADED
-from barloom.operators.frames import aggregate, repeat_rows, with_columns
+from barloom.operators.frames import aggregate, repeat_rows, split_by_size, with_columns
 
 # Why a bar is unusable whatever its version; null for a good one.
 FAULT = f"CASE WHEN NOT {IS_TRADED} THEN 'untraded' WHEN {HAS_PRICES} THEN NULL ELSE 'bad price' END"
@@ -19,11 +19,17 @@ def distinct_versions(sent: DataFrame, key: Sequence[str]) -> DataFrame:
     return aggregate(sent, ["bar_id", *key], **values, copies="count(*)")
 
 
-def with_verdicts(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the ``reason`` for removing a version: 'replaced', 'untraded', 'bad price', or null to keep it."""
-    newest = aggregate(versions, key, newest="max(bar_id)", oldest="min(bar_id)").where("oldest < newest")
-    judged = versions.join(newest, list(key), "left")
-    return judged.selectExpr(*versions.columns, f"if(bar_id < newest, 'replaced', {FAULT}) AS reason")
+def judged_versions(sent: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``distinct_versions`` with the ``reason`` for removing each: 'replaced', 'untraded', 'bad price' or null."""
+    short, long = split_by_size(sent, ["symbol"])
+    together = distinct_versions(short.repartition(*key), key)
+    versions = with_columns(together, newest=f"max(bar_id) OVER (PARTITION BY {', '.join(key)})")
+    if long is not None:
+        # One bar of a long series may have any number of versions, too many for a window.
+        spread = distinct_versions(long, key)
+        corrected = aggregate(spread, key, newest="nullif(max(bar_id), min(bar_id))").where("newest IS NOT NULL")
+        versions = versions.unionByName(spread.join(corrected, list(key), "left"))
+    return with_columns(versions, reason=f"if(bar_id < newest, 'replaced', {FAULT})").drop("newest")
 
 
 def removed_rows(judged: DataFrame) -> DataFrame:

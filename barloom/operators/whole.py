@@ -14,6 +14,7 @@ from barloom.operators.grouped import extend_groups, reduce_groups
 from barloom.operators.layout import (
     ALL_ROWS,
     EARLIER_ROWS,
+    NO_STATE,
     ROWS_SO_FAR,
     Block,
     Layout,
@@ -79,7 +80,7 @@ class WholeLayout(Layout):
 
         def from_saved(key, columns):
             saved = columns["_saved"]
-            outputs, state = recurrence.step(recurrence.start if saved[0] is None else saved[0], columns)
+            outputs, state = recurrence.step(saved[0] if len(saved[0]) else recurrence.start, columns)
             return dict(zip(recurrence.outputs, outputs), state=[None] * (len(saved) - 1) + [list(state)])
 
         added = ", ".join(f"{name} double" for name in recurrence.outputs)
@@ -87,7 +88,8 @@ class WholeLayout(Layout):
             rows = extend_groups(self.rows, self.keys, self.order, recurrence.inputs, from_start, added)
             return self.projected(rows)
         rows = self.rows.join(states, list(self.keys), "left")
-        rows = with_columns(rows, _saved=f"if(row_number() OVER ({self._window}) = 1, state, NULL)").drop("state")
+        saved = f"if(row_number() OVER ({self._window}) = 1 AND state IS NOT NULL, state, {NO_STATE})"
+        rows = with_columns(rows, _saved=saved).drop("state")
         inputs, added = [*recurrence.inputs, "_saved"], f"{added}, state array<double>"
         return self.projected(extend_groups(rows, self.keys, self.order, inputs, from_saved, added).drop("_saved"))
 

@@ -12,12 +12,12 @@ from barloom.functions.bars import HAS_PRICES, PRICES
 from barloom.functions.values import finite_or_null
 from barloom.operators import quality
 from barloom.operators.features import DAILY_INDICATORS, indicator_table
-from barloom.operators.frames import aggregate, union, with_columns
+from barloom.operators.frames import aggregate, per_key, with_columns
 from barloom.sources.feeds import by_day
 from barloom.sources.outputs import Outputs, job, output_folder
 from barloom.sources.storage import Location, materialize
 from barloom.sources.stored import VersionedTable
-from barloom.sources.tables import DAILY_BARS, INTRADAY_BARS
+from barloom.sources.tables import DAILY_BARS, INTRADAY_BARS, Table
 
 FIRST_LOAD_END = datetime(2023, 7, 1)
 SYMBOL_BUCKETS = 8
@@ -49,7 +49,8 @@ class IndicatorStore:
     def __init__(self, folder: Location, buckets: int = SYMBOL_BUCKETS):
         self.partition = f"pmod(xxhash64(symbol), {buckets})"
         self.bars = VersionedTable(folder / "bars", DAILY_BARS.columns, self.partition)
-        self.indicators = VersionedTable(folder / "indicators", _INDICATOR_COLUMNS | {"added_by": "int"}, self.partition)
+        columns = _INDICATOR_COLUMNS | {"added_by": "int"}
+        self.indicators = VersionedTable(folder / "indicators", columns, self.partition)
 
     def refresh(self, load: Load) -> None:
         """Merge a load and insert, update and delete indicator rows; new ones are ``added_by`` its number."""
@@ -68,10 +69,12 @@ class IndicatorStore:
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, corrections, untraded bars and bad values per symbol in both bar feeds."""
-    return union(
-        quality.quality_report(table.read(spark, data_dir), table.key).selectExpr(f"'{feed}' AS feed", "*")
-        for feed, table in (("intraday", INTRADAY_BARS), ("daily", DAILY_BARS))
-    )
+
+    def report(feed: str, table: Table) -> DataFrame:
+        counts = per_key(table.read(spark, data_dir), ["symbol"], lambda sent: quality.quality_report(sent, table.key))
+        return counts.selectExpr(f"'{feed}' AS feed", "*")
+
+    return report("intraday", INTRADAY_BARS).union(report("daily", DAILY_BARS))
 
 
 def intraday_bar_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,8 +84,7 @@ def intraday_bar_cleaning(spark: SparkSession, data_dir: str, output_dir: str |
     """
     key = INTRADAY_BARS.key
     with job(spark, output_dir) as outputs:
-        versions = quality.distinct_versions(INTRADAY_BARS.read(spark, data_dir), key)
-        judged = materialize(quality.with_verdicts(versions, key))
+        judged = materialize(quality.judged_versions(INTRADAY_BARS.read(spark, data_dir), key))
         return outputs.write_all(
             clean_bars=judged.where("reason IS NULL").selectExpr(*key, "bar_id", *PRICES, "volume"),
             quarantine=quality.removed_rows(judged),

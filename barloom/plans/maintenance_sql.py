@@ -4,9 +4,8 @@ from barloom.plans.features_sql import DAILY_INDICATOR_TABLE
 from barloom.plans.feeds_sql import CURRENT_DAILY, GOOD_PRICES, INTRADAY, current, numbered
 
 _EARLY_ARRIVALS = current("(FROM daily_bars WHERE received_at < '2023-07-01')", "symbol, trade_date", "bar_id")
-_FINITE_PRICES = ", ".join(
-    f"if(isfinite({name}), {name}, NULL) AS {name}" for name in ("open_px", "high_px", "low_px", "close_px", "adj_close")
-)
+_PRICES = ("open_px", "high_px", "low_px", "close_px", "adj_close")
+_FINITE_PRICES = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in _PRICES)
 
 BAR_QUALITY_REPORT = " UNION ALL ".join(
     f"""

@@ -10,11 +10,11 @@ from barloom.functions.values import array, number
 from barloom.operators import trend, unit_root
 from barloom.operators.correlogram import correlogram
 from barloom.operators.features import with_forward_return
-from barloom.operators.frames import left_out, variants, with_columns
+from barloom.operators.frames import latest_versions, left_out, per_key, variants, with_columns
 from barloom.operators.series import Series
 from barloom.operators.splits import split_in_time
 from barloom.operators.summaries import head_and_tail
-from barloom.sources.feeds import current_rows, daily_closes, intraday_series, revenue_series
+from barloom.sources.feeds import daily_closes, intraday_series, revenue_series
 from barloom.sources.outputs import job
 from barloom.sources.tables import DAILY_BARS, INTRADAY_BARS, QUARTERLY_REVENUE
 
@@ -28,8 +28,12 @@ _SKETCH_ACCURACY = 10_000
 
 def series_head_tail(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """A preview of the first and last bars of every intraday series."""
-    bars = current_rows(spark, data_dir, INTRADAY_BARS).where(IS_CLEAN_BAR)
-    ends = head_and_tail(bars, ["symbol"], "bar_time", count)
+
+    def ends_of(sent: DataFrame) -> DataFrame:
+        bars = latest_versions(sent, INTRADAY_BARS.key, "bar_id").where(IS_CLEAN_BAR)
+        return head_and_tail(bars, ["symbol"], "bar_time", count)
+
+    ends = per_key(INTRADAY_BARS.read(spark, data_dir), ["symbol"], ends_of)
     return ends.selectExpr("symbol", "series_end", "place", "bar_time", "close_px", "volume")
 
 

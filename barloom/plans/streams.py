@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.session import compute_partitions, setting
 from barloom.sources.file_loader import FileLoader
 from barloom.sources.landing import stream_files, unpack_feed
 from barloom.sources.outputs import output_folder
@@ -37,7 +38,9 @@ def stream_file_ingest(
     def load(files: DataFrame, batch_no: int) -> None:
         loader.load_batch(files, batch_no, partial(accepted.write, batch_no))
 
-    run_to_end(for_each_batch(stream_files(landing, max(-(-n_files // batches), 1)), folder, load))
+    # Spark looks a batch's files up again, by default with a task for each.
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", compute_partitions(spark)):
+        run_to_end(for_each_batch(stream_files(landing, max(-(-n_files // batches), 1)), folder, load))
     return loader.ledger.read()
 
 

@@ -114,11 +114,21 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """Per ``version``: the name of its ``load`` and, for a merge, the rows inserted, replaced and ignored."""
-        records = map(self._versions.read, range(1, self._versions.length + 1))
-        rows = ((n, record["loads"][-1], *map(record["counts"].get, _MERGE_COUNTS)) for n, record in enumerate(records, 1))
+        records = {number: self._versions.read(number) for number in range(1, self._versions.length + 1)}
+        rows = ((n, record["loads"][-1], *map(record["counts"].get, _MERGE_COUNTS)) for n, record in records.items())
         columns = {"version": "bigint", "load": "string"} | dict.fromkeys(_MERGE_COUNTS, "bigint")
         return small_table(self._folder.spark, rows, ddl(columns))
 
+    def superseded_folders(self, keep_versions: int = 10) -> list[str]:
+        """Partition folders that none of the newest versions uses, for the owner's retention job to remove."""
+
+        def folders(numbers: range) -> set[str]:
+            places = (self._versions.read(number)["places"] for number in numbers)
+            return {f"{self._folder}/{place}/part={part}" for found in places for part, place in found.items()}
+
+        first_kept = max(self._versions.length - max(keep_versions, 1), 0) + 1
+        return sorted(folders(range(1, first_kept)) - folders(range(first_kept, self._versions.length + 1)))
+
     def _arranged(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
         """Each task writes a file per partition, so rows of many partitions are regrouped first."""
         rows = with_columns(rows, part=self._partition)

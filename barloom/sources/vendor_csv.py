@@ -16,14 +16,15 @@ from barloom.operators.frames import aggregate
 
 # Well-formed numbers by type, and the words that mean "no value".
 _NUMBERS = {"double": "-?[0-9]+([.][0-9]+)?", "bigint": "-?[0-9]{1,18}"}
-_NO_VALUE = "('', 'null', 'nan')"
+_NO_VALUE = "(?i)(null|nan)?"
+_BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 REASONS = ("bad_width", "bad_date", "bad_number")
 
 
 @dataclass(frozen=True)
 class Field:
-    """A numeric column and the lower-case headers it may appear under."""
+    """A numeric column and the headers it may appear under, in any case."""
 
     headers: tuple[str, ...]
     kind: str = "double"
@@ -65,12 +66,12 @@ def parse_lines(files: DataFrame, form: FileFormat) -> DataFrame:
     first_named = 0 if form.time_header else 1
 
     def position(headers: tuple[str, ...]) -> str:
-        known = f"place >= {first_named} AND trim(name) IN ({', '.join(map(repr, headers))})"
+        known = f"place >= {first_named} AND " + matches("name", f"(?i) *({'|'.join(headers)}) *")
         return f"int(array_position(transform(header, (name, place) -> {known}), true)) - 1"
 
     names = [form.time, *form.fields]
     split = files.selectExpr("file_id", "symbol", r"split(coalesce(body, ''), '\r?\n') AS lines")
-    headed = split.selectExpr("*", r"split(lower(regexp_replace(lines[0], '^\uFEFF', '')), ',') AS header")
+    headed = split.selectExpr("*", f"split(regexp_replace(lines[0], r'{_BYTE_ORDER_MARK}', ''), ',') AS header")
     mapped = headed.selectExpr(
         "* EXCEPT (header)",
         "size(header) AS width",
@@ -127,4 +128,4 @@ def _number(text: str, field: Field) -> str:
 
 
 def _needs_value(text: str, field: Field) -> str:
-    return "true" if field.required else f"lower({text}) NOT IN {_NO_VALUE}"
+    return "true" if field.required else f"NOT {matches(text, _NO_VALUE)}"

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barloom.functions.values import ddl, positive_or_null
+from barloom.operators.grouped import Columns
 from barloom.operators.rules import MOMENTUM_VOLATILITY_RULE, rule_side
 from barloom.sources.storage import Location
 
@@ -63,7 +64,7 @@ class LiveRuleSignals:
             f"{side} AS side",
             f"{side} != {rule_side(last_rule, list(_MEASURED))} AS is_change",
             "reason",
-            "if(reason IS NULL, 'published', 'set_aside') AS outcome",
+            "if(reason = '', 'published', 'set_aside') AS outcome",
         )
         sink = {"path": self._table.path, "checkpointLocation": (self._folder / "checkpoint").path}
         return rows.writeStream.format("parquet").partitionBy("outcome").options(**sink)
@@ -82,25 +83,32 @@ class LiveRuleSignals:
 
 def _advance(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Judge one symbol's batch. More rows can only reject a row, so at most one per date is ever held."""
+
+    def output(rows: Columns, reason: np.ndarray | str, *measures: np.ndarray | float) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(_MEASURED, (*key, rows["day"], rows["bar_id"], reason, *measures))))
+
     last_day, prices = state.get if state.exists else (_BEFORE_ALL_DAYS, [])
-    held = None
+    held: Columns = {}
     for chunk in chunks:
-        rows = pd.concat([held, chunk]).sort_values(["received_at", "bar_id"])
-        priced = rows["price"].notna().to_numpy()
-        days = np.where(priced, rows["day"], _BEFORE_ALL_DAYS)
+        rows = {name: chunk[name].to_numpy() for name in ("day", "bar_id", "received_at", "price")}
+        rows = {name: np.concatenate([held.get(name, values[:0]), values]) for name, values in rows.items()}
+        rows = _take(rows, np.lexsort((rows["bar_id"], rows["received_at"])))
+        days = np.where(np.isnan(rows["price"]), _BEFORE_ALL_DAYS, rows["day"])
         accepted = days > np.maximum.accumulate(np.append(last_day, days))[:-1]
-        held = rows[accepted]
+        held, rejected = _take(rows, accepted), _take(rows, ~accepted)
         if not accepted.all():
-            reasons = np.where(priced[~accepted], "not later", "bad price")
-            yield rows[~accepted].assign(reason=reasons).reindex(columns=list(_MEASURED))
-    if len(held):
+            yield output(rejected, np.where(np.isnan(rejected["price"]), "bad price", "not later"), 0.0, 0.0, 0.0, 0.0)
+    if count := len(held["day"]):
         prices = np.append(prices, held["price"])
-        state.update((int(held["day"].iloc[-1]), prices[-MOMENTUM_DAYS - 1 :].tolist()))
-        momentum, volatility = (values[-len(held) - 1 :] for values in _measures(prices))
-        rows = held.assign(
-            reason=None, ret40=momentum[1:], std5=volatility[1:], last_ret40=momentum[:-1], last_std5=volatility[:-1]
-        )
-        yield rows.loc[~np.isnan(momentum[1:]), list(_MEASURED)]
+        state.update((int(held["day"][-1]), prices[-MOMENTUM_DAYS - 1 :].tolist()))
+        measures = np.array(_measures(prices))[:, -count - 1 :]
+        full = ~np.isnan(measures[0, 1:])
+        if full.any():
+            yield output(_take(held, full), "", *measures[:, 1:][:, full], *measures[:, :-1][:, full])
+
+
+def _take(rows: Columns, which: np.ndarray) -> Columns:
+    return {name: values[which] for name, values in rows.items()}
 
 
 def _measures(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -155,26 +155,25 @@ def _files(daily: list[dict], revenue: list[dict]) -> list[dict]:
     sales = "".join(f"{r['period_date'].month}/1/{r['period_date'].year},x,{r['revenue']}\r\n" for r in revenue[:40])
     files = [
         ("daily", "HISTORY", ",Adj_Close,Volume\n" + history),
-        ("daily", LONG_SYMBOL, "﻿Date,OPEN,Close,close\r\n1/2/2020, 1.5 ,NULL,9\r\n\r\n1/3/2020,2,-3,x\r\n  \r\n"),
+        ("daily", LONG_SYMBOL, "\N{BOM}Date,OPEN,Close,close\r\n1/2/2020, 1.5 ,NULL,9\r\n\r\n1/3/2020,2,-3,x\r\n  "),
         ("daily", LONG_SYMBOL, "open,volume,Adj Close\n2020-01-03,7,NaN\n2020-01-03,8,0\n2020-01-02,1.5,1"),
-        ("daily", "BAD", "Date,Open\n2/30/2020,1\n2020-1-2,1\n2020-01-02,1e3\n2020-01-02,.5\nDate,Open\nEnd\n1/1/2020,1,2"),
+        ("daily", "BAD", "Date,Open\n2/30/2020,1\n2020-1-2,1\n2020-01-02,1e3\n2020-01-02,.5"),
+        ("daily", "BAD", "Date,Open\nDate,Open\nEnd\n1/1/2020,1,2"),
         ("daily", "bad", "Date,Volume\n2020-02-29,1234567890123456789\n02/29/2020,123456789012345678\n"),
         ("daily", "NONE", None),
         ("daily", "NONE", ""),
         ("daily", "NONE", "Date,Open"),
         ("Daily", "OTHER FEED", "Date,Open\n1/2/2020,1\n"),
-        ("intraday", "_x", "Seq,TIME,Close,Volume\n1,3/12/2023 2:30,5,1\n2,2023-03-12 02:31:00,6,\n3,3/12/2023 24:00,1,1\n"),
-        ("intraday", "_x", "﻿Time,Volume\n2023-03-12 02:30:00,0\n2023-03-12 02:32:60,1\n3/12/2023,1\n"),
+        ("intraday", "_x", "Seq,TIME,Close,Volume\n1,3/12/2023 2:30,5,1\n2,2023-03-12 02:31:00,6,\n"),
+        ("intraday", "_x", "Time,Close\n3/12/2023 24:00,1\n"),
+        ("intraday", "_x", "\N{BOM}Time,Volume\n2023-03-12 02:30:00,0\n2023-03-12 02:32:60,1\n3/12/2023,1\n"),
         ("intraday", "NO TIME", "Date,Close\n3/12/2023 2:30,5\n"),
         ("revenue", "FIRM", "date,Remark,SALES\r\n" + sales),
         ("revenue", "FIRM", "Sales,Sales\n2001-01-01,-4\n2001-04-01,null\n"),
         ("revenue", "TINY", "Date,Sales\n2001-01-01,4\n"),
         ("revenue", "NO SALES", "Date,Profit\n2001-01-01,4\n"),
     ]
-    return [
-        {"file_id": n, "file_name": "a b.csv", "feed": feed, "symbol": symbol, "body": body, "received_at": datetime.max}
-        for n, (feed, symbol, body) in enumerate(files)
-    ]
+    return [dict(zip(declared.RAW_FILES.columns, (n, "a b.csv", *file, datetime.max))) for n, file in enumerate(files)]
 
 
 def _rules() -> list[dict]:

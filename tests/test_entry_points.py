@@ -44,7 +44,7 @@ def test_an_unknown_parameter_is_refused(capsys):
         ("autocorrelation", 1),
         ("dummy_baselines", 1),
         ("best_rule_holdout", 1),
-        ("intraday_feature_table", 2),
+        ("intraday_feature_table", 1),
     ],
 )
 def test_steps_share_their_shuffles(spark, made_up, capsys, name, shuffles):

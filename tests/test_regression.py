@@ -56,9 +56,11 @@ def test_forecast_from_files(result, sql):
 
 def test_noise_free_effects_are_recovered(spark):
     effects = (0.3, -0.2, 0.1, 0.0)
-    rows = [("A", date(1990 + q // 4, 3 * (q % 4) + 1, 1), float(np.exp(5 + 0.02 * q + effects[q % 4]))) for q in range(61)]
+    revenues = np.exp([5 + 0.02 * q + effects[q % 4] for q in range(61)]).tolist()
+    rows = [("A", date(1990 + q // 4, 3 * (q % 4) + 1, 1), revenue) for q, revenue in enumerate(revenues)]
     reports = by_quarter(spark.createDataFrame(rows, "symbol string, period_date date, revenue double"))
-    assert seasonal.least_squares(seasonal.design(reports)).first().coefficients == pytest.approx([5, *effects[:3], 0.02])
+    model = seasonal.least_squares(seasonal.design(reports)).first()
+    assert model.coefficients == pytest.approx([5, *effects[:3], 0.02])
 
 
 def test_pooled_regression(result, sql):
@@ -91,8 +93,8 @@ def test_walk_forward_scores(spark, market, sql, task_rows, limit):
 
 def test_scoring_from_stored_models(spark, market, sql, tmp_path):
     parts = []
-    bars = sql(f"SELECT symbol, trade_date, is_train, close_px, open_px - close_px, high_px - low_px FROM {feeds_sql.DAILY}")
-    for _, rows in bars.groupby("symbol"):
+    columns = "symbol, trade_date, is_train, close_px, open_px - close_px, high_px - low_px"
+    for _, rows in sql(f"SELECT {columns} FROM {feeds_sql.DAILY}").groupby("symbol"):
         x, n_train = rows.iloc[:, 4:].to_numpy(), rows.is_train.sum()
         if n_train:
             intercept, slopes = brute_force.regress(x[:n_train], np.diff(np.log(rows.close_px))[:n_train])

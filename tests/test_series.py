@@ -58,7 +58,10 @@ def test_no_task_sees_more_rows_than_allowed(series, table):
     def sizes(block):
         return np.array([len(block.columns["x"])], dtype=float)
 
-    summary = Summary(["x"], sizes, finish, "largest double, n_rows bigint", lambda parts, _: np.max(list(parts), axis=0))
+    def largest(parts, n_rows):
+        return np.max(list(parts), axis=0)
+
+    summary = Summary(["x"], sizes, finish, "largest double, n_rows bigint", largest)
     found = to_pandas(series.summarize(summary))
     assert found.largest.max() <= 40
     assert found.n_rows.sum() == len(table)

@@ -28,11 +28,13 @@ STATEMENTS = {
 # Between them, these take every step that a series can take in blocks.
 WITH_LONG_SERIES = (
     "autocorrelation",
+    "bar_quality_report",
     "compare_to_baseline",
     "detrended_strategy_returns",
     "equity_curves",
     "folds_expanding",
     "gaps_and_lagged_returns",
+    "intraday_bar_cleaning",
     "intraday_feature_table",
     "momentum_volatility_table",
     "moving_average_correlation",

@@ -101,7 +101,8 @@ def test_radial_kernel_per_symbol(spark, market, days, tmp_path):
     assert_same_rows(scored[KEY], fittable[KEY])
     assert set(days.symbol) - set(fittable.symbol) <= set(pd.read_parquet(tmp_path / "unfitted").symbol)
     for _, rows in scored.groupby("symbol"):
-        assert hinge(rows).mean() == pytest.approx(hinge(exact_scores(rows, daily_svc.DEFAULT_SETTING)).mean(), abs=0.005)
+        exact = exact_scores(rows, daily_svc.DEFAULT_SETTING)
+        assert hinge(rows).mean() == pytest.approx(hinge(exact).mean(), abs=0.005)
 
 
 @pytest.mark.parametrize(
@@ -116,7 +117,8 @@ def test_radial_kernel_per_symbol(spark, market, days, tmp_path):
 def test_averaged_shards_learn_planted_shapes(spark, task_rows, shape, setting):
     task_rows(200)
     examples = examples_of(spark, SHAPES[shape])
-    rows = to_pandas(KernelSvc(examples, {0: setting}, "standard").predict(examples.rows.where("NOT is_train"), "label"))
+    classifier = KernelSvc(examples, {0: setting}, "standard")
+    rows = to_pandas(classifier.predict(examples.rows.where("NOT is_train"), "label"))
     exact = brute_force.svc_predictions(POINTS[:700], SHAPES[shape][:700], POINTS[700:], setting)
     assert len(rows) == 200
     assert (rows.predicted == rows.label).mean() >= max((exact == SHAPES[shape][700:]).mean() - 0.03, 0.93)

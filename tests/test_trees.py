@@ -58,7 +58,8 @@ def check_classifier(rows):
 def check_regressor(rows, min_leaf):
     check_tree(rows, MOMENTUM_FEATURES, rows[["fwd_ret"]].to_numpy(), min_leaf, math.inf)
     assert (rows.is_train == rows.is_train_expected).all()
-    assert np.allclose(rows.predicted, rows.leaf_id.map(rows[rows.is_train].groupby("leaf_id").fwd_ret.mean()), 0, 1e-12)
+    means = rows[rows.is_train].groupby("leaf_id").fwd_ret.mean()
+    assert np.allclose(rows.predicted, rows.leaf_id.map(means), 0, 1e-12)
 
 
 @pytest.mark.parametrize("share_per_task", [2, 0.3])
