@@ -44,3 +44,8 @@ def half_hour_start(time: str) -> str:
     """The start of the clock half hour holding a zoneless time, whatever the session's zone."""
     since_midnight = f"make_dt_interval(0, hour({time}), int(minute({time}) DIV 30) * 30)"
     return f"(CAST(date({time}) AS TIMESTAMP_NTZ) + {since_midnight})"
+
+
+def epoch_microseconds(time: str) -> str:
+    """A zoneless time as a number, whatever the session's zone."""
+    return f"bigint(CAST({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18, 6)) * 1000000)"

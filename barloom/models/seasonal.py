@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from barloom.functions.dates import QUARTER_FLAGS
 from barloom.functions.performance import mean_absolute_error
 from barloom.functions.values import array, floor_share, is_positive, number
+from barloom.functions.windows import window
 from barloom.models import linear
 from barloom.operators.correlogram import Z_95
 from barloom.operators.features import with_seasonal_design
 from barloom.operators.folds import walk_forward_columns
 from barloom.operators.frames import aggregate, variants, with_columns
-from barloom.operators.layout import window
 from barloom.operators.series import Series
 from barloom.operators.splits import TRAIN_SHARE
 

@@ -19,10 +19,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from barloom.functions.values import array
+from barloom.functions.windows import ALL_ROWS, ROWS_SO_FAR, window
 from barloom.models.cart import EQUAL_VALUES, split_rows
 from barloom.operators.frames import aggregate, small_table, split_by_size, union, with_columns
 from barloom.operators.grouped import extend_groups
-from barloom.operators.layout import ALL_ROWS, ROWS_SO_FAR, window
 from barloom.session import task_rows
 from barloom.sources.storage import materialize
 
@@ -217,7 +217,7 @@ def _finish_small_nodes(rows: DataFrame, spec: TreeSpec) -> DataFrame:
 
     inputs = [*spec.features, spec.target, "_weight", "_min_leaf"]
     added = "_below string, _splits array<struct<path: string, feature: string, threshold: double>>"
-    finished = extend_groups(rows, spec.node_key, spec.identity, inputs, run, added)
+    finished = extend_groups(rows, spec.node_key, spec.identity, inputs, run, added, tasks_per_core=4)
     return materialize(with_columns(finished, path="concat(path, _below)").drop("_below"))
 
 

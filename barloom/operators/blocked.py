@@ -16,19 +16,10 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.recurrences import Recurrence
 from barloom.functions.values import array, number
+from barloom.functions.windows import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR, window
 from barloom.operators.frames import aggregate, with_columns
 from barloom.operators.grouped import GroupFunction, extend_groups, reduce_groups
-from barloom.operators.layout import (
-    ALL_ROWS,
-    EARLIER_ROWS,
-    NO_STATE,
-    ROWS_SO_FAR,
-    Block,
-    Layout,
-    Summary,
-    apply_stages,
-    window,
-)
+from barloom.operators.layout import NO_STATE, Block, Layout, Summary, apply_stages
 from barloom.session import block_rows
 from barloom.sources.storage import materialize
 
@@ -38,7 +29,7 @@ _OWN_COLUMNS = ("_block", "_row", "_rows")
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
 # Block summaries are merged in two levels, this many blocks at a time in the first.
-_MERGE_WIDTH = 2048
+_MERGE_WIDTH = 1024
 
 
 @dataclass(frozen=True)

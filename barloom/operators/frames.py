@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.functions.values import array, struct
+from barloom.functions.windows import window
 from barloom.session import compute_partitions, task_rows
 from barloom.sources.storage import materialize
 
@@ -61,23 +62,27 @@ def left_out(everything: DataFrame, covered: DataFrame, keys: Sequence[str] = ("
     return aggregate(marked, keys, _covered="max(_covered)").where("NOT _covered").drop("_covered")
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Repeat each row ``times`` times; a large count is expanded in pieces by many tasks."""
-    piece = task_rows(rows.sparkSession)
-    pieces = rows.where(f"{times} > 0").selectExpr("*", f"explode(sequence(1L, {times}, {piece}L)) AS _from")
-    copies = f"explode(sequence(_from, least(_from + {piece - 1}, {times}))) AS _copy"
-    return pieces.hint("rebalance").selectExpr("*", copies).drop("_from", "_copy")
+def repeat_rows(rows: DataFrame, times: str, numbered_as: str | None = None, per_task: int | None = None) -> DataFrame:
+    """Repeat each row ``times`` times, numbered from 0 if asked; a large count is shared by many tasks."""
+    spark = rows.sparkSession
+    piece = per_task or task_rows(spark)
+    pieces = rows.where(f"{times} > 0").selectExpr("*", f"explode(sequence(0L, {times} - 1, {piece}L)) AS _from")
+    copies = f"explode(sequence(_from, least(_from + {piece}, {times}) - 1)) AS {numbered_as or '_copy'}"
+    return pieces.repartition(compute_partitions(spark)).selectExpr("*", copies).drop("_from", "_copy")
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a chain of groupings that all include ``keys``.
+def current_by_size(sent: DataFrame, key: Sequence[str], version: str) -> tuple[DataFrame, DataFrame | None]:
+    """``latest_versions`` of the series that fit a task and of the others. The last of ``key`` is the time.
 
-    Groups that fit a task are brought together once, so that the chain needs no further shuffle for
-    them. Larger ones stay spread out and are aggregated step by step.
+    A series that fits, copies included, sheds old versions in one sort by time, which later windows
+    over it reuse.
     """
-    small, large = split_by_size(rows, keys)
-    together = small.repartition(compute_partitions(rows.sparkSession), *keys)
-    return union(transform(part) for part in (together, large) if part is not None)
+    *keys, time = key
+    short, long = split_by_size(sent, keys)
+    newer = f"lag({time}) OVER ({window(keys, [time, f'{version} DESC'])})"
+    spread = short.repartition(compute_partitions(sent.sparkSession), *keys)
+    newest = spread.selectExpr("*", f"{newer} <=> {time} AS _is_old").where("NOT _is_old").drop("_is_old")
+    return newest, None if long is None else latest_versions(long, key, version)
 
 
 def split_by_size(

@@ -29,6 +29,7 @@ def extend_groups(
     inputs: Sequence[str],
     function: GroupFunction,
     added: str,
+    tasks_per_core: int = 1,
 ) -> DataFrame:
     """Append the columns of the schema ``added``; ``function(key, columns)`` gives a value per row."""
     fields, names = StructType.fromDDL(added), list(dict.fromkeys([*keys, *inputs]))
@@ -40,10 +41,10 @@ def extend_groups(
             results = _apply(function, table, starts, keys, inputs)
             yield pa.StructArray.from_arrays(_result_columns(results, arrow_fields), fields=list(arrow_fields))
 
-    # Unlike mapInArrow, a UDF sends only its inputs to Python and keeps the partitioning. Its result
-    # depends on neighbouring rows, so it is marked to stop Spark from moving filters or sorts across it.
-    extended = _sorted_groups(rows, keys, order).withColumn("_added", run.asNondeterministic()(*names))
-    return extended.selectExpr("* EXCEPT (_added)", "_added.*")
+    # Unlike mapInArrow, a UDF sends only its inputs to Python. Its result depends on neighbouring rows,
+    # so it is marked to stop Spark from moving filters across it or dropping the sort below it.
+    ordered = _sorted_groups(rows, keys, order, tasks_per_core)
+    return ordered.withColumn("_added", run.asNondeterministic()(*names)).selectExpr("* EXCEPT (_added)", "_added.*")
 
 
 def reduce_groups(

@@ -15,10 +15,6 @@ from barloom.functions.windows import SERIES
 from barloom.operators.frames import with_columns
 from barloom.operators.grouped import Columns
 
-ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-
 # On rows that carry no state into a scan. Spark converts null arrays to Arrow many times more slowly.
 NO_STATE = "CAST(array() AS array<double>)"
 
@@ -60,11 +56,6 @@ class Summary:
     tasks_per_core: int = 1
 
 
-def window(keys: Sequence[str], order: Sequence[str]) -> str:
-    """The text of a window specification."""
-    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-
-
 def apply_stages(rows: DataFrame, stages: Sequence[Mapping[str, str]], over: str) -> DataFrame:
     """Add each stage's columns with the series placeholder filled in."""
     for stage in stages:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barloom.functions.bars import HAS_PRICES, IS_TRADED
+from barloom.functions.windows import window
 from barloom.operators.frames import aggregate, repeat_rows, split_by_size, with_columns
 
 # Why a bar is unusable whatever its version; null for a good one.
@@ -20,16 +21,21 @@ def distinct_versions(sent: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def judged_versions(sent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``distinct_versions`` with the ``reason`` for removing each: 'replaced', 'untraded', 'bad price' or null."""
+    """The sent rows, each standing for ``copies`` of itself, with the ``reason`` for removing it.
+
+    That is 'repeated', 'replaced', 'untraded' or 'bad price', or null for a current, good bar.
+    """
     short, long = split_by_size(sent, ["symbol"])
-    together = distinct_versions(short.repartition(*key), key)
-    versions = with_columns(together, newest=f"max(bar_id) OVER (PARTITION BY {', '.join(key)})")
+    newer = f"lag(bar_id) OVER ({window(key, ['bar_id DESC'])})"
+    versions = with_columns(short, copies="1L", newer=newer)
     if long is not None:
-        # One bar of a long series may have any number of versions, too many for a window.
+        # One bar of a long series may have any number of copies and versions, too many for a window.
         spread = distinct_versions(long, key)
-        corrected = aggregate(spread, key, newest="nullif(max(bar_id), min(bar_id))").where("newest IS NOT NULL")
-        versions = versions.unionByName(spread.join(corrected, list(key), "left"))
-    return with_columns(versions, reason=f"if(bar_id < newest, 'replaced', {FAULT})").drop("newest")
+        corrected = aggregate(spread, key, newer="nullif(max(bar_id), min(bar_id))").where("newer IS NOT NULL")
+        compared = with_columns(spread.join(corrected, list(key), "left"), newer="nullif(newer, bar_id)")
+        versions = versions.unionByName(compared)
+    reason = f"CASE WHEN newer = bar_id THEN 'repeated' WHEN newer > bar_id THEN 'replaced' ELSE {FAULT} END"
+    return with_columns(versions, reason=reason).drop("newer")
 
 
 def removed_rows(judged: DataFrame) -> DataFrame:
@@ -40,25 +46,16 @@ def removed_rows(judged: DataFrame) -> DataFrame:
 
 def quality_report(sent: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per symbol: how many rows were repeats or replaced, and what is wrong with its current bars."""
-    flags = {
-        "n_untraded": "volume = 0",
-        "n_no_volume": "volume IS NULL",
-        "n_bad_price": f"{HAS_PRICES} IS NOT TRUE",
-        "n_crossed": f"{HAS_PRICES} AND high_px < low_px",
-    }
-    bars = aggregate(
-        distinct_versions(sent, key),
-        key,
-        copies="sum(copies)",
-        versions="count(*)",
-        **{name: f"max_by({flag}, bar_id)" for name, flag in flags.items()},
-    )
+    is_current = "(reason IN ('repeated', 'replaced')) IS NOT TRUE"
     return aggregate(
-        bars,
+        judged_versions(sent, key),
         ["symbol"],
         n_rows="sum(copies)",
-        n_repeats="sum(copies - versions)",
-        n_replaced="sum(versions - 1)",
-        n_bars="count(*)",
-        **{name: f"count_if({name})" for name in flags},
+        n_repeats="sum(copies - 1) + count_if(reason = 'repeated')",
+        n_replaced="count_if(reason = 'replaced')",
+        n_bars=f"count_if({is_current})",
+        n_untraded="count_if(reason = 'untraded')",
+        n_no_volume=f"count_if({is_current} AND volume IS NULL)",
+        n_bad_price=f"count_if({is_current} AND {HAS_PRICES} IS NOT TRUE)",
+        n_crossed=f"count_if({is_current} AND {HAS_PRICES} AND high_px < low_px)",
     )

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.recurrences import Recurrence
 from barloom.operators.blocked import BlockedLayout
-from barloom.operators.frames import aggregate, latest_versions, split_by_size, union, with_columns
-from barloom.operators.layout import Layout, Summary, window
+from barloom.operators.frames import aggregate, current_by_size, split_by_size, union, with_columns
+from barloom.operators.layout import Layout, Summary
 from barloom.operators.whole import WholeLayout
-from barloom.session import compute_partitions
 from barloom.sources.storage import materialize
 
 
@@ -56,23 +55,17 @@ class Series:
     ) -> Series:
         """The newest version of each row of a feed, if it meets ``keep``. The last of ``key`` is the time.
 
-        A series that fits a task, copies included, sheds old versions within the sort that its windows
-        need anyway. A larger one is aggregated first, and is then cut into blocks unless its distinct
-        times are ``bounded``.
+        A series with many rows is cut into blocks, unless its distinct times are known to be ``bounded``.
         """
         keys, order = tuple(key[:-1]), (key[-1],)
-        short, long = split_by_size(sent, keys)
+        short, long = current_by_size(sent, key, version)
 
         def kept(rows: DataFrame) -> DataFrame:
             return rows.where(keep).selectExpr(*([*key, *columns] if columns else sent.columns))
 
-        spread = short.repartition(compute_partitions(sent.sparkSession), *keys)
-        newer = f"lag({key[-1]}) OVER ({window(keys, [key[-1], f'{version} DESC'])})"
-        newest = spread.selectExpr("*", f"{newer} <=> {key[-1]} AS _is_old").where("NOT _is_old")
-        parts: list[Layout] = [WholeLayout(kept(newest), keys, order)]
+        parts: list[Layout] = [WholeLayout(kept(short), keys, order)]
         if long is not None:
-            layout = WholeLayout if bounded else BlockedLayout.cut
-            parts.append(layout(kept(latest_versions(long, key, version)), keys, order))
+            parts.append((WholeLayout if bounded else BlockedLayout.cut)(kept(long), keys, order))
         return cls(parts)
 
     @property

@@ -9,19 +9,10 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.recurrences import Recurrence
 from barloom.functions.values import array, number
+from barloom.functions.windows import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR, window
 from barloom.operators.frames import aggregate, with_columns
 from barloom.operators.grouped import extend_groups, reduce_groups
-from barloom.operators.layout import (
-    ALL_ROWS,
-    EARLIER_ROWS,
-    NO_STATE,
-    ROWS_SO_FAR,
-    Block,
-    Layout,
-    Summary,
-    apply_stages,
-    window,
-)
+from barloom.operators.layout import NO_STATE, Block, Layout, Summary, apply_stages
 from barloom.sources.storage import materialize
 
 

@@ -10,7 +10,7 @@ from barloom.functions.values import array, number
 from barloom.operators import trend, unit_root
 from barloom.operators.correlogram import correlogram
 from barloom.operators.features import with_forward_return
-from barloom.operators.frames import latest_versions, left_out, per_key, variants, with_columns
+from barloom.operators.frames import current_by_size, left_out, union, variants, with_columns
 from barloom.operators.series import Series
 from barloom.operators.splits import split_in_time
 from barloom.operators.summaries import head_and_tail
@@ -28,12 +28,9 @@ _SKETCH_ACCURACY = 10_000
 
 def series_head_tail(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """A preview of the first and last bars of every intraday series."""
-
-    def ends_of(sent: DataFrame) -> DataFrame:
-        bars = latest_versions(sent, INTRADAY_BARS.key, "bar_id").where(IS_CLEAN_BAR)
-        return head_and_tail(bars, ["symbol"], "bar_time", count)
-
-    ends = per_key(INTRADAY_BARS.read(spark, data_dir), ["symbol"], ends_of)
+    parts = current_by_size(INTRADAY_BARS.read(spark, data_dir), INTRADAY_BARS.key, "bar_id")
+    bars = (part.where(IS_CLEAN_BAR) for part in parts if part is not None)
+    ends = union(head_and_tail(part, ["symbol"], "bar_time", count) for part in bars)
     return ends.selectExpr("symbol", "series_end", "place", "bar_time", "close_px", "volume")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.barloom.taskRows"
 DEFAULT_TASK_ROWS = 250_000
-BLOCKS_PER_TASK = 4
+BLOCKS_PER_TASK = 8
 MAX_CONCURRENT_ACTIONS = 8
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from barloom.functions.dates import epoch_microseconds
 from barloom.functions.values import array, ddl, number
 from barloom.sources.storage import Location
 from barloom.sources.tables import Table
 
 DELIVERIES = 3
 
-_ARRIVAL_SECOND = "bigint(received_at - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+_ARRIVAL = epoch_microseconds("received_at")
 
 
 class Replay:
@@ -31,8 +32,8 @@ class Replay:
 
     def _cut(self, rows: DataFrame, deliveries: int) -> None:
         levels = array(number(place / deliveries) for place in range(1, deliveries + 1))
-        (ends,) = rows.selectExpr(f"approx_percentile({_ARRIVAL_SECOND}, {levels}, 1000)").collect()[0]
-        delivery = " + ".join(f"int({_ARRIVAL_SECOND} > {end}L)" for end in ends or [0])
+        (ends,) = rows.selectExpr(f"approx_percentile({_ARRIVAL}, {levels}, 1000)").collect()[0]
+        delivery = " + ".join(f"int({_ARRIVAL} > {end}L)" for end in ends or [0])
         numbered = rows.selectExpr("*", f"{delivery} AS delivery")
         numbered.write.parquet(self._waiting.path, mode="overwrite", partitionBy="delivery")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from barloom.functions.dates import epoch_microseconds
 from barloom.functions.values import ddl, positive_or_null
 from barloom.operators.grouped import Columns
 from barloom.operators.rules import MOMENTUM_VOLATILITY_RULE, rule_side
@@ -49,8 +50,13 @@ class LiveRuleSignals:
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         """Follow a stream of daily bars."""
-        price = f"{positive_or_null('adj_close')} AS price"
-        arrivals = bars.selectExpr("symbol", "unix_date(trade_date) AS day", "bar_id", "received_at", price)
+        arrivals = bars.selectExpr(
+            "symbol",
+            "unix_date(trade_date) AS day",
+            "bar_id",
+            f"{epoch_microseconds('received_at')} AS received_at",
+            f"{positive_or_null('adj_close')} AS price",
+        )
         measured = arrivals.groupBy("symbol").applyInPandasWithState(
             _advance, ddl(_MEASURED), _STATE, "append", GroupStateTimeout.NoTimeout
         )

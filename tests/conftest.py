@@ -21,11 +21,13 @@ def spark():
     """Runs in a zone with daylight saving and with tiny Arrow batches; neither may affect a result."""
     settings = {
         "spark.default.parallelism": "2",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "2",
     }
-    session = local_session(4, "4g", **settings)
+    session = local_session("*", "4g", **settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

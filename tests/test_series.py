@@ -72,8 +72,8 @@ def test_a_scan_is_exact_even_if_no_guessed_state_is_right(series, table):
         totals = state[0] + np.nancumsum(columns["x"])
         return [totals], [totals[-1]]
 
-    scanned = series.keep_series("key != 'hot'").scan(Recurrence(("x",), ("total",), (0.0,), step, memory=3))
-    expected = table[table.key != "hot"]
+    scanned = series.where("t >= 50000000").scan(Recurrence(("x",), ("total",), (0.0,), step, memory=3))
+    expected = table[table.t >= 50_000_000]
     assert_same_rows(scanned.frame(), expected.assign(total=expected.x.fillna(0).groupby(expected.key).cumsum()))
 
 

@@ -1,11 +1,13 @@
 """Every query whose result SQL can state equals that SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from barloom.cli import entry_points
 from barloom.plans import maintenance_sql, streams_sql
+from barloom.session import TASK_ROWS
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = entry_points()
@@ -54,23 +56,29 @@ ON_SAMPLE_DATA = (
     "intraday_feature_table",
     "single_leaf_backtest",
 )
+CASES = [
+    *((name, "odd rows") for name in sorted(STATEMENTS)),
+    *((name, "in blocks") for name in WITH_LONG_SERIES),
+    *((name, "sample data") for name in ON_SAMPLE_DATA),
+]
 
 
-def check(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, market, sample_data):
+    """Both results of each selected case. Queries this small mostly wait, so several run at once."""
+    in_blocks = spark.newSession()
+    in_blocks.conf.set(TASK_ROWS, "150")
 
+    def run(name, variant):
+        session = in_blocks if variant == "in blocks" else spark
+        data_dir = sample_data if variant == "sample data" else market
+        return QUERIES[name](session, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_odd_rows(spark, market, name):
-    check(spark, name, market)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in selected}
 
 
-@pytest.mark.parametrize("name", WITH_LONG_SERIES)
-def test_with_long_series_cut_into_blocks(spark, market, task_rows, name):
-    task_rows(150)
-    check(spark, name, market)
-
-
-@pytest.mark.parametrize("name", ON_SAMPLE_DATA)
-def test_on_sample_data(spark, sample_data, name):
-    check(spark, name, sample_data)
+@pytest.mark.parametrize("case", CASES, ids=": ".join)
+def test_query_equals_its_sql(outcomes, case):
+    assert_same_rows(*outcomes[case].result())

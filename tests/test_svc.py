@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barloom.models import linear_svc, search
+from barloom.models import kernel_svc, linear_svc, search
 from barloom.models.kernel_svc import EXACT, Examples, KernelSvc
 from barloom.models.kernels import Setting
 from barloom.plans import daily_svc, features_sql, validation_sql
@@ -138,6 +138,18 @@ def test_a_model_depends_on_its_own_groups_training_rows_only(spark, task_rows,
     assert_same_rows(from_store.selectExpr(*columns), alone.selectExpr(*columns), tolerance=0)
 
 
+def test_pooled_models_too_large_to_ship_give_the_same_scores(spark, task_rows, monkeypatch):
+    task_rows(200)
+    examples = examples_of(spark, SHAPES["ring"])
+
+    def scores():
+        return KernelSvc(examples, {0: Setting("rbf", 1.0, 1.0)}).predict(examples.rows).selectExpr("id", "scores[0]")
+
+    shipped = scores()
+    monkeypatch.setattr(kernel_svc, "_MAX_SHIPPED_VALUES", 0)
+    assert_same_rows(scores(), shipped)
+
+
 def test_one_class_is_predicted_without_votes(spark):
     examples = examples_of(spark, np.where(np.arange(900) < 700, 1, 0))
     rows = to_pandas(KernelSvc(examples, {0: Setting("rbf", 1.0, 1.0)}).predict(examples.rows))
