@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom import plans
 from barloom.session import local_session
 from barloom.sources.outputs import Outputs
-from barloom.sources.storage import Location
+from barloom.storage import Location
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:

@@ -8,8 +8,9 @@ from __future__ import annotations
 import numpy as np
 
 _OVER_RELAXATION = 1.6
-_RETUNE_EVERY = 3
+_REVIEW_EVERY = 3
 _MAX_STEP = 1e3
+_MAX_STEP_GROWTH = 3
 _FEW_COSTS = 6
 
 # Once cost times the features' smallest spread is this large, a higher cost changes nothing.
@@ -20,14 +21,14 @@ _RELATIVE_GAP = 1e-7
 
 
 def solve_for_costs(
-    features: np.ndarray, signs: np.ndarray, costs: np.ndarray, iterations: int
+    features: np.ndarray, signs: np.ndarray, costs: np.ndarray, iterations: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and intercepts by ADMM (Boyd et al., 2011), for several feature sets of the same rows.
 
     ``features`` is indexed by (set, row, feature), and ``costs`` and both results by (set, cost).
     One decomposition per set serves all its costs, and an iteration is two matrix products. The step
     grows until the pressure from violated margins balances the margins, which matters when the classes
-    barely overlap.
+    barely overlap. A model is finished once its objective changes by less than the share ``tolerance``.
     """
     centre, dtype = features.mean(axis=1, keepdims=True), features.dtype
     centred = (features - centre)[:, None]
@@ -43,22 +44,33 @@ def solve_for_costs(
     stacked = costs[:, :, None, None] if costs.shape[1] <= _FEW_COSTS else costs[:, None, :, None]
     spreads, axes, signs, stacked = (x.astype(dtype) for x in (spreads[:, None], axes, signs, stacked))
     margins, step = np.ones((*stacked.shape[:3], len(signs)), dtype), np.ones_like(stacked)
-    pressure = np.zeros_like(margins)
+    pressure, objective, running = np.zeros_like(margins), np.inf, np.ones_like(stacked, dtype=bool)
+    weights = intercepts = dtype.type(0)
     for iteration in range(1, iterations + 1):
         targets = (margins + pressure) * signs
-        intercepts = targets.sum(axis=-1, keepdims=True) / len(signs)
-        weights = (targets @ centred @ axes / (spreads + step / stacked)) @ axes.mT
-        margins += _OVER_RELAXATION * ((weights @ centred.mT + intercepts) * signs - margins) - pressure
+        intercepts = np.where(running, targets.sum(axis=-1, keepdims=True) / len(signs), intercepts)
+        weights = np.where(running, (targets @ centred @ axes / (spreads + step / stacked)) @ axes.mT, weights)
+        reached = (weights @ centred.mT + intercepts) * signs
+        margins += _OVER_RELAXATION * (reached - margins) - pressure
         pressure = np.minimum(np.maximum(1 - margins, 0), step)
         margins += pressure
-        if iteration % _RETUNE_EVERY == 0:
-            imbalance = np.sqrt(np.vecdot(margins, margins) / (np.vecdot(pressure, pressure) + 1e-6))[..., None]
-            change = np.minimum(np.minimum(imbalance, 3), _MAX_STEP / step)
+        if iteration % _REVIEW_EVERY == 0:
+            loss = np.maximum(1 - reached, 0).sum(axis=-1, keepdims=True)
+            earlier, objective = objective, loss + _squares(weights) / (2 * stacked)
+            running &= abs(objective - earlier) > tolerance * objective
+            if not running.any():
+                break
+            imbalance = np.sqrt(_squares(margins) / (_squares(pressure) + 1e-6))
+            change = np.minimum(np.minimum(imbalance, _MAX_STEP_GROWTH), _MAX_STEP / step)
             step, pressure = step * change, pressure * change
     weights = weights.reshape(*costs.shape, features.shape[2])
     return weights[:, copies], (intercepts.reshape(costs.shape) - np.vecdot(weights, centre))[:, copies]
 
 
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.vecdot(vectors, vectors)[..., None]
+
+
 def solve_precisely(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The intercept and weights for a few features and a cost per row, by an interior-point method."""
     units = np.sqrt(np.maximum(costs @ features**2 / costs.sum(), 1e-12))

@@ -77,6 +77,21 @@ class Setting:
         return Kernel(degree=degree), self.c * self.gamma**degree
 
 
+@dataclass(frozen=True)
+class Effort:
+    """How closely a fit follows the exact model: its most landmarks and iterations, and when it stops."""
+
+    landmarks: int
+    iterations: int
+    tolerance: float
+
+
+RANKING = Effort(landmarks=64, iterations=30, tolerance=5e-3)
+FINAL = Effort(landmarks=256, iterations=60, tolerance=2e-4)
+DETAILED = Effort(landmarks=1024, iterations=60, tolerance=2e-4)
+EXACT = Effort(landmarks=4096, iterations=150, tolerance=1e-6)
+
+
 def _directions(points: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(points, axis=1, keepdims=True)
     return points / np.where(lengths > 0, lengths, 1)

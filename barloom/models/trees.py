@@ -24,7 +24,7 @@ from barloom.models.cart import EQUAL_VALUES, split_rows
 from barloom.operators.frames import aggregate, small_table, split_by_size, union, with_columns
 from barloom.operators.grouped import extend_groups
 from barloom.session import task_rows
-from barloom.sources.storage import materialize
+from barloom.storage import materialize
 
 # A shallow tree has few splits, so each must be fine. A deep one refines its splits further down, and
 # coarse bins keep it from peeling off thin slices for many levels.

@@ -21,7 +21,7 @@ from barloom.operators.frames import aggregate, with_columns
 from barloom.operators.grouped import GroupFunction, extend_groups, reduce_groups
 from barloom.operators.layout import NO_STATE, Block, Layout, Summary, apply_stages
 from barloom.session import block_rows
-from barloom.sources.storage import materialize
+from barloom.storage import materialize
 
 _OWN_COLUMNS = ("_block", "_row", "_rows")
 

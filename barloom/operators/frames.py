@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from barloom.functions.values import array, struct
 from barloom.functions.windows import window
 from barloom.session import compute_partitions, task_rows
-from barloom.sources.storage import materialize
+from barloom.storage import materialize
 
 MAX_BROADCAST_KEYS = 100_000
 SALTS = 256
@@ -71,18 +71,18 @@ def repeat_rows(rows: DataFrame, times: str, numbered_as: str | None = None, per
     return pieces.repartition(compute_partitions(spark)).selectExpr("*", copies).drop("_from", "_copy")
 
 
-def current_by_size(sent: DataFrame, key: Sequence[str], version: str) -> tuple[DataFrame, DataFrame | None]:
-    """``latest_versions`` of the series that fit a task and of the others. The last of ``key`` is the time.
+def current_by_size(sent: DataFrame, keys: Sequence[str], order: Sequence[str], version: str) -> list[DataFrame]:
+    """The ``latest_versions`` by ``keys`` and ``order``: of the groups that fit a task, then of any others.
 
-    A series that fits, copies included, sheds old versions in one sort by time, which later windows
-    over it reuse.
+    A group that fits, copies included, sheds old versions in one sort, and later steps reuse its
+    partitioning and order.
     """
-    *keys, time = key
-    short, long = split_by_size(sent, keys)
-    newer = f"lag({time}) OVER ({window(keys, [time, f'{version} DESC'])})"
-    spread = short.repartition(compute_partitions(sent.sparkSession), *keys)
-    newest = spread.selectExpr("*", f"{newer} <=> {time} AS _is_old").where("NOT _is_old").drop("_is_old")
-    return newest, None if long is None else latest_versions(long, key, version)
+    small, large = split_by_size(sent, keys)
+    over = window(keys, [*order, f"{version} DESC"])
+    is_old = " AND ".join(f"lag({name}) OVER ({over}) <=> {name}" for name in order)
+    spread = small.repartition(compute_partitions(sent.sparkSession), *keys)
+    newest = spread.selectExpr("*", f"{is_old} AS _is_old").where("NOT _is_old").drop("_is_old")
+    return [newest] if large is None else [newest, latest_versions(large, [*keys, *order], version)]
 
 
 def split_by_size(

@@ -11,7 +11,7 @@ from barloom.operators.blocked import BlockedLayout
 from barloom.operators.frames import aggregate, current_by_size, split_by_size, union, with_columns
 from barloom.operators.layout import Layout, Summary
 from barloom.operators.whole import WholeLayout
-from barloom.sources.storage import materialize
+from barloom.storage import materialize
 
 
 class Series:
@@ -58,15 +58,12 @@ class Series:
         A series with many rows is cut into blocks, unless its distinct times are known to be ``bounded``.
         """
         keys, order = tuple(key[:-1]), (key[-1],)
-        short, long = current_by_size(sent, key, version)
-
-        def kept(rows: DataFrame) -> DataFrame:
-            return rows.where(keep).selectExpr(*([*key, *columns] if columns else sent.columns))
-
-        parts: list[Layout] = [WholeLayout(kept(short), keys, order)]
-        if long is not None:
-            parts.append((WholeLayout if bounded else BlockedLayout.cut)(kept(long), keys, order))
-        return cls(parts)
+        short, *long = (
+            rows.where(keep).selectExpr(*([*key, *columns] if columns else sent.columns))
+            for rows in current_by_size(sent, keys, order, version)
+        )
+        lay_out = WholeLayout if bounded else BlockedLayout.cut
+        return cls([WholeLayout(short, keys, order), *(lay_out(rows, keys, order) for rows in long)])
 
     @property
     def identity(self) -> tuple[str, ...]:

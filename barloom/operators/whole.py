@@ -13,7 +13,7 @@ from barloom.functions.windows import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR, windo
 from barloom.operators.frames import aggregate, with_columns
 from barloom.operators.grouped import extend_groups, reduce_groups
 from barloom.operators.layout import NO_STATE, Block, Layout, Summary, apply_stages
-from barloom.sources.storage import materialize
+from barloom.storage import materialize
 
 
 class WholeLayout(Layout):

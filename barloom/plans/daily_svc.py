@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.values import array
 from barloom.models import linear_svc, search
-from barloom.models.kernel_svc import DETAILED, EXACT, Examples, KernelSvc
-from barloom.models.kernels import Setting
+from barloom.models.kernel_svc import Examples, KernelSvc
+from barloom.models.kernels import DETAILED, EXACT, Setting
 from barloom.operators.backtest import calendar_performance
 from barloom.operators.features import SPREADS, direction_table
 from barloom.operators.folds import with_stratified_folds
@@ -21,8 +21,8 @@ from barloom.plans.validation import DAILY_FOLDS, rescaled_spreads
 from barloom.session import concurrently
 from barloom.sources.feeds import by_day, daily_series
 from barloom.sources.outputs import Stages, job, resumable_job
-from barloom.sources.storage import materialize
 from barloom.sources.tables import DAILY_BARS
+from barloom.storage import materialize
 
 DIRECTIONS = (-1, 1)
 FEATURES = tuple(SPREADS)

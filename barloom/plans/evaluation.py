@@ -6,29 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.labels import SIDES
 from barloom.functions.performance import accuracy
-from barloom.functions.values import finite_or_null
-from barloom.models import baselines
-from barloom.models.search import COMPARED_SCORE, PARAMETERS
+from barloom.models import baselines, search_log
+from barloom.models.search import PARAMETERS_AS_JSON
 from barloom.operators import metrics
 from barloom.operators.backtest import gain_over_market
 from barloom.operators.features import signal_label_table, with_direction
-from barloom.operators.frames import aggregate, latest_versions, variants, with_columns
+from barloom.operators.frames import variants
 from barloom.operators.series import Series
 from barloom.operators.splits import split_in_time
-from barloom.operators.summaries import box_plot, with_rank
 from barloom.sources.feeds import daily_closes, intraday_series, signals
 from barloom.sources.outputs import job
 from barloom.sources.tables import DAILY_SIGNALS, INTRADAY_SIGNALS, SEARCH_LOG
 
-LOGGED_FOLDS = 5
-
-_MEASURES = {
-    "test_score": "test_score",
-    "train_score": "train_score",
-    "fit_time": "fit_seconds",
-    "score_time": "score_seconds",
-}
-
 
 def signal_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each daily strategy calls the next day's direction, per symbol and segment."""
@@ -84,36 +73,19 @@ def search_results_export(spark: SparkSession, data_dir: str, output_dir: str |
     Writes ``search_results`` as CSV, with the whole parameter set as JSON in ``params``.
     """
     with job(spark, output_dir) as outputs:
-        log = SEARCH_LOG.read(spark, data_dir)
-        candidates = _candidates(log)
-        columns = list(candidates.columns)
-        columns.insert(columns.index("std_test_score") + 1, "rank_test_score")
-        ranked = with_rank(candidates, ["search_id"], "candidate_no", COMPARED_SCORE, "rank_test_score", log)
-        table = ranked.selectExpr(*columns, f"to_json(struct({', '.join(PARAMETERS)})) AS params")
+        ranked = search_log.ranked_candidates(SEARCH_LOG.read(spark, data_dir))
+        table = ranked.selectExpr("*", f"{PARAMETERS_AS_JSON} AS params")
         return outputs.write_csv("search_results", table).drop("params")
 
 
 def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning parameter set of every logged search, among candidates scored on all folds."""
-    complete = _candidates(SEARCH_LOG.read(spark, data_dir)).where("mean_test_score IS NOT NULL")
-    ties = aggregate(
-        with_columns(complete, level=COMPARED_SCORE),
-        ["search_id", "level"],
-        first=f"min(struct(candidate_no, {', '.join(PARAMETERS)}, mean_test_score AS best_score))",
-        n_tied="count(*)",
-    )
-    best = aggregate(
-        ties, ["search_id"], winner="max_by(first, level)", n_complete="sum(n_tied)", n_tied="max_by(n_tied, level)"
-    )
-    return best.selectExpr("search_id", "winner.*", "n_complete", "n_tied")
+    return search_log.winners(SEARCH_LOG.read(spark, data_dir))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box-plot figures of validation accuracy for every logged search and kernel."""
-    log = SEARCH_LOG.read(spark, data_dir)
-    scores = _trials(log).where("test_score IS NOT NULL AND kernel IS NOT NULL")
-    sizes = log.selectExpr("search_id", "params.kernel")
-    return box_plot(Series.of(scores, ["search_id", "kernel"], ["trial_id"], sizes), "test_score")
+    return search_log.score_box_plots(SEARCH_LOG.read(spark, data_dir))
 
 
 def _labelled_bars(spark: SparkSession, data_dir: str) -> Series:
@@ -122,25 +94,3 @@ def _labelled_bars(spark: SparkSession, data_dir: str) -> Series:
 
 def _with_signals(spark: SparkSession, data_dir: str, bars: Series) -> Series:
     return bars.match(signals(spark, data_dir, INTRADAY_SIGNALS), "strategy")
-
-
-def _trials(log: DataFrame) -> DataFrame:
-    """The newest attempt at each fold; a failed one has null measures and no older one stands in."""
-    folds = log.where(f"fold_no BETWEEN 0 AND {LOGGED_FOLDS - 1}")
-    return latest_versions(folds, SEARCH_LOG.key, "trial_id").selectExpr(
-        *SEARCH_LOG.key,
-        "trial_id",
-        "params.*",
-        *(f"{finite_or_null(column)} AS {name}" for name, column in _MEASURES.items()),
-    )
-
-
-def _candidates(log: DataFrame) -> DataFrame:
-    """Per candidate: its parameters, each fold's scores, and summaries where all folds have a value."""
-    columns = {name: f"max_by({name}, trial_id)" for name in PARAMETERS}
-    for name in _MEASURES:
-        if name.endswith("_score"):
-            columns |= {f"split{f}_{name}": f"max(if(fold_no = {f}, {name}, NULL))" for f in range(LOGGED_FOLDS)}
-        columns[f"mean_{name}"] = f"if(count({name}) = {LOGGED_FOLDS}, avg({name}), NULL)"
-        columns[f"std_{name}"] = f"if(count({name}) = {LOGGED_FOLDS}, stddev_pop({name}), NULL)"
-    return aggregate(_trials(log), ["search_id", "candidate_no"], **columns)

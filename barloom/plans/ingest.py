@@ -19,8 +19,8 @@ from barloom.sources.feeds import by_day, by_quarter
 from barloom.sources.file_loader import FileLoader
 from barloom.sources.landing import unpack_feed
 from barloom.sources.outputs import output_folder, resumable_job
-from barloom.sources.storage import Location
 from barloom.sources.vendor_csv import DAILY_FILES, INTRADAY_FILES, REVENUE_FILES, FileFormat
+from barloom.storage import Location
 
 
 def daily_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

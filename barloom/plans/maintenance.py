@@ -2,69 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.bars import HAS_PRICES, PRICES
-from barloom.functions.values import finite_or_null
+from barloom.functions.bars import PRICES
 from barloom.operators import quality
-from barloom.operators.features import DAILY_INDICATORS, indicator_table
-from barloom.operators.frames import aggregate, union, with_columns
-from barloom.sources.feeds import by_day
+from barloom.operators.frames import union
+from barloom.sources.daily_stores import SYMBOL_BUCKETS, BarStore, IndicatorStore, split_into_loads
 from barloom.sources.outputs import Outputs, job, output_folder
-from barloom.sources.storage import Location, materialize
-from barloom.sources.stored import VersionedTable
 from barloom.sources.tables import DAILY_BARS, INTRADAY_BARS
+from barloom.storage import materialize
 
 FIRST_LOAD_END = datetime(2023, 7, 1)
-SYMBOL_BUCKETS = 8
-
-_INDICATOR_COLUMNS = (
-    {"symbol": "string", "trade_date": "date"}
-    | dict.fromkeys((*DAILY_INDICATORS, "fwd_ret"), "double")
-    | {"up_label": "int", "return_class": "int"}
-)
-
-
-@dataclass(frozen=True)
-class Load:
-    """Daily bars delivered together. Its ``name`` changes with its content."""
-
-    number: int
-    name: str
-    rows: DataFrame
-    partitions: list[int]
-
-
-class IndicatorStore:
-    """Daily bars and their indicator table, both stored by buckets of symbols.
-
-    The indicators depend on a symbol's whole history, so a refresh recomputes the symbols that it
-    touches. Other symbols keep their rows, and other buckets their files.
-    """
-
-    def __init__(self, folder: Location, buckets: int = SYMBOL_BUCKETS):
-        self.partition = f"pmod(xxhash64(symbol), {buckets})"
-        self.bars = VersionedTable(folder / "bars", DAILY_BARS.columns, self.partition)
-        columns = _INDICATOR_COLUMNS | {"added_by": "int"}
-        self.indicators = VersionedTable(folder / "indicators", columns, self.partition)
-
-    def refresh(self, load: Load) -> None:
-        """Merge a load and insert, update and delete indicator rows; new ones are ``added_by`` its number."""
-        if self.indicators.has_applied(load.name):
-            return
-        if not self.bars.has_applied(load.name):
-            self.bars.merge(load.name, DAILY_BARS.conform(load.rows), DAILY_BARS.key, "bar_id", load.partitions)
-        touched, stored = load.rows.selectExpr("symbol").distinct(), self.indicators.read(load.partitions)
-        bars = self.bars.read(load.partitions).join(touched, "symbol", "left_semi").where(HAS_PRICES)
-        origins = stored.selectExpr(*DAILY_BARS.key, "added_by")
-        fresh = indicator_table(by_day(bars)).frame().join(origins, list(DAILY_BARS.key), "left")
-        fresh = with_columns(fresh, added_by=f"coalesce(added_by, {load.number})")
-        untouched = stored.join(touched, "symbol", "left_anti")
-        self.indicators.replace(load.name, fresh.unionByName(untouched), load.partitions)
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,20 +44,12 @@ def daily_bar_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Keeps ``bars``, and writes the rows inserted, replaced and ignored per load as ``loads``.
     """
-    folder, partition = output_folder(spark, output_dir), "year(trade_date)"
-    table = VersionedTable(folder / "bars", DAILY_BARS.columns, partition)
-    for load in split_into_loads(DAILY_BARS.read(spark, data_dir), "year(received_at)", partition):
-        upsert_daily_bars(table, load)
-    Outputs(folder).write("loads", table.history())
-    return table.read().selectExpr(*DAILY_BARS.key, f"* EXCEPT ({', '.join(DAILY_BARS.key)})")
-
-
-def upsert_daily_bars(table: VersionedTable, load: Load) -> None:
-    """Check a load and merge it, unless that is done already. NaN and infinite prices are stored as null."""
-    if not table.has_applied(load.name):
-        prices = {name: finite_or_null(name) for name in (*PRICES, "adj_close")}
-        rows = with_columns(DAILY_BARS.conform(load.rows), **prices)
-        table.merge(load.name, rows, DAILY_BARS.key, "bar_id", load.partitions)
+    folder = output_folder(spark, output_dir)
+    store = BarStore(folder)
+    for load in split_into_loads(DAILY_BARS.read(spark, data_dir), "year(received_at)", store.partition):
+        store.upsert(load)
+    Outputs(folder).write("loads", store.table.history())
+    return store.table.read().selectExpr(*DAILY_BARS.key, f"* EXCEPT ({', '.join(DAILY_BARS.key)})")
 
 
 def indicator_table_refresh(
@@ -125,18 +67,4 @@ def indicator_table_refresh(
     is_late = f"int(received_at >= TIMESTAMP_NTZ '{first_load_end}')"
     for load in split_into_loads(DAILY_BARS.read(spark, data_dir), is_late, store.partition):
         store.refresh(load)
-    return store.indicators.read().selectExpr(*_INDICATOR_COLUMNS, "added_by > 0 AS is_new")
-
-
-def split_into_loads(sent: DataFrame, number: str, partition: str) -> Iterator[Load]:
-    """The loads of a feed in the order of an expression with few values, all described in one pass."""
-    described = aggregate(
-        with_columns(sent, number=number),
-        ["number"],
-        n_rows="count(*)",
-        digest="hex(bit_xor(xxhash64(bar_id)))",
-        partitions=f"collect_set({partition})",
-    )
-    for load in sorted(described.collect()):
-        name = f"{load.number}: {load.n_rows} rows, {load.digest}"
-        yield Load(load.number, name, sent.where(f"{number} = {load.number}"), load.partitions)
+    return store.indicators.read().selectExpr("* EXCEPT (added_by)", "added_by > 0 AS is_new")

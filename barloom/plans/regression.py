@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.labels import side_from_forecast
-from barloom.functions.performance import mean_absolute_error
-from barloom.functions.values import all_present, array, number
-from barloom.models import linear, seasonal
+from barloom.functions.values import all_present
+from barloom.models import linear, ridge, seasonal
 from barloom.operators import features
-from barloom.operators.folds import walk_forward_columns
-from barloom.operators.frames import aggregate, left_out, variants, with_columns
+from barloom.operators.frames import left_out
 from barloom.operators.metrics import errors_by_segment
 from barloom.plans.validation import INTRADAY_FOLDS
 from barloom.sources.feeds import all_daily_bars, daily_series, intraday_series, revenue_series
 from barloom.sources.outputs import Outputs, job
-from barloom.sources.storage import materialize
 from barloom.sources.tables import QUARTERLY_REVENUE
+from barloom.storage import materialize
 
 # A predicted return must exceed rounding error to count as a rise.
 _RISE = 1e-10
@@ -70,35 +67,8 @@ def pooled_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per penalty and feature, with coefficients on the standardised scale and the model's mean
     absolute error on training and on later days.
     """
-    names, alphas = features.MOMENTUM_FEATURES, np.array([*linear.ALPHAS, 0.0])
     rows = materialize(features.momentum_table(all_daily_bars(spark, data_dir)).frame())
-    (sums,) = rows.where("is_train").selectExpr(linear.moments(names, "fwd_ret")).first()
-    schema = "candidate_no int, feature string, alpha double, coefficient double, intercept double"
-    if sums[0] is None:
-        return spark.createDataFrame([], f"{schema}, train_mae double, test_mae double")
-    sums = np.tile(sums, (len(alphas), 1))
-    scales, intercept = linear.deviations(sums), linear.means(sums)[0, -1]
-    models = linear.solve(sums, alphas, scales)
-
-    def candidate(alpha: float, model: np.ndarray) -> dict[str, str]:
-        error = mean_absolute_error("fwd_ret", linear.prediction(names, array(map(number, model))))
-        return {
-            "alpha": number(alpha),
-            "coefficients": array(map(number, model[1:] * scales[0])),
-            "train_mae": f"{error} FILTER (WHERE is_train)",
-            "test_mae": f"{error} FILTER (WHERE NOT is_train)",
-        }
-
-    scored = rows.selectExpr(variants("candidate_no", dict(enumerate(map(candidate, alphas, models)))))
-    return scored.selectExpr("*", "posexplode(coefficients) AS (place, coefficient)").selectExpr(
-        "candidate_no",
-        f"{array(map(repr, names))}[place] AS feature",
-        "alpha",
-        "coefficient",
-        f"{number(intercept)} AS intercept",
-        "train_mae",
-        "test_mae",
-    )
+    return ridge.pooled_ridge(rows, features.MOMENTUM_FEATURES, "fwd_ret", (*linear.ALPHAS, 0.0))
 
 
 def walk_forward_ridge_scores(
@@ -108,28 +78,10 @@ def walk_forward_ridge_scores(
 
     Compares a growing training window ('expanding') with one of constant length ('fixed').
     """
-    lags, n_folds = features.lagged_return_names(lookback), INTRADAY_FOLDS
+    lags = features.lagged_return_names(lookback)
     rows = features.with_lagged_returns(intraday_series(spark, data_dir, "open_px"), lookback)
-    rows = rows.where(all_present([*lags, "fwd_ret"])).select(*lags, "fwd_ret").numbered()
-    # Both schemes test the same rows, so the fixed windows are numbered as a second set of folds.
-    growing, fixed = walk_forward_columns(n_folds), walk_forward_columns(n_folds, fixed=True)
-    both = f"{growing['train_folds']} + shiftleft({fixed['train_folds']}, {n_folds}) AS train_folds"
-    rows = rows.keep_series(f"n_rows > {n_folds}")
-    rows = rows.select(*lags, "fwd_ret", f"{growing['test_fold']} AS test_fold", both).split_on("test_fold").stored()
-
-    fits = linear.fold_moments(rows.frame(), ["symbol"], lags, "fwd_ret", 2 * n_folds)
-    fits = with_columns(linear.with_models(fits, number(alpha), "moments"), test_fold=f"fold_no % {n_folds}")
-    fit = "struct(bigint(moments[0]) AS n_train, model)"
-    pairs = aggregate(fits, rows.keys, expanding=f"min_by({fit}, fold_no)", fixed=f"max_by({fit}, fold_no)")
-    schemes = ("expanding", "fixed")
-    scored = rows.attach(pairs).aggregate(
-        n_test="count(*)",
-        **{f"n_{name}": f"max({name}.n_train)" for name in schemes},
-        **{f"mae_{name}": mean_absolute_error("fwd_ret", linear.prediction(lags, f"{name}.model")) for name in schemes},
-    )
-    by_scheme = variants("scheme", {name: {"n_train": f"n_{name}", "mae": f"mae_{name}"} for name in schemes})
-    scored = scored.selectExpr("*", by_scheme)
-    return scored.selectExpr("symbol", "scheme", "test_fold AS fold_no", "n_train", "n_test", "mae")
+    complete = rows.where(all_present([*lags, "fwd_ret"]))
+    return ridge.walk_forward_errors(complete, lags, "fwd_ret", alpha, INTRADAY_FOLDS)
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

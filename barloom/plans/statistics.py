@@ -28,9 +28,8 @@ _SKETCH_ACCURACY = 10_000
 
 def series_head_tail(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """A preview of the first and last bars of every intraday series."""
-    parts = current_by_size(INTRADAY_BARS.read(spark, data_dir), INTRADAY_BARS.key, "bar_id")
-    bars = (part.where(IS_CLEAN_BAR) for part in parts if part is not None)
-    ends = union(head_and_tail(part, ["symbol"], "bar_time", count) for part in bars)
+    parts = current_by_size(INTRADAY_BARS.read(spark, data_dir), ["symbol"], ["bar_time"], "bar_id")
+    ends = union(head_and_tail(bars.where(IS_CLEAN_BAR), ["symbol"], "bar_time", count) for bars in parts)
     return ends.selectExpr("symbol", "series_end", "place", "bar_time", "close_px", "volume")
 
 

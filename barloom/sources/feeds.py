@@ -18,14 +18,10 @@ from barloom.sources.tables import DAILY_BARS, INTRADAY_BARS, QUARTERLY_REVENUE,
 HAS_SIDE = "side IN (-1, 0, 1)"
 
 
-def current_rows(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The newest version of every key of a feed."""
-    return latest_versions(table.read(spark, data_dir), table.key, table.serial)
-
-
 def signals(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Current long, flat and short signals: the feed's key and ``side``."""
-    return current_rows(spark, data_dir, table).where(HAS_SIDE).selectExpr(*table.key, "side")
+    current = latest_versions(table.read(spark, data_dir), table.key, table.serial)
+    return current.where(HAS_SIDE).selectExpr(*table.key, "side")
 
 
 def intraday_series(spark: SparkSession, data_dir: str, *columns: str) -> Series:
@@ -61,4 +57,5 @@ def by_quarter(rows: DataFrame) -> Series:
 
 def revenue_series(spark: SparkSession, data_dir: str) -> Series:
     """Current revenue reports with a finite figure of any sign."""
-    return by_quarter(current_rows(spark, data_dir, QUARTERLY_REVENUE).where(is_finite("revenue")))
+    sent = QUARTERLY_REVENUE.read(spark, data_dir)
+    return Series.of_versions(sent, QUARTERLY_REVENUE.key, "report_id", is_finite("revenue"), bounded=True)

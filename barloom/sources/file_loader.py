@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from barloom.session import concurrently
 from barloom.sources.landing import read_files
-from barloom.sources.storage import Location, materialize, scratch_scope
 from barloom.sources.stored import BatchLog, VersionedTable
 from barloom.sources.vendor_csv import REASONS, FileFormat, accepted_rows, file_ledger, parse_lines, rejected_lines
+from barloom.storage import Location, materialize, scratch_scope
 
 _FILE = {"file_id": "bigint", "symbol": "string"}
 _QUARANTINE = _FILE | {"line_no": "bigint", "reason": "string", "line": "string"}

@@ -16,8 +16,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from barloom.session import compute_partitions
-from barloom.sources.storage import Location
 from barloom.sources.tables import RAW_FILES
+from barloom.storage import Location
 
 _NAME = r"/(-?[0-9]+)@([^/]*(?:/@[^/]*)*)[.]csv\z"
 _SYMBOL_CHARACTERS_PER_NAME = 200

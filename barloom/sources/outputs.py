@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barloom.session import concurrently
-from barloom.sources.storage import Journal, Location, scratch_scope, session_folder
+from barloom.storage import Journal, Location, scratch_scope, session_folder
 
 _CSV_OPTIONS = {
     "header": True,
@@ -27,7 +27,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
 
 
 class Outputs:
-    """Named tables in one folder. Writing a table replaces that table and nothing else."""
+    """Named tables in one folder. Writing a table replaces an earlier run's table and nothing else."""
 
     def __init__(self, folder: Location):
         self.folder = folder
@@ -35,7 +35,7 @@ class Outputs:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as Parquet and return them as read back."""
-        path = (self.folder / name).path
+        path = self._claim(name)
         rows.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -46,11 +46,20 @@ class Outputs:
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as CSV with a header, nulls as empty fields, and return them as read back."""
-        path = (self.folder / name).path
+        path = self._claim(name)
         rows.write.csv(path, mode="overwrite", **_CSV_OPTIONS)
         # An empty field is null whatever the marker; a marker that no text equals keeps "" from being null too.
         return self.spark.read.csv(path, rows.schema, multiLine=True, mode="FAILFAST", nullValue="\0", **_CSV_OPTIONS)
 
+    def _claim(self, name: str) -> str:
+        """The path of a table, which must be free or marked as an output."""
+        table, mark = self.folder / name, self.folder / "_outputs" / name
+        if not mark.exists():
+            if table.exists():
+                raise FileExistsError(f"{table} was not written by a job; choose another output folder")
+            mark.make_folder()
+        return table.path
+
 
 class Stages(Outputs):
     """Outputs of a run that remembers which of them are finished."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.values import ddl
 from barloom.operators.frames import aggregate, small_table, with_columns
-from barloom.sources.storage import Journal, Location
+from barloom.storage import Journal, Location
 
 # Loads older than this many are forgotten; merging one of them again is harmless, only slower.
 _REMEMBERED_LOADS = 1000

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from barloom.sources.storage import Location, scratch_scope
+from barloom.storage import Location, scratch_scope
 
 
 def for_each_batch(stream: DataFrame, folder: Location, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:

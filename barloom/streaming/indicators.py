@@ -17,9 +17,9 @@ from barloom.operators import quality
 from barloom.operators.frames import latest_versions
 from barloom.operators.series import Series
 from barloom.session import concurrently
-from barloom.sources.storage import Location
 from barloom.sources.stored import BatchLog
 from barloom.sources.tables import INTRADAY_BARS
+from barloom.storage import Location
 from barloom.streaming.batches import for_each_batch
 
 _BAR = {"symbol": "string", "bar_time": "timestamp_ntz"}

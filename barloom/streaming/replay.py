@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barloom.functions.dates import epoch_microseconds
 from barloom.functions.values import array, ddl, number
-from barloom.sources.storage import Location
 from barloom.sources.tables import Table
+from barloom.storage import Location
 
 DELIVERIES = 3
 

@@ -18,9 +18,9 @@ from barloom.operators.frames import aggregate, with_columns
 from barloom.operators.series import Series
 from barloom.session import concurrently
 from barloom.sources.feeds import HAS_SIDE
-from barloom.sources.storage import Location
 from barloom.sources.stored import VersionedTable
 from barloom.sources.tables import INTRADAY_BARS, INTRADAY_SIGNALS, Table
+from barloom.storage import Location
 from barloom.streaming.batches import for_each_batch
 
 DAYS_PER_PARTITION = 7

@@ -14,7 +14,7 @@ from barloom.functions.dates import epoch_microseconds
 from barloom.functions.values import ddl, positive_or_null
 from barloom.operators.grouped import Columns
 from barloom.operators.rules import MOMENTUM_VOLATILITY_RULE, rule_side
-from barloom.sources.storage import Location
+from barloom.storage import Location
 
 MOMENTUM_DAYS = 40
 VOLATILITY_DAYS = 5

@@ -11,9 +11,9 @@ from barloom.models import linear_svc
 from barloom.operators.features import SPREADS, direction_table
 from barloom.operators.frames import latest_versions, with_columns
 from barloom.sources.feeds import by_day
-from barloom.sources.storage import Location, materialize, scratch_scope
 from barloom.sources.stored import BatchLog
 from barloom.sources.tables import DAILY_BARS
+from barloom.storage import Location, materialize, scratch_scope
 from barloom.streaming.batches import for_each_batch
 
 _TERMS = linear_svc.polynomial_terms(tuple(SPREADS))

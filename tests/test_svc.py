@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 
 from barloom.models import kernel_svc, linear_svc, search
-from barloom.models.kernel_svc import EXACT, Examples, KernelSvc
-from barloom.models.kernels import Setting
+from barloom.models.kernel_svc import Examples, KernelSvc
+from barloom.models.kernels import EXACT, Setting
 from barloom.plans import daily_svc, features_sql, validation_sql
 from tests import brute_force
 from tests.compare import assert_same_rows, to_pandas
