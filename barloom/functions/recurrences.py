@@ -67,6 +67,19 @@ def delayed(inner: Recurrence) -> Recurrence:
     return Recurrence(inner.inputs, inner.outputs, (NAN,) * width + inner.start, step, inner.memory + 1)
 
 
+def only_where(flag: str, inner: Recurrence) -> Recurrence:
+    """A recurrence that skips the rows on which a boolean column is false; their outputs are null."""
+
+    def step(state, columns):
+        counted = columns[flag]
+        outputs = np.full((len(inner.outputs), len(counted)), NAN)
+        if counted.any():
+            outputs[:, counted], state = inner.step(state, {name: columns[name][counted] for name in inner.inputs})
+        return list(outputs), state
+
+    return Recurrence((*inner.inputs, flag), inner.outputs, inner.start, step, 2 * inner.memory)
+
+
 def moving_average(n: int, name: str = "sma", close: str = "close_px") -> Recurrence:
     """The mean of the last ``n`` closes, for streams, where earlier rows are gone."""
 

@@ -121,5 +121,4 @@ class Layout(ABC):
     def summarize(self, summary: Summary) -> DataFrame: ...
 
     @abstractmethod
-    def scan(self, recurrence: Recurrence, states: DataFrame | None) -> Self:
-        """Given ``states`` to start from, also puts the final ``state`` on each series' last row."""
+    def scan(self, recurrence: Recurrence, states: DataFrame | None) -> Self: ...

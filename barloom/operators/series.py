@@ -29,13 +29,21 @@ class Series:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sized_by: DataFrame | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Series:
-        """Series of any length. Counts rows per key at once, in ``sized_by`` if that is cheaper."""
+        """Series of any length. Counts rows per key at once, in ``sized_by`` if that is cheaper.
+
+        If rows may have copies, ``condense`` must merge those of the long series, or one task would get them.
+        """
         short, long = split_by_size(rows, keys, sized_by)
         parts: list[Layout] = [WholeLayout(short, tuple(keys), tuple(order))]
         if long is not None:
-            parts.append(BlockedLayout.cut(long, tuple(keys), tuple(order)))
+            parts.append(BlockedLayout.cut(condense(long) if condense else long, tuple(keys), tuple(order)))
         return cls(parts)
 
     @classmethod
@@ -159,15 +167,10 @@ class Series:
         """The keys and the result of an aggregate written in NumPy."""
         return union(part.summarize(summary) for part in self._parts)
 
-    def scan(self, recurrence: Recurrence) -> Series:
-        """Add the outputs of a recurrence run over each whole series."""
-        return self._each(lambda part: part.scan(recurrence, None))
-
-    def resume_scan(self, recurrence: Recurrence, states: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Continue a recurrence from saved ``state`` arrays.
+    def scan(self, recurrence: Recurrence, states: DataFrame | None = None) -> Series:
+        """Add the outputs of a recurrence run over each whole series.
 
-        Returns the rows, and each series' last row with its new ``state``.
+        Given a table of keys and ``state`` arrays, each series goes on from its own, and its last row
+        gets the new ``state``.
         """
-        states = states.selectExpr(*self.keys, "state")
-        rows = materialize(self._each(lambda part: part.scan(recurrence, states)).frame())
-        return rows.drop("state"), rows.where("state IS NOT NULL")
+        return self._each(lambda part: part.scan(recurrence, states))

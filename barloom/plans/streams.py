@@ -23,6 +23,9 @@ from barloom.streaming.scoring import LiveScoring
 
 HISTORY_END = datetime(2023, 1, 1)
 
+# A replay's few batches each cover weeks.
+REPLAY_PARTITION_HOURS = 7 * 24
+
 
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DELIVERIES
@@ -45,21 +48,29 @@ def stream_file_ingest(
 
 
 def stream_bar_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DELIVERIES,
+    partition_hours: int = REPLAY_PARTITION_HOURS,
 ) -> DataFrame:
     """The table of clean intraday bars kept current from a feed with corrections and withdrawals."""
     folder = output_folder(spark, output_dir)
-    bars, table = Replay(INTRADAY_BARS, data_dir, folder, batches), CleanBars(folder)
+    bars, table = Replay(INTRADAY_BARS, data_dir, folder, batches), CleanBars(folder, partition_hours)
     run_to_end(table.writer(bars.stream()), bars)
     return table.read()
 
 
 def stream_half_hour_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DELIVERIES,
+    partition_hours: int = REPLAY_PARTITION_HOURS,
 ) -> DataFrame:
     """30-minute bars rolled up from a feed of finer ones, revised by late bars and corrections."""
     folder = output_folder(spark, output_dir)
-    bars, table = Replay(INTRADAY_BARS, data_dir, folder, batches), HalfHourBars(folder)
+    bars, table = Replay(INTRADAY_BARS, data_dir, folder, batches), HalfHourBars(folder, partition_hours)
     run_to_end(table.writer(bars.stream()), bars)
     return table.read()
 
@@ -85,12 +96,16 @@ def stream_rule_signals(
 
 
 def stream_strategy_returns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DELIVERIES,
+    partition_hours: int = REPLAY_PARTITION_HOURS,
 ) -> DataFrame:
     """Each intraday strategy's profit per symbol and day, kept current from streams of signals and bars."""
     folder = output_folder(spark, output_dir)
     bars, signals = (Replay(feed, data_dir, folder, batches) for feed in (INTRADAY_BARS, INTRADAY_SIGNALS))
-    profits = StrategyProfits(folder)
+    profits = StrategyProfits(folder, partition_hours)
     run_to_end(profits.writer(bars.stream(), signals.stream()), bars, signals)
     return profits.read()
 

@@ -50,7 +50,8 @@ def unpack_archive(archive: DataFrame, folder: Location) -> int:
                 files.move(draft, target)
             yield batch.select(["file_id"])
 
-    return archive.selectExpr("file_id", "symbol", "body").mapInArrow(write, "file_id bigint").count()
+    spread = archive.repartition(compute_partitions(folder.spark), "file_id")
+    return spread.selectExpr("file_id", "symbol", "body").mapInArrow(write, "file_id bigint").count()
 
 
 def unpack_feed(data_dir: str, feed: str, folder: Location) -> tuple[Location, int]:
@@ -78,7 +79,7 @@ def _identified(files: DataFrame) -> DataFrame:
         return f"regexp_extract(path, r'{_NAME}', {group})"
 
     misnamed = "raise_error(concat('expected a name like 17@SYMBOL.csv: ', path))"
-    # Spark would give every few dozen small files a task, and each task would write files of its own.
+    # Spark would give every few dozen small files a task of their own.
     return files.coalesce(compute_partitions(files.sparkSession)).selectExpr(
         f"bigint(if({part(1)} = '', {misnamed}, {part(1)})) AS file_id",
         f"url_decode(replace(replace({part(2)}, '/@'), '+', '%2B')) AS symbol",

@@ -10,15 +10,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.dates import matches, parse_date, parse_time
 from barloom.operators.frames import aggregate
+from barloom.session import compute_partitions
 
 # Well-formed numbers by type, and the words that mean "no value".
 _NUMBERS = {"double": "-?[0-9]+([.][0-9]+)?", "bigint": "-?[0-9]{1,18}"}
 _NO_VALUE = "(?i)(null|nan)?"
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
+_LINES_TOGETHER = 2000
+
 REASONS = ("bad_width", "bad_date", "bad_number")
 
 
@@ -79,6 +83,8 @@ def parse_lines(files: DataFrame, form: FileFormat) -> DataFrame:
         *(f"{position(field.headers)} AS {name}" for name, field in form.fields.items()),
     )
     lines = mapped.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (place, line)").where("place = 0 OR line != ''")
+    # One task reads a file, but the lines of a large one are parsed by many.
+    lines = lines.repartition(compute_partitions(files.sparkSession), "file_id", F.expr(f"place DIV {_LINES_TOGETHER}"))
     texts = lines.selectExpr("*", "split(line, ',') AS cells").selectExpr(
         "file_id",
         "symbol",

@@ -11,10 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from barloom.functions.bars import IS_CLEAN_BAR, PRICES
-from barloom.functions.recurrences import directional_index, moving_average, parabolic_stop, relative_strength, together
+from barloom.functions.bars import IS_CLEAN_BAR
+from barloom.functions.recurrences import (
+    directional_index,
+    moving_average,
+    only_where,
+    parabolic_stop,
+    relative_strength,
+    together,
+)
 from barloom.operators import quality
-from barloom.operators.frames import latest_versions
+from barloom.operators.frames import with_columns
 from barloom.operators.series import Series
 from barloom.session import concurrently
 from barloom.sources.stored import BatchLog
@@ -49,23 +56,28 @@ class LiveIndicators:
     def apply(self, bars: DataFrame, batch_no: int) -> None:
         """Process a batch from the state that the batch before it left."""
         states = self._states.read_batch(batch_no - 1)
-        judged = self._judge(bars, states)
-
-        def publish() -> None:
-            accepted = judged.where("reason IS NULL").select("bar_time", *PRICES)
-            rows, ends = accepted.resume_scan(self._indicators, states)
-            carried = latest_versions(states.unionByName(ends.selectExpr(*states.columns)), ["symbol"], "bar_time")
-            writes = [partial(self.published.write, batch_no, rows), partial(self._states.write, batch_no, carried)]
-            concurrently(self._folder.spark, writes)
-
-        set_aside = partial(self.set_aside.write, batch_no, quality.removed_rows(judged.frame()))
-        concurrently(self._folder.spark, [publish, set_aside])
+        indicators = only_where("is_accepted", self._indicators)
+        rows = self._judge(bars, states).scan(indicators, states.drop("bar_time")).stored().frame()
+        latest = "greatest(accepted_until, if(is_accepted, bar_time, NULL)) AS bar_time"
+        advanced = rows.where("state IS NOT NULL").selectExpr("symbol", latest, "state")
+        outputs = {
+            self.published: rows.where("is_accepted"),
+            self.set_aside: quality.removed_rows(rows),
+            self._states: advanced.unionByName(states.join(advanced, "symbol", "left_anti")),
+        }
+        concurrently(self._folder.spark, [partial(log.write, batch_no, part) for log, part in outputs.items()])
 
     def _judge(self, bars: DataFrame, states: DataFrame) -> Series:
         """A rejected bar is never the latest so far, so the latest clean bar is the latest accepted one."""
-        versions = quality.distinct_versions(bars, INTRADAY_BARS.key)
-        arrivals = Series.of(versions, ["symbol"], ["received_at", "bar_id"], sized_by=bars)
+        arrivals = Series.of(
+            with_columns(bars, copies="1L"),
+            ["symbol"],
+            ["received_at", "bar_id"],
+            condense=lambda rows: quality.distinct_versions(rows.drop("copies"), INTRADAY_BARS.key),
+        )
         arrivals = arrivals.attach(states.selectExpr("symbol", "bar_time AS published_until"), "left")
         arrivals = arrivals.with_running("max", include_row=False, seen_until=f"if({IS_CLEAN_BAR}, bar_time, NULL)")
-        late = "if(bar_time <= greatest(published_until, seen_until), 'not later', NULL)"
-        return arrivals.with_columns(reason=f"coalesce({quality.FAULT}, {late})").stored()
+        arrivals = arrivals.with_columns(accepted_until="greatest(published_until, seen_until)")
+        reason = f"coalesce({quality.FAULT}, if(bar_time <= accepted_until, 'not later', NULL))"
+        judged = arrivals.with_columns(reason=reason, is_accepted=f"{reason} IS NULL")
+        return judged.drop("published_until", "seen_until")

@@ -1,7 +1,7 @@
 """Tables that follow a live intraday feed in which no row is ever too late.
 
 A watermark would drop late corrections, and a state store without one would hold every bar. So the
-newest versions live in tables partitioned by date, and a batch rewrites only the partitions it touches.
+newest versions live in tables partitioned by time, and a batch rewrites only the partitions it touches.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from barloom.sources.tables import INTRADAY_BARS, INTRADAY_SIGNALS, Table
 from barloom.storage import Location
 from barloom.streaming.batches import for_each_batch
 
-DAYS_PER_PARTITION = 7
+# A batch costs as much as the partitions it touches, so match their span to the time that a batch covers.
+PARTITION_HOURS = 24
 
 _HALF_HOURS = (
     {"symbol": "string", "window_start": "timestamp_ntz"}
@@ -41,16 +42,16 @@ _TOTALS = {
 }
 
 
-def _period(time: str, days: int) -> str:
-    return f"floor(unix_date(date({time})) / {days})"
+def _period(time: str, hours: int) -> str:
+    return f"floor((unix_date(date({time})) * 24L + hour(CAST({time} AS TIMESTAMP_NTZ))) / {hours})"
 
 
 class CurrentRows:
     """The newest version of every key of an intraday feed, good or not."""
 
-    def __init__(self, folder: Location, feed: Table, days: int):
+    def __init__(self, folder: Location, feed: Table, partition_hours: int):
         self._feed = feed
-        self.table = VersionedTable(folder / feed.name, feed.columns, _period("bar_time", days))
+        self.table = VersionedTable(folder / feed.name, feed.columns, _period("bar_time", partition_hours))
 
     def merge(self, rows: DataFrame, batch_no: int) -> list[int]:
         """Apply a batch once; returns the partitions that it touches."""
@@ -63,9 +64,9 @@ class CurrentRows:
 class CleanBars:
     """Clean intraday bars. A withdrawn bar stays stored but hidden, so an older version cannot return."""
 
-    def __init__(self, folder: Location, days_per_partition: int = DAYS_PER_PARTITION):
+    def __init__(self, folder: Location, partition_hours: int = PARTITION_HOURS):
         self._folder = folder
-        self._current = CurrentRows(folder, INTRADAY_BARS, days_per_partition)
+        self._current = CurrentRows(folder, INTRADAY_BARS, partition_hours)
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         """Follow a stream of intraday bars."""
@@ -84,10 +85,10 @@ class CleanBars:
 class HalfHourBars:
     """Clean bars rolled up by clock half hour."""
 
-    def __init__(self, folder: Location, days_per_partition: int = DAYS_PER_PARTITION):
+    def __init__(self, folder: Location, partition_hours: int = PARTITION_HOURS):
         self._folder = folder
-        self._bars = CleanBars(folder, days_per_partition)
-        self._table = VersionedTable(folder / "half_hours", _HALF_HOURS, _period("window_start", days_per_partition))
+        self._bars = CleanBars(folder, partition_hours)
+        self._table = VersionedTable(folder / "half_hours", _HALF_HOURS, _period("window_start", partition_hours))
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         """Follow a stream of intraday bars."""
@@ -120,12 +121,14 @@ class StrategyProfits:
     symbol's first bar per partition supplies it, and shows which earlier partition a change reaches.
     """
 
-    def __init__(self, folder: Location, days_per_partition: int = DAYS_PER_PARTITION):
-        self._folder, self._period = folder, _period("bar_time", days_per_partition)
-        self._bars = CleanBars(folder, days_per_partition)
-        self._signals = CurrentRows(folder, INTRADAY_SIGNALS, days_per_partition)
+    def __init__(self, folder: Location, partition_hours: int = PARTITION_HOURS):
+        if partition_hours % 24:
+            raise ValueError(f"daily totals need partitions of whole days, not of {partition_hours} hours")
+        self._folder, self._period = folder, _period("bar_time", partition_hours)
+        self._bars = CleanBars(folder, partition_hours)
+        self._signals = CurrentRows(folder, INTRADAY_SIGNALS, partition_hours)
         self._first_bars = VersionedTable(folder / "first_bars", _FIRST_BARS, self._period)
-        self._totals = VersionedTable(folder / "totals", _TOTALS, _period("session_date", days_per_partition))
+        self._totals = VersionedTable(folder / "totals", _TOTALS, _period("session_date", partition_hours))
 
     def writer(self, bars: DataFrame, signals: DataFrame) -> DataStreamWriter:
         """Follow both streams in one query, so that they share a checkpoint."""
