@@ -72,7 +72,11 @@ def _squares(vectors: np.ndarray) -> np.ndarray:
 
 
 def solve_precisely(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The intercept and weights for a few features and a cost per row, by an interior-point method."""
+    """The intercept and weights for a few features and a cost per row, by an interior-point method.
+
+    A row's margin plus its ``slack`` (the loss) is 1 plus its ``surplus``. Its dual ``price`` and the
+    ``spare`` rest of its cost are driven to where price * surplus and spare * slack vanish.
+    """
     units = np.sqrt(np.maximum(costs @ features**2 / costs.sum(), 1e-12))
     rows = np.column_stack([signs, signs[:, None] * features / units])
     penalty = np.concatenate([[0], units**-2])

@@ -91,6 +91,7 @@ def split_by_size(
     """Separate the groups that fit one task from those that do not (None if there are none).
 
     Groups are counted in ``sized_by`` if given: any cheaper frame with at least as many rows per key.
+    The keys of the large groups are broadcast if they are few, and otherwise joined with a salt.
     """
     spark = rows.sparkSession
     sizes = aggregate(rows if sized_by is None else sized_by, keys, _size="count(*)")
@@ -104,5 +105,5 @@ def split_by_size(
         large, on = F.broadcast(spark.createDataFrame(found)), list(keys)
     else:
         large = materialize(large).selectExpr(*keys, f"explode(sequence(0L, {SALTS - 1}L)) AS _salt")
-        rows, on = with_columns(rows, _salt=f"pmod(xxhash64(*), {SALTS})"), [*keys, "_salt"]
+        rows, on = with_columns(rows, _salt=f"bigint(spark_partition_id() % {SALTS})"), [*keys, "_salt"]
     return rows.join(large, on, "left_anti").drop("_salt"), rows.join(large, on, "left_semi").drop("_salt")

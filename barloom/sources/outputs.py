@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barloom.operators.frames import union
 from barloom.session import concurrently
 from barloom.storage import Journal, Location, scratch_scope, session_folder
 
@@ -83,9 +84,13 @@ class Stages(Outputs):
         marker.create_json(rows.schema.jsonValue())
         return rows
 
-    def stage_parts(self, name: str, count: int, build: Callable[[int], DataFrame]) -> list[DataFrame]:
-        """A long stage as ``count`` stages that are stored one after another."""
-        return [self.stage(f"{name}/{part + 1}-of-{count}", partial(build, part)) for part in range(count)]
+    def stage_in_parts(self, name: str, count: int, build: Callable[[int], DataFrame]) -> DataFrame:
+        """A long stage whose ``count`` parts are stored one after another, and then as one table."""
+
+        def parts() -> DataFrame:
+            return union(self.stage(f"parts/{name}-{n + 1}-of-{count}", partial(build, n)) for n in range(count))
+
+        return self.stage(name, parts if count > 1 else partial(build, 0))
 
 
 @contextmanager

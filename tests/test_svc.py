@@ -95,6 +95,12 @@ def test_radial_kernel(result, days):
     assert accuracy(rows[~rows.is_train]) >= accuracy(exact[~exact.is_train]) - 0.02
 
 
+def test_gamma_can_follow_the_variance_of_the_features(spark, market, days):
+    gamma = 0.5 / days[days.is_train][SPREADS].to_numpy().var()
+    rows = to_pandas(daily_svc.svc_rbf(spark, market, gamma="scale")).sort_values(KEY, ignore_index=True)
+    assert (rows.score - exact_scores(days, Setting("rbf", 1.0, gamma)).score).abs().mean() < 0.02
+
+
 def test_radial_kernel_per_symbol(spark, market, days, tmp_path):
     fittable = days.groupby("symbol").filter(lambda rows: rows[rows.is_train].label.nunique() == 2)
     scored = to_pandas(daily_svc.svc_per_symbol(spark, market, tmp_path)).merge(days)
