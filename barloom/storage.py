@@ -44,6 +44,10 @@ class Location:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._hadoop_path).toString()
 
+    def uri(self) -> str:
+        """The absolute path as a URI, with special characters escaped."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything lies here."""
         return self._fs.exists(self._hadoop_path)
