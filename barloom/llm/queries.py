@@ -7,13 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm import line_dedup, mixing, packing, quality, secret_scan
-from barloom.llm.corpus import read_table
+from barloom.llm import (
+    embedding_dedup,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    page_archive,
+    quality,
+    secret_scan,
+    suffix_tree,
+    toxicity,
+)
+from barloom.llm.corpus import is_held_out, read_table
 from barloom.llm.tokens import Vocabulary
+from barloom.storage import session_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXICITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
 
 
 def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -33,6 +47,11 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix(docs, SOURCE_WEIGHTS, budget=1.5, max_epochs=2)
 
 
+def standard_toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that the data folder's labels teach, with one fifth of them held out."""
+    return toxicity.fit(docs, read_table(docs.sparkSession, data_dir, "labels").filter(~is_held_out(TOXICITY_FOLDS)))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every token of every document lies in training sequences that each mirror the corpus's sources."""
     return standard_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
@@ -54,6 +73,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its label was held out, its toxicity score, and whether that reaches one half."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = standard_toxicity_model(docs, data_dir).score(docs).withColumn("held_out", is_held_out(TOXICITY_FOLDS))
+    return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", "size(hits) AS n_hits")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line passages that occur earlier in the corpus."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"), window=3)
@@ -71,3 +97,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = basic.format_map({name: name for name in measures})
     screened = quality.screen(read_table(spark, data_dir, "documents"), report=measures)
     return screened.selectExpr("doc_id", *measures, f"{base_failed} AS base_failed", "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    likeness = near_dedup.Likeness(shingle_words=4, percent=80)
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), likeness)
+
+
+def page_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive every page, then report each record as it is read back.
+
+    Without ``archive_dir``, the archives lie under the checkpoint folder and last as long as the application.
+    """
+    archive_dir = archive_dir or session_folder(spark).path
+    page_archive.archive_pages(read_table(spark, data_dir, "pages"), archive_dir, min_revisit_bytes=1000)
+    return page_archive.archived_pages(spark, archive_dir)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by single words and by a suffix tree, learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = is_held_out(LANGUAGE_MODEL_FOLDS).alias("held_out")
+    tree = suffix_tree.fit(docs.filter(~held_out))
+    train_tokens = F.lit(tree.train_tokens).cast("long").alias("train_tokens")
+    return tree.score(docs).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links and its group, by a cosine of 0.95."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
