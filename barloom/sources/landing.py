@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from barloom.session import compute_partitions
 from barloom.sources.tables import RAW_FILES
-from barloom.storage import Location
+from barloom.storage import Location, arrow_uri
 
 _NAME = r"/(-?[0-9]+)@([^/]*(?:/@[^/]*)*)[.]csv\z"
 _SYMBOL_CHARACTERS_PER_NAME = 200
@@ -36,7 +36,7 @@ def unpack_archive(archive: DataFrame, folder: Location) -> int:
 
     Spark does not see files of length 0, so a missing or empty body becomes one empty line.
     """
-    uri = quote(folder.make_folder().qualified().replace("s3a://", "s3://"), safe=":/@")
+    uri = arrow_uri(folder.make_folder().qualified())
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,10 +45,6 @@ class Location:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._hadoop_path).toString()
 
-    def uri(self) -> str:
-        """The absolute path as a URI, with special characters escaped."""
-        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
-
     def exists(self) -> bool:
         """Whether anything lies here."""
         return self._fs.exists(self._hadoop_path)
@@ -128,6 +125,11 @@ class Journal:
         self.length += 1
 
 
+def arrow_uri(qualified: str) -> str:
+    """A path as Spark writes it, in the form under which PyArrow opens it in a task."""
+    return quote(qualified.replace("s3a://", "s3://"), safe=":/@")
+
+
 def checkpoint_root(spark: SparkSession) -> Location:
     """The shared folder that the session names for checkpoints.
 
