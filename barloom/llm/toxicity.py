@@ -106,10 +106,12 @@ class ToxicityModel:
         """The rows that score below the threshold, with all their columns."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, _, features in _Reader(self).read(batches):
-                yield batch.filter(self._curve(features) < threshold)
+            texts = (batch.append_column("text", batch["row"].field("text")) for batch in batches)
+            for batch, _, features in _Reader(self).read(texts):
+                yield batch.select(["row"]).filter(self._curve(features) < threshold)
 
-        return docs.mapInArrow(run, docs.schema)
+        rows = docs.select(F.struct("*").alias("row"))
+        return rows.mapInArrow(run, rows.schema).select("row.*")
 
     def _curve(self, features: np.ndarray) -> np.ndarray:
         return (1 + np.tanh(features @ np.asarray(self.coefficients) / 2)) / 2

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.llm.batches import SLICE_BYTES, objects, slices
-from barloom.storage import Location
+from barloom.storage import Location, arrow_uri
 
 CHUNK_BYTES = 1 << 20
 _MAX_HEADER_BYTES = 16 << 20
@@ -53,8 +53,7 @@ class Chunk(NamedTuple):
     is_intact: bool | None
 
 
-_TYPES = (pa.string(), pa.int64(), pa.bool_(), pa.string(), pa.binary(), pa.binary(), pa.int64(), pa.string(), pa.bool_())
-_SCHEMA = pa.schema(zip(Chunk._fields, _TYPES))
+_SCHEMA = pa.schema(zip(Chunk._fields, "string int64 bool string binary binary int64 string bool".split()))
 
 
 def header(name: str) -> Column:
@@ -90,7 +89,7 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = 1 << 30,
     location = Location(chunks.sparkSession, folder)
     if location.names():
         raise FileExistsError(f"{folder} is not empty")
-    uri = location.make_folder().uri()
+    uri = arrow_uri(location.make_folder().qualified())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = _compressed(batches, gzip_level)
@@ -131,14 +130,14 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
         raise ValueError("a chunk holds at least one byte")
 
     def as_batch(rows: list[Chunk]) -> pa.RecordBatch:
-        return pa.record_batch(list(map(pa.array, zip(*rows), _TYPES)), schema=_SCHEMA)
+        return pa.record_batch(list(map(pa.array, zip(*rows), _SCHEMA.types)), schema=_SCHEMA)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for uri in chain.from_iterable(objects(batch["path"]) for batch in batches):
-            files, path = FileSystem.from_uri(uri)
+        for name in chain.from_iterable(objects(batch["path"]) for batch in batches):
+            files, path = FileSystem.from_uri(arrow_uri(name))
             with io.BufferedReader(files.open_input_stream(path, compression="detect"), CHUNK_BYTES) as archive:
-                for chunk in parse(archive, chunk_bytes, uri):
+                for chunk in parse(archive, chunk_bytes, name):
                     rows.append(chunk)
                     size += len(chunk.warc_headers) + len(chunk.http_headers) + len(chunk.data)
                     if size >= SLICE_BYTES:
@@ -170,9 +169,10 @@ def parse(archive: BinaryIO, chunk_bytes: int, name: str = "the archive") -> Ite
             if chunk_no * chunk_bytes + len(data) < end:
                 raise ValueError(f"{name} ends inside record {record_id}")
             digest.update(data)
-            is_intact = _is_declared(digest.digest(), headers) if end == size else None
-            yield Chunk(record_id, chunk_no, end == size, headers, http_headers, data, end, digest.hexdigest(), is_intact)
-            if end == size:
+            is_last = end == size
+            is_intact = _is_declared(digest.digest(), headers) if is_last else None
+            yield Chunk(record_id, chunk_no, is_last, headers, http_headers, data, end, digest.hexdigest(), is_intact)
+            if is_last:
                 break
 
 
