@@ -160,7 +160,8 @@ def _search(described: DataFrame, min_cosine: float, index: PivotIndex) -> DataF
         has_left, has_right = candidates.any(axis=1), candidates.any(axis=0)
         probes, targets = tile.probes[has_left], tile.targets[has_right]
         points = _unit(_matrix(tile.rows["embedding"]))
-        left, right = np.nonzero(candidates[has_left][:, has_right] & (points[probes] @ points[targets].T >= min_cosine))
+        is_close = points[probes] @ points[targets].T >= min_cosine
+        left, right = np.nonzero(candidates[has_left][:, has_right] & is_close)
         left, right = probes[left], targets[right]
         links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
         others = labels[union_find(len(nodes), left, right)]
@@ -172,7 +173,8 @@ def _search(described: DataFrame, min_cosine: float, index: PivotIndex) -> DataF
         "1 AS weight",
         *("node", "label", "copies", "nearest", "embedding"),
     )
-    return tiles.compare(tiles.lay_out(postings, _BLOCK_VECTORS), judge, "node long, label long, links long, other long")
+    laid_out = tiles.lay_out(postings, _BLOCK_VECTORS)
+    return tiles.compare(laid_out, judge, "node long, label long, links long, other long")
 
 
 def _are_candidates(tile: tiles.Tile, index: PivotIndex) -> np.ndarray:

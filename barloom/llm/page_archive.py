@@ -37,8 +37,9 @@ def archive_pages(
         .withColumn("key", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     )
     large = materialize(rows.filter(F.length("payload") >= min_revisit_bytes).select("key", "page_id", "digest"))
-    groups = large.groupBy("digest").agg(F.max(F.struct("page_id", "key"))["key"].alias("original"), F.count("*").alias("n"))
-    originals = large.join(materialize(groups.filter("n > 1")), "digest").groupBy("key").agg(F.max("original").alias("original"))
+    original = F.max(F.struct("page_id", "key"))["key"].alias("original")
+    shared = materialize(large.groupBy("digest").agg(original, F.count("*").alias("n")).filter("n > 1"))
+    originals = large.join(shared, "digest").groupBy("key").agg(F.max("original").alias("original"))
     numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
     decided = numbered.join(originals, "key", "left").withColumn(
         "is_revisit", F.expr("original IS NOT NULL AND (original != key OR copy > 1)")
@@ -54,7 +55,8 @@ def _records(pages: DataFrame, captured_at: datetime) -> DataFrame:
 
     url = r"replace(replace(replace(coalesce(url, 'about:blank'), ' ', '%20'), '\r', '%0D'), '\n', '%0A')"
     http_headers = r"""binary(concat(
-        'HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ', length(payload), '\r\n\r\n'))"""
+        'HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n',
+        'Content-Length: ', length(payload), '\r\n\r\n'))"""
     warc_headers = rf"""concat_ws('\r\n',
         'WARC/1.1',
         'WARC-Type: ' || if(is_revisit, 'revisit', 'response'),
@@ -68,7 +70,8 @@ def _records(pages: DataFrame, captured_at: datetime) -> DataFrame:
         'Content-Type: application/http; msgtype=response',
         'Content-Length: ' || (length(http_headers) + if(is_revisit, 0L, length(payload))),
         '\r\n')"""
-    return pages.selectExpr("*", f"{record_id('key', 'copy')} AS record_id", f"{http_headers} AS http_headers").selectExpr(
+    identified = pages.selectExpr("*", f"{record_id('key', 'copy')} AS record_id", f"{http_headers} AS http_headers")
+    return identified.selectExpr(
         "record_id", f"{warc_headers} AS warc_headers", "http_headers", "if(is_revisit, X'', payload) AS payload"
     )
 

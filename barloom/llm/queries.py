@@ -31,15 +31,14 @@ LANGUAGE_MODEL_FOLDS = 10
 
 
 def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 2,048 tokens and report each piece with the CRC-32 of its ids.
+    """Pack documents into sequences of 2,048 tokens and give each piece with its ids and their CRC-32.
 
     The tokenizer lies in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names.
     """
     vocabulary = Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
     pieces = packing.pack(docs, vocabulary, window=2048).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", "doc_position"
-    )
+    placement = ("doc_tokens", "sequence_id", "offset", "source", "doc_position")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", *placement, "ids")
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:
@@ -54,7 +53,7 @@ def standard_toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.Toxicity
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every token of every document lies in training sequences that each mirror the corpus's sources."""
-    return standard_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return standard_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from barloom.llm.batches import objects, slices
 from barloom.llm.corpus import type_of
 from barloom.llm.fuzzy_lexicon import FuzzyLexicon, Match
-from barloom.storage import materialize
+from barloom.storage import materialize, scratch_scope
 
 # Plain English insults to start from. Labels add terms of any language, and can overrule these.
 SEED_TERMS = ("asshole", "bastard", "bitch", "cretin", "dumbass", "idiot", "imbecile", "jackass", "moron", "scumbag")
@@ -179,6 +179,7 @@ def _lower_case(batch: pa.RecordBatch) -> list[str]:
     return [(text or "").lower() for text in objects(batch["text"])]
 
 
+@scratch_scope()
 def fit(
     docs: DataFrame,
     labels: DataFrame,

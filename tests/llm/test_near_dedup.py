@@ -52,7 +52,8 @@ def test_groups_equal_those_of_all_pairs(spark, request, monkeypatch, is_spread)
     texts = family_texts()
     sets = [shingles(text, 4) for text in texts]
     pairs = combinations(enumerate(sets), 2)
-    roots = smallest_reachable(len(sets), ((i, j) for (i, a), (j, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)))
+    links = ((i, j) for (i, a), (j, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b))
+    roots = smallest_reachable(len(sets), links)
     result = near_duplicates(table(spark, enumerate(texts)), Likeness(shingle_words=4))
     assert ordered(result) == ordered((n, len(sets[n]), root, root == n) for n, root in enumerate(roots))
     assert 30 < len(set(roots)) < len(roots) - 100
@@ -98,9 +99,8 @@ def test_components_of_a_long_path_a_star_and_random_links(spark, many_partition
 
 
 def test_tiles_want_each_pair_with_different_labels_once(spark):
-    labels = [0] * 40 + [1] * 12 + list(range(2, 15))
-    members = [(group, 100 * group + n, label, 1) for group in (0, 1) for n, label in enumerate(labels[-65 + 60 * group :])]
-    members += [(2, 200 + n, 0, 1) for n in range(30)]
+    labels = [[0] * 40 + [1] * 12 + list(range(2, 15)), range(5), [0] * 30]
+    members = [(group, 100 * group + n, label, 1) for group in range(3) for n, label in enumerate(labels[group])]
 
     def pairs(tile):
         left, right = np.nonzero(tile.wanted)

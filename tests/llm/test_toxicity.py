@@ -32,7 +32,7 @@ def verdicts(spark, model, texts):
 
 @pytest.fixture(scope="module")
 def corpus():
-    """Every fifth text is toxic. Some clean ones hold a word near an insult, and one toxic text has many near copies."""
+    """Every fifth text is toxic. Some clean ones hold a word near an insult; one toxic text has many near copies."""
     texts = [words(n, 40, vocabulary=400) for n in range(700)]
     for n, text in enumerate(texts):
         text.insert(random.Random(n).randrange(40), INSULTS[n % 3] if n % 5 == 0 else "wuxxer" * (n % 7 == 0))
@@ -42,11 +42,14 @@ def corpus():
 
 @pytest.fixture(scope="module")
 def learned(spark, corpus):
-    labels = [(doc_id, toxic) for doc_id, _, toxic in corpus if doc_id < 500] + [(None, 1), (0, None), (5, 1), (9001, 0)]
+    labels = [(doc_id, toxic) for doc_id, _, toxic in corpus if doc_id < 500]
+    labels += [(None, 1), (0, None), (5, 1), (9001, 0)]
     return toxicity.fit(table(spark, [row[:2] for row in corpus] + odd_rows()), table(spark, labels, LABELS))
 
 
-@given(st.dictionaries(st.text("abc", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abcd", max_size=7)))
+@given(
+    st.dictionaries(st.text("abc", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abcd", max_size=7))
+)
 def test_the_automaton_finds_the_nearest_allowed_term(terms, queries):
     lexicon = FuzzyLexicon(terms)
     for word in queries:
