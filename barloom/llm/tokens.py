@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from barloom.llm.batches import borders, objects, slices, split_words, to_binary
 from barloom.llm.corpus import type_of
 
-_CACHED_WORDS = 750_000
-_WORDS_PER_CALL = 2_000
-_PROBE = " A b,\tc's\n\n12 (é) . "
+_SLICE_BYTES = 8 << 20
+_CACHED_WORDS = 1_000_000
+_WORDS_PER_CALL = 1000
+_PROBE = " Ab cd,\tEF?! g's\n\n12 (é) . "
 
 
 class _Encoder:
     """Encodes texts within one task.
 
-    A tokenizer that marks word ends and drops white space gives a word the same ids wherever it stands. Its
-    words are encoded once and then looked up, which is several times faster than encoding whole texts.
+    A tokenizer that marks word ends, ignores case and splits off punctuation gives a word the same ids wherever
+    and however it stands. Its words are encoded once and then looked up, which is several times faster than
+    encoding whole texts. A probe tells whether a tokenizer is of that kind.
     """
 
     def __init__(self, definition: str, dtype: str):
@@ -31,36 +35,62 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._dtype = np.dtype(dtype)
-        self._known: dict[str, bytes] = {}
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._by_word = marks_word_ends and self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        probe = pa.array([_PROBE])
+        end_mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab() if end_mark else {}
+        self._last_ids = np.array([number for token, number in tokens.items() if token.endswith(end_mark)])
+        self._by_word = bool(end_mark) and np.array_equal(self._whole(probe)[0], self._word_by_word(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        if self._by_word:
-            words = split_words(texts)
-            parts = pa.array(self._word_ids(objects(words.distinct)), pa.large_binary()).take(words.codes)
-            text_borders = borders(words.per_text)
-        else:
-            parts = pa.array([self._ids(text or "") for text in objects(texts)], pa.large_binary())
-            text_borders = np.arange(len(texts) + 1)
-        _, offsets, data = parts.buffers()
-        ends = np.frombuffer(offsets, np.int64, len(parts) + 1)[text_borders] // self._dtype.itemsize
-        return np.frombuffer(data or b"", self._dtype, ends[-1]), np.diff(ends)
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self._dtype).tobytes()
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        for new in batched([word for word in words if word not in known], _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, self._dtype).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * self._dtype.itemsize
-            known.update(zip(new, [ids[start:stop] for start, stop in pairwise(cuts.tolist())]))
-        return list(map(known.__getitem__, words))
+        return self._word_by_word(texts) if self._by_word else self._whole(texts)
+
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in objects(texts))
+        ids = [np.array(encoding.ids, self._dtype) for encoding in encodings]
+        return np.concatenate(ids), np.array(list(map(len, ids)))
+
+    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(texts.cast(pa.string()))
+        halves = self._look_up(_stems_and_marks(words.distinct))
+        word_ids = pc.binary_join_element_wise(halves[::2], halves[1::2], b"")
+        _, offsets, data = word_ids.take(words.codes).buffers()
+        ends = np.frombuffer(offsets, np.int32, len(words.codes) + 1)[borders(words.per_text)] // self._dtype.itemsize
+        return np.frombuffer(data or b"", self._dtype, ends[-1]), np.diff(ends).astype(np.int64)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Encoding the known words first keeps their numbers, and leaves the new ones last."""
+        n_known = len(self._known) if len(self._known) <= _CACHED_WORDS else _CACHED_WORDS // 2
+        numbered = pa.concat_arrays([self._known[:n_known], words]).dictionary_encode()
+        new = numbered.dictionary[n_known:]
+        order = pc.array_sort_indices(pc.utf8_is_alpha(new))
+        ids = [self._known_ids[:n_known], *map(self._encode_words, batched(objects(new.take(order)), _WORDS_PER_CALL))]
+        self._known = numbered.dictionary
+        self._known_ids = pa.concat_arrays(ids).take(np.r_[:n_known, n_known + np.argsort(order)])
+        return self._known_ids.take(numbered.indices[n_known:])
+
+    def _encode_words(self, words: tuple[str, ...]) -> pa.Array:
+        """Words of letters alone go faster as one text, which is then cut at the ids that end a word."""
+        if all(map(str.isalpha, words)):
+            (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(encoding.ids, self._dtype)
+            lengths = np.diff(np.flatnonzero(np.isin(ids, self._last_ids)), prepend=-1)
+            if len(lengths) == len(words):
+                return to_binary(ids, lengths)
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+        return to_binary(np.array(encoding.ids, self._dtype), lengths)
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two strings per word: its letters in lower case and the punctuation after them, or else all of it and ""."""
+    stems = pc.ascii_rtrim(words, punctuation)
+    is_plain = pc.utf8_is_alpha(stems)
+    words = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    cuts = np.repeat(borders(pc.binary_length(words).to_numpy()), 2)[:-1]
+    cuts[1::2] += pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts.astype(np.int32)), words.buffers()[2])
 
 
 class Vocabulary:
@@ -81,7 +111,7 @@ class Vocabulary:
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = None
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", _SLICE_BYTES):
                 encoder = encoder or _Encoder(self._definition, self.dtype)
                 ids, lengths = encoder.encode(batch["text"])
                 ended = to_binary(np.insert(ids, np.cumsum(lengths), self._end_id), lengths + 1)
