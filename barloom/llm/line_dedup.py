@@ -83,7 +83,8 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
         concat(removed.first_line, array(size(lines))),
         (start, stop) -> slice(lines, start + 1, stop - start))"""
     remaining = let("lines", r"split(row.text, '\n')", rf"array_join(flatten({gaps}), '\n')")
-    rows = keyed(docs, "text").join(materialize(_covered(docs, window)), "key", "left")
+    # The ranges grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    rows = keyed(docs, "text").join(materialize(_covered(docs, window)).hint("shuffle_hash"), "key", "left")
     return rows.selectExpr(
         "row", f"if(removed IS NULL, row.text, {remaining}) AS remaining", "coalesce(removed, array()) AS removed"
     )
