@@ -6,6 +6,8 @@ The functions that take ``data_dir`` first unpack one feed of its ``raw_files``
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.bars import IS_TRADED
@@ -13,12 +15,15 @@ from barloom.functions.dates import QUARTER_FLAGS
 from barloom.models import seasonal
 from barloom.operators.backtest import trading_day_performance, with_segment_curves
 from barloom.operators.features import with_seasonal_design
+from barloom.operators.frames import latest_versions
 from barloom.plans.backtests import play_momentum_rule
 from barloom.plans.regression import write_forecast_reports
 from barloom.sources.feeds import by_day, by_quarter
 from barloom.sources.file_loader import FileLoader
-from barloom.sources.landing import unpack_feed
+from barloom.sources.folder_mirror import NAME_BUCKETS, FolderMirror, name_in_folder
+from barloom.sources.landing import unpack_feed, write_files
 from barloom.sources.outputs import output_folder, resumable_job
+from barloom.sources.tables import RAW_FILES
 from barloom.sources.vendor_csv import DAILY_FILES, INTRADAY_FILES, REVENUE_FILES, FileFormat
 from barloom.storage import Location
 
@@ -90,6 +95,42 @@ def backtest_daily_folder(spark: SparkSession, files_dir: str, output_dir: str |
         return stages.stage("performance", lambda: trading_day_performance(signals, ["symbol"]))
 
 
+def csv_folder_sync(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
+    """The table that mirrors a folder into which the archived files are saved under their own names. Restartable.
+
+    The files arrive in ``files`` in order of issue, overwriting their namesakes, and each delivery is synced.
+    """
+    folder, archive = output_folder(spark, output_dir), RAW_FILES.read(spark, data_dir)
+    first, last = archive.selectExpr("zeroifnull(min(file_id))", "zeroifnull(max(file_id))").first()
+    state = Location(spark, RAW_FILES.path(data_dir)).fingerprint()
+    for low, high in pairwise(first + (last + 1 - first) * n // deliveries for n in range(deliveries + 1)):
+        done = folder / "_delivered" / f"{state}-{low}-{high}.json"
+        if not done.exists():
+            files = latest_versions(archive.where(f"file_id >= {low} AND file_id < {high}"), ["file_name"], "file_id")
+            done.create_json(write_files(files.select("file_name", "body"), folder / "files", _under_own_name))
+        rows = sync_csv_folder(spark, (folder / "files").path, folder.path)
+    return rows
+
+
+def sync_csv_folder(
+    spark: SparkSession, files_dir: str, output_dir: str | None = None, buckets: int = NAME_BUCKETS
+) -> DataFrame:
+    """Bring a typed table in line with a folder of plainly named daily, intraday and revenue files. Safe to repeat.
+
+    A file's header tells its kind, and its name its series. Keeps ``rows``, a ``quarantine`` of rejected lines and
+    a ``ledger`` of the files as last seen.
+    """
+    mirror = FolderMirror(output_folder(spark, output_dir), buckets)
+    mirror.sync(Location(spark, files_dir))
+    return mirror.rows.read()
+
+
+def _under_own_name(file: dict) -> tuple[str, str]:
+    return name_in_folder(file["file_name"]), file["body"] or ""
+
+
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, form: FileFormat) -> DataFrame:
     folder = output_folder(spark, output_dir)
     landing, _ = unpack_feed(data_dir, form.feed, folder)

@@ -70,3 +70,22 @@ REVENUE_FILE_INGEST = f"""
     FROM ({_winning(_lines("revenue", "period_date", {"revenue": "'sales'"}), "period_date")})"""
 
 DAILY_FILES_BACKTEST = momentum_rule_backtest(momentum_table(f"({DAILY_FILE_INGEST})"))
+
+
+def _has_header(name: str) -> str:
+    header = r"ltrim(regexp_split_to_array(body, '\r?\n')[1], chr(65279))"
+    return f"list_contains([lower(trim(x, ' ')) FOR x IN string_split({header}, ',')], '{name}')"
+
+
+CSV_FOLDER_SYNC = f"""
+    WITH current_files AS (FROM raw_files QUALIFY file_id = max(file_id) OVER (PARTITION BY file_name))
+    SELECT symbol AS file_name, regexp_replace(symbol, '(?i)[.]csv$', '') AS series, kind,
+           coalesce(bar_time, trade_date::TIMESTAMP, period_date::TIMESTAMP) AS observed_at,
+           {", ".join(_PRICES)}, adj_close, volume, revenue
+    FROM (WITH raw_files AS (
+              SELECT file_id, file_name AS symbol, body,
+                     if({_has_header("time")}, 'intraday', if({_has_header("sales")}, 'revenue', 'daily')) AS feed
+              FROM current_files)
+          SELECT *, 'daily' AS kind FROM ({DAILY_FILE_INGEST})
+          UNION ALL BY NAME SELECT *, 'intraday' AS kind FROM ({INTRADAY_FILE_INGEST})
+          UNION ALL BY NAME SELECT *, 'revenue' AS kind FROM ({REVENUE_FILE_INGEST}))"""

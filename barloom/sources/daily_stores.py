@@ -14,7 +14,7 @@ from barloom.operators.frames import aggregate, with_columns
 from barloom.sources.feeds import by_day
 from barloom.sources.stored import VersionedTable
 from barloom.sources.tables import DAILY_BARS
-from barloom.storage import Location
+from barloom.storage import Location, materialize
 
 SYMBOL_BUCKETS = 8
 
@@ -40,41 +40,40 @@ class BarStore:
 
     def __init__(self, folder: Location, partition: str = "year(trade_date)"):
         self.partition = partition
-        self.table = VersionedTable(folder / "bars", DAILY_BARS.columns, partition)
+        self.table = VersionedTable(folder / "bars", DAILY_BARS.columns, partition, DAILY_BARS.key)
 
     def upsert(self, load: Load) -> None:
         """Check a load against the schema and merge it, unless that is done already."""
         if not self.table.has_applied(load.name):
             prices = {name: finite_or_null(name) for name in (*PRICES, "adj_close")}
             rows = with_columns(DAILY_BARS.conform(load.rows), **prices)
-            self.table.merge(load.name, rows, DAILY_BARS.key, "bar_id", load.partitions)
+            self.table.merge(load.name, rows, "bar_id", load.partitions)
 
 
 class IndicatorStore:
     """Daily bars and their indicator table, both stored by buckets of symbols.
 
     The indicators depend on a symbol's whole history, so a refresh recomputes the symbols that it
-    touches. Other symbols keep their rows, and other buckets their files.
+    touches, and writes no other rows.
     """
 
     def __init__(self, folder: Location, buckets: int = SYMBOL_BUCKETS):
         self.partition = f"pmod(xxhash64(symbol), {buckets})"
         self.bars = BarStore(folder, self.partition)
         columns = _INDICATOR_COLUMNS | {"added_by": "int"}
-        self.indicators = VersionedTable(folder / "indicators", columns, self.partition)
+        self.indicators = VersionedTable(folder / "indicators", columns, self.partition, ["symbol"])
 
     def refresh(self, load: Load) -> None:
         """Merge a load and insert, update and delete indicator rows; new ones are ``added_by`` its number."""
         if self.indicators.has_applied(load.name):
             return
         self.bars.upsert(load)
-        touched, stored = load.rows.selectExpr("symbol").distinct(), self.indicators.read(load.partitions)
+        touched, stored = materialize(load.rows.select("symbol").distinct()), self.indicators.read(load.partitions)
         bars = self.bars.table.read(load.partitions).join(touched, "symbol", "left_semi").where(HAS_PRICES)
-        origins = stored.selectExpr(*DAILY_BARS.key, "added_by")
+        origins = stored.join(touched, "symbol", "left_semi").selectExpr(*DAILY_BARS.key, "added_by")
         fresh = indicator_table(by_day(bars)).frame().join(origins, list(DAILY_BARS.key), "left")
         fresh = with_columns(fresh, added_by=f"coalesce(added_by, {load.number})")
-        untouched = stored.join(touched, "symbol", "left_anti")
-        self.indicators.replace(load.name, fresh.unionByName(untouched), load.partitions)
+        self.indicators.replace(load.name, touched, fresh, load.partitions)
 
 
 def split_into_loads(sent: DataFrame, number: str, partition: str) -> Iterator[Load]:

@@ -29,19 +29,18 @@ class FileLoader:
         self._spark, self._form = folder.spark, form
         self.ledger = BatchLog(folder / "ledger", _LEDGER)
         self.quarantine = BatchLog(folder / "quarantine", _QUARANTINE)
-        self.rows = VersionedTable(folder / "rows", form.columns, f"year({form.time})")
+        partition = f"year({form.time})" if form.time_kind == "date" else f"unix_date(date({form.time})) DIV 7"
+        self.rows = VersionedTable(folder / "rows", form.columns, partition, ["symbol", form.time])
 
     def load_folder(self, landing: Location) -> DataFrame:
-        """Merge in the files that the ledger lacks, and return the table.
+        """Merge in the files that the ledger lacks, opening no others, and return the table.
 
         Per symbol and time, the last accepted line of the highest file id counts.
         """
         batch_no = self.ledger.finished_batches()
-        files = read_files(landing)
-        if batch_no:
-            files = files.join(self.ledger.read(before=batch_no), "file_id", "left_anti")
-        key, version = ["symbol", self._form.time], "struct(file_id, line_no)"
-        self.load_batch(files, batch_no, lambda rows: self.rows.merge(f"batch {batch_no}", rows, key, version))
+        files = read_files(landing, self.ledger.read(before=batch_no) if batch_no else None)
+        merge = partial(self.rows.merge, f"batch {batch_no}", version="struct(file_id, line_no)")
+        self.load_batch(files, batch_no, merge)
         return self.rows.read()
 
     def load_batch(self, files: DataFrame, batch_no: int, store: Callable[[DataFrame], None]) -> None:

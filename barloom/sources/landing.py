@@ -1,25 +1,32 @@
 """A folder of delivered CSV files.
 
-A file does not name its symbol, so its own name does: ``<file_id>@<percent-encoded symbol>.csv``, where
-a higher id is a later issue. A symbol too long for one name continues in nested ones that begin with @.
+A file does not name its symbol, so its own name does. A plain ``SPY.csv`` counts as issued when it was last
+changed. ``<file_id>@<percent-encoded symbol>.csv`` states the issue, a higher id being a later one, and a symbol
+too long for one such name continues in nested ones that begin with @.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
+from barloom.functions.values import ddl
 from barloom.session import compute_partitions
 from barloom.sources.tables import RAW_FILES
 from barloom.storage import Location, arrow_uri
 
+DRAFT_SUFFIX = ".barloom-draft"
+
 _NAME = r"/(-?[0-9]+)@([^/]*(?:/@[^/]*)*)[.]csv\z"
+_PLAIN_NAME = r"([^/]*)[.]csv\z"
+_BODY = "string(content) AS body"
+_BYTES_PER_BATCH = 16 << 20
 _SYMBOL_CHARACTERS_PER_NAME = 200
 _OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -36,22 +43,30 @@ def unpack_archive(archive: DataFrame, folder: Location) -> int:
 
     Spark does not see files of length 0, so a missing or empty body becomes one empty line.
     """
+    spread = archive.repartition(compute_partitions(folder.spark), "file_id").selectExpr("file_id", "symbol", "body")
+    return write_files(spread, folder, lambda row: (file_name(row["file_id"], row["symbol"]), row["body"] or "\n"))
+
+
+def write_files(rows: DataFrame, folder: Location, as_file: Callable[[dict], tuple[str, str]]) -> int:
+    """Save each row under the relative name, and with the text, that ``as_file`` gives; returns how many.
+
+    A file appears complete or not at all.
+    """
     uri = arrow_uri(folder.make_folder().qualified())
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for row in batch.to_pylist():
-                target, draft = f"{root}/{file_name(row['file_id'], row['symbol'])}", f"{root}/.{uuid.uuid4().hex}"
+            for name, text in map(as_file, batch.to_pylist()):
+                target, draft = f"{root}/{name}", f"{root}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
                 if posixpath.dirname(target) != root:
                     files.create_dir(posixpath.dirname(target))
                 with files.open_output_stream(draft) as stream:
-                    stream.write((row["body"] or "\n").encode())
+                    stream.write(text.encode())
                 files.move(draft, target)
-            yield batch.select(["file_id"])
+            yield pa.record_batch({"n_files": [len(batch)]})
 
-    spread = archive.repartition(compute_partitions(folder.spark), "file_id")
-    return spread.selectExpr("file_id", "symbol", "body").mapInArrow(write, "file_id bigint").count()
+    return rows.mapInArrow(write, "n_files bigint").selectExpr("zeroifnull(sum(n_files))").first()[0]
 
 
 def unpack_feed(data_dir: str, feed: str, folder: Location) -> tuple[Location, int]:
@@ -63,25 +78,44 @@ def unpack_feed(data_dir: str, feed: str, folder: Location) -> tuple[Location, i
     return landing, done.read_json()
 
 
-def read_files(folder: Location) -> DataFrame:
-    """``file_id``, ``symbol`` and ``body`` of every file in the folder."""
-    return _identified(folder.spark.read.format("binaryFile").options(**_OPTIONS).load(folder.path))
+def read_files(folder: Location, loaded: DataFrame | None = None) -> DataFrame:
+    """``file_id``, ``symbol`` and ``body`` of the folder's files. Those that ``loaded`` lists are not opened."""
+    files = _identified(folder.spark.read.format("binaryFile").options(**_OPTIONS).load(folder.path), "path")
+    return with_bodies(files if loaded is None else files.join(loaded, ["file_id", "symbol"], "left_anti"))
+
+
+def with_bodies(files: DataFrame) -> DataFrame:
+    """Replace each ``path`` by the file's text as ``body``."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies, size = [], 0
+            for end, path in enumerate(batch["path"].to_pylist(), 1):
+                system, name = FileSystem.from_uri(arrow_uri(path))
+                with system.open_input_stream(name, compression=None) as stream:
+                    bodies.append(stream.read())
+                size += len(bodies[-1])
+                if size >= _BYTES_PER_BATCH or end == len(batch):
+                    yield batch[end - len(bodies) : end].append_column("content", pa.array(bodies, pa.binary()))
+                    bodies, size = [], 0
+
+    spread = files.repartition(compute_partitions(files.sparkSession), "path")
+    opened = spread.mapInArrow(read, f"{ddl(dict(files.dtypes))}, content binary")
+    return opened.selectExpr("* EXCEPT (path, content)", _BODY)
 
 
 def stream_files(folder: Location, files_per_batch: int) -> DataFrame:
-    """The same as a stream, in which each file appears once."""
+    """The rows of ``read_files`` as a stream, in which each file appears once."""
     reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _identified(reader.options(maxFilesPerTrigger=files_per_batch, **_OPTIONS).load(folder.path))
-
+    return _identified(reader.options(maxFilesPerTrigger=files_per_batch, **_OPTIONS).load(folder.path), _BODY)
 
-def _identified(files: DataFrame) -> DataFrame:
-    def part(group: int) -> str:
-        return f"regexp_extract(path, r'{_NAME}', {group})"
 
-    misnamed = "raise_error(concat('expected a name like 17@SYMBOL.csv: ', path))"
+def _identified(files: DataFrame, column: str) -> DataFrame:
+    file_id, encoded = (f"regexp_extract(path, r'{_NAME}', {group})" for group in (1, 2))
+    symbol = f"url_decode(replace(replace({encoded}, '/@'), '+', '%2B'))"
     # Spark would give every few dozen small files a task of their own.
     return files.coalesce(compute_partitions(files.sparkSession)).selectExpr(
-        f"bigint(if({part(1)} = '', {misnamed}, {part(1)})) AS file_id",
-        f"url_decode(replace(replace({part(2)}, '/@'), '+', '%2B')) AS symbol",
-        "string(content) AS body",
+        f"if({file_id} = '', unix_millis(modificationTime), bigint({file_id})) AS file_id",
+        f"if({file_id} = '', regexp_extract(path, r'{_PLAIN_NAME}', 1), {symbol}) AS symbol",
+        column,
     )

@@ -16,13 +16,16 @@ from barloom.storage import Journal, Location
 _REMEMBERED_LOADS = 1000
 
 _FEW_PARTITIONS = 4
+_MAX_LAYERS = 8
 
 _MERGE_COUNTS = {
     "n_inserted": "count_if(_held IS NULL)",
-    "n_replaced": "count_if(_held < _newest)",
-    "n_ignored": "sum(_sent) - count_if(NOT _held <=> _newest)",
+    "n_replaced": "count_if(_held IS NOT NULL AND _is_newer)",
+    "n_ignored": "sum(_sent) - count_if(_is_newer)",
 }
 
+type Layers = dict[str, list[str]]
+
 
 class BatchLog:
     """An append-only table with a folder per numbered batch, so that writing a batch twice doubles nothing."""
@@ -54,17 +57,18 @@ class BatchLog:
 
 
 class VersionedTable:
-    """A table changed a few partitions at a time, each change being all or nothing. One writer at a time.
+    """A table in which a change writes only the keys that it alters, all or nothing. One writer at a time.
 
-    ``partition`` is a whole-number expression with a modest number of values, such as a year. A change
-    writes its partitions to a new folder and then adds a version record saying where each partition
-    lies. Files are never altered, so a reader keeps the version it started with.
+    ``partition`` is a whole-number expression of the non-null ``key`` with a modest number of values, such as a
+    year. A change adds a layer of files to the partitions that it touches, and then a version record that lists
+    the layers. A key's rows are those of the last layer that has it, and a partition with many layers is compacted.
+    Files are never altered, so a reader keeps the version it started with.
     """
 
-    def __init__(self, folder: Location, columns: Mapping[str, str], partition: str):
-        self._folder, self._columns, self._partition = folder, columns, partition
+    def __init__(self, folder: Location, columns: Mapping[str, str], partition: str, key: Sequence[str]):
+        self._folder, self._columns, self._partition, self._key = folder, columns, partition, list(key)
         self._versions = Journal(folder / "_versions")
-        self._current = self._versions.latest() or {"partition": partition, "places": {}, "loads": []}
+        self._current = self._versions.latest() or {"partition": partition, "layers": {}, "loads": []}
         if self._current["partition"] != partition:
             raise ValueError(f"{folder} is partitioned by {self._current['partition']}, not by {partition}")
 
@@ -73,76 +77,98 @@ class VersionedTable:
         return load in self._current["loads"]
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that some rows belong to."""
+        """The partitions that some rows or keys belong to."""
         return sorted(rows.selectExpr(f"collect_set({self._partition})").collect()[0][0])
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of all or some partitions."""
-        places = self._current["places"]
-        wanted = places if partitions is None else places.keys() & set(map(str, partitions))
-        paths = (f"{self._folder}/{places[partition]}/part={partition}" for partition in sorted(wanted))
-        return self._folder.spark.read.schema(ddl(self._columns)).parquet(*paths)
+        layers = self._current["layers"]
+        if partitions is not None:
+            layers = {part: layers[part] for part in map(str, partitions) if part in layers}
+        return self._topmost(layers).where("NOT _is_gone").selectExpr(*self._columns)
 
-    def replace(self, load: str, rows: DataFrame, partitions: Collection[int]) -> None:
-        """Make ``rows`` the whole content of some partitions."""
-        self._commit(load, partitions, self._write(self._arranged(rows, partitions)), {})
+    def replace(self, load: str, keys: DataFrame, rows: DataFrame, partitions: Collection[int]) -> None:
+        """Give some distinct keys, which lie in ``partitions``, their ``rows``. A key without rows is deleted."""
+        if partitions:
+            changed = keys.selectExpr(*self._key).join(with_columns(rows, _is_gone="false"), self._key, "left")
+            self._commit(load, self._write(self._arranged(changed.fillna(True, "_is_gone"), partitions)), {})
 
-    def merge(
-        self, load: str, rows: DataFrame, key: Sequence[str], version: str, partitions: Collection[int] | None = None
-    ) -> None:
-        """Insert new keys and replace rows by higher versions. A key must never change its partition.
+    def merge(self, load: str, rows: DataFrame, version: str, partitions: Collection[int] | None = None) -> None:
+        """Insert new keys and replace rows by higher versions. Of the stored rows, only key and version are read.
 
-        Pass the ``partitions`` of the rows if they are known already.
+        ``rows`` are read more than once. Pass their ``partitions`` if they are known already.
         """
-        partitions = self.partitions_of(rows) if partitions is None else partitions
+        partitions, key = self.partitions_of(rows) if partitions is None else partitions, self._key
         if not partitions:
             return
-        both = self.read(partitions).selectExpr("*", "false AS _is_sent").union(rows.selectExpr(*self._columns, "true"))
-        merged = aggregate(
-            both,
-            key,
-            **{name: f"max_by({name}, {version})" for name in self._columns if name not in key},
-            _newest=f"max({version})",
-            _held=f"max(if(_is_sent, NULL, {version}))",
-            _sent="count_if(_is_sent)",
-        )
+        newest = {name: f"max_by({name}, {version})" for name in self._columns if name not in key}
+        held = self.read(partitions).selectExpr(*key, f"{version} AS _held").join(rows.select(key), key, "left_semi")
+        judged = aggregate(rows, key, **newest, _sent="count(*)").join(held, key, "left")
+        judged = with_columns(judged, _is_newer=f"_held IS NULL OR _held < {version}", _is_gone="false")
         # Counted in the writing stage, where Spark takes each task's figures once even if it is retried.
         counts = Observation()
         figures = (F.expr(f"{sql} AS {name}") for name, sql in _MERGE_COUNTS.items())
-        place = self._write(self._arranged(merged, partitions).observe(counts, *figures))
-        self._commit(load, partitions, place, counts.get)
+        added = self._write(self._arranged(judged, partitions).observe(counts, *figures).where("_is_newer"))
+        self._commit(load, added, counts.get)
 
-    def history(self) -> DataFrame:
-        """Per ``version``: the name of its ``load`` and, for a merge, the rows inserted, replaced and ignored."""
-        records = {number: self._versions.read(number) for number in range(1, self._versions.length + 1)}
-        rows = ((n, record["loads"][-1], *map(record["counts"].get, _MERGE_COUNTS)) for n, record in records.items())
+    def history(self, versions: int = _REMEMBERED_LOADS) -> DataFrame:
+        """Per recent ``version``: its ``load`` and, for a merge, the rows inserted, replaced and ignored."""
+        records = ((n, self._versions.read(n)) for n in range(1, self._versions.length + 1)[-versions:])
+        rows = ((n, record["loads"][-1], *map(record["counts"].get, _MERGE_COUNTS)) for n, record in records)
         columns = {"version": "bigint", "load": "string"} | dict.fromkeys(_MERGE_COUNTS, "bigint")
         return small_table(self._folder.spark, rows, ddl(columns))
 
     def superseded_folders(self, keep_versions: int = 10) -> list[str]:
-        """Partition folders that none of the newest versions uses, for the owner's retention job to remove."""
-
-        def folders(numbers: range) -> set[str]:
-            places = (self._versions.read(number)["places"] for number in numbers)
-            return {f"{self._folder}/{place}/part={part}" for found in places for part, place in found.items()}
-
-        first_kept = max(self._versions.length - max(keep_versions, 1), 0) + 1
-        return sorted(folders(range(1, first_kept)) - folders(range(first_kept, self._versions.length + 1)))
-
-    def _arranged(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
+        """Layers that none of the newest versions uses, for the owner's retention job to remove between changes."""
+        newest = range(1, self._versions.length + 1)[-max(keep_versions, 1) :]
+        used = {path for number in newest for path in self._paths(self._versions.read(number)["layers"])}
+        places = (name for name in self._folder.names() if name.startswith("data-"))
+        return sorted({path for place in places for path in self._paths(self._layers_in(place))} - used)
+
+    def _paths(self, layers: Layers) -> list[str]:
+        return [f"{self._folder}/{place}/part={part}" for part, places in layers.items() for place in places]
+
+    def _layers_in(self, place: str) -> Layers:
+        names = (self._folder / place).names()
+        return {name.removeprefix("part="): [place] for name in names if name.startswith("part=")}
+
+    def _topmost(self, layers: Layers) -> DataFrame:
+        """Each key's rows or its deletion mark. Only the keys above the bottom layers are aggregated."""
+        reader = self._folder.spark.read.schema(f"{ddl(self._columns)}, _layer bigint, _is_gone boolean")
+        rows = reader.parquet(*self._paths(layers))
+        if upper := self._paths({part: places[1:] for part, places in layers.items()}):
+            tops = aggregate(reader.parquet(*upper), self._key, _top="max(_layer)")
+            return rows.join(tops, self._key, "left").where("_top IS NULL OR _layer = _top")
+        return rows
+
+    def _arranged(self, rows: DataFrame, partitions: Collection) -> DataFrame:
         """Each task writes a file per partition, so rows of many partitions are regrouped first."""
         rows = with_columns(rows, part=self._partition)
         return rows.hint("rebalance", "part") if len(partitions) > _FEW_PARTITIONS else rows
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame) -> Layers:
         place = f"data-{uuid.uuid4().hex}"
-        rows.selectExpr(*self._columns, "part").write.parquet((self._folder / place).path, partitionBy="part")
-        return place
-
-    def _commit(self, load: str, partitions: Collection[int], place: str, counts: Mapping[str, int]) -> None:
-        written = (name.removeprefix("part=") for name in (self._folder / place).names() if name.startswith("part="))
-        kept = {part: old for part, old in self._current["places"].items() if int(part) not in partitions}
+        rows = rows.selectExpr(*self._columns, f"{self._versions.length + 1}L AS _layer", "_is_gone", "part")
+        rows.write.parquet((self._folder / place).path, partitionBy="part")
+        return self._layers_in(place)
+
+    def _compacted(self, crowded: Layers) -> Layers:
+        """Fold each partition's layers into one, leaving the bottom layer alone while it outweighs the others."""
+        kept = {}
+        for part, places in crowded.items():
+            bottom, *upper = (Location(self._folder.spark, path).size() for path in self._paths({part: places}))
+            kept[part] = places[:1] if bottom > sum(upper) else []
+        rows = self._topmost({part: places[len(kept[part]) :] for part, places in crowded.items()})
+        has_bottom = F.col("part").isin([int(part) for part in kept if kept[part]])
+        folded = self._write(self._arranged(rows, crowded).where(has_bottom | ~F.col("_is_gone")))
+        return {part: kept[part] + folded.get(part, []) for part in crowded}
+
+    def _commit(self, load: str, added: Layers, counts: Mapping[str, int]) -> None:
+        layers = self._current["layers"]
+        layers = layers | {part: layers.get(part, []) + places for part, places in added.items()}
+        if crowded := {part: layers[part] for part in added if len(layers[part]) > _MAX_LAYERS}:
+            layers |= self._compacted(crowded)
         loads = [*self._current["loads"], load][-_REMEMBERED_LOADS:]
-        record = self._current | {"places": kept | dict.fromkeys(written, place), "loads": loads, "counts": counts}
+        record = self._current | {"layers": layers, "loads": loads, "counts": counts}
         self._versions.append(record)
         self._current = record

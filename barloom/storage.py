@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import tempfile
 import uuid
@@ -60,12 +59,14 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def fingerprint(self) -> str:
-        """A digest of path, size, file count and modification time, which changes when the data does."""
-        summary = self._fs.getContentSummary(self._hadoop_path)
-        modified = self._fs.getFileStatus(self._hadoop_path).getModificationTime()
-        facts = (self.path, summary.getLength(), summary.getFileCount(), modified)
-        return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+        """A digest of the path, size and modification time of every file here. Their content is not read."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        return files.selectExpr("hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
 
     def move_to(self, target: Location) -> None:
         """Rename to a location that must not exist yet."""

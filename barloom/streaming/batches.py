@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from barloom.storage import Location, scratch_scope
+from barloom.storage import Location, materialize, scratch_scope
 
 
 def for_each_batch(stream: DataFrame, folder: Location, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -18,3 +18,10 @@ def for_each_batch(stream: DataFrame, folder: Location, apply: Callable[[DataFra
             apply(rows, batch_no)
 
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", (folder / "checkpoint").path)
+
+
+def for_each_stored_batch(
+    stream: DataFrame, folder: Location, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """The same for an ``apply`` that reads its rows several times. The source is read only once."""
+    return for_each_batch(stream, folder, lambda rows, batch_no: apply(materialize(rows), batch_no))

@@ -1,7 +1,7 @@
 """Tables that follow a live intraday feed in which no row is ever too late.
 
 A watermark would drop late corrections, and a state store without one would hold every bar. So the
-newest versions live in tables partitioned by time, and a batch rewrites only the partitions it touches.
+newest versions live in tables partitioned by time, and a batch recomputes and writes only the keys it affects.
 """
 
 from __future__ import annotations
@@ -14,16 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from barloom.functions.bars import IS_CLEAN_BAR, PRICES
 from barloom.functions.dates import half_hour_start
 from barloom.operators.features import with_forward_return
-from barloom.operators.frames import aggregate, with_columns
+from barloom.operators.frames import aggregate, union, with_columns
 from barloom.operators.series import Series
 from barloom.session import concurrently
 from barloom.sources.feeds import HAS_SIDE
 from barloom.sources.stored import VersionedTable
 from barloom.sources.tables import INTRADAY_BARS, INTRADAY_SIGNALS, Table
-from barloom.storage import Location
-from barloom.streaming.batches import for_each_batch
+from barloom.storage import Location, materialize
+from barloom.streaming.batches import for_each_stored_batch
 
-# A batch costs as much as the partitions it touches, so match their span to the time that a batch covers.
+# A batch scans the partitions that it touches, so match their span to the time that a batch covers.
 PARTITION_HOURS = 24
 
 _HALF_HOURS = (
@@ -31,8 +31,10 @@ _HALF_HOURS = (
     | dict.fromkeys(PRICES, "double")
     | {"volume": "bigint", "n_bars": "bigint"}
 )
-_FIRST_BARS = {"symbol": "string", "bar_time": "timestamp_ntz", "open_px": "double"}
+_FIRST_BARS = {"symbol": "string", "bar_time": "timestamp_ntz", "open_px": "double", "period": "bigint"}
+_HALF_HOUR, _STRETCH = ["symbol", "window_start"], ["symbol", "period"]
 _TOTALS = {
+    "period": "bigint",
     "strategy": "string",
     "symbol": "string",
     "session_date": "date",
@@ -51,13 +53,13 @@ class CurrentRows:
 
     def __init__(self, folder: Location, feed: Table, partition_hours: int):
         self._feed = feed
-        self.table = VersionedTable(folder / feed.name, feed.columns, _period("bar_time", partition_hours))
+        self.table = VersionedTable(folder / feed.name, feed.columns, _period("bar_time", partition_hours), feed.key)
 
     def merge(self, rows: DataFrame, batch_no: int) -> list[int]:
         """Apply a batch once; returns the partitions that it touches."""
         touched = self.table.partitions_of(rows)
         if not self.table.has_applied(f"batch {batch_no}"):
-            self.table.merge(f"batch {batch_no}", rows, self._feed.key, self._feed.serial, touched)
+            self.table.merge(f"batch {batch_no}", rows, self._feed.serial, touched)
         return touched
 
 
@@ -70,7 +72,7 @@ class CleanBars:
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         """Follow a stream of intraday bars."""
-        return for_each_batch(bars, self._folder, self.apply)
+        return for_each_stored_batch(bars, self._folder, self.apply)
 
     def apply(self, bars: DataFrame, batch_no: int) -> list[int]:
         """Insert, update and withdraw bars; returns the partitions that changed."""
@@ -88,18 +90,20 @@ class HalfHourBars:
     def __init__(self, folder: Location, partition_hours: int = PARTITION_HOURS):
         self._folder = folder
         self._bars = CleanBars(folder, partition_hours)
-        self._table = VersionedTable(folder / "half_hours", _HALF_HOURS, _period("window_start", partition_hours))
+        period = _period("window_start", partition_hours)
+        self._table = VersionedTable(folder / "half_hours", _HALF_HOURS, period, _HALF_HOUR)
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         """Follow a stream of intraday bars."""
-        return for_each_batch(bars, self._folder, self.apply)
+        return for_each_stored_batch(bars, self._folder, self.apply)
 
     def apply(self, bars: DataFrame, batch_no: int) -> None:
-        """Merge a batch and roll its partitions up again."""
-        touched = self._bars.apply(bars, batch_no)
+        """Merge a batch and roll up again the half hours that it touches."""
+        touched, window_start = self._bars.apply(bars, batch_no), half_hour_start("bar_time")
+        changed = bars.selectExpr("symbol", f"{window_start} AS window_start").distinct()
         half_hours = aggregate(
-            with_columns(self._bars.read(touched), window_start=half_hour_start("bar_time")),
-            ["symbol", "window_start"],
+            with_columns(self._bars.read(touched), window_start=window_start).join(changed, _HALF_HOUR, "left_semi"),
+            _HALF_HOUR,
             open_px="min_by(open_px, bar_time)",
             high_px="max(high_px)",
             low_px="min(low_px)",
@@ -107,7 +111,7 @@ class HalfHourBars:
             volume="sum(volume)",
             n_bars="count(*)",
         )
-        self._table.replace(f"batch {batch_no}", half_hours, touched)
+        self._table.replace(f"batch {batch_no}", changed, half_hours, touched)
 
     def read(self) -> DataFrame:
         """The current half-hour bars."""
@@ -127,8 +131,8 @@ class StrategyProfits:
         self._folder, self._period = folder, _period("bar_time", partition_hours)
         self._bars = CleanBars(folder, partition_hours)
         self._signals = CurrentRows(folder, INTRADAY_SIGNALS, partition_hours)
-        self._first_bars = VersionedTable(folder / "first_bars", _FIRST_BARS, self._period)
-        self._totals = VersionedTable(folder / "totals", _TOTALS, _period("session_date", partition_hours))
+        self._first_bars = VersionedTable(folder / "first_bars", _FIRST_BARS, "period", _STRETCH)
+        self._totals = VersionedTable(folder / "totals", _TOTALS, "period", _STRETCH)
 
     def writer(self, bars: DataFrame, signals: DataFrame) -> DataStreamWriter:
         """Follow both streams in one query, so that they share a checkpoint."""
@@ -136,45 +140,46 @@ class StrategyProfits:
         def apply(rows: DataFrame, batch_no: int) -> None:
             self.apply(rows.where("bar_id IS NOT NULL"), rows.where("signal_id IS NOT NULL"), batch_no)
 
-        return for_each_batch(bars.unionByName(signals, allowMissingColumns=True), self._folder, apply)
+        return for_each_stored_batch(bars.unionByName(signals, allowMissingColumns=True), self._folder, apply)
 
     def apply(self, bars: DataFrame, signals: DataFrame, batch_no: int) -> None:
-        """Merge a batch of each feed and recompute the totals of the partitions that they affect."""
+        """Merge a batch of each feed and recompute the totals of the symbols and partitions that they affect."""
         merges = [partial(self._merge_bars, bars, batch_no), partial(self._signals.merge, signals, batch_no)]
-        by_bars, by_signals = concurrently(self._folder.spark, merges)
-        if affected := sorted({*by_bars, *by_signals}):
-            self._totals.replace(f"batch {batch_no}", self._totals_of(affected), affected)
+        by_bars, _ = concurrently(self._folder.spark, merges)
+        affected = materialize(union([by_bars, self._stretches_of(signals)]).distinct())
+        partitions = self._totals.partitions_of(affected)
+        self._totals.replace(f"batch {batch_no}", affected, self._totals_of(affected, partitions), partitions)
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self._totals.read()
-
-    def _merge_bars(self, bars: DataFrame, batch_no: int) -> list[int]:
-        """Returns the touched partitions, and those with the last earlier bar of a symbol touched there."""
-        touched = self._bars.apply(bars, batch_no)
-        firsts = aggregate(
-            with_columns(self._bars.read(touched), period=self._period),
-            ["symbol", "period"],
-            open_px="min_by(open_px, bar_time)",
-            bar_time="min(bar_time)",
-        )
-        self._first_bars.replace(f"batch {batch_no}", firsts, touched)
-        changes = bars.selectExpr("symbol", f"{self._period} AS changed").distinct()
-        marks = self._first_bars.read().selectExpr("symbol", f"{self._period} AS held")
-        before = "max(held) OVER (PARTITION BY symbol ORDER BY coalesce(held, changed), held NULLS FIRST)"
-        reached = with_columns(marks.unionByName(changes, allowMissingColumns=True), reached=before)
-        return touched + reached.where("changed IS NOT NULL").selectExpr("collect_set(reached)").collect()[0][0]
-
-    def _totals_of(self, partitions: list[int]) -> DataFrame:
-        bars = self._bars.read(partitions).selectExpr(*_FIRST_BARS, f"{self._period} AS period")
-        lent_to = f"lag({self._period}) OVER (PARTITION BY symbol ORDER BY bar_time) AS period"
-        lent = self._first_bars.read().selectExpr("*", lent_to).where(f"period IN ({', '.join(map(str, partitions))})")
-        stretches = Series.of(bars.unionByName(lent), ["symbol", "period"], ["bar_time"], sized_by=bars)
+        return self._totals.read().drop("period")
+
+    def _stretches_of(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("symbol", f"{self._period} AS period").distinct()
+
+    def _merge_bars(self, bars: DataFrame, batch_no: int) -> DataFrame:
+        """Returns each touched symbol's touched periods, and those with its last bar before them."""
+        touched, changed = self._bars.apply(bars, batch_no), self._stretches_of(bars)
+        current = with_columns(self._bars.read(touched), period=self._period).join(changed, _STRETCH, "left_semi")
+        firsts = aggregate(current, _STRETCH, open_px="min_by(open_px, bar_time)", bar_time="min(bar_time)")
+        self._first_bars.replace(f"batch {batch_no}", changed, firsts, touched)
+        marks = self._first_bars.read().join(changed, "symbol", "left_semi").selectExpr("symbol", "period AS held")
+        before = "max(held) OVER (PARTITION BY symbol ORDER BY coalesce(held, period), held NULLS FIRST)"
+        reached = with_columns(marks.unionByName(changed, allowMissingColumns=True), reached=before)
+        periods = "explode(array_compact(array(period, reached))) AS period"
+        return reached.where("period IS NOT NULL").selectExpr("symbol", periods)
+
+    def _totals_of(self, affected: DataFrame, partitions: list[int]) -> DataFrame:
+        bars = with_columns(self._bars.read(partitions), period=self._period).selectExpr(*_FIRST_BARS)
+        firsts = self._first_bars.read().join(affected, "symbol", "left_semi")
+        lent = with_columns(firsts, period="lag(period) OVER (PARTITION BY symbol ORDER BY bar_time)")
+        needed = bars.unionByName(lent).join(affected, _STRETCH, "left_semi")
+        stretches = Series.of(needed, _STRETCH, ["bar_time"], sized_by=bars)
         returns = with_forward_return(stretches, "open_px").frame("fwd_ret").where("fwd_ret IS NOT NULL")
         trades = returns.join(self._signals.table.read(partitions).where(HAS_SIDE), list(INTRADAY_BARS.key))
         return aggregate(
             with_columns(trades, session_date="date(bar_time)"),
-            ["strategy", "symbol", "session_date"],
+            ["strategy", *_STRETCH, "session_date"],
             n_bars="count(*)",
             strategy_ret="sum(side * fwd_ret)",
             market_ret="sum(fwd_ret)",

@@ -1,8 +1,11 @@
 """Stopping a job at a chosen moment."""
 
 from contextlib import contextmanager
+from threading import Lock
 from unittest import mock
 
+import pytest
+
 
 class Stopped(Exception):
     """Stands for a crash."""
@@ -11,13 +14,24 @@ class Stopped(Exception):
 @contextmanager
 def counting_calls(owner: type, method: str, stop_at: int | None = None):
     """Record the calls of a method; the call with the number ``stop_at``, from 1, fails before it starts."""
-    original, calls = getattr(owner, method), []
+    original, calls, lock = getattr(owner, method), [], Lock()
 
     def counted(*arguments, **options):
-        calls.append(arguments)
-        if len(calls) == stop_at:
-            raise Stopped(f"Stopped before call {stop_at} of {method}")
+        with lock:
+            calls.append(arguments)
+            if len(calls) == stop_at:
+                raise Stopped(f"Stopped before call {stop_at} of {method}")
         return original(*arguments, **options)
 
     with mock.patch.object(owner, method, counted):
         yield calls
+
+
+def run_with_a_stop(owner: type, method: str, job):
+    """Run a job whose second call of a method fails, then again. Returns its result, once only that call is redone."""
+    with counting_calls(owner, method, stop_at=2), pytest.raises(Stopped):
+        job()
+    with counting_calls(owner, method) as calls:
+        result = job()
+    assert len(calls) == 1
+    return result

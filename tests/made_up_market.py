@@ -80,6 +80,13 @@ def tables() -> dict[str, list[dict]]:
     }
 
 
+def long_intraday_bars(symbols: int, length: int) -> list[dict]:
+    """Faultless series of the same kind, long enough to tell accuracies apart."""
+    random, times = np.random.default_rng(12), [datetime(2023, 3, 3) + timedelta(minutes=i) for i in range(length)]
+    bars = (bar | {"bar_time": t} for n in range(symbols) for bar, t in zip(_bars(random, f"S{n}", length), times))
+    return [bar | {"bar_id": n, "received_at": bar["bar_time"]} for n, bar in enumerate(bars)]
+
+
 def _bars(random: np.random.Generator, symbol: str, count: int) -> list[dict]:
     """A walk whose returns tend to persist, so that there is something to learn."""
     bars, close, ret = [], 100.0, 0.0
@@ -173,7 +180,9 @@ def _files(daily: list[dict], revenue: list[dict]) -> list[dict]:
         ("revenue", "TINY", "Date,Sales\n2001-01-01,4\n"),
         ("revenue", "NO SALES", "Date,Profit\n2001-01-01,4\n"),
     ]
-    return [dict(zip(declared.RAW_FILES.columns, (n, "a b.csv", *file, datetime.max))) for n, file in enumerate(files)]
+    names = (f"{symbol}{'.CSV' if feed == 'revenue' else '.csv'}" for feed, symbol, _ in files)
+    rows = ((n, name, *file, datetime.max) for n, (name, file) in enumerate(zip(names, files)))
+    return [dict(zip(declared.RAW_FILES.columns, row)) for row in rows]
 
 
 def _rules() -> list[dict]:
