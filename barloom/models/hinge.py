@@ -1,101 +1,86 @@
-"""Two solvers for the soft-margin problem on a bounded set of rows.
-
-Both minimise half the squared weights plus cost times the summed hinge loss, with a free intercept.
-"""
+"""The soft-margin problem on a bounded set of rows with explicit features."""
 
 from __future__ import annotations
 
 import numpy as np
 
-_OVER_RELAXATION = 1.6
-_REVIEW_EVERY = 3
-_MAX_STEP = 1e3
-_MAX_STEP_GROWTH = 3
-_FEW_COSTS = 6
-
-# Once cost times the features' smallest spread is this large, a higher cost changes nothing.
-_UNPENALISED = 1e5
+RELATIVE_GAP = 1e-7
 
-_MAX_NEWTON_STEPS = 200
-_RELATIVE_GAP = 1e-7
+_MAX_STEPS = 1000
+_TO_BOUNDARY = 0.99
+_RIDGE = 1e-13
+_NEAR_ROWS_PER_WEIGHT = 4
+# A change of model moves a row in proportion to its features' length, and by this much through the intercept.
+_INTERCEPT_REACH = 1e-5
 
 
-def solve_for_costs(
-    features: np.ndarray, signs: np.ndarray, costs: np.ndarray, iterations: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and intercepts by ADMM (Boyd et al., 2011), for several feature sets of the same rows.
+def solve(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The intercept and weights that minimise half the squared weights plus each row's cost times its hinge loss.
 
-    ``features`` is indexed by (set, row, feature), and ``costs`` and both results by (set, cost).
-    One decomposition per set serves all its costs, and an iteration is two matrix products. The step
-    grows until the pressure from violated margins balances the margins, which matters when the classes
-    barely overlap. A model is finished once its objective changes by less than the share ``tolerance``.
+    This is Mehrotra's (1992) interior-point method. A row's margin plus its ``slack`` (the loss) is 1 plus its
+    ``surplus``. Its dual ``price`` and the ``spare`` rest of its cost are driven to where price * surplus and
+    spare * slack, which add up to the duality gap, vanish. A fit that does not close the gap raises.
     """
-    centre, dtype = features.mean(axis=1, keepdims=True), features.dtype
-    centred = (features - centre)[:, None]
-    spreads, axes = np.linalg.eigh((centred.mT @ centred).astype(float))
-    spreads = np.maximum(spreads, np.finfo(dtype).eps * spreads.max(axis=2, keepdims=True, initial=1e-20))
-    copies = slice(None)
-    if len(costs) == 1:
-        highest = _UNPENALISED / spreads.min(initial=1e20)
-        distinct, copies = np.unique(np.minimum(costs[0], highest), return_inverse=True)
-        costs = distinct[None]
-
-    # For a few costs, one matrix-vector product each is several times faster than a thin matrix product.
-    stacked = costs[:, :, None, None] if costs.shape[1] <= _FEW_COSTS else costs[:, None, :, None]
-    spreads, axes, signs, stacked = (x.astype(dtype) for x in (spreads[:, None], axes, signs, stacked))
-    margins, step = np.ones((*stacked.shape[:3], len(signs)), dtype), np.ones_like(stacked)
-    pressure, objective, running = np.zeros_like(margins), np.inf, np.ones_like(stacked, dtype=bool)
-    weights = intercepts = dtype.type(0)
-    for iteration in range(1, iterations + 1):
-        targets = (margins + pressure) * signs
-        intercepts = np.where(running, targets.sum(axis=-1, keepdims=True) / len(signs), intercepts)
-        weights = np.where(running, (targets @ centred @ axes / (spreads + step / stacked)) @ axes.mT, weights)
-        reached = (weights @ centred.mT + intercepts) * signs
-        margins += _OVER_RELAXATION * (reached - margins) - pressure
-        pressure = np.minimum(np.maximum(1 - margins, 0), step)
-        margins += pressure
-        if iteration % _REVIEW_EVERY == 0:
-            loss = np.maximum(1 - reached, 0).sum(axis=-1, keepdims=True)
-            earlier, objective = objective, loss + _squares(weights) / (2 * stacked)
-            running &= abs(objective - earlier) > tolerance * objective
-            if not running.any():
-                break
-            imbalance = np.sqrt(_squares(margins) / (_squares(pressure) + 1e-6))
-            change = np.minimum(np.minimum(imbalance, _MAX_STEP_GROWTH), _MAX_STEP / step)
-            step, pressure = step * change, pressure * change
-    weights = weights.reshape(*costs.shape, features.shape[2])
-    return weights[:, copies], (intercepts.reshape(costs.shape) - np.vecdot(weights, centre))[:, copies]
+    units = np.sqrt(np.maximum(costs @ features**2 / costs.sum(), 1e-24))
+    rows = np.vstack([signs, features.T * signs / units[:, None]], dtype=float).copy()
+    penalty, shares = np.concatenate([[0], units**-2]), costs / (2 * costs.sum())
+    model, weighted = np.zeros(len(penalty)), np.empty_like(rows)
+    state = np.array([costs / 2, costs / 2, np.ones(len(signs)), np.full(len(signs), 2.0)])
+    price, spare, surplus, slack = state
+    for _ in range(_MAX_STEPS):
+        gap = np.vdot(state[:2], state[2:])
+        if gap <= RELATIVE_GAP * (costs @ slack + penalty @ model**2 / 2 + RELATIVE_GAP * min(costs.min(), 1)):
+            return model / np.concatenate([[1], units])
+        give = state[2:] / state[:2]
+        stiffness = 1 / (give[0] + give[1])
+        np.multiply(rows, np.sqrt(stiffness), out=weighted)
+        system = weighted @ weighted.T
+        np.fill_diagonal(system, system.diagonal() * (1 + _RIDGE) + penalty)
 
+        def direction(products: np.ndarray | float) -> tuple[np.ndarray, np.ndarray, float]:
+            """Newton's step towards these values of the two products, and how much of it stays feasible."""
+            wanted = products / state[:2] - state[2:]
+            push = wanted[0] - wanted[1]
+            move = np.linalg.solve(system, rows @ (price + stiffness * push) - penalty * model)
+            change = np.empty_like(state)
+            change[0] = stiffness * (push - move @ rows)
+            change[1] = -change[0]
+            change[2:] = wanted - give * change[:2]
+            return move, change, _TO_BOUNDARY / max(_TO_BOUNDARY, -(change / state).min())
 
-def _squares(vectors: np.ndarray) -> np.ndarray:
-    return np.vecdot(vectors, vectors)[..., None]
+        _, change, length = direction(0.0)
+        trial = state + length * change
+        centring = (np.vdot(trial[:2], trial[2:]) / gap) ** 3
+        move, change, length = direction(centring * gap * shares - change[:2] * change[2:])
+        state += length * change
+        model += length * move
+    raise ArithmeticError(f"a fit of {len(signs)} rows did not converge in {_MAX_STEPS} steps")
 
 
-def solve_precisely(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The intercept and weights for a few features and a cost per row, by an interior-point method.
+def solve_from(guess: np.ndarray, features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The same minimum, found sooner if a model near it is known, such as that of a similar cost.
 
-    A row's margin plus its ``slack`` (the loss) is 1 plus its ``surplus``. Its dual ``price`` and the
-    ``spare`` rest of its cost are driven to where price * surplus and spare * slack vanish.
+    Rows far from the guess's margin are replaced by one centre per class and side. That can only lower the
+    objective, and does not if they stay on their side, which is checked on all rows.
     """
-    units = np.sqrt(np.maximum(costs @ features**2 / costs.sum(), 1e-12))
-    rows = np.column_stack([signs, signs[:, None] * features / units])
-    penalty = np.concatenate([[0], units**-2])
-    model, slack, surplus = np.zeros(len(penalty)), np.full(len(signs), 2.0), np.ones(len(signs))
-    price, spare = costs / 2, costs / 2
-    for _ in range(_MAX_NEWTON_STEPS):
-        gap = price @ surplus + spare @ slack
-        if gap <= _RELATIVE_GAP * (costs @ slack + penalty @ model**2 / 2 + _RELATIVE_GAP * costs.min()):
-            break
-        barrier = 0.2 * gap * costs / (2 * costs.sum())
-        stiffness = 1 / (surplus / price + slack / spare)
-        push = barrier / price - surplus - barrier / spare + slack
-        system = np.diag(penalty) + rows.T @ (stiffness[:, None] * rows)
-        move = np.linalg.lstsq(system, rows.T @ (price + stiffness * push) - penalty * model, rcond=1e-18)[0]
-        price_move = stiffness * (push - rows @ move)
-        surplus_move = barrier / price - surplus - surplus / price * price_move
-        slack_move = barrier / spare - slack + slack / spare * price_move
-        bounded = ((price, price_move), (spare, -price_move), (surplus, surplus_move), (slack, slack_move))
-        length = 0.99 / max(0.99, *((-change / value).max() for value, change in bounded))
-        for value, change in (*bounded, (model, move)):
-            value += length * change
-    return model / np.concatenate([[1], units])
+    excess = signs * (guess[0] + features @ guess[1:]) - 1
+    reach = np.sqrt(np.vecdot(features, features)) + _INTERCEPT_REACH
+    nearest_first, is_near = np.argsort(abs(excess) / reach), np.zeros(len(signs), bool)
+    in_cell = 2 * (excess < 0) + (signs > 0) == np.arange(4)[:, None]
+    size = _NEAR_ROWS_PER_WEIGHT * len(guess) + len(signs) // 50
+    while 3 * size < len(signs):
+        is_near[nearest_first[:size]] = True
+        cells = (in_cell & ~is_near) * costs
+        cells = cells[cells.any(axis=1)]
+        model = solve(
+            np.vstack([features[is_near], cells @ features / cells.sum(axis=1, keepdims=True)]),
+            np.concatenate([signs[is_near], np.sign(cells @ signs)]),
+            np.concatenate([costs[is_near], cells.sum(axis=1)]),
+        )
+        reached = signs * (model[0] + features @ model[1:]) - 1
+        crossed = ~is_near & ((reached < 0) != (excess < 0))
+        if costs[crossed] @ abs(reached[crossed]) <= RELATIVE_GAP * (costs @ np.maximum(-reached, 0)):
+            return model
+        is_near |= crossed
+        size = 2 * is_near.sum()
+    return solve(features, signs, costs)

@@ -9,7 +9,7 @@ import numpy as np
 DEFAULT_DEGREE = 3
 
 # A landmark that the others explain up to this share of its own kernel value is dropped.
-_REDUNDANT = 1e-5
+_REDUNDANT = 1e-9
 
 # Similarities stop at exp(-30), which keeps their products clear of slow subnormal numbers.
 _LOWEST_EXPONENT = -30.0
@@ -22,8 +22,8 @@ class Kernel:
     gamma: float | None = None
     degree: int = 1
 
-    def similarities(self, points: np.ndarray, landmarks: np.ndarray, fast: bool = False) -> np.ndarray:
-        """The kernel of each point with each landmark; ``fast`` allows single precision where it is safe.
+    def similarities(self, points: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+        """The kernel of each point with each landmark.
 
         A polynomial kernel only needs the landmarks' directions, so they are taken at unit length.
         """
@@ -33,20 +33,24 @@ class Kernel:
             for _ in range(self.degree):
                 powers *= products
             return powers
-        dtype = np.float32 if fast else np.float64
         left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
         right = np.column_stack([2 * landmarks, -np.ones(len(landmarks)), -(landmarks**2).sum(axis=1)])
-        exponents = left.astype(dtype) @ (self.gamma * right).astype(dtype).T
+        exponents = left @ (self.gamma * right).T
         return np.exp(np.clip(exponents, _LOWEST_EXPONENT, 0, out=exponents), out=exponents)
 
-    def whitening(self, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def whitening(self, landmarks: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
         """The landmarks worth keeping, and the matrix that turns their similarities into features.
 
-        Dot products of those features equal the kernel within the span of the landmarks.
+        Dot products of those features equal the kernel within the ``rank`` directions in which the landmarks
+        extend furthest.
         """
         gram = self.similarities(_directions(landmarks) if self.gamma is None else landmarks, landmarks)
         kept, factor = _cholesky_of_independent(gram)
-        return kept, np.linalg.inv(factor).T
+        whitening = np.linalg.inv(factor).T
+        if len(kept) <= rank:
+            return kept, whitening
+        features = gram[:, kept] @ whitening
+        return kept, whitening @ np.linalg.eigh(features.T @ features).eigenvectors[:, -rank:]
 
 
 @dataclass(frozen=True)
@@ -78,18 +82,11 @@ class Setting:
 
 
 @dataclass(frozen=True)
-class Effort:
-    """How closely a fit follows the exact model: its most landmarks and iterations, and when it stops."""
+class Approximation:
+    """A kernel is measured against so many landmark rows, and then reduced to at most ``rank`` features."""
 
-    landmarks: int
-    iterations: int
-    tolerance: float
-
-
-RANKING = Effort(landmarks=64, iterations=30, tolerance=5e-3)
-FINAL = Effort(landmarks=256, iterations=60, tolerance=2e-4)
-DETAILED = Effort(landmarks=1024, iterations=60, tolerance=2e-4)
-EXACT = Effort(landmarks=4096, iterations=150, tolerance=1e-6)
+    landmarks: int = 256
+    rank: int = 64
 
 
 def _directions(points: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.functions.values import array, number
-from barloom.models.hinge import solve_precisely
+from barloom.models.hinge import solve
 from barloom.models.linear import prediction
 from barloom.operators.frames import aggregate, variants, with_columns
 
@@ -86,7 +86,7 @@ def fit(
                 solved[name] = tried[name][-1]
                 continue
             stretch = np.sqrt(terms.slack)
-            tried[name].append(solve_precisely(centres * stretch, signs, costs) * np.concatenate([[1], stretch]))
+            tried[name].append(solve(centres * stretch, signs, costs) * np.concatenate([[1], stretch]))
             lower_bounds[name] = objective(tried[name][-1])
     raise ArithmeticError(f"no model within {TOLERANCE} of the minimum after {_MAX_PASSES} passes")
 

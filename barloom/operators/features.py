@@ -27,7 +27,7 @@ from barloom.functions.windows import (
 )
 from barloom.operators.frames import variants
 from barloom.operators.series import Series
-from barloom.operators.splits import split_in_time
+from barloom.operators.splits import TRAIN_SHARE, split_in_time
 
 SPREADS = {"open_close": "open_px - close_px", "high_low": "high_px - low_px"}
 DAILY_INDICATORS = ("adx", "rsi", "sma")
@@ -142,20 +142,25 @@ def signal_label_table(bars: Series) -> Series:
     return with_signal_labels(split_in_time(returns).select("fwd_ret", "is_train"))
 
 
-def intraday_model_table(bars: Series, lookback: int = 10) -> Series:
-    """Features known at each bar's open, with ``fwd_ret``, the split in time and the three-way ``label``.
-
-    The number of training rows is a share of all bars, counted before the warm-up rows are removed, so
-    a long lookback can leave a series without test rows.
-    """
+def intraday_features(bars: Series, lookback: int = 10, also_required: Sequence[str] = ()) -> Series:
+    """The bars that have all features, with these, their ``fwd_ret`` and the ``n_bars`` of their series."""
     features = intraday_feature_names(lookback)
     (forward, lags), (average, lagged_average, *correlation) = _lag_stages(lookback), _average_stages(lookback)
     rows = bars.scan(delayed(together(_strength(lookback), parabolic_stop()))).numbered()
     stages = [PREVIOUS_BAR | forward | average, lags | lagged_average, *correlation]
     rows = rows.with_windows(*stages, before=2 * lookback, after=1)
-    rows = rows.where(all_present([*features, "fwd_ret"])).select(*features, "fwd_ret", "n_rows AS n_bars")
-    rows = with_signal_labels(split_in_time(rows, of="n_bars"))
-    return rows.select(*features, "fwd_ret", "is_train", "label", "row_no", "n_rows", "n_train")
+    return rows.where(all_present([*features, *also_required])).select(*features, "fwd_ret", "n_rows AS n_bars")
+
+
+def intraday_model_table(bars: Series, lookback: int = 10, train_share: float = TRAIN_SHARE) -> Series:
+    """Features known at each bar's open, with ``fwd_ret``, the split in time and the three-way ``label``.
+
+    The number of training rows is a share of all bars, counted before the warm-up rows are removed, so
+    a long lookback can leave a series without test rows.
+    """
+    rows = with_signal_labels(split_in_time(intraday_features(bars, lookback, ["fwd_ret"]), train_share, of="n_bars"))
+    labelling = ("fwd_ret", "is_train", "label", "low_cut", "high_cut")
+    return rows.select(*intraday_feature_names(lookback), *labelling, "row_no", "n_rows", "n_train")
 
 
 def direction_table(bars: Series) -> Series:
@@ -177,7 +182,7 @@ def indicator_table(bars: Series, lookback: int = 14, average: int = 20) -> Seri
     )
 
 
-def momentum_table(bars: Series) -> Series:
+def momentum_table(bars: Series, train_share: float = TRAIN_SHARE) -> Series:
     """Daily bars that have all momentum and volatility features and a next return, split in time.
 
     Returns are of the adjusted close. A bar without one keeps its place, so no window spans a hole.
@@ -187,7 +192,7 @@ def momentum_table(bars: Series) -> Series:
     rows = bars.select(f"{positive_or_null('adj_close')} AS price", "volume")
     rows = rows.with_windows(*stages, before=max(MOMENTUM_WINDOWS), after=1).select(*MOMENTUM_FEATURES, "fwd_ret")
     rows = rows.where(all_present([f"ret{max(MOMENTUM_WINDOWS)}", "volume", "fwd_ret"]))
-    return split_in_time(rows).select(*MOMENTUM_FEATURES, "fwd_ret", "is_train")
+    return split_in_time(rows, train_share).select(*MOMENTUM_FEATURES, "fwd_ret", "is_train")
 
 
 def with_seasonal_design(reports: Series) -> Series:

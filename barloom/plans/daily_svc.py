@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.values import array
 from barloom.models import linear_svc, search
 from barloom.models.kernel_svc import Examples, KernelSvc
-from barloom.models.kernels import DETAILED, EXACT, Setting
+from barloom.models.kernels import Approximation, Setting
 from barloom.operators.backtest import calendar_performance
 from barloom.operators.features import SPREADS, direction_table
 from barloom.operators.folds import with_stratified_folds
@@ -30,23 +30,30 @@ DEFAULT_GAMMA = 1 / len(FEATURES)
 DEFAULT_SETTING = Setting("rbf", 1.0, DEFAULT_GAMMA)
 LINEAR_TERMS = linear_svc.polynomial_terms(FEATURES)
 
+# Unscaled spreads vary widely and need many features. A single classifier can afford more than a search and its
+# refit, and a symbol's own is exact for up to 16 years of training days.
+_TUNED, _SINGLE, _PER_SYMBOL = Approximation(512, 128), Approximation(1024, 512), Approximation(4096, 4096)
+
 _SCORED = (*DAILY_BARS.key, "is_train", "label", "coalesce(get(scores, 0), predicted) AS score", "predicted")
 
 
-def svc_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def svc_linear(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """One linear classifier for all symbols: its weights, objective and accuracies."""
     days = materialize(_days(spark, data_dir))
-    fitted = _fit_and_evaluate(days, FEATURES, {1: LINEAR_TERMS})
+    fitted = _fit_and_evaluate(days, FEATURES, {1: LINEAR_TERMS}, c)
     weights = (f"coefficients[{place}] AS w_{name}" for place, name in enumerate(FEATURES))
     return fitted.selectExpr("n_train", "n_test", *weights, "intercept", "objective", "train_accuracy", "test_accuracy")
 
 
-def svc_poly(spark: SparkSession, data_dir: str, max_degree: int = 6) -> DataFrame:
-    """One polynomial-kernel classifier per degree, on spreads rescaled per symbol."""
+def svc_poly(
+    spark: SparkSession, data_dir: str, max_degree: int = 6, c: float = 1.0, gamma: float | str = DEFAULT_GAMMA
+) -> DataFrame:
+    """One polynomial-kernel classifier per degree, on spreads rescaled per symbol. ``gamma`` is as in ``svc_rbf``."""
     scaled = [f"{name}_scaled" for name in FEATURES]
     days = materialize(rescaled_spreads(daily_series(spark, data_dir)).frame(*scaled, "label", "is_train"))
-    problems = {degree: linear_svc.polynomial_terms(scaled, degree, DEFAULT_GAMMA) for degree in range(max_degree + 1)}
-    return _fit_and_evaluate(days, scaled, problems)
+    gamma = _gamma_value(gamma, days, scaled)
+    problems = {degree: linear_svc.polynomial_terms(scaled, degree, gamma) for degree in range(max_degree + 1)}
+    return _fit_and_evaluate(days, scaled, problems, c)
 
 
 def svc_rbf(spark: SparkSession, data_dir: str, c: float = 1.0, gamma: float | str = DEFAULT_GAMMA) -> DataFrame:
@@ -55,14 +62,14 @@ def svc_rbf(spark: SparkSession, data_dir: str, c: float = 1.0, gamma: float | s
     ``gamma="scale"`` divides the default by the variance of all training feature values.
     """
     days = materialize(_days(spark, data_dir))
-    if gamma == "scale":
-        values = days.where("is_train").selectExpr(f"explode({array(FEATURES)}) AS x")
-        gamma = DEFAULT_GAMMA / (values.selectExpr("float(var_pop(x))").first()[0] or 1)
-    classifier = KernelSvc(_pooled(days), {0: Setting("rbf", c, gamma)}, effort=DETAILED)
+    gamma = _gamma_value(gamma, days, FEATURES)
+    classifier = KernelSvc(_pooled(days), {0: Setting("rbf", c, gamma)}, approximation=_SINGLE)
     return classifier.predict(days, "is_train", "label").selectExpr(*_SCORED)
 
 
-def svc_per_symbol(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def svc_per_symbol(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0, gamma: float = DEFAULT_GAMMA
+) -> DataFrame:
     """The score and prediction of every bar by its own symbol's radial-kernel classifier.
 
     Writes ``scores``, and the symbols without both directions in training as ``unfitted``.
@@ -72,35 +79,47 @@ def svc_per_symbol(spark: SparkSession, data_dir: str, output_dir: str | None =
         days = days.with_totals(n_up="count_if(is_train AND label = 1)", n_down="count_if(is_train AND label = -1)")
         days = materialize(days.keep_series("n_up > 0 AND n_down > 0").frame())
         examples = replace(_pooled(days), keys=["symbol"], group_size="n_train")
-        scored = KernelSvc(examples, {0: DEFAULT_SETTING}, effort=EXACT).predict(days, "is_train", "label")
+        classifiers = KernelSvc(examples, {0: Setting("rbf", c, gamma)}, approximation=_PER_SYMBOL)
+        scored = classifiers.predict(days, "is_train", "label")
         scores = outputs.write("scores", scored.selectExpr(*_SCORED))
         outputs.write("unfitted", left_out(DAILY_BARS.read(spark, data_dir), scores))
         return scores
 
 
-def svc_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """49 settings ranked by their accuracy on five class-balanced folds. Restartable.
+def svc_grid_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Sequence[Setting] = search.DAILY_GRID
+) -> DataFrame:
+    """49 settings, or those given, ranked by their accuracy on five class-balanced folds. Restartable.
 
     Writes ``fold_scores`` and, with fit and score times, ``search_results`` and ``search_results_csv``.
     """
-    return _search_job(spark, data_dir, output_dir, search.DAILY_GRID, "none")
+    return _search_job(spark, data_dir, output_dir, grid, "none")
 
 
-def svc_scaled_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def svc_scaled_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grid: Sequence[Setting] = search.SCALED_DAILY_GRID,
+) -> DataFrame:
     """36 settings ranked likewise, with range scaling refitted inside every fold. Restartable.
 
     Writes ``fold_scores`` and, with fit and score times, ``search_results`` and ``search_results_csv``.
     """
-    return _search_job(spark, data_dir, output_dir, search.SCALED_DAILY_GRID, "range").drop("degree")
+    return _search_job(spark, data_dir, output_dir, grid, "range").drop("degree")
 
 
-def daily_svc_strategy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_svc_strategy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, gamma: float | str = DEFAULT_GAMMA
+) -> DataFrame:
     """Trade the direction predicted by a 'default', a 'tuned' and a tuned 'scaled' classifier. Restartable.
 
+    ``gamma`` is that of the default classifier, as in ``svc_rbf``.
+
     Writes ``signals`` with test balances, ``models`` with parameters and accuracies, test
     ``performance``, and each search's results under ``tuned`` and ``scaled``.
     """
-    with resumable_job(spark, output_dir, "daily_svc_strategy", [DAILY_BARS.path(data_dir)]) as stages:
+    with resumable_job(spark, output_dir, "daily_svc_strategy", [DAILY_BARS.path(data_dir)], gamma=gamma) as stages:
         days = stages.stage("days", partial(_days, spark, data_dir))
         training, folded = _pooled(days), _folded(stages, days)
 
@@ -108,12 +127,14 @@ def daily_svc_strategy(spark: SparkSession, data_dir: str, output_dir: str | Non
             chosen = dict(enumerate(grid))
             if len(grid) > 1:
                 chosen = search.winner(_search(stages.within(model), folded, grid, scaling), chosen)
-            predicted = KernelSvc(training, chosen, scaling).predict(days, "is_train", "label", "fwd_ret")
+            classifier = KernelSvc(training, chosen, scaling, _TUNED)
+            predicted = classifier.predict(days, "is_train", "label", "fwd_ret")
             described = with_columns(predicted, model=f"'{model}'", **search.parameter_columns(*chosen.values()))
             return materialize(described.drop("scores", "votes"))
 
+        default = replace(DEFAULT_SETTING, gamma=_gamma_value(gamma, days, FEATURES))
         models = [
-            partial(predictions, "default", [DEFAULT_SETTING], "none"),
+            partial(predictions, "default", [default], "none"),
             partial(predictions, "tuned", search.DAILY_GRID, "none"),
             partial(predictions, "scaled", search.SCALED_DAILY_GRID, "range"),
         ]
@@ -141,13 +162,23 @@ def _folded(stages: Stages, days: DataFrame) -> Examples:
     return replace(_pooled(folds), n_folds=DAILY_FOLDS)
 
 
-def _fit_and_evaluate(days: DataFrame, features: Sequence[str], problems: dict[int, linear_svc.Terms]) -> DataFrame:
-    return linear_svc.evaluate(days, "degree", problems, linear_svc.fit(days.where("is_train"), features, problems))
+def _gamma_value(gamma: float | str, days: DataFrame, features: Sequence[str]) -> float:
+    if gamma != "scale":
+        return float(gamma)
+    values = days.where("is_train").selectExpr(f"explode({array(features)}) AS x")
+    return 1 / len(features) / (values.selectExpr("float(var_pop(x))").first()[0] or 1)
+
+
+def _fit_and_evaluate(
+    days: DataFrame, features: Sequence[str], problems: dict[int, linear_svc.Terms], c: float
+) -> DataFrame:
+    models = linear_svc.fit(days.where("is_train"), features, problems, c)
+    return linear_svc.evaluate(days, "degree", problems, models, c)
 
 
 def _search(stages: Stages, examples: Examples, grid: Sequence[Setting], scaling: str) -> DataFrame:
     candidates = dict(enumerate(grid))
-    scores = search.cross_validate(stages, examples, candidates, scaling)
+    scores = search.cross_validate(stages, examples, candidates, scaling, _TUNED)
     ranked = stages.stage("search_results", lambda: search.rank_candidates(scores, candidates, DAILY_FOLDS))
     stages.write_csv("search_results_csv", search.as_flat_table(ranked, DAILY_FOLDS))
     return ranked

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.barloom.taskRows"
 DEFAULT_TASK_ROWS = 250_000
+FIT_ROWS = "spark.barloom.fitRows"
+DEFAULT_FIT_ROWS = 20_000
 BLOCKS_PER_TASK = 8
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -35,6 +37,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
+def fit_rows(spark: SparkSession) -> int:
+    """The most labelled rows that one kernel classifier is fitted on; more are sampled at random."""
+    return int(spark.conf.get(FIT_ROWS, str(DEFAULT_FIT_ROWS)))
+
+
 def block_rows(spark: SparkSession) -> int:
     """Rows per block when a group is spread over tasks."""
     return max(task_rows(spark) // BLOCKS_PER_TASK, 1)

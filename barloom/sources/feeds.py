@@ -24,9 +24,12 @@ def signals(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return current.where(HAS_SIDE).selectExpr(*table.key, "side")
 
 
-def intraday_series(spark: SparkSession, data_dir: str, *columns: str) -> Series:
-    """Traded intraday bars with four good prices, with the given columns (default: the prices)."""
-    sent = INTRADAY_BARS.read(spark, data_dir)
+def intraday_series(spark: SparkSession, data_dir: str, *columns: str, known: str = "true") -> Series:
+    """Traded intraday bars with four good prices, with the given columns (default: the prices).
+
+    Only the delivered rows that meet ``known`` count, which shows the feed as it stood at some time.
+    """
+    sent = INTRADAY_BARS.read(spark, data_dir).where(known)
     return Series.of_versions(sent, INTRADAY_BARS.key, "bar_id", IS_CLEAN_BAR, columns or PRICES)
 
 
@@ -35,9 +38,10 @@ def by_day(rows: DataFrame, *more_keys: str) -> Series:
     return Series.bounded(rows, [*more_keys, "symbol"], ["trade_date"])
 
 
-def daily_series(spark: SparkSession, data_dir: str, keep: str = HAS_PRICES) -> Series:
-    """Current daily bars that meet a condition; by default those with four good prices."""
-    return Series.of_versions(DAILY_BARS.read(spark, data_dir), DAILY_BARS.key, "bar_id", keep, bounded=True)
+def daily_series(spark: SparkSession, data_dir: str, keep: str = HAS_PRICES, known: str = "true") -> Series:
+    """Current daily bars, among the ``known`` deliveries, that meet a condition; by default four good prices."""
+    sent = DAILY_BARS.read(spark, data_dir).where(known)
+    return Series.of_versions(sent, DAILY_BARS.key, "bar_id", keep, bounded=True)
 
 
 def daily_closes(spark: SparkSession, data_dir: str) -> Series:

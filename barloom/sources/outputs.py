@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barloom.operators.frames import union
-from barloom.session import concurrently
+from barloom.session import concurrently, fit_rows
 from barloom.storage import Journal, Location, scratch_scope, session_folder
 
 _CSV_OPTIONS = {
@@ -85,10 +85,11 @@ class Stages(Outputs):
         return rows
 
     def stage_in_parts(self, name: str, count: int, build: Callable[[int], DataFrame]) -> DataFrame:
-        """A long stage whose ``count`` parts are stored one after another, and then as one table."""
+        """A long stage whose ``count`` parts run side by side and are stored as they finish, and then as one table."""
 
         def parts() -> DataFrame:
-            return union(self.stage(f"parts/{name}-{n + 1}-of-{count}", partial(build, n)) for n in range(count))
+            builds = {f"parts/{name}-{n + 1}-of-{count}": partial(build, n) for n in range(count)}
+            return union(concurrently(self.spark, (partial(self.stage, *part) for part in builds.items())))
 
         return self.stage(name, parts if count > 1 else partial(build, 0))
 
@@ -112,7 +113,7 @@ def resumable_job(
     folder = output_folder(spark, output_dir)
     runs = Journal(folder / "_runs")
     fingerprints = [Location(spark, path).fingerprint() for path in inputs]
-    started = {"started": json.dumps([name, fingerprints, parameters], sort_keys=True, default=repr)}
+    started = {"started": json.dumps([name, fingerprints, parameters, fit_rows(spark)], sort_keys=True, default=repr)}
     if runs.latest() != started:
         runs.append(started)
     with scratch_scope():

@@ -2,19 +2,23 @@
 
 import math
 from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from barloom.models import hinge as solver
 from barloom.models import kernel_svc, linear_svc, search
 from barloom.models.kernel_svc import Examples, KernelSvc
-from barloom.models.kernels import EXACT, Setting
+from barloom.models.kernels import Approximation, Setting
 from barloom.plans import daily_svc, features_sql, validation_sql
-from tests import brute_force
-from tests.compare import assert_same_rows, to_pandas
+from barloom.session import FIT_ROWS, setting
+from tests import brute_force, made_up_market
+from tests.compare import assert_same_rows, run_sql, to_pandas
 
 KEY = ["symbol", "trade_date"]
+DAYS = features_sql.DAILY_DIRECTION_TABLE
 SPREADS = ["open_close", "high_low"]
 POINTS = np.random.default_rng(2).normal(size=(900, 2))
 SHAPES = {
@@ -27,7 +31,13 @@ SHAPES = {
 
 @pytest.fixture(scope="module")
 def days(sql):
-    return sql(features_sql.DAILY_DIRECTION_TABLE)
+    return sql(DAYS)
+
+
+@pytest.fixture
+def few_fit_rows(spark):
+    with setting(spark, FIT_ROWS, 400):
+        yield
 
 
 def hinge(rows):
@@ -120,8 +130,7 @@ def test_radial_kernel_per_symbol(spark, market, days, tmp_path):
         ("bands", Setting("rbf", 10.0, 0.1)),
     ],
 )
-def test_averaged_shards_learn_planted_shapes(spark, task_rows, shape, setting):
-    task_rows(200)
+def test_a_bounded_sample_learns_planted_shapes(spark, few_fit_rows, shape, setting):
     examples = examples_of(spark, SHAPES[shape])
     classifier = KernelSvc(examples, {0: setting}, "standard")
     rows = to_pandas(classifier.predict(examples.rows.where("NOT is_train"), "label"))
@@ -166,7 +175,7 @@ def test_fold_scores_match_exact_fits_scaled_within_each_fold(spark):
     labels, fold = np.where(np.arange(900) % 7 == 0, 0, SHAPES["bands"]), np.arange(900) % 3
     examples = replace(examples_of(spark, labels, test_fold=fold, train_folds=7 - 2**fold), n_rows=900, n_folds=3)
     settings = {3: Setting("rbf", 1.0, 2.0), 8: Setting("poly", 1.0, 0.5), 9: Setting("linear", 0.1)}
-    scores = to_pandas(KernelSvc(examples, settings, "range", EXACT).fold_scores())
+    scores = to_pandas(KernelSvc(examples, settings, "range", Approximation(900, 900)).fold_scores())
     assert len(scores) == 9
     for row in scores.itertuples():
         train = fold != row.fold_no
@@ -176,6 +185,49 @@ def test_fold_scores_match_exact_fits_scaled_within_each_fold(spark):
         assert (row.train_score, row.test_score) == pytest.approx((right[train].mean(), right[~train].mean()), abs=0.02)
 
 
+def test_a_warm_start_reaches_the_same_minimum_and_an_unfinished_fit_raises(monkeypatch):
+    random = np.random.default_rng(0)
+    x = random.normal(size=(4000, 5))
+    signs, costs = np.sign(x[:, 0] + random.normal(size=4000)), np.full(4000, 0.01)
+    model = solver.solve(x, signs, costs)
+    for guess in (solver.solve(x, signs, 1.2 * costs), solver.solve(x, signs, 50 * costs), -model):
+        assert solver.solve_from(guess, x, signs, costs) == pytest.approx(model, abs=1e-3)
+    monkeypatch.setattr(solver, "_MAX_STEPS", 3)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        solver.solve(x, signs, costs)
+
+
+def test_the_grid_search_scores_the_candidates_that_it_names(spark, tmp_path):
+    """6,400 made-up noisy days, on which the objective is nearly flat and an early stop would show."""
+    random, bars, close = np.random.default_rng(5), [], 10_000.0
+    for n in range(6400):
+        body, reach = random.normal(), abs(random.normal())
+        day = {"bar_id": n, "symbol": "A", "trade_date": date(2000, 1, 1) + timedelta(n), "received_at": datetime.max}
+        bars.append(day | {"open_px": close + body, "close_px": close, "low_px": close - 2, "high_px": close + reach})
+        close += 1 if random.random() < 0.51 + 0.08 * np.sin(2 * body) else -1
+    market = made_up_market.write(tmp_path, daily_bars=bars)
+    scores = to_pandas(daily_svc.svc_grid_search(spark, market)).set_index("candidate_no").test_scores
+    folds, days = (to_pandas(run_sql(market, text)) for text in (validation_sql.FOLDS_STRATIFIED, DAYS))
+    rows = folds[[*KEY, "fold_no"]].merge(days).assign(is_train=lambda own: own.fold_no != 2)
+    assert len(rows) > 5000
+    for candidate, tolerance in ((37, 0.005), (39, 0.005), (3, 0.01), (21, 0.02), (32, 0.02)):
+        exact = exact_scores(rows, search.DAILY_GRID[candidate])
+        assert scores[candidate][2] == pytest.approx(accuracy(exact[~exact.is_train]), abs=tolerance)
+
+
+def test_noisy_classes_beyond_the_bound_on_rows_stay_near_the_exact_model(spark):
+    random, chosen = np.random.default_rng(6), Setting("rbf", 10.0, 0.05)
+    x = random.normal(size=(5500, 6))
+    labels = np.digitize(x[:, 0] + x[:, 1] * x[:, 2] + 1.5 * random.normal(size=5500), [-0.8, 0.8]) - 1
+    rows = pd.DataFrame(x, columns=list("abcdef")).assign(id=range(5500), label=labels)
+    rows = spark.createDataFrame(rows.assign(is_train=rows.id < 3000))
+    examples = Examples(rows, ["id"], list("abcdef"), (-1, 0, 1), 3000)
+    with setting(spark, FIT_ROWS, 2000):
+        found = to_pandas(KernelSvc(examples, {0: chosen}).predict(examples.rows.where("NOT is_train"), "label"))
+    exact = brute_force.svc_predictions(x[:3000], labels[:3000], x[3000:], chosen)
+    assert (found.predicted == found.label).mean() >= (exact == labels[3000:]).mean() - 0.03
+
+
 def test_search_spaces():
     assert [len(search.DAILY_GRID), len(search.SCALED_DAILY_GRID), len(search.INTRADAY_SPACE)] == [49, 36, 2400]
     assert [search.DAILY_GRID[n] for n in (1, 6, 36, 48)] == [
@@ -211,6 +263,9 @@ def test_daily_strategy(spark, market, result, days, tmp_path):
         rows = signals[signals.model == model]
         assert_same_rows(rows[[*KEY, "label", "is_train"]], days[[*KEY, "label", "is_train"]])
         assert models.accuracy[model] == pytest.approx((rows.label == rows.predicted)[~rows.is_train].mean())
+        kernel, c, gamma, degree = models.loc[model, list(search.PARAMETERS)]
+        exact = exact_scores(days, Setting(kernel, c, gamma, None if pd.isna(degree) else int(degree)))
+        assert models.accuracy[model] >= accuracy(exact[~exact.is_train]) - 0.03
     for model, query in (("tuned", daily_svc.svc_grid_search), ("scaled", daily_svc.svc_scaled_grid_search)):
         (best,) = result(query).query("is_best").itertuples()
         written = pd.concat(map(pd.read_csv, (tmp_path / model / "search_results_csv").glob("*.csv")))
