@@ -7,6 +7,11 @@ import numpy as np
 # Feature values this close count as equal and are never separated.
 EQUAL_VALUES = 1e-7
 
+# Splits are compared by this many steps per unit of the logarithm of their merit, so that the order in which rows
+# were summed cannot decide a tie. The first feature and then the lowest threshold wins.
+MERIT_STEPS = 1e10
+LEAST_MERIT = 1e-300
+
 
 def split_rows(
     features: np.ndarray, weights: np.ndarray, targets: np.ndarray, min_leaf: int, max_depth: float
@@ -42,14 +47,16 @@ def split_rows(
 def _best_split(
     features: np.ndarray, sums: np.ndarray, sorted_rows: np.ndarray, min_leaf: int
 ) -> tuple[int, float] | None:
-    best, best_merit = None, -1.0
+    best, best_grade = None, -np.inf
     last_low = slice(min_leaf - 1, sorted_rows.shape[1] - min_leaf)
     for feature, rows in enumerate(sorted_rows):
         values, running = features[feature].take(rows), sums.take(rows, axis=1).cumsum(axis=1)
         low, high = running[:, last_low], running[:, -1:] - running[:, last_low]
         merits = (low[1:] ** 2).sum(axis=0) / low[0] + (high[1:] ** 2).sum(axis=0) / high[0]
         merits[np.diff(values)[last_low] <= EQUAL_VALUES] = -1
-        place = int(merits.argmax())
-        if merits[place] > best_merit:
-            best_merit, best = merits[place], (feature, float(values[place + min_leaf - 1 :][:2].mean()))
+        leaders = np.flatnonzero(merits >= max(merits.max(), 0) * (1 - 2 / MERIT_STEPS))
+        grades = np.floor(np.log(merits[leaders] + LEAST_MERIT) * MERIT_STEPS + 0.5)
+        if grades.max(initial=-np.inf) > best_grade:
+            place = leaders[grades.argmax()]
+            best_grade, best = grades.max(), (feature, float(values[place + min_leaf - 1 :][:2].mean()))
     return best

@@ -1,8 +1,9 @@
 """Decision trees of any depth, pooled or per key, grown as in PLANET (Panda et al., 2009).
 
-Nodes too large for a task are split level by level from Spark histograms over binned features. Every
-node that fits a task is then finished there, exactly and in parallel with the others. MLlib's trees
-would not do: they stop at depth 30, bin at every level, and merge sibling leaves that predict alike.
+The root of a pooled tree, and every node too large for a task, is split by Spark aggregates. All other nodes
+are finished in tasks, in parallel. Both ways choose the exact best split, so the tree is the greedy one at any
+size and depends on the training rows alone. MLlib's trees would not do: they stop at depth 30, bin their
+thresholds, and merge sibling leaves that predict alike.
 
 A node is named by its ``path`` from the root, 0 for the lower side and 1 for the upper.
 """
@@ -12,24 +13,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, product
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from barloom.functions.values import array
-from barloom.functions.windows import ALL_ROWS, ROWS_SO_FAR, window
-from barloom.models.cart import EQUAL_VALUES, split_rows
-from barloom.operators.frames import aggregate, small_table, split_by_size, union, with_columns
+from barloom.functions.values import array, number
+from barloom.functions.windows import following
+from barloom.models.cart import EQUAL_VALUES, LEAST_MERIT, MERIT_STEPS, split_rows
+from barloom.operators.frames import aggregate, split_by_size, union, with_columns
 from barloom.operators.grouped import extend_groups
-from barloom.session import task_rows
+from barloom.operators.series import Series
 from barloom.storage import materialize
 
-# A shallow tree has few splits, so each must be fine. A deep one refines its splits further down, and
-# coarse bins keep it from peeling off thin slices for many levels.
-_SHALLOW_BINS, _DEEP_BINS = 256, 16
-_ROWS_PER_BIN_EDGE = 100
+# Bins are about 0.4% of their values wide. They decide how much work a split takes, never which it is.
+_BIN = f"floor(256 * signum(_value) * log1p(abs(_value) / {number(EQUAL_VALUES)}))"
 _LEVELS_PER_TABLE = 4
 
 # Nodes are numbered as in a heap: the root is 1 and node k has children 2k and 2k + 1. Where that no
@@ -60,10 +58,20 @@ class TreeSpec:
         return [*self.keys, "path"]
 
     @property
-    def target_sums(self) -> dict[str, str]:
-        """The weight of each class, or the weighted sum of the target."""
+    def is_pooled(self) -> bool:
+        """Whether each tree learns from all series, rather than from the one that its keys name."""
+        return set(self.keys).isdisjoint(self.identity)
+
+    @property
+    def target_terms(self) -> dict[str, str]:
+        """A row's weight in each class, or its weighted target."""
         values = [f"int({self.target} = {label})" for label in self.classes] or [self.target]
-        return {f"sum{place}": f"sum(_weight * {value})" for place, value in enumerate(values)}
+        return {f"sum{place}": f"_weight * {value}" for place, value in enumerate(values)}
+
+    @property
+    def target_sums(self) -> dict[str, str]:
+        """The sums of the ``target_terms``."""
+        return {name: f"sum({term})" for name, term in self.target_terms.items()}
 
 
 @dataclass(frozen=True)
@@ -93,12 +101,20 @@ def grow(rows: DataFrame, spec: TreeSpec) -> Tree:
     prepared = with_columns(
         rows, path="''", _weight=f"if(is_train, double({spec.weight}), 0D)", _min_leaf=str(spec.min_leaf)
     )
-    small, large = split_by_size(prepared, spec.keys)
+    small, large = (prepared.limit(0), prepared) if spec.is_pooled else split_by_size(prepared, spec.keys)
     placed, splits = [], []
-    if large is not None:
-        settled, splits = _split_large_nodes(large, spec)
-        placed.append(settled.where("_state = 'leaf'").drop("_state"))
-        small = small.unionByName(settled.where("_state = 'small'").drop("_state"))
+    for depth in count(1):
+        if large is None:
+            break
+        splits.append(materialize(_best_splits(large.where("is_train"), spec)))
+        moved = _one_level_down(large, splits[-1], spec)
+        moved = materialize(moved) if depth % _LEVELS_PER_TABLE == 0 else moved
+        if depth >= spec.max_depth:
+            placed.append(moved)
+            break
+        placed.append(moved.where(f"length(path) < {depth}"))
+        children, large = split_by_size(moved.where(f"length(path) = {depth}"), spec.node_key)
+        small = small.unionByName(children)
     finished = _finish_small_nodes(small, spec)
     placed = union([*placed, finished.drop("_splits")])
     nodes = materialize(_describe(placed, union([*splits, finished.selectExpr(*spec.keys, "inline(_splits)")]), spec))
@@ -108,96 +124,76 @@ def grow(rows: DataFrame, spec: TreeSpec) -> Tree:
 def predict(rows: DataFrame, nodes: DataFrame, spec: TreeSpec) -> DataFrame:
     """Add ``leaf_id`` and ``predicted`` to new rows from a stored node table, by one join per level."""
     (depth,) = nodes.selectExpr("coalesce(max(depth), 0)").first()
-    splits = nodes.where("feature IS NOT NULL").selectExpr(*spec.node_key, "feature AS _feature", "threshold AS _limit")
-    value = f"CASE _feature {' '.join(f'WHEN {name!r} THEN {name}' for name in spec.features)} END"
-    step = f"if(_feature IS NULL, path, concat(path, if({value} <= _limit, '0', '1')))"
     placed = with_columns(rows, path="''")
     for level in range(depth):
         if level % _LEVELS_PER_TABLE == 0:
             placed = materialize(placed)
-        placed = with_columns(placed.join(splits, spec.node_key, "left"), path=step).drop("_feature", "_limit")
+        placed = _one_level_down(placed, nodes.where("feature IS NOT NULL"), spec)
     return _with_leaves(placed, nodes, spec, rows.columns)
 
 
+def _one_level_down(rows: DataFrame, splits: DataFrame, spec: TreeSpec) -> DataFrame:
+    """Move the rows of the nodes that have a split to their children."""
+    tests = splits.selectExpr(*spec.node_key, "feature AS _feature", "threshold AS _limit")
+    value = f"CASE _feature {' '.join(f'WHEN {name!r} THEN {name}' for name in spec.features)} END"
+    step = f"if(_feature IS NULL, path, concat(path, if({value} <= _limit, '0', '1')))"
+    return with_columns(rows.join(tests, spec.node_key, "left"), path=step).drop("_feature", "_limit")
+
+
 def _with_leaves(placed: DataFrame, nodes: DataFrame, spec: TreeSpec, columns: Sequence[str]) -> DataFrame:
     leaves = nodes.where("feature IS NULL").selectExpr(*spec.node_key, "node_id AS leaf_id", "predicted")
     return placed.join(leaves, spec.node_key).selectExpr(*columns, "leaf_id", "predicted")
 
 
-def _split_large_nodes(rows: DataFrame, spec: TreeSpec) -> tuple[DataFrame, list[DataFrame]]:
-    """Split until each row's node is in ``_state`` 'small' or 'leaf'; also returns each level's splits."""
-    edges = _bin_edges(rows, spec)
-    cuts = [(i, j, spec.features[i], float(edge)) for i in range(len(edges)) for j, edge in enumerate(edges[i])]
-    cuts = small_table(rows.sparkSession, cuts, "_feature int, _bin int, feature string, threshold double")
-    needed = list(dict.fromkeys([*spec.node_key, "is_train", spec.target, "_weight", "_min_leaf"]))
-    active = materialize(_binned(rows, spec, edges, needed))
-    limit, settled, splits = task_rows(rows.sparkSession), [], []
-    goes_low = "_bins[_feature] <= _bin"
-    child_state = f"if(if({goes_low}, _low_rows, _high_rows) > {limit}, 'large', 'small')"
-    for depth in count(1):
-        best = materialize(_best_splits(active.where("_state = 'large'"), spec))
-        splits.append(best)
-        at_limit = depth == spec.max_depth
-        active = with_columns(
-            active.join(best, spec.node_key, "left"),
-            path=f"if(_feature IS NULL, path, concat(path, if({goes_low}, '0', '1')))",
-            _state=f"CASE WHEN _state != 'large' THEN _state WHEN _feature IS NULL OR {at_limit} THEN 'leaf'"
-            f" ELSE {child_state} END",
-        ).selectExpr(*active.columns)
-        if at_limit or best.where(f"greatest(_low_rows, _high_rows) > {limit}").isEmpty():
-            break
-        if depth % _LEVELS_PER_TABLE == 0:
-            stored = materialize(active)
-            settled.append(stored.where("_state != 'large'"))
-            active = stored.where("_state = 'large'")
-    named = union(splits).join(cuts, ["_feature", "_bin"])
-    unpacked = union([*settled, materialize(active)]).selectExpr(*needed, "_state", "_others.*")
-    return unpacked, [named.selectExpr(*spec.node_key, "feature", "threshold")]
-
-
-def _binned(rows: DataFrame, spec: TreeSpec, edges: Sequence[np.ndarray], needed: Sequence[str]) -> DataFrame:
-    """Add the array ``_bins`` and pack away all columns that splitting does not need."""
-    bins = [f"_bin{place}" for place in range(len(edges))]
-    borders = [[-math.inf, *np.nextafter(cuts, math.inf).tolist(), math.inf] for cuts in edges]
-    binned = Bucketizer(splitsArray=borders, inputCols=list(spec.features), outputCols=bins).transform(rows)
-    others = ", ".join(name for name in rows.columns if name not in needed)
-    return binned.selectExpr(
-        *needed, "'large' AS _state", f"CAST({array(bins)} AS array<int>) AS _bins", f"struct({others}) AS _others"
-    )
+def _best_splits(training: DataFrame, spec: TreeSpec) -> DataFrame:
+    """The exact best ``feature`` and ``threshold`` of each impure node that has an allowed split.
 
-
-def _bin_edges(rows: DataFrame, spec: TreeSpec) -> list[np.ndarray]:
-    """Near-quantiles of each feature, from a repeatable sample, set just off the observed values."""
-    n_bins = _DEEP_BINS if spec.max_depth == math.inf else _SHALLOW_BINS
-    drawn = rows.where("is_train").selectExpr(f"xxhash64({', '.join(spec.identity)}) AS _draw", *spec.features)
-    sample = drawn.orderBy("_draw").limit(_ROWS_PER_BIN_EDGE * n_bins).toArrow()
-    levels = np.arange(1, n_bins) / n_bins
-    values = (sample[name].to_numpy() if len(sample) else [0.0] for name in spec.features)
-    return [np.unique(np.quantile(column, levels, method="lower") + EQUAL_VALUES / 2) for column in values]
-
-
-def _best_splits(rows: DataFrame, spec: TreeSpec) -> DataFrame:
-    """Per node that gains from a split: ``_feature``, the last lower ``_bin`` and both sides' sizes."""
-    cells = rows.selectExpr("*", "posexplode(_bins) AS (_feature, _bin)")
-    sums = {"rows": "count(*)", "train": "count_if(is_train)", "weight": "sum(_weight)"} | spec.target_sums
-    histogram = aggregate(cells, [*spec.node_key, "_min_leaf", "_feature", "_bin"], **sums)
-    over = window([*spec.node_key, "_feature"], ["_bin"])
-    sides = with_columns(
-        histogram.repartition(*spec.node_key),
-        **{f"_low_{name}": f"sum({name}) OVER ({over} {ROWS_SO_FAR})" for name in sums},
-        **{f"_all_{name}": f"sum({name}) OVER ({over} {ALL_ROWS})" for name in sums},
-    )
-    sides = with_columns(sides, **{f"_high_{name}": f"_all_{name} - _low_{name}" for name in sums})
-
-    def merit(side: str) -> str:
-        squares = " + ".join(f"power(_{side}_{name}, 2)" for name in spec.target_sums)
-        return f"try_divide({squares}, _{side}_weight)"
-
-    split_merit = f"{merit('low')} + {merit('high')}"
-    gains = f"{split_merit} > {merit('all')} * (1 + 1e-12)"
-    allowed = sides.where(f"least(_low_train, _high_train) >= _min_leaf AND {gains}")
-    best = aggregate(allowed, spec.node_key, best=f"max(struct({split_merit}, _feature, _bin, _low_rows, _high_rows))")
-    return best.selectExpr(*spec.node_key, "best._feature", "best._bin", "best._low_rows", "best._high_rows")
+    One pass sums the rows by bins, which gives the merit of every split between bins and a bound on those inside.
+    A second pass sums by single values in the few bins whose bound reaches the best merit so far.
+    """
+    column = [*spec.node_key, "_feature"]
+    features = f"posexplode(CAST({array(spec.features)} AS array<double>)) AS (_feature, _value)"
+    values = with_columns(training.selectExpr(*spec.node_key, "_min_leaf", "_weight", spec.target, features), _bin=_BIN)
+    sums = {"n": "count(*)", "weight": "sum(_weight)"} | spec.target_sums
+    cell = sums | {"lowest": "min(_value)", "highest": "max(_value)", "_min_leaf": "max(_min_leaf)"}
+    rises = {f"rise_{name}": f"sum(greatest({term}, 0))" for name, term in spec.target_terms.items()}
+    ends = {"least_target": f"min({spec.target})", "most_target": f"max({spec.target})"}
+
+    def with_merits(cells: Series) -> DataFrame:
+        cells = cells.with_running(**{f"low_{name}": name for name in sums})
+        cells = cells.with_totals(**{f"all_{name}": f"sum({name})" for name in sums})
+        allowed = f"least(low_n, all_n - low_n) >= _min_leaf AND next_value - highest > {number(EQUAL_VALUES)}"
+        merit = " + ".join(_merit(name, f"low_{name}", "low_weight") for name in spec.target_sums)
+        cells = cells.with_windows({"next_value": following("lowest")}, after=1)
+        return with_columns(cells.frame(), merit=f"if({allowed}, {merit}, NULL)")
+
+    bins = with_merits(Series.bounded(aggregate(values, [*column, "_bin"], **cell, **rises, **ends), column, ["_bin"]))
+    node = f"OVER (PARTITION BY {', '.join(spec.node_key)})"
+    bound = " + ".join(map(_merit_bound, spec.target_sums))
+    may_win = f"low_n IN (n, all_n) OR ({bound} >= max(merit) {node} * {number(1 - 100 / MERIT_STEPS)}) IS NOT FALSE"
+    is_mixed = f"min(least_target) {node} < max(most_target) {node}"
+    bins = with_columns(bins, is_open=f"lowest < highest AND ({may_win})", is_mixed=is_mixed)
+    bins = materialize(bins.where("is_mixed").selectExpr(*column, "_bin", "is_open", *cell))
+    inside = aggregate(values.join(bins.where("is_open"), [*column, "_bin"], "left_semi"), [*column, "_value"], **cell)
+    cells = materialize(union(part.selectExpr(*column, *cell) for part in (inside, bins.where("NOT is_open"))))
+    grade = f"floor(ln(merit + {number(LEAST_MERIT)}) * {number(MERIT_STEPS)} + 0.5D)"
+    options = with_merits(Series.of(cells, column, ["lowest"])).where("merit IS NOT NULL")
+    best = aggregate(options, spec.node_key, best=f"min(struct(-{grade}, _feature, (highest + next_value) / 2 AS cut))")
+    named = f"get({array(map(repr, spec.features))}, best._feature) AS feature"
+    return best.selectExpr(*spec.node_key, named, "best.cut AS threshold")
+
+
+def _merit(name: str, low_sum: str, low_weight: str) -> str:
+    """One target's share of a split's merit. The higher the merit, the lower the impurity that is left."""
+    low, high = (low_sum, low_weight), (f"all_{name} - ({low_sum})", f"all_weight - ({low_weight})")
+    return " + ".join(f"try_divide(power({total}, 2), {weight})" for total, weight in (low, high))
+
+
+def _merit_bound(name: str) -> str:
+    """The merit is convex in the lower side's sum and weight, so inside a bin it cannot exceed their extremes'."""
+    low_sums = (f"low_{name} - rise_{name}", f"low_{name} - {name} + rise_{name}")
+    corners = product(low_sums, ("low_weight - weight", "low_weight"))
+    return f"greatest({', '.join(_merit(name, *corner) for corner in corners)})"
 
 
 def _finish_small_nodes(rows: DataFrame, spec: TreeSpec) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Decision trees against an exact greedy tree, grown in one task and from histograms."""
+"""Decision trees against an exact greedy tree, whether Spark or a task finds the splits."""
 
 import math
 from itertools import combinations
@@ -13,6 +13,7 @@ from barloom.operators.rules import backtest_rules
 from barloom.plans import features, features_sql, trees
 from tests import brute_force
 from tests.compare import assert_same_rows, assert_stratified, to_pandas
+from tests.faults import run_with_a_stop
 
 KEY = ["symbol", "trade_date"]
 
@@ -33,8 +34,8 @@ def joined(result, table):
     return rows
 
 
-def check_tree(rows, names, targets, min_leaf, depth, share_of_gain=0.9):
-    """Leaves are disjoint boxes of enough rows, and they gain nearly what the exact tree's do."""
+def check_tree(rows, names, targets, min_leaf, depth):
+    """Leaves are disjoint boxes of enough rows, and they gain what the exact tree's do."""
     low, high = (rows.groupby("leaf_id")[list(names)].agg(end).to_numpy() for end in ("min", "max"))
     assert len(low) <= 2**depth
     assert all((high[a] < low[b]).any() or (high[b] < low[a]).any() for a, b in combinations(range(len(low)), 2))
@@ -45,7 +46,7 @@ def check_tree(rows, names, targets, min_leaf, depth, share_of_gain=0.9):
     before = brute_force.impurity(targets, weights)
     after = sum(brute_force.impurity(targets[leaves == leaf], weights[leaves == leaf]) for leaf in set(leaves))
     exact = brute_force.greedy_tree_impurity(x, targets, weights, min_leaf, depth)
-    assert before - after >= share_of_gain * (before - exact) - 1e-12
+    assert before - after >= 0.99 * (before - exact) - 1e-12
 
 
 def check_classifier(rows):
@@ -158,13 +159,52 @@ def test_leaf_size_sweep(spark, market, momentum, task_rows, tmp_path):
 
 def test_later_days_are_scored_from_the_stored_nodes(spark, market, indicators, tmp_path):
     scored = to_pandas(trees.saved_tree_scoring(spark, market, tmp_path)).merge(indicators, on=KEY)
-    nodes = pd.read_parquet(tmp_path / "nodes").set_index("node_id").to_dict("index")
-    assert len(scored) + nodes[1]["n_rows"] == len(indicators)
-    for row in scored.to_dict("records"):
-        at = 1
-        while nodes[at]["feature"]:
-            at = 2 * at + (row[nodes[at]["feature"]] > nodes[at]["threshold"])
-        assert (row["leaf_id"], row["predicted"]) == (at, nodes[at]["predicted"])
+    trees_by_symbol = dict(list(pd.read_parquet(tmp_path / "nodes").groupby("symbol")))
+    assert set(scored.symbol) == set(indicators[indicators.duplicated("symbol")].symbol)
+    for symbol, rows in scored.groupby("symbol"):
+        nodes = trees_by_symbol[symbol].set_index("node_id").to_dict("index")
+        assert len(rows) + nodes[1]["n_rows"] == (indicators.symbol == symbol).sum()
+        for row in rows.to_dict("records"):
+            at = 1
+            while nodes[at]["feature"]:
+                at = 2 * at + (row[nodes[at]["feature"]] > nodes[at]["threshold"])
+            assert (row["leaf_id"], row["predicted"]) == (at, nodes[at]["predicted"])
+
+
+@pytest.mark.parametrize("classes", [(), (0, 1, 2)], ids=["regression", "classes"])
+def test_neither_the_size_of_a_task_nor_test_rows_change_a_tree(spark, task_rows, classes):
+    random = np.random.default_rng(3)
+    rows = pd.DataFrame({"id": range(3000), "x": 500 + random.normal(size=3000), "z": random.integers(-9, 9, 3000)})
+    rows["y"] = np.digitize(rows.x - 500 + rows.z / 9 + random.normal(size=3000), [-1, 1])
+    rows = spark.createDataFrame(rows.assign(twin=rows.x, is_train=rows.id < 2000))
+    spec = TreeSpec(["id"], ["x", "z", "twin"], "y", min_leaf=60, classes=classes)
+    expected = to_pandas(grow(rows.where("is_train"), spec).nodes.drop("class_counts"))
+    task_rows(500)
+    assert_same_rows(grow(rows, spec).nodes.drop("class_counts"), expected)
+
+
+def test_a_thin_slice_at_the_end_of_a_large_node_is_split_off_exactly(spark, task_rows):
+    task_rows(2500)
+    rows = spark.range(60_000).selectExpr("id", "double(id) AS x", "double(id >= 59400) AS y", "true AS is_train")
+    assert grow(rows, TreeSpec(["id"], ["x"], "y", min_leaf=400)).leaf_rule("-predicted") == (3, [("x", ">", 59399.5)])
+
+
+def test_each_year_is_traded_by_a_tree_of_what_was_known_then(spark, market, momentum, sql, tmp_path):
+    resumed = run_with_a_stop(trees, "grow", lambda: trees.point_in_time_backtest(spark, market, tmp_path, min_leaf=30))
+    rows = to_pandas(resumed)
+    for year, days in momentum.groupby(pd.to_datetime(momentum.trade_date).dt.year):
+        known = f"FROM main.daily_bars WHERE year(received_at) < {year} AND year(trade_date) < {year}"
+        history = sql(f"WITH daily_bars AS ({known}) FROM ({features_sql.MOMENTUM_VOLATILITY_TABLE})")
+        own = rows[rows.model_year == year]
+        if len(history):
+            check_regressor(joined(own, pd.concat([history.assign(is_train=True), days.assign(is_train=False)])), 30)
+        assert own.empty == history.empty
+    traded = rows[~rows.is_train].sort_values(KEY)
+    assert traded.model_year.nunique() > 1
+    assert (traded.side == np.where(traded.predicted > 0, 1, -1)).all()
+    assert np.allclose(traded.curve, (traded.side * traded.fwd_ret).groupby(traded.symbol).cumsum())
+    assert rows[rows.is_train][["side", "curve"]].isna().all(axis=None)
+    assert pd.read_parquet(tmp_path / "performance").n_days.sum() == len(traded)
 
 
 def test_a_step_is_found_and_applies_to_new_rows(spark):
