@@ -31,6 +31,9 @@ _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "m
 # Block summaries are merged in two levels, this many blocks at a time in the first.
 _MERGE_WIDTH = 1024
 
+# Each repair of a scan adds a join to the plan, so the result is stored after this many.
+_REPAIRS_PER_TABLE = 4
+
 
 @dataclass(frozen=True)
 class BlockedLayout(Layout):
@@ -212,12 +215,15 @@ class BlockedLayout(Layout):
             given = materialize(saved.selectExpr(*self.keys, "0L AS _row", "state AS _given"))
             rows = rows.join(given, [*self.keys, "_row"], "left")
         scanned = self._run_blocks(rows, recurrence)
+        repairs = 0
         while not (wrong := self._wrong_entries(scanned)).isEmpty():
             wrong = materialize(wrong)
             again = dense.rows.join(wrong, self._block_key)
             again = with_columns(again, _given=f"if(_row = _block * {self.size}, _given, NULL)")
             kept = scanned.join(wrong, self._block_key, "left_anti")
-            scanned = kept.unionByName(self._run_blocks(again, recurrence))
+            scanned, repairs = kept.unionByName(self._run_blocks(again, recurrence)), repairs + 1
+            if repairs % _REPAIRS_PER_TABLE == 0:
+                scanned = materialize(scanned)
         if states is not None:
             scanned = with_columns(scanned, state="if(_row = _rows - 1, _exit, NULL)")
         return dense.projected(scanned.drop("_entry", "_exit"))

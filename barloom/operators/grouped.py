@@ -32,12 +32,13 @@ def extend_groups(
     tasks_per_core: int = 1,
 ) -> DataFrame:
     """Append the columns of the schema ``added``; ``function(key, columns)`` gives a value per row."""
-    fields, names = StructType.fromDDL(added), list(dict.fromkeys([*keys, *inputs]))
+    fields, names = StructType.fromDDL(added), list(dict.fromkeys([*keys, *order, *inputs]))
     arrow_fields = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for table, starts in _whole_groups((pa.record_batch(list(arrays), names) for arrays in batches), keys):
+            _check_order(table, [*keys, *order])
             results = _apply(function, table, starts, keys, inputs)
             yield pa.StructArray.from_arrays(_result_columns(results, arrow_fields), fields=list(arrow_fields))
 
@@ -78,6 +79,16 @@ def _sorted_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], p
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys, *order)
 
 
+def _check_order(table: pa.Table, columns: Sequence[str]) -> None:
+    """Raise if a row sorts before the one above it, rather than compute on rows that a new plan left unsorted."""
+    is_tied = np.ones(len(table) - 1, dtype=bool)
+    for name in columns:
+        above, below = table[name][:-1], table[name][1:]
+        if (is_tied & pc.less(below, above).fill_null(False).to_numpy()).any():
+            raise RuntimeError(f"rows reached a task out of order in {name}")
+        is_tied &= pc.equal(below, above).fill_null(False).to_numpy()
+
+
 def _group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
     changed = np.zeros(len(table) - 1, dtype=bool)
     for key in keys:

@@ -7,11 +7,13 @@ from collections.abc import Iterable, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from barloom.functions.values import array, number, struct
-from barloom.operators.backtest import trading_day_figures
+from barloom.functions.values import number
+from barloom.operators.backtest import trading_day_performance
 from barloom.operators.frames import aggregate, union, with_columns
-from barloom.operators.metrics import by_segment
+from barloom.storage import materialize
 
 Condition = tuple[str | None, str | None, float | None]
 
@@ -19,7 +21,7 @@ Condition = tuple[str | None, str | None, float | None]
 MOMENTUM_VOLATILITY_RULE = (("ret40", ">", -0.056), ("std5", ">", 0.015))
 
 OPERATORS = (">", "<=")
-RULES_PER_PASS = 50
+RULES_PER_PASS = 10_000
 
 
 def rule_side(conditions: Iterable[Condition | None] | None, features: Sequence[str]) -> str:
@@ -37,23 +39,44 @@ def rule_side(conditions: Iterable[Condition | None] | None, features: Sequence[
     return "0" if conditions is None else f"if({' AND '.join(['true', *map(test, conditions)])}, 1, 0)"
 
 
-def backtest_rules(rows: DataFrame, keys: Sequence[str], features: Sequence[str], rules: DataFrame) -> DataFrame:
-    """Per key and segment: the ``trading_day_figures`` of every rule of a (``rule_id``, ``conditions``) table.
+def rule_boxes(rules: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each rule of a (``rule_id``, ``conditions``) table as a box, read as ``rule_side`` reads it.
 
-    Rules are hand-written configuration. They are compiled into the plan, a bounded number per pass
-    over the rows, instead of being joined to every row.
+    A rule is long where it ``can_hold`` and each feature lies above its ``low_`` and at most at its ``high_``
+    bound. A null bound is open.
     """
+    names, operators = (", ".join(map(repr, values)) for values in (features, OPERATORS))
+    is_valid = f"c.feature IN ({names}) AND c.op IN ({operators}) AND c.threshold < double('nan')"
+    bounds = (
+        f"{tightest}(filter(conditions, c -> c.feature = '{name}' AND c.op = '{operator}').threshold) AS {side}_{name}"
+        for side, operator, tightest in (("low", ">", "array_max"), ("high", "<=", "array_min"))
+        for name in features
+    )
+    return rules.selectExpr("rule_id", f"forall(conditions, c -> {is_valid}) IS TRUE AS can_hold", *bounds)
+
 
-    def one_pass(some_rules: Sequence[tuple[int, Iterable[Condition] | None]]) -> DataFrame:
-        sides = {f"side{place}": rule_side(conditions, features) for place, (_, conditions) in enumerate(some_rules)}
-        results = array(
-            struct(rule_id=f"{rule_id}L", **trading_day_figures(side)) for (rule_id, _), side in zip(some_rules, sides)
-        )
-        by_rule = by_segment(with_columns(rows, **sides), keys, results=results).selectExpr("*", "inline(results)")
-        return by_rule.selectExpr("rule_id", "* EXCEPT (rule_id, results)")
+def backtest_rules(rows: DataFrame, keys: Sequence[str], features: Sequence[str], rules: DataFrame) -> DataFrame:
+    """Per key and segment: the ``trading_day_figures`` of every rule of a (``rule_id``, ``conditions``) table.
 
-    passes = batched(rules.selectExpr("rule_id", "conditions").toLocalIterator(), RULES_PER_PASS)
-    return union([one_pass(some_rules) for some_rules in passes] or [one_pass([(0, None)]).limit(0)])
+    The rules travel in the plan as one constant. Each row is expanded by them and aggregated where it lies, so the
+    plan is the same for any number up to ``RULES_PER_PASS``. More rules take further passes over the stored rows.
+    """
+    boxes = rule_boxes(rules, features)
+    inside = (f"(low_{x} IS NULL OR {x} > low_{x}) AND (high_{x} IS NULL OR {x} <= high_{x})" for x in features)
+    side = f"if({' AND '.join(['can_hold', *inside])}, 1, 0)"
+
+    def one_pass(some_boxes: Sequence[str]) -> DataFrame:
+        constant = F.from_json(F.lit(f"[{','.join(some_boxes)}]"), ArrayType(boxes.schema))
+        expanded = rows.selectExpr(*keys, "is_train", "fwd_ret", *features).select("*", F.inline(constant))
+        return trading_day_performance(with_columns(expanded, side=side), ["rule_id", *keys])
+
+    texts = boxes.selectExpr("to_json(struct(*))")
+    first = [text for (text,) in texts.take(RULES_PER_PASS + 1)]
+    if len(first) <= RULES_PER_PASS:
+        return one_pass(first)
+    rows = materialize(rows)
+    passes = batched((text for (text,) in texts.toLocalIterator()), RULES_PER_PASS)
+    return union([materialize(one_pass(some_boxes)) for some_boxes in passes])
 
 
 def best_rule_in_training(performance: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -87,6 +87,12 @@ class Series:
         """One row per series, and per value of any further keys."""
         return aggregate(self.frame(), [*self.keys, *more_keys], **aggregates)
 
+    def longest_in_blocks(self) -> int:
+        """The length of the longest series that is cut into blocks; 0, without any work, if none is."""
+        blocked = (part for part in self._parts if isinstance(part, BlockedLayout))
+        sizes = (aggregate(part.visible_rows(), self.keys, n="count(*)") for part in blocked)
+        return max((rows.selectExpr("zeroifnull(max(n))").first()[0] for rows in sizes), default=0)
+
     def _each(self, change: Callable[[Layout], Layout]) -> Series:
         return Series([change(part) for part in self._parts])
 

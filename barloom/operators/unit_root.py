@@ -27,15 +27,15 @@ TAU_SWITCH, TAU_MIN, TAU_MAX = -1.61, -18.83, 2.74
 _DEPENDENT = 1e-9
 
 
-def unit_root_test(rows: Series, value: str, max_lags: int = 200) -> DataFrame:
+def unit_root_test(rows: Series, value: str) -> DataFrame:
     """Per series: ``n_lags`` chosen by AIC, ``n_obs``, ``tau`` and ``p_value``.
 
-    Lags go up to Schwert's 12 * (N / 100) ** 0.25, which passes ``max_lags`` only beyond seven million
-    rows. Series that are too short, collinear or perfectly fitted give no row.
+    Lags go up to Schwert's 12 * (N / 100) ** 0.25. Series that are too short, collinear or perfectly fitted
+    give no row.
     """
 
     def lag_limit(n_rows: int) -> int:
-        return max(min(math.ceil(12 * (n_rows / 100) ** 0.25), n_rows // 2 - 2, max_lags), 0)
+        return max(min(math.ceil(12 * (n_rows / 100) ** 0.25), n_rows // 2 - 2), 0)
 
     def partial(block: Block) -> np.ndarray:
         lags, levels = lag_limit(block.n_rows), block.columns["_level"]
@@ -54,7 +54,8 @@ def unit_root_test(rows: Series, value: str, max_lags: int = 200) -> DataFrame:
 
     centred = rows.with_totals(_mean=f"avg({value})").select(f"{value} - _mean AS _level")
     result = "n_lags int, n_obs bigint, tau double, p_value double"
-    return centred.summarize(Summary(["_level"], partial, finish, result, merge, before=max_lags + 1))
+    overlap = lag_limit(centred.longest_in_blocks()) + 1
+    return centred.summarize(Summary(["_level"], partial, finish, result, merge, before=overlap))
 
 
 def unit_root_p_value(tau: float) -> float:

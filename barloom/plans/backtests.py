@@ -41,6 +41,33 @@ def best_rule_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.best_rule_in_training(rule_sweep_performance(spark, data_dir), ["symbol"])
 
 
+def data_snooping_test(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    resamples: int = bootstrap.RESAMPLES,
+    seed: int = bootstrap.SEED,
+) -> DataFrame:
+    """Whether each symbol's best threshold rule beats what trying so many rules would find by chance.
+
+    Writes ``results``.
+    """
+    with job(spark, output_dir) as outputs:
+        days, tried = momentum_table(all_daily_bars(spark, data_dir)), THRESHOLD_RULES.read(spark, data_dir)
+        results = bootstrap.best_rule_reality_check(days, MOMENTUM_FEATURES, tried, resamples, seed)
+        return outputs.write("results", results)
+
+
+def intraday_trade_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each intraday strategy's signals as round-trip trades, none of which is held overnight.
+
+    Writes ``trades``.
+    """
+    with job(spark, output_dir) as outputs:
+        bars = intraday_series(spark, data_dir, "open_px", "close_px")
+        return outputs.write("trades", backtest.round_trips(bars, signals(spark, data_dir, INTRADAY_SIGNALS)))
+
+
 def strategy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily strategy's side and return on every day of the symbols it follows; null if unsignalled."""
     sides = signals(spark, data_dir, DAILY_SIGNALS)

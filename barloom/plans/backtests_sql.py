@@ -1,7 +1,7 @@
 """The results of ``barloom.plans.backtests`` in DuckDB SQL."""
 
 from barloom.plans.features_sql import MOMENTUM_VOLATILITY_TABLE
-from barloom.plans.feeds_sql import DAILY_CLOSES, DAILY_SIDES, INTRADAY_RETURNS, INTRADAY_SIDES
+from barloom.plans.feeds_sql import DAILY_CLOSES, DAILY_SIDES, INTRADAY, INTRADAY_RETURNS, INTRADAY_SIDES
 from barloom.plans.statistics_sql import DETREND_POSITIVE
 
 
@@ -27,13 +27,13 @@ _FEATURES = ("ret1", "ret5", "ret10", "ret20", "ret40", "std5", "std10", "std20"
 _VALUE = "CASE c.feature " + " ".join(f"WHEN '{name}' THEN {name}" for name in _FEATURES) + " END"
 _HOLDS = f"""coalesce(NOT isnan(c.threshold) AND
     CASE c.op WHEN '>' THEN {_VALUE} > c.threshold WHEN '<=' THEN {_VALUE} <= c.threshold END, false)"""
-_DAYS_BY_RULE = f"""(
+DAYS_BY_RULE = f"""(
     SELECT *, coalesce(len([c FOR c IN conditions IF NOT {_HOLDS}]) = 0, false) AS is_long
     FROM ({MOMENTUM_VOLATILITY_TABLE}), threshold_rules)"""
 
 SINGLE_LEAF_BACKTEST = momentum_rule_backtest(MOMENTUM_VOLATILITY_TABLE)
 
-RULE_SWEEP_PERFORMANCE = _performance(_DAYS_BY_RULE, "rule_id, symbol")
+RULE_SWEEP_PERFORMANCE = _performance(DAYS_BY_RULE, "rule_id, symbol")
 
 BEST_RULE_HOLDOUT = f"""
     WITH results AS MATERIALIZED ({RULE_SWEEP_PERFORMANCE})
@@ -77,3 +77,17 @@ DETRENDED_STRATEGY_RETURNS = f"""
     FROM {INTRADAY_SIDES}
     JOIN (SELECT *, ln(lead(detrended) OVER (PARTITION BY symbol ORDER BY bar_time) / detrended) AS detrended_ret
           FROM ({DETREND_POSITIVE})) USING (symbol, bar_time)"""
+
+INTRADAY_TRADE_LEDGER = f"""
+    WITH bars AS (
+        SELECT *, lead(bar_time) OVER day AS next_time, lead(open_px) OVER day AS next_open
+        FROM {INTRADAY} WINDOW day AS (PARTITION BY symbol, bar_time::DATE ORDER BY bar_time)
+    ), held AS (
+        SELECT *, i - row_number() OVER (PARTITION BY strategy, symbol, side ORDER BY i) AS run
+        FROM bars JOIN {INTRADAY_SIDES} USING (symbol, bar_time) WHERE side != 0
+    )
+    SELECT strategy, symbol, min(bar_time) AS entry_time, last(coalesce(next_time, bar_time) ORDER BY i) AS exit_time,
+           side, count(*) AS n_bars, first(open_px ORDER BY i) AS entry_px,
+           last(coalesce(next_open, close_px) ORDER BY i) AS exit_px, last(next_time IS NULL ORDER BY i) AS squared_off,
+           side * ln(exit_px / entry_px) AS trade_ret
+    FROM held GROUP BY strategy, symbol, side, run, bar_time::DATE"""

@@ -63,8 +63,12 @@ def test_only_the_needed_columns_are_read(spark, made_up, capsys):
     [
         "best_leaf_rule",
         "best_rule_holdout",
+        "csv_folder_sync",
         "daily_files_backtest",
+        "data_snooping_test",
         "direction_tree",
+        "intraday_trade_ledger",
+        "point_in_time_backtest",
         "pooled_return_regression",
         "stream_model_scoring",
         "svc_poly",

@@ -1,7 +1,12 @@
 """Threshold rules."""
 
+import numpy as np
+import pytest
+
 from barloom.operators import rules
-from barloom.plans import backtests, backtests_sql
+from barloom.operators.features import MOMENTUM_FEATURES
+from barloom.plans import backtests, backtests_sql, features
+from barloom.sources.tables import THRESHOLD_RULES
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -15,3 +20,36 @@ def test_more_rules_than_fit_one_pass_are_all_backtested(spark, market, monkeypa
     monkeypatch.setattr(rules, "RULES_PER_PASS", 4)
     expected = run_sql(market, backtests_sql.RULE_SWEEP_PERFORMANCE)
     assert_same_rows(backtests.rule_sweep_performance(spark, market), expected)
+
+
+def test_many_rules_share_one_window_pipeline_and_a_narrow_compiled_aggregate(spark, made_up, capsys):
+    def plan(rows):
+        rows.collect()
+        rows.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    days = features.momentum_volatility_table(spark, made_up)
+    one = THRESHOLD_RULES.read(spark, made_up).limit(1)
+    many = one.selectExpr("explode(sequence(1L, 120L)) AS rule_id", "conditions")
+    swept = plan(rules.backtest_rules(days, ["symbol"], MOMENTUM_FEATURES, many))
+    assert swept.count("+- Window") == plan(days).count("+- Window")
+    assert swept.count("HashAggregate") == swept.count(") HashAggregate") == 2
+    assert swept.count("+- Exchange") == 1
+
+
+def test_the_best_rule_is_held_against_the_luckiest_of_all(result, sql):
+    days = sql(f"SELECT symbol, trade_date, rule_id, is_long, fwd_ret FROM {backtests_sql.DAYS_BY_RULE}")
+    found, random = result(backtests.data_snooping_test).set_index("symbol"), np.random.default_rng(0)
+    assert set(found.index) == set(days.symbol)
+    for symbol, rows in days.groupby("symbol"):
+        earned = rows.assign(earned=rows.is_long * (rows.fwd_ret - rows.fwd_ret.mean()))
+        table = earned.pivot(index="trade_date", columns="rule_id", values="earned")
+        means, own = table.mean(), found.loc[symbol]
+        draws = random.multinomial(len(table), np.full(len(table), 1 / len(table)), 20_000)
+        maxima = (draws @ table.to_numpy() / len(table) - means.to_numpy()).max(axis=1)
+        assert (own.n_days, own.rule_id) == (len(table), means.round(12).idxmax())
+        assert own.mean_ret == pytest.approx(means.max(), abs=1e-12)
+        assert own.p_value == pytest.approx((maxima > means.max() + 1e-12).mean(), abs=0.03)
+        assert np.quantile(maxima, 0.935) - 1e-12 <= own.threshold <= np.quantile(maxima, 0.965) + 1e-12
+        assert own.rejected == (own.mean_ret > own.threshold + 1e-12)
+    assert set(found.rejected) == {True, False}

@@ -38,6 +38,7 @@ WITH_LONG_SERIES = (
     "gaps_and_lagged_returns",
     "intraday_bar_cleaning",
     "intraday_feature_table",
+    "intraday_trade_ledger",
     "momentum_volatility_table",
     "moving_average_correlation",
     "multi_lookback_indicators",
@@ -51,6 +52,7 @@ WITH_LONG_SERIES = (
 ON_SAMPLE_DATA = (
     "best_rule_holdout",
     "classification_report",
+    "csv_folder_sync",
     "daily_file_ingest",
     "daily_indicator_table",
     "intraday_feature_table",
