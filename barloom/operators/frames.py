@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -75,12 +76,12 @@ def current_by_size(sent: DataFrame, keys: Sequence[str], order: Sequence[str],
     """The ``latest_versions`` by ``keys`` and ``order``: of the groups that fit a task, then of any others.
 
     A group that fits, copies included, sheds old versions in one sort, and later steps reuse its
-    partitioning and order.
+    partitioning and order. The number of partitions follows the number of rows.
     """
-    small, large = split_by_size(sent, keys)
+    small, large, small_rows = _split_and_count(sent, keys, sent)
     over = window(keys, [*order, f"{version} DESC"])
     is_old = " AND ".join(f"lag({name}) OVER ({over}) <=> {name}" for name in order)
-    spread = small.repartition(compute_partitions(sent.sparkSession), *keys)
+    spread = small.repartition(compute_partitions(sent.sparkSession, rows=small_rows), *keys)
     newest = spread.selectExpr("*", f"{is_old} AS _is_old").where("NOT _is_old").drop("_is_old")
     return [newest] if large is None else [newest, latest_versions(large, [*keys, *order], version)]
 
@@ -93,17 +94,26 @@ def split_by_size(
     Groups are counted in ``sized_by`` if given: any cheaper frame with at least as many rows per key.
     The keys of the large groups are broadcast if they are few, and otherwise joined with a salt.
     """
+    return _split_and_count(rows, keys, rows if sized_by is None else sized_by)[:2]
+
+
+def _split_and_count(
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """Also gives the number of rows in the groups that fit."""
     spark = rows.sparkSession
-    sizes = aggregate(rows if sized_by is None else sized_by, keys, _size="count(*)")
-    large = sizes.where(f"_size > {task_rows(spark)}")
-    found = large.orderBy("_size").limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    sizes, is_large = aggregate(sized_by, keys, _size="count(*)"), f"_size > {task_rows(spark)}"
+    lumped = with_columns(sizes, _fits=f"NOT {is_large}", **{name: f"if({is_large}, {name}, NULL)" for name in keys})
+    totals = aggregate(lumped, [*keys, "_fits"], _size="sum(_size)")
+    totals = totals.orderBy(F.desc("_fits")).limit(MAX_BROADCAST_KEYS + 2).toArrow()
+    found, small_rows = totals.filter(~pc.field("_fits")), sum(totals["_size"].filter(totals["_fits"]).to_pylist())
     if len(found) == 0:
-        return rows, None
+        return rows, None, small_rows
     if not keys:
-        return rows.limit(0), rows
+        return rows.limit(0), rows, 0
     if len(found) <= MAX_BROADCAST_KEYS:
         large, on = F.broadcast(spark.createDataFrame(found)), list(keys)
     else:
-        large = materialize(large).selectExpr(*keys, f"explode(sequence(0L, {SALTS - 1}L)) AS _salt")
+        large = materialize(sizes.where(is_large)).selectExpr(*keys, f"explode(sequence(0L, {SALTS - 1}L)) AS _salt")
         rows, on = with_columns(rows, _salt=f"bigint(spark_partition_id() % {SALTS})"), [*keys, "_salt"]
-    return rows.join(large, on, "left_anti").drop("_salt"), rows.join(large, on, "left_semi").drop("_salt")
+    return *(rows.join(large, on, how).drop("_salt") for how in ("left_anti", "left_semi")), small_rows

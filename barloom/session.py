@@ -15,6 +15,7 @@ DEFAULT_TASK_ROWS = 250_000
 FIT_ROWS = "spark.barloom.fitRows"
 DEFAULT_FIT_ROWS = 20_000
 BLOCKS_PER_TASK = 8
+ROWS_PER_PARTITION = 1_000_000
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -47,10 +48,13 @@ def block_rows(spark: SparkSession) -> int:
     return max(task_rows(spark) // BLOCKS_PER_TASK, 1)
 
 
-def compute_partitions(spark: SparkSession, per_core: int = 1) -> int:
-    """Partitions for a stage whose cost is arithmetic, which sizing by bytes would starve of cores."""
+def compute_partitions(spark: SparkSession, per_core: int = 1, rows: int = 0) -> int:
+    """Partitions for a stage whose cost is arithmetic, which sizing by bytes would starve of cores.
+
+    Given its number of ``rows``, a large stage gets more than the session asks for.
+    """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return max(configured, per_core * spark.sparkContext.defaultParallelism)
+    return max(configured, per_core * spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION))
 
 
 @contextmanager

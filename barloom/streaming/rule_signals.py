@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barloom.functions.dates import epoch_microseconds
 from barloom.functions.values import ddl, positive_or_null
+from barloom.operators.frames import SALTS
 from barloom.operators.grouped import Columns
 from barloom.operators.rules import MOMENTUM_VOLATILITY_RULE, rule_side
 from barloom.storage import Location
@@ -35,7 +36,7 @@ _STORED = (
     "symbol string, trade_date date, bar_id bigint, ret40 double, std5 double, side int, is_change boolean,"
     " reason string, outcome string"
 )
-_BEFORE_ALL_DAYS = -(2**31)
+_BEFORE_ALL_DAYS, _AFTER_ALL_DAYS = -(2**31), 2**31
 
 
 class LiveRuleSignals:
@@ -57,7 +58,10 @@ class LiveRuleSignals:
             f"{epoch_microseconds('received_at')} AS received_at",
             f"{positive_or_null('adj_close')} AS price",
         )
-        measured = arrivals.groupBy("symbol").applyInPandasWithState(
+        # Rows that their own chunk already rules out, such as floods of copies, bypass their symbol's task.
+        screened = arrivals.mapInPandas(_screen, f"{ddl(dict(arrivals.dtypes))}, may_count boolean")
+        lanes = screened.selectExpr("*", f"if(may_count, 0, 1 + spark_partition_id() % {SALTS}) AS lane")
+        measured = lanes.groupBy("symbol", "lane").applyInPandasWithState(
             _advance, ddl(_MEASURED), _STATE, "append", GroupStateTimeout.NoTimeout
         )
         side = rule_side(MOMENTUM_VOLATILITY_RULE, _FEATURES)
@@ -87,13 +91,22 @@ class LiveRuleSignals:
         return self._folder.spark.read.schema(_STORED).parquet(self._table.path).where(f"outcome = '{outcome}'")
 
 
+def _screen(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for chunk in chunks:
+        rows = chunk.sort_values(["received_at", "bar_id"])
+        days = rows.day.where(rows.price.notna(), _BEFORE_ALL_DAYS)
+        latest = days.groupby(rows.symbol).cummax().groupby(rows.symbol).shift(fill_value=_BEFORE_ALL_DAYS)
+        yield rows.assign(may_count=days > latest)
+
+
 def _advance(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Judge one symbol's batch. More rows can only reject a row, so at most one per date is ever held."""
+    symbol, lane = key
 
     def output(rows: Columns, reason: np.ndarray | str, *measures: np.ndarray | float) -> pd.DataFrame:
-        return pd.DataFrame(dict(zip(_MEASURED, (*key, rows["day"], rows["bar_id"], reason, *measures))))
+        return pd.DataFrame(dict(zip(_MEASURED, (symbol, rows["day"], rows["bar_id"], reason, *measures))))
 
-    last_day, prices = state.get if state.exists else (_BEFORE_ALL_DAYS, [])
+    last_day, prices = state.get if state.exists else (_AFTER_ALL_DAYS if lane else _BEFORE_ALL_DAYS, [])
     held: Columns = {}
     for chunk in chunks:
         rows = {name: chunk[name].to_numpy() for name in ("day", "bar_id", "received_at", "price")}

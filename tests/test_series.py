@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from barloom import session
 from barloom.functions.recurrences import Recurrence
 from barloom.functions.windows import following, previous, rolling
-from barloom.operators import folds, frames
+from barloom.operators import folds, frames, grouped
 from barloom.operators.layout import Summary
 from barloom.operators.series import Series
 from tests.compare import assert_same_rows, to_pandas
@@ -117,3 +118,16 @@ def test_stratified_folds_of_a_long_series(spark, task_rows):
 def test_an_unknown_fold_scheme_is_refused(spark):
     with pytest.raises(ValueError, match="unknown fold scheme"):
         folds.with_folds(Series.bounded(spark.range(1), ["id"], ["id"]), "shuffled", 3)
+
+
+def test_a_feeds_shuffle_grows_with_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 100)
+    (current,) = frames.current_by_size(spark.range(650).selectExpr("id % 50 AS key", "id"), ["key"], ["id"], "id")
+    assert current.rdd.getNumPartitions() == 7
+
+
+def test_rows_that_reach_a_task_unsorted_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(grouped, "_sorted_groups", lambda rows, *_: rows)
+    rows = spark.range(9, 0, -1, 1).selectExpr("'a' AS key", "id")
+    with pytest.raises(Exception, match="out of order in id"):
+        grouped.extend_groups(rows, ["key"], ["id"], ["id"], lambda key, own: {"x": own["id"]}, "x bigint").collect()
