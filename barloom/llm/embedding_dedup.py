@@ -154,7 +154,7 @@ def _describe(nodes: DataFrame, pivots: np.ndarray, min_cosine: float, index: Pi
 def _search(described: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
     """Per tile and linked node: its label, the rows that it ``links`` to there, and an ``other`` label it reaches."""
 
-    def judge(tile: tiles.Tile) -> dict[str, np.ndarray]:
+    def examine(tile: tiles.Tile) -> dict[str, np.ndarray]:
         nodes, labels, copies = (tile.rows[name].to_numpy() for name in ("node", "label", "copies"))
         candidates = tile.wanted & _are_candidates(tile, index)
         has_left, has_right = candidates.any(axis=1), candidates.any(axis=0)
@@ -174,7 +174,7 @@ def _search(described: DataFrame, min_cosine: float, index: PivotIndex) -> DataF
         *("node", "label", "copies", "nearest", "embedding"),
     )
     laid_out = tiles.lay_out(postings, _BLOCK_VECTORS)
-    return tiles.compare(laid_out, judge, "node long, label long, links long, other long")
+    return tiles.compare(laid_out, examine, "node long, label long, links long, other long")
 
 
 def _are_candidates(tile: tiles.Tile, index: PivotIndex) -> np.ndarray:

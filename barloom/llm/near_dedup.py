@@ -198,7 +198,7 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verify(groups: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Links (node, other) that span all similar pairs with different labels in groups (group, node, label)."""
 
-    def judge(tile: tiles.Tile) -> dict[str, np.ndarray]:
+    def examine(tile: tiles.Tile) -> dict[str, np.ndarray]:
         shingles, sizes = from_binary(tile.rows["shingles"], "<u8")
         codes, distinct = pd.factorize(shingles)
         edges = borders(sizes)
@@ -215,4 +215,4 @@ def _verify(groups: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame
 
     weighted = materialize(groups.selectExpr("group", "node", "label", f"n_shingles + {_NODE_WEIGHT} AS weight"))
     laid_out = tiles.lay_out(weighted, _BLOCK_SHINGLES).join(sets.select("node", "shingles"), "node")
-    return tiles.compare(laid_out, judge, "node long, other long")
+    return tiles.compare(laid_out, examine, "node long, other long")

@@ -34,7 +34,7 @@ _CONTEXTS = (
     r"://[^\s/:@]+:([^\s/@]+)@",
 )
 # A variable or a template slot, which only points to a secret.
-_REFERENCE = r"\$\{.*\}|\$[A-Z_]+|\{\{.*\}\}|<.*>|%\w+%"
+_VARIABLE = r"\$\{.*\}|\$[A-Z_]+|\{\{.*\}\}|<.*>|%\w+%"
 # Every text with a finding matches this, which one linear pass can tell.
 _WORTH_A_LOOK = rf"(?i:{_NAMES}|authorization:)|AKIA|[0-9a-f]{{32}}|://[^ /:@]+:[^ /@]+@"
 
@@ -79,7 +79,7 @@ class Scanner:
     def _credentials(self, text: str) -> Iterator[Span]:
         for match in self._contexts.finditer(text):
             value = match[match.lastindex]
-            if re.fullmatch(_REFERENCE, value):
+            if re.fullmatch(_VARIABLE, value):
                 continue
             cost, segments = self._prices.cheapest(value)
             if cost >= self._weak_cost:

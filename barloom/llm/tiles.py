@@ -53,11 +53,11 @@ def lay_out(members: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
-def compare(laid_out: DataFrame, judge: Callable[[Tile], dict[str, np.ndarray]], schema: str) -> DataFrame:
-    """Call ``judge`` on every tile. Two members of a group with different labels are wanted in exactly one."""
+def compare(laid_out: DataFrame, examine: Callable[[Tile], dict[str, np.ndarray]], schema: str) -> DataFrame:
+    """Call ``examine`` on every tile. Two members of a group with different labels are wanted in exactly one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in batched((judge(_tile(rows)) for rows in groups(batches, _TILE)), _TILES_PER_BATCH):
+        for results in batched(map(examine, map(_tile, groups(batches, _TILE))), _TILES_PER_BATCH):
             yield pa.record_batch({name: np.concatenate([result[name] for result in results]) for name in results[0]})
 
     return (
