@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.values import number
 from barloom.operators import backtest, bootstrap, rules
 from barloom.operators.features import MOMENTUM_FEATURES, momentum_table, with_forward_return
 from barloom.operators.series import Series
@@ -13,6 +14,8 @@ from barloom.sources.feeds import all_daily_bars, daily_closes, intraday_series,
 from barloom.sources.outputs import job
 from barloom.sources.tables import DAILY_SIGNALS, INTRADAY_SIGNALS, THRESHOLD_RULES
 
+_SEGMENTS = {"train": "is_train", "test": "NOT is_train", "all": "true"}
+
 
 def single_leaf_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Growth rate and Sharpe ratio of the momentum and volatility rule, per symbol and segment.
@@ -78,18 +81,26 @@ def strategy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def calendar_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each daily strategy's growth rate and Sharpe ratio on a 365-day year, per symbol."""
+def calendar_performance(spark: SparkSession, data_dir: str, segment: str = "all") -> DataFrame:
+    """Each daily strategy's growth rate and Sharpe ratio on a 365-day year, per symbol.
+
+    ``segment`` chooses the symbol's 'train' days, its 'test' days or 'all'.
+    """
+    if segment not in _SEGMENTS:
+        raise ValueError(f"the segment is one of {', '.join(_SEGMENTS)}, not {segment!r}")
     trades = _daily_trades(spark, data_dir)
-    return backtest.calendar_performance(trades.frame(), trades.keys)
+    return backtest.calendar_performance(trades.frame().where(_SEGMENTS[segment]), trades.keys)
 
 
-def equity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cumulative return of each intraday strategy beside the market's, afresh in each segment."""
-    curves = backtest.with_segment_curves(
-        _intraday_trades(spark, data_dir), strategy_curve="side * fwd_ret", market_curve="fwd_ret"
-    )
-    return curves.frame().selectExpr(*INTRADAY_SIGNALS.key, "segment", "strategy_curve", "market_curve")
+def equity_curves(spark: SparkSession, data_dir: str, base: float = 0.0, scale: float = 1.0) -> DataFrame:
+    """The cumulative return of each intraday strategy beside the market's, afresh in each segment.
+
+    A curve is ``base`` plus ``scale`` times the summed returns.
+    """
+    earned = {"strategy_curve": "side * fwd_ret", "market_curve": "fwd_ret"}
+    sums = backtest.with_segment_curves(_intraday_trades(spark, data_dir), **earned)
+    curves = (f"{number(base)} + {number(scale)} * {name} AS {name}" for name in earned)
+    return sums.frame().selectExpr(*INTRADAY_SIGNALS.key, "segment", *curves)
 
 
 def excess_curve_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +146,9 @@ def bootstrap_histogram(
 
 
 def _daily_trades(spark: SparkSession, data_dir: str) -> Series:
-    days = with_forward_return(daily_closes(spark, data_dir), "close_px")
-    return days.match(signals(spark, data_dir, DAILY_SIGNALS), "strategy").select("side * fwd_ret AS strategy_ret")
+    days = with_forward_return(split_in_time(daily_closes(spark, data_dir)), "close_px")
+    trades = days.match(signals(spark, data_dir, DAILY_SIGNALS), "strategy")
+    return trades.select("is_train", "side * fwd_ret AS strategy_ret")
 
 
 def _intraday_trades(spark: SparkSession, data_dir: str) -> Series:

@@ -82,10 +82,7 @@ class VersionedTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of all or some partitions."""
-        layers = self._current["layers"]
-        if partitions is not None:
-            layers = {part: layers[part] for part in map(str, partitions) if part in layers}
-        return self._topmost(layers).where("NOT _is_gone").selectExpr(*self._columns)
+        return self._topmost(self._layers_of(partitions)).where("NOT _is_gone").selectExpr(*self._columns)
 
     def replace(self, load: str, keys: DataFrame, rows: DataFrame, partitions: Collection[int]) -> None:
         """Give some distinct keys, which lie in ``partitions``, their ``rows``. A key without rows is deleted."""
@@ -101,9 +98,15 @@ class VersionedTable:
         partitions, key = self.partitions_of(rows) if partitions is None else partitions, self._key
         if not partitions:
             return
-        newest = {name: f"max_by({name}, {version})" for name in self._columns if name not in key}
-        held = self.read(partitions).selectExpr(*key, f"{version} AS _held").join(rows.select(key), key, "left_semi")
-        judged = aggregate(rows, key, **newest, _sent="count(*)").join(held, key, "left")
+        stored = self._scan(self._layers_of(partitions)).join(rows.select(key), key, "left_semi")
+        held = stored.selectExpr(*key, "_layer", f"if(_is_gone, NULL, {version}) AS _held")
+        judged = aggregate(
+            with_columns(rows, _version=version).unionByName(held, allowMissingColumns=True),
+            key,
+            **{name: f"max_by({name}, _version)" for name in self._columns if name not in key},
+            _held="max_by(_held, _layer)",
+            _sent="count(_version)",
+        )
         judged = with_columns(judged, _is_newer=f"_held IS NULL OR _held < {version}", _is_gone="false")
         # Counted in the writing stage, where Spark takes each task's figures once even if it is retried.
         counts = Observation()
@@ -132,14 +135,21 @@ class VersionedTable:
         names = (self._folder / place).names()
         return {name.removeprefix("part="): [place] for name in names if name.startswith("part=")}
 
+    def _layers_of(self, partitions: Collection[int] | None) -> Layers:
+        layers = self._current["layers"]
+        return layers if partitions is None else {part: layers.get(part, []) for part in map(str, partitions)}
+
+    def _scan(self, layers: Layers) -> DataFrame:
+        reader = self._folder.spark.read.schema(f"{ddl(self._columns)}, _layer bigint, _is_gone boolean")
+        return reader.parquet(*self._paths(layers))
+
     def _topmost(self, layers: Layers) -> DataFrame:
         """Each key's rows or its deletion mark. Only the keys above the bottom layers are aggregated."""
-        reader = self._folder.spark.read.schema(f"{ddl(self._columns)}, _layer bigint, _is_gone boolean")
-        rows = reader.parquet(*self._paths(layers))
-        if upper := self._paths({part: places[1:] for part, places in layers.items()}):
-            tops = aggregate(reader.parquet(*upper), self._key, _top="max(_layer)")
-            return rows.join(tops, self._key, "left").where("_top IS NULL OR _layer = _top")
-        return rows
+        rows, upper = self._scan(layers), {part: places[1:] for part, places in layers.items()}
+        if not any(upper.values()):
+            return rows
+        tops = aggregate(self._scan(upper), self._key, _top="max(_layer)")
+        return rows.join(tops, self._key, "left").where("_top IS NULL OR _layer = _top")
 
     def _arranged(self, rows: DataFrame, partitions: Collection) -> DataFrame:
         """Each task writes a file per partition, so rows of many partitions are regrouped first."""

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from barloom.functions.bars import PRICES
-from barloom.plans import backtests, evaluation
+from barloom.plans import backtests, evaluation, features
 from tests import made_up_market
 
 MINUTES = [datetime(2023, 1, 2, 23, 46) + timedelta(minutes=n) for n in range(16)]
@@ -46,7 +46,7 @@ def rows_of(spark, tmp_path_factory):
         daily_signals=numbered("signal_id", (signal(side, trade_date=day) for side, day in zip((1, -1, 1), days))),
         search_log=numbered("trial_id", [*log, *trials(4, [0.9] * 5), *trials(4, [math.nan])]),
     )
-    return lambda query: sorted(map(tuple, query(spark, folder).collect()))
+    return lambda query, **options: sorted(map(tuple, query(spark, folder, **options).collect()))
 
 
 def test_confusion_matrix(rows_of):
@@ -69,6 +69,19 @@ def test_calendar_performance(rows_of):
     # Returns of 0.25 and 0.55 take the balance from 1.25 to 1.8, which is 20% in each of two years.
     sharpe = math.sqrt(365) * 0.4 / (0.15 * math.sqrt(2))
     assert rows_of(backtests.calendar_performance) == [pytest.approx(("desk", "A", 730, 1.25, 1.8, 0.2, sharpe))]
+    (trained,) = rows_of(backtests.calendar_performance, segment="train")
+    assert trained[2:6] == pytest.approx((181, 1.25, 1.8, 1.44 ** (365 / 181) - 1))
+    assert rows_of(backtests.calendar_performance, segment="test") == []
+
+
+def test_curves_from_a_base_in_percent(rows_of):
+    curves = [row[4:] for row in rows_of(backtests.equity_curves, base=1, scale=100) if row[3] == "test"]
+    assert curves == list(map(pytest.approx, [(31, 31), (51, 11), (46, 16)]))
+
+
+@pytest.mark.parametrize(("label_last_day", "last"), [(True, -1), (False, None)])
+def test_the_last_days_label(rows_of, label_last_day, last):
+    assert [row[4] for row in rows_of(features.daily_direction_table, label_last_day=label_last_day)] == [1, -1, last]
 
 
 def test_the_best_candidate_is_complete_and_the_first_of_a_tie(rows_of):
