@@ -2,6 +2,9 @@
 
 A vector is described by its nearest pivots in order, and is posted in the inverted lists of the first few. Two
 vectors of a list are candidates if their descriptions share enough pivots, and candidates are verified by cosine.
+
+The lists hold one byte per coordinate, and how far that rounding moved the vector. By the triangle inequality this
+settles all candidates but those next to the threshold, and only for them are the full vectors fetched.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import tiles
+from barloom.llm.batches import from_binary, to_binary
 from barloom.llm.components import connected_components, union_find
 from barloom.llm.corpus import type_of
 from barloom.storage import materialize
 
 _BLOCK_VECTORS = 1024
+_MAX_BLOCK_BYTES = 16 << 20
+_POSTING_OVERHEAD_BYTES = 100
 _PIVOTS_PER_ROOT = 4
 _SCORES_AT_ONCE = 4_000_000
 _ROUNDING_MARGIN = 1e-9
+_BLUR_MARGIN = 1e-6
+_DIGEST = "named_struct('high', xxhash64(embedding), 'low', xxhash64(size(embedding), embedding))"
 _IS_USABLE = "exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
+_POSTING = ("node", "label", "copies", "nearest", "code", "blur", "1 AS weight")
+_FINDINGS = "group long, node long, label long, links long, other long, in_doubt boolean"
 
 
 @dataclass(frozen=True)
@@ -45,6 +56,8 @@ class PivotIndex:
     def __post_init__(self):
         if not (0 < self.lists <= self.depth <= 128 and 0 < self.min_shared <= self.depth):
             raise ValueError("lists and min_shared lie between 1 and depth, which is at most 128")
+        if not 0 < self.max_pivots <= 1 << 16:
+            raise ValueError("max_pivots lies between 1 and 65,536")
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, index: PivotIndex = PivotIndex()) -> DataFrame:
@@ -60,16 +73,11 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, index:
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine lies above 0 and at most at 1")
-    halves = "named_struct('high', xxhash64(embedding), 'low', xxhash64(size(embedding), embedding))"
-    rows = vectors.selectExpr("vec_id", "embedding", f"if({_IS_USABLE}, {halves}, NULL) AS digest")
-    nodes = materialize(
-        rows.filter("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.first("embedding").alias("embedding"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    described = materialize(_describe(nodes, _pivots(nodes, min_cosine, index), min_cosine, index))
-    found = materialize(_search(described, min_cosine, index))
+    rows = vectors.selectExpr("vec_id", "embedding", f"{_DIGEST} AS digest")
+    distinct = rows.agg(F.approx_count_distinct("digest.high", 0.02)).first()[0]
+    pivots = _pivots(rows, distinct, min_cosine, index)
+    described = materialize(_nodes(_describe(rows, pivots, min_cosine, index)))
+    found = _search(described, rows, _block_vectors(distinct, pivots, index), min_cosine, index)
 
     roots = connected_components(found.filter("label != other").selectExpr("label AS node", "other"))
     cliques = described.groupBy("label").agg(F.sum("copies").alias("clique_size"), F.min("first_id").alias("first_id"))
@@ -97,17 +105,26 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    """Equally long lists as rows; a null coordinate becomes NaN."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def _packed(matrix: np.ndarray, dtype: str) -> pa.Array:
+    return to_binary(matrix.astype(dtype), np.full(len(matrix), matrix.shape[1]))
+
+
+def _unpacked(column: pa.Array, dtype: str) -> np.ndarray:
+    return from_binary(column, dtype)[0].reshape(len(column), -1)
 
 
-def _pivots(nodes: DataFrame, min_cosine: float, index: PivotIndex) -> np.ndarray:
+def _pivots(rows: DataFrame, distinct: int, min_cosine: float, index: PivotIndex) -> np.ndarray:
     """Unit pivots from a sample, in which near-duplicates are replaced by their mean.
 
     Pivots that crowd together would be ranked by noise, and copies would then get unlike descriptions.
     """
-    distinct = nodes.count()
     size = min(math.ceil(_PIVOTS_PER_ROOT * math.sqrt(distinct)), index.max_pivots)
-    drawn = nodes.filter(f"pmod(digest.high, {max(distinct, 1)}) < {2 * size}").orderBy("digest").limit(size)
+    drawn = rows.filter(f"pmod(digest.high, {max(distinct, 1)}) < {2 * size} AND {_IS_USABLE}")
+    drawn = drawn.dropDuplicates(["digest"]).orderBy("digest").limit(size)
     sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
     if not len(sample):
         return np.ones((1, 1))
@@ -123,63 +140,135 @@ def _pivots(nodes: DataFrame, min_cosine: float, index: PivotIndex) -> np.ndarra
     return _unit(np.array(pivots))
 
 
-def _describe(nodes: DataFrame, pivots: np.ndarray, min_cosine: float, index: PivotIndex) -> DataFrame:
-    """Add the ``nearest`` pivots in order, and a ``label`` that vectors share only if all of them are linked."""
+def _describe(rows: DataFrame, pivots: np.ndarray, min_cosine: float, index: PivotIndex) -> DataFrame:
+    """Replace each usable vector by what the index needs to know of it.
+
+    These are its ``length``, its ``nearest`` pivots in order, its ``code`` of one byte per coordinate, the ``blur``
+    (how far apart vector and code are at unit length) and, if it is that close to a pivot, a ``clique`` whose
+    members are all linked.
+    """
     depth = min(index.depth, len(pivots))
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
 
-    def describe(rows: pa.RecordBatch, fitted: np.ndarray) -> pa.RecordBatch:
-        distances = -(_unit(_matrix(rows["embedding"])) @ fitted.T)
+    def describe(some: pa.RecordBatch, fitted: np.ndarray) -> Iterator[pa.RecordBatch]:
+        points = _matrix(some["embedding"])
+        is_usable = np.isfinite(points).all(axis=1) & points.any(axis=1)
+        if not is_usable.any():
+            return
+        some, points = some.filter(is_usable), _unit(points[is_usable])
+        distances = -(points @ fitted.T)
         nearest = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
         nearest = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
-        clique = -((fitted.shape[1] << 32) + nearest[:, 0])
-        label = np.where(-distances.min(axis=1) >= half_angle_cosine, clique, rows["node"].to_numpy())
-        listed = pa.FixedSizeListArray.from_arrays(nearest.reshape(-1), depth).cast(pa.list_(pa.int32()))
-        return rows.append_column("nearest", listed).append_column("label", pa.array(label))
+        is_loose = -distances.min(axis=1) < half_angle_cosine
+        code = np.rint(points * (127 / np.abs(points).max(axis=1, keepdims=True)))
+        yield pa.record_batch(
+            {
+                "vec_id": some["vec_id"],
+                "digest": some["digest"],
+                "length": np.full(len(some), points.shape[1]),
+                "nearest": _packed(nearest, ">u2"),
+                "code": _packed(code, "i1"),
+                "blur": (np.linalg.norm(points - _unit(code), axis=1) + _BLUR_MARGIN).astype(np.float32),
+                "clique": pa.array(-((points.shape[1] << 32) + nearest[:, 0]), mask=is_loose),
+            }
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(_SCORES_AT_ONCE // max(pivots.shape), 1)
         for batch in batches:
-            lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-            for length in np.unique(lengths):
+            lengths = pc.list_value_length(batch["embedding"]).fill_null(0).to_numpy()
+            for length in np.unique(lengths[lengths > 0]):
                 # For a vector of an unusual length, the pivots' coordinates are cut or repeated.
                 fitted = _unit(pivots.take(np.arange(length), axis=1, mode="wrap"))
-                rows = batch.filter(lengths == length)
-                yield from (describe(rows.slice(start, step), fitted) for start in range(0, len(rows), step))
+                alike = batch.filter(lengths == length)
+                for start in range(0, len(alike), step):
+                    yield from describe(alike.slice(start, step), fitted)
+
+    kept = ", ".join(f"{name} {type_of(rows, name)}" for name in ("vec_id", "digest"))
+    return rows.mapInArrow(run, f"{kept}, length long, nearest binary, code binary, blur float, clique long")
 
-    columns = ", ".join(f"{name} {type_of(nodes, name)}" for name in nodes.columns)
-    return nodes.mapInArrow(run, f"{columns}, nearest array<int>, label long")
+
+def _nodes(described: DataFrame) -> DataFrame:
+    """One ``node`` per distinct vector, with a ``label`` that nodes share only if all of them are linked."""
+    description = F.first(F.struct("length", "nearest", "code", "blur", "clique")).alias("description")
+    return (
+        described.groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), description)
+        .select("digest", "copies", "first_id", "description.*", F.monotonically_increasing_id().alias("node"))
+        .withColumn("label", F.coalesce("clique", "node"))
+        .drop("clique")
+    )
 
 
-def _search(described: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
+def _block_vectors(distinct: int, pivots: np.ndarray, index: PivotIndex) -> int:
+    """A list of several blocks is sent once per block, so a block holds two average lists if memory allows."""
+    affordable = _MAX_BLOCK_BYTES // (pivots.shape[1] + _POSTING_OVERHEAD_BYTES)
+    return max(min(2 * index.lists * distinct // len(pivots), affordable), _BLOCK_VECTORS)
+
+
+def _search(nodes: DataFrame, rows: DataFrame, block_vectors: int, min_cosine: float, index: PivotIndex) -> DataFrame:
     """Per tile and linked node: its label, the rows that it ``links`` to there, and an ``other`` label it reaches."""
+    pivot = "bigint(conv(hex(substring(nearest, 2 * place - 1, 2)), 16, 10))"
+    places = nodes.withColumn("place", F.expr(f"explode(sequence(1, least({index.lists}, length(nearest) div 2)))"))
+    postings = places.selectExpr(f"shiftleft(length, 32) + {pivot} AS group", *_POSTING)
+    by_codes = partial(_judge_codes, min_cosine, index)
+    settled = materialize(tiles.compare(tiles.lay_out(postings, block_vectors), by_codes, _FINDINGS))
 
-    def examine(tile: tiles.Tile) -> dict[str, np.ndarray]:
-        nodes, labels, copies = (tile.rows[name].to_numpy() for name in ("node", "label", "copies"))
-        candidates = tile.wanted & _are_candidates(tile, index)
-        has_left, has_right = candidates.any(axis=1), candidates.any(axis=0)
-        probes, targets = tile.probes[has_left], tile.targets[has_right]
-        points = _unit(_matrix(tile.rows["embedding"]))
-        is_close = points[probes] @ points[targets].T >= min_cosine
-        left, right = np.nonzero(candidates[has_left][:, has_right] & is_close)
-        left, right = probes[left], targets[right]
-        links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-        others = labels[union_find(len(nodes), left, right)]
-        columns = {"node": nodes, "label": labels, "links": links.astype(np.int64), "other": others}
-        return {name: values[links > 0] for name, values in columns.items()}
-
-    postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.lists))).selectExpr(
-        "shiftleft(bigint(size(embedding)), 32) + pivot AS group",
-        "1 AS weight",
-        *("node", "label", "copies", "nearest", "embedding"),
-    )
-    laid_out = tiles.lay_out(postings, _BLOCK_VECTORS)
-    return tiles.compare(laid_out, examine, "node long, label long, links long, other long")
+    doubtful = settled.filter("in_doubt").select("group", "node")
+    if doubtful.isEmpty():
+        return settled
+    doubtful = materialize(doubtful.distinct().join(nodes, "node").selectExpr("group", "digest", *_POSTING))
+    full = rows.select("digest", "embedding").join(doubtful, "digest", "left_semi").dropDuplicates(["digest"])
+    laid_out = tiles.lay_out(doubtful, block_vectors).join(full, "digest").drop("digest")
+    return settled.union(materialize(tiles.compare(laid_out, partial(_judge_vectors, min_cosine, index), _FINDINGS)))
+
+
+def _judge_codes(min_cosine: float, index: PivotIndex, tile: tiles.Tile) -> dict[str, np.ndarray]:
+    """Link the pairs that their codes prove close, and mark both ends of those that they leave open."""
+    pairs, is_certain = _possible_links(tile, min_cosine, index)
+    return _findings(tile, pairs[:, is_certain], pairs[:, ~is_certain].ravel())
+
+
+def _judge_vectors(min_cosine: float, index: PivotIndex, tile: tiles.Tile) -> dict[str, np.ndarray]:
+    """Settle on full vectors exactly the pairs that their codes leave open."""
+    pairs, is_certain = _possible_links(tile, min_cosine, index)
+    pairs, points = pairs[:, ~is_certain], _unit(_matrix(tile.rows["embedding"]))
+    (probes, left), (targets, right) = (np.unique(ends, return_inverse=True) for ends in pairs)
+    is_close = (points[probes] @ points[targets].T)[left, right] >= min_cosine
+    return _findings(tile, pairs[:, is_close], np.empty(0, int))
+
+
+def _possible_links(tile: tiles.Tile, min_cosine: float, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of the candidates that their codes cannot rule out, and which of them are certainly linked.
+
+    Products of codes are whole numbers and thus exact, so a pair is judged alike in any tile and either order.
+    """
+    candidates = tile.wanted & _are_candidates(tile, index)
+    codes, blur = _unpacked(tile.rows["code"], "i1").astype(float), tile.rows["blur"].to_numpy().astype(float)
+    reach, norms = math.sqrt(2 - 2 * min_cosine), np.sqrt(np.vecdot(codes, codes))
+    cosines = codes[tile.probes] @ codes[tile.targets].T
+    cosines /= norms[tile.probes, None] * norms[tile.targets]
+    left, right = np.nonzero(candidates & (cosines >= 1 - (reach + 2 * blur.max()) ** 2 / 2 - _ROUNDING_MARGIN))
+    distances = np.sqrt(np.maximum(2 - 2 * cosines[left, right], 0))
+    pairs = np.array([tile.probes[left], tile.targets[right]])
+    slack = blur[pairs].sum(axis=0)
+    is_possible = distances - slack <= reach
+    return pairs[:, is_possible], (distances + slack < reach)[is_possible]
+
+
+def _findings(tile: tiles.Tile, linked: np.ndarray, doubtful: np.ndarray) -> dict[str, np.ndarray]:
+    """Reduce a tile's links to one row for each node that has a link or a pair in doubt."""
+    (left, right), size, copies = linked, len(tile.rows), tile.rows["copies"].to_numpy()
+    found = {name: tile.rows[name].to_numpy() for name in ("group", "node", "label")}
+    found["links"] = (np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)).astype(np.int64)
+    found["other"] = found["label"][union_find(size, left, right)]
+    found["in_doubt"] = np.bincount(doubtful, minlength=size) > 0
+    return {name: values[(found["links"] > 0) | found["in_doubt"]] for name, values in found.items()}
 
 
 def _are_candidates(tile: tiles.Tile, index: PivotIndex) -> np.ndarray:
     """Which pairs of a tile share enough pivots, and meet in no list of a lower number, where they count instead."""
-    nearest = _matrix(tile.rows["nearest"])
+    nearest = _unpacked(tile.rows["nearest"], ">u2").astype(np.int32)
     own_pivot = tile.rows["group"][0].as_py() % (1 << 32)
     pivots, local = np.unique(nearest, return_inverse=True)
 

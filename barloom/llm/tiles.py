@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import batched, combinations, product, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,7 @@ from barloom.storage import materialize
 
 _TILE = ("group", "low", "high")
 _TILES_PER_BATCH = 256
+_SIDE_ROWS = 2048
 
 
 class Tile(NamedTuple):
@@ -57,7 +58,8 @@ def compare(laid_out: DataFrame, examine: Callable[[Tile], dict[str, np.ndarray]
     """Call ``examine`` on every tile. Two members of a group with different labels are wanted in exactly one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in batched(map(examine, map(_tile, groups(batches, _TILE))), _TILES_PER_BATCH):
+        examined = (examine(tile) for rows in groups(batches, _TILE) for tile in _tiles(rows))
+        for results in batched(examined, _TILES_PER_BATCH):
             yield pa.record_batch({name: np.concatenate([result[name] for result in results]) for name in results[0]})
 
     return (
@@ -70,11 +72,28 @@ def compare(laid_out: DataFrame, examine: Callable[[Tile], dict[str, np.ndarray]
     )
 
 
-def _tile(rows: pa.RecordBatch) -> Tile:
-    low, high, block, label = (rows[name].to_numpy() for name in ("low", "high", "block", "label"))
-    if low[0] != high[0]:
-        probes, targets = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        return Tile(rows, probes, targets, label[probes, None] != label[targets])
+def _tiles(rows: pa.RecordBatch) -> Iterator[Tile]:
+    """Cut the rows of one or two blocks further, so that a block may be far larger than a matrix of its pairs."""
+
+    def sides(block: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return [block.slice(start, _SIDE_ROWS) for start in range(0, len(block), _SIDE_ROWS)]
+
+    low, high, block = (rows[name].to_numpy() for name in ("low", "high", "block"))
+    if low[0] == high[0]:
+        yield from map(_within, sides(rows))
+        yield from starmap(_between, combinations(sides(rows), 2))
+    else:
+        yield from starmap(_between, product(sides(rows.filter(block == low)), sides(rows.filter(block == high))))
+
+
+def _between(left: pa.RecordBatch, right: pa.RecordBatch) -> Tile:
+    probes, targets = np.split(np.arange(len(left) + len(right)), [len(left)])
+    wanted = left["label"].to_numpy()[:, None] != right["label"].to_numpy()
+    return Tile(pa.concat_batches([left, right]), probes, targets, wanted)
+
+
+def _within(rows: pa.RecordBatch) -> Tile:
+    label = rows["label"].to_numpy()
     labels, counts = np.unique(label, return_counts=True)
     is_common = label == labels[counts.argmax()]
     probes, targets = np.flatnonzero(~is_common), np.arange(len(label))

@@ -1,12 +1,13 @@
 """The pivot index against all pairs of made-up vectors."""
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from barloom.llm import embedding_dedup
+from barloom.llm import embedding_dedup, tiles
 from barloom.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.made_up_corpus import ordered, table
 from tests.llm.test_near_dedup import smallest_reachable
@@ -49,6 +50,30 @@ def test_dense_groups_are_counted_exactly_in_small_blocks(spark, many_partitions
     assert (result.kept == (result.vec_id == result.component_id)).all()
 
 
+def test_pairs_too_near_the_threshold_for_their_codes_are_settled_on_full_vectors(spark, many_partitions):
+    draw = np.random.default_rng(2)
+    originals = unit(draw.normal(size=(60, 48)))
+    points = np.vstack([originals, turned(originals, 0.95 + np.tile([1e-9, -1e-9], 30), draw)])
+    every_list = embedding_dedup.PivotIndex(depth=64, lists=64, min_shared=1)
+    result = near_duplicate_vectors(table(spark, enumerate(points.tolist()), VECTORS), index=every_list)
+    assert [row.n_links for row in sorted(result.collect())] == [1, 0] * 60
+
+
+@pytest.mark.parametrize("high", [0, 1], ids=["one block", "two blocks"])
+def test_large_blocks_are_cut_into_tiles_that_want_each_pair_once(monkeypatch, high):
+    monkeypatch.setattr(tiles, "_SIDE_ROWS", 7)
+    draw = np.random.default_rng(3)
+    label, block = draw.integers(6, size=45), draw.integers(high + 1, size=45)
+    rows = pa.record_batch({"node": range(45), "label": label, "block": block, "low": [0] * 45, "high": [high] * 45})
+    wanted = []
+    for tile in tiles._tiles(rows):
+        assert max(tile.wanted.shape) <= 7
+        nodes = tile.rows["node"].to_pylist()
+        wanted += [sorted([nodes[tile.probes[i]], nodes[tile.targets[j]]]) for i, j in np.argwhere(tile.wanted)]
+    pairs = combinations(range(45), 2)
+    assert sorted(wanted) == [[a, b] for a, b in pairs if label[a] != label[b] and block[a] + block[b] == high]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(2 * unusable, 100))
