@@ -25,7 +25,7 @@ from barloom.llm import tiles
 from barloom.llm.batches import borders, from_binary, slices, to_binary
 from barloom.llm.components import connected_components, union_find
 from barloom.llm.corpus import doc_key, keyed, one_per_key, type_of
-from barloom.llm.superminhash import shingle_sets, signature_length, signatures
+from barloom.llm.superminhash import shingle_sets, signatures
 from barloom.storage import materialize
 
 _BLOCK_SHINGLES = 500_000
@@ -107,7 +107,7 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], likeness.shingle_words)
-            last_bytes = signatures(sets, signature_length(places))[:, :places].astype(np.uint8)
+            last_bytes = signatures(sets, places).astype(np.uint8)
             yield pa.record_batch(
                 {
                     "key": batch["key"],

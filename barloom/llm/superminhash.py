@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from barloom.llm.batches import borders, hash_strings, run_starts, scramble, split_words
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_RANK_SHIFT = 48
+# One 64-bit draw gives both the fraction of a value and the choice of a place.
+_FRACTION_BITS, _CHOICE_BITS = 36, 28
 _UNSET = np.iinfo(np.uint64).max
 
 
@@ -30,23 +31,32 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [values[run_starts(values)] for values in ordered]
 
 
-def signature_length(at_least: int) -> int:
-    """The first prime from a number on. With a prime length, every stride visits all places of a signature."""
-    length = max(at_least, 2)
-    while any(length % divisor == 0 for divisor in range(2, length)):
-        length += 1
-    return length
+class Shuffles:
+    """A Fisher-Yates shuffle of the signature's places for each element, seeded by it and dealt rank by rank.
 
+    Only the swaps made so far are kept. A rank's place is found by following its choice back through them, so an
+    element that stops after two ranks costs two bytes and not a whole permutation.
+    """
 
-def offer(elements: np.ndarray, rank: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The place that has this rank in each element's permutation, and the value offered: rank plus a fraction.
+    def __init__(self, elements: np.ndarray, length: int):
+        self._elements, self._length = elements, length
+        self._swaps = np.empty((0, len(elements)), np.min_scalar_type(length))
 
-    A permutation is a random start and stride. Such permutations are pairwise independent, which is all that the
-    variance of the similarity estimate depends on, and they need no memory.
-    """
-    start, stride = (elements >> 32).astype(np.uint32) % length, elements.astype(np.uint32) % (length - 1) + 1
-    fraction = scramble(elements + np.uint64(rank)) >> (64 - _RANK_SHIFT)
-    return (start + rank * stride) % length, fraction | np.uint64(rank << _RANK_SHIFT)
+    def offer(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each element's next rank, and the value offered to it: that rank plus a random fraction."""
+        rank = len(self._swaps)
+        draw = scramble(self._elements + scramble(np.array([rank], np.uint64)))
+        offset = (draw >> _FRACTION_BITS) * (self._length - rank) >> _CHOICE_BITS
+        place = (rank + offset).astype(self._swaps.dtype)
+        self._swaps = np.vstack([self._swaps, place])
+        for earlier in reversed(range(rank)):
+            np.putmask(place, place == self._swaps[earlier], earlier)
+        return place, draw % (1 << _FRACTION_BITS) | rank << _FRACTION_BITS
+
+    def keep(self, wanted: np.ndarray) -> None:
+        """Go on with only some of the elements."""
+        if not wanted.all():
+            self._elements, self._swaps = self._elements[wanted], self._swaps.compress(wanted, axis=1)
 
 
 def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
@@ -57,14 +67,14 @@ def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
     rising order, and a set stops as soon as all its places are set, for no later rank can lower them.
     """
     result = np.full((len(sets), length), _UNSET)
-    elements = np.concatenate(sets)
+    shuffles = Shuffles(np.concatenate(sets), length)
     owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-    is_open = np.ones(len(sets), bool)
-    for rank in range(length):
-        if not len(elements):
-            break
-        place, value = offer(elements, rank, length)
+    is_open = np.array([len(elements) > 0 for elements in sets])
+    while len(owner):
+        place, value = shuffles.offer()
         np.minimum.at(result.reshape(-1), owner * length + place, value)
         is_open[is_open] = result[is_open].max(axis=1) == _UNSET
-        elements, owner = elements[is_open[owner]], owner[is_open[owner]]
+        goes_on = is_open[owner]
+        shuffles.keep(goes_on)
+        owner = owner[goes_on]
     return result

@@ -76,11 +76,28 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_stopping_early_changes_no_signature():
     sets = superminhash.shingle_sets(pa.array([" ".join(words(n, n)) for n in (1, 7, 60, 900)]), 5)
     for elements, signature in zip(sets, superminhash.signatures(sets, 31)):
-        places, values = map(np.array, zip(*(superminhash.offer(elements, rank, 31) for rank in range(31))))
+        shuffles = superminhash.Shuffles(elements, 31)
+        places, values = map(np.array, zip(*(shuffles.offer() for _ in range(31))))
         assert (np.sort(places, axis=0) == np.arange(31)[:, None]).all()
         assert signature.tolist() == [values[places == place].min() for place in range(31)]
 
 
+def test_all_orders_of_the_places_are_equally_likely():
+    shuffles = superminhash.Shuffles(np.random.default_rng(0).integers(0, 2**64, 120_000, np.uint64), 5)
+    _, counts = np.unique([shuffles.offer()[0] for _ in range(5)], axis=1, return_counts=True)
+    assert len(counts) == 120
+    assert 850 < counts.min() <= counts.max() < 1150
+
+
+@pytest.mark.parametrize("union", [10, 50, 400])
+def test_pairs_at_the_threshold_share_a_band(union):
+    likeness, apart = Likeness(), union // 10
+    elements = np.random.default_rng(1).integers(0, 2**64, (2000, union), np.uint64)
+    places = likeness.bands * likeness.band_rows
+    left, right = (superminhash.signatures(list(part), places) for part in (elements[:, apart:], elements[:, :-apart]))
+    assert (left == right).reshape(2000, likeness.bands, -1).all(axis=2).any(axis=1).mean() >= 0.999
+
+
 def test_estimates_are_unbiased_and_vary_less_than_independent_hashes():
     elements = np.random.default_rng(0).integers(0, 2**64, (1500, 40), np.uint64)
     left, right = (superminhash.signatures(list(part), 193) for part in (elements[:, :30], elements[:, 10:]))
