@@ -34,6 +34,7 @@ _END = 0
 _NONE = -1
 _SLICES_PER_TALLY = 6
 _BUCKETS_PER_PARTITION = 2
+_HELD_COUNTS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -215,9 +216,10 @@ def _tally(rows: DataFrame, column: str, keys_of: Callable[[pa.RecordBatch], np.
     """The exact counts (key, n) of the integer keys that occur at least ``least`` times.
 
     Tasks count what they read and ship the counts as arrays, one per hash bucket, so the most common key weighs no
-    more in the shuffle than any other.
+    more in the shuffle than any other. A bucket is added up as it streams in. If its distinct keys outgrow a task,
+    it passes on partial sums, which Spark completes.
     """
-    n_buckets = _BUCKETS_PER_PARTITION * compute_partitions(rows.sparkSession)
+    n_buckets, most_held = _BUCKETS_PER_PARTITION * compute_partitions(rows.sparkSession), _HELD_COUNTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(map(keys_of, slices(batches, column)), _SLICES_PER_TALLY):
@@ -233,13 +235,26 @@ def _tally(rows: DataFrame, column: str, keys_of: Callable[[pa.RecordBatch], np.
                 }
             )
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        parts = pa.table({"key": from_binary(bucket["keys"], "<i8")[0], "n": from_binary(bucket["counts"], "<u4")[0]})
-        sums = parts.group_by("key", use_threads=False).aggregate([("n", "sum")])
-        return pa.table({"key": sums["key"], "n": sums["n_sum"].cast(pa.int64())}).filter(pc.field("n") >= least)
+    def add_up(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, is_whole = [], True
+        for batch in slices(bucket, "keys"):
+            if sum(map(len, held)) > most_held:
+                held = [_summed(held)]
+                if 2 * len(held[0]) > most_held:
+                    yield from held.pop().to_batches()
+                    is_whole = False
+            keys, counts = from_binary(batch["keys"], "<i8")[0], from_binary(batch["counts"], "<u4")[0]
+            held.append(pa.table({"key": keys, "n": counts.astype(np.int64)}))
+        yield from _summed(held).filter(pc.field("n") >= (least if is_whole else 0)).to_batches()
 
     packed = rows.mapInArrow(count, "bucket int, keys binary, counts binary")
-    return packed.groupBy("bucket").applyInArrow(add_up, "key long, n long")
+    sums = packed.groupBy("bucket").applyInArrow(add_up, "key long, n long")
+    return sums.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+
+
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("n", "sum")])
+    return pa.table({"key": sums["key"], "n": sums["n_sum"]})
 
 
 def _gather(frequent: DataFrame) -> tuple[pd.Index, np.ndarray]:

@@ -94,6 +94,23 @@ def test_contexts_that_tell_nothing_are_not_nodes_and_the_share_bounds_the_tree(
     assert (levels[1].escapes == 1).all()
 
 
+@pytest.mark.parametrize("held", [10, 150], ids=["partial sums", "folded in the task"])
+def test_counts_stay_exact_when_a_bucket_outgrows_a_task(spark, monkeypatch, held):
+    monkeypatch.setattr(suffix_tree, "_HELD_COUNTS", held)
+    texts = [" ".join(words(n, 300, vocabulary=200) + ["common", "pair"] * 2) for n in range(8)]
+    counts = Counter(token for text in texts for token in tokens(text))
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, 1)
+    try:
+        tree = suffix_tree.fit(table(spark, enumerate(texts)).repartition(8), max_context=1, min_count=12)
+    finally:
+        spark.conf.set(batch_rows, before)
+    assert sorted(tree.levels[0].counts) == sorted(n for n in counts.values() if n >= 12)
+    assert sorted(row.n for row in tree.rare_words.collect()) == sorted(n for n in counts.values() if n < 12)
+    assert tree.levels[1].counts.tolist() == [16]
+
+
 def test_no_rows(spark):
     tree = suffix_tree.fit(table(spark, []))
     assert tree.score(table(spark, [])).count() == 0
