@@ -7,6 +7,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.functions.values import array
 from barloom.models import linear_svc, search
@@ -15,7 +16,7 @@ from barloom.models.kernels import Approximation, Setting
 from barloom.operators.backtest import calendar_performance
 from barloom.operators.features import SPREADS, direction_table
 from barloom.operators.folds import with_stratified_folds
-from barloom.operators.frames import left_out, union, with_columns
+from barloom.operators.frames import aggregate, left_out, union, with_columns
 from barloom.operators.metrics import accuracy_by_segment
 from barloom.plans.validation import DAILY_FOLDS, rescaled_spreads
 from barloom.session import concurrently
@@ -68,16 +69,24 @@ def svc_rbf(spark: SparkSession, data_dir: str, c: float = 1.0, gamma: float | s
 
 
 def svc_per_symbol(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0, gamma: float = DEFAULT_GAMMA
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    c: float = 1.0,
+    gamma: float | str = DEFAULT_GAMMA,
 ) -> DataFrame:
     """The score and prediction of every bar by its own symbol's radial-kernel classifier.
 
+    ``gamma="scale"`` divides the default by the variance of each symbol's own training feature values.
+
     Writes ``scores``, and the symbols without both directions in training as ``unfitted``.
     """
     with job(spark, output_dir) as outputs:
         days = direction_table(daily_series(spark, data_dir))
         days = days.with_totals(n_up="count_if(is_train AND label = 1)", n_down="count_if(is_train AND label = -1)")
         days = materialize(days.keep_series("n_up > 0 AND n_down > 0").frame())
+        if gamma == "scale":
+            days, gamma = materialize(_in_own_units(days)), DEFAULT_GAMMA
         examples = replace(_pooled(days), keys=["symbol"], group_size="n_train")
         classifiers = KernelSvc(examples, {0: Setting("rbf", c, gamma)}, approximation=_PER_SYMBOL)
         scored = classifiers.predict(days, "is_train", "label")
@@ -169,6 +178,13 @@ def _gamma_value(gamma: float | str, days: DataFrame, features: Sequence[str]) -
     return 1 / len(features) / (values.selectExpr("float(var_pop(x))").first()[0] or 1)
 
 
+def _in_own_units(days: DataFrame) -> DataFrame:
+    """Features divided by their symbol's training deviation, which equals dividing its gamma by the variance."""
+    values = days.where("is_train").selectExpr("symbol", f"explode({array(FEATURES)}) AS x")
+    units = aggregate(values, ["symbol"], unit="sqrt(coalesce(nullif(float(var_pop(x)), 0), 1))")
+    return days.join(units, "symbol").withColumns({name: F.expr(f"{name} / unit") for name in FEATURES})
+
+
 def _fit_and_evaluate(
     days: DataFrame, features: Sequence[str], problems: dict[int, linear_svc.Terms], c: float
 ) -> DataFrame:

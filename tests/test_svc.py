@@ -121,6 +121,15 @@ def test_radial_kernel_per_symbol(spark, market, days, tmp_path):
         assert hinge(rows).mean() == pytest.approx(hinge(exact).mean(), abs=0.005)
 
 
+def test_gamma_can_follow_the_variance_of_each_symbol(spark, market, days):
+    scored = to_pandas(daily_svc.svc_per_symbol(spark, market, gamma="scale")).merge(days)
+    assert scored.symbol.nunique() > 1
+    for _, rows in scored.groupby("symbol"):
+        gamma = 0.5 / (rows[rows.is_train][SPREADS].to_numpy().var() or 1)
+        exact = exact_scores(rows, Setting("rbf", 1.0, gamma))
+        assert hinge(rows).mean() == pytest.approx(hinge(exact).mean(), abs=0.005)
+
+
 @pytest.mark.parametrize(
     ("shape", "setting"),
     [
