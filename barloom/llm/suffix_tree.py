@@ -1,67 +1,105 @@
 """Language-model scores from a probabilistic suffix tree over words (Ron, Singer and Tishby 1996).
 
-The root is the smoothed distribution of all training words, a table that grows with the corpus and stays
-distributed. Below it, a context is a node if the words that follow it diverge from what its suffix predicts. Each
-token is scored by the longest suffix of its history that is a node.
+The root is the smoothed distribution of all training words. Below it, a context is a node if the words that follow
+it diverge from what its suffix predicts. Each token is scored by the longest suffix of its history that is a node.
 
-As in the published method, only sequences that make up a least share of the corpus are considered. At most one
-over that share of each length can, which bounds the part of the tree that travels to the tasks. Words are
-identified by 64-bit hashes.
+The tree grows with the corpus, so it is counted, tested and kept in tables. A token's probability is that at the
+root times one factor for each node in its history and one for each of those that lists it, so the factors can be
+looked up apart: those of the most common sequences travel to the tasks, and all others are joined. Words and
+sequences are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial, reduce
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import borders, from_binary, hash_strings, scramble, slices, split_words, to_binary
-from barloom.llm.corpus import type_of
-from barloom.session import compute_partitions
-from barloom.storage import materialize
+from barloom.llm.batches import borders, from_binary, hash_strings, run_starts, scramble, slices, split_words, to_binary
+from barloom.session import compute_partitions, setting
+from barloom.storage import materialize, scratch_scope
 
 # Added to the count of every word at the root, and given to one more outcome that stands for all unseen words.
 PSEUDO_COUNT = 0.1
 _END = 0
 _NONE = -1
-_SLICES_PER_TALLY = 6
-_BUCKETS_PER_PARTITION = 2
-_HELD_COUNTS = 4_000_000
+_TEXT_BYTES = 1 << 20
+_SLICES_PER_TALLY = 2
+_BUCKETS_PER_PARTITION = 16
+_LOOKUPS_PER_PARTITION = 2
+_HELD_COUNTS = 1_000_000
+_SIEVE_SLOTS = 1 << 22
+_KEYS_PER_SLOT = 4
+_SIEVE_SHIFTS = (40, 46, 52)
+_BATCH_BYTES = 4 << 20
+_LOOKED_UP = ("n_known", "base_score", "score")
+_SUMS = "digest binary, copies long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent sequences of one length. A sequence's number is its place in ``keys``.
+    """The sequences of one length that are common enough to travel to the tasks.
 
-    keys: the word's hash, or for longer sequences (number of its context) * (frequent words) + (number of its word).
+    keys: their hashes.
     counts: how often each occurs.
-    probabilities: of its last word after its context, by the tree.
-    suffixes: its number one level up, without its first word.
-    escapes: for each context, the factor by which all other words' probabilities differ from those after its
-        suffix. It is exactly 1 where the context is not a node.
+    factors: a word's probability at the root. For a longer sequence, the probability of its last word over what
+        that would be if its context did not list it.
+    escapes: for each sequence one level up, as a context: the factor by which the probabilities of the words that
+        it does not list differ from those after its suffix. It is exactly 1 where the context is not a node.
     """
 
     keys: pd.Index
     counts: np.ndarray
-    probabilities: np.ndarray
-    suffixes: np.ndarray | None = None
+    factors: np.ndarray
     escapes: np.ndarray | None = None
 
 
+@dataclass(frozen=True)
+class Sieve:
+    """A Bloom filter of bounded size. All of its keys pass; the others that do cost work and change no result."""
+
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Sieve:
+        """The sieve of a table's ``key`` column."""
+        slots = np.zeros(min(1 << (table.count() // _KEYS_PER_SLOT).bit_length(), _SIEVE_SLOTS), np.int64)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _SIEVE_SHIFTS)
+        marks = table.selectExpr(f"key & {len(slots) - 1} AS slot", f"{bits} AS bits")
+        used = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+        slots[used["slot"].to_numpy()] = used["bits"].to_numpy()
+        return cls(slots)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys may be in the table."""
+        bits = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _SIEVE_SHIFTS))
+        return self.slots[keys & (len(self.slots) - 1)] & bits == bits
+
+
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree: the levels from single words down, and the table (word, n) of all words too rare for them."""
+    """A fitted tree: the levels from single words down, and tables of all that is too rare for them.
+
+    These are ``rare_words`` (word, n) and ``rare_sequences`` (key, gain), where a gain is the log10 of the factors
+    that an occurrence brings. The keys of both pass the ``sieve``. No sequence has more than ``longest`` words.
+    """
 
     levels: tuple[Level, ...]
     rare_words: DataFrame
+    rare_sequences: DataFrame
+    sieve: Sieve
+    longest: int
     train_tokens: int
     unseen_probability: float
 
@@ -74,45 +112,61 @@ class SuffixTree:
         A null or empty text is just its end token. Each row is scored on its own, whatever its id and length.
         Other columns are ignored, and no rows give no rows.
         """
-        levels, unseen = self.levels, self.unseen_probability
+        levels, sieve, longest, unseen = self.levels, self.sieve, self.longest, self.unseen_probability
+        # The walk takes every rare word for unseen. Its true count scales both probabilities by the same factor.
+        scale = f"log10(1 + n / {PSEUDO_COUNT}D)"
+        rare = self.rare_words.selectExpr("word AS key", "1L AS n_known", f"{scale} AS base_score", f"{scale} AS score")
+        rare = rare.union(self.rare_sequences.selectExpr("key", "0L", "0D", "gain"))
+        partitions = compute_partitions(docs.sparkSession, rows=rare.count())
+        n_buckets = _LOOKUPS_PER_PARTITION * partitions
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
+            pa.default_memory_pool().release_unused()
+            at_root, gains = np.log10(np.append(levels[0].factors, unseen)), _gains(levels)
+            for batch in slices(batches, "text", _TEXT_BYTES):
                 tokens, lengths = _tokens(batch["text"])
-                words = levels[0].keys.get_indexer(tokens)
-                at_root = np.append(levels[0].probabilities, unseen)[words]
-                probabilities = at_root.copy()
-                for level, (contexts, sequences) in zip(levels[1:], _descend(levels, words)):
-                    probabilities[contexts != _NONE] *= level.escapes[contexts[contexts != _NONE]]
-                    probabilities[sequences != _NONE] = level.probabilities[sequences[sequences != _NONE]]
+                words, gain = levels[0].keys.get_indexer(tokens), np.zeros(len(tokens))
+                keys, is_rare = (np.zeros((len(tokens), longest), kind) for kind in (np.int64, bool))
+                ends, sequences = np.arange(len(tokens)), tokens
+                for depth in range(longest):
+                    if depth:
+                        ends, contexts, suffixes = _extend(tokens, ends, sequences)
+                        sequences = _key(contexts, suffixes)
+                    is_wanted = sieve.passes(sequences)
+                    if depth < len(levels):
+                        found = levels[depth].keys.get_indexer(sequences) if depth else words
+                        gain[ends] += gains[depth][found]
+                        is_wanted &= found == _NONE
+                    keys[ends, depth], is_rare[ends, depth] = sequences, is_wanted
                 starts = borders(lengths)[:-1]
-                n_rare = np.add.reduceat(words == _NONE, starts, dtype=np.int64)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"],
-                        "n_tokens": lengths,
-                        "n_known": lengths - n_rare,
-                        "base_score": np.add.reduceat(np.log10(at_root), starts),
-                        "score": np.add.reduceat(np.log10(probabilities), starts),
-                        "rare": pa.ListArray.from_arrays(borders(n_rare), tokens[words == _NONE]),
-                    }
-                )
-
-        # The walk takes every rare word for unseen. Its true count scales both probabilities by the same factor.
-        rows = docs.selectExpr("doc_id", "string(text) AS text")
-        sums = "n_tokens long, n_known long, base_score double, score double"
-        walked = rows.mapInArrow(walk, f"doc_id {type_of(rows, 'doc_id')}, {sums}, rare array<long>")
-        walked = materialize(walked.withColumn("row_id", F.monotonically_increasing_id()))
-        known = walked.select("row_id", F.explode("rare").alias("word")).join(self.rare_words, "word")
-        gains = known.groupBy("row_id").agg(
-            F.count("*").alias("n_rare"), F.sum(F.log10(1 + F.col("n") / PSEUDO_COUNT)).alias("gain")
+                sums = {
+                    "copies": np.ones_like(lengths),
+                    "n_tokens": lengths,
+                    "n_known": np.add.reduceat(words != _NONE, starts, dtype=np.int64),
+                    "base_score": np.add.reduceat(at_root[words], starts),
+                    "score": np.add.reduceat(at_root[words] + gain, starts),
+                }
+                n_rare = np.add.reduceat(is_rare.ravel(), starts * longest, dtype=np.int64)
+                yield from _requests(batch["digest"], sums, keys[is_rare], n_rare, n_buckets)
+
+        # Sums find their rows by a digest of the text, which is the same when a task is run again.
+        rows = docs.selectExpr("doc_id", "ifnull(string(text), '') AS text")
+        rows = rows.withColumn("digest", F.expr("unhex(left(sha2(text, 256), 32))"))
+        requests = rows.select("digest", "text").mapInArrow(walk, f"{_SUMS}, bucket long, wanted binary")
+        totals = (
+            requests.unionByName(rare.withColumn("bucket", F.pmod("key", F.lit(n_buckets))), allowMissingColumns=True)
+            .repartition(partitions, "bucket")
+            .sortWithinPartitions(2 * F.col("bucket") + F.isnull("key").cast("long"))
+            .mapInArrow(_look_up, _SUMS)
+            .groupBy("digest")
+            .agg(*(F.sum(name).alias(name) for name in ("copies", "n_tokens", *_LOOKED_UP)))
         )
-        return walked.join(gains, "row_id", "left").selectExpr(
+        with _small_footprint(docs.sparkSession):
+            totals = materialize(totals)
+        return rows.join(totals.hint("merge"), "digest").selectExpr(
             "doc_id",
-            "n_tokens",
-            "n_known + zeroifnull(n_rare) AS n_known",
-            "base_score + zeroifnull(gain) AS base_score",
-            "score + zeroifnull(gain) AS score",
+            *(f"{name} div copies AS {name}" for name in ("n_tokens", "n_known")),
+            *(f"{name} / copies AS {name}" for name in ("base_score", "score")),
         )
 
 
@@ -126,33 +180,56 @@ def fit(
 ) -> SuffixTree:
     """Grow a tree from the ``text`` of all rows. Tokens are its words with A to Z in lower case, then an end.
 
-    A sequence is considered if it occurs ``min_count`` times and in ``min_share`` of all places. A context becomes
-    a node if its likelihood-ratio statistic against its suffix exceeds ``min_divergence`` per word that it lists.
-    A node's distribution is smoothed with ``prior_weight`` observations' worth of its suffix's.
+    A sequence is considered if it occurs ``min_count`` times, in a corpus of any size. A context becomes a node if
+    its likelihood-ratio statistic against its suffix exceeds ``min_divergence`` per word that it lists. A node's
+    distribution is smoothed with ``prior_weight`` observations' worth of its suffix's.
+
+    ``min_share`` changes no score. Sequences that fill this share of all places, of which there are at most one
+    over it per length, are looked up in the tasks instead of joined.
 
     A null text counts as empty, and repeated rows count each time. Without rows every token has probability 1.
     """
     if not 0 < min_share <= 1 or prior_weight <= 0:
         raise ValueError("min_share lies above 0 and at most at 1, and prior_weight is positive")
-    texts = docs.selectExpr("string(text) AS text")
-    vocabulary = materialize(_tally(texts, "text", lambda batch: _tokens(batch["text"])[0], 1))
-    distinct, total = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-    least = max(min_count, math.ceil(min_share * total))
-    mass = total + PSEUDO_COUNT * (distinct + 1)
-    frequent, counts = _gather(vocabulary.filter(F.col("n") >= least))
-    levels = (Level(frequent, counts, (counts + PSEUDO_COUNT) / mass),)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            tokens, lengths = _tokens(batch["text"])
-            yield pa.record_batch({"words": to_binary(frequent.get_indexer(tokens).astype("<i4"), lengths)})
-
-    encoded = materialize(texts.mapInArrow(encode, "words binary"))
-    while len(levels) <= max_context and len(levels[-1].keys):
-        keys, counts = _gather(_tally(encoded, "words", _longer_sequences(levels), least))
-        levels += (_test_contexts(levels, keys, counts, min_divergence, prior_weight),)
-    rare_words = vocabulary.filter(F.col("n") < least).withColumnRenamed("key", "word")
-    return SuffixTree(levels, rare_words, total, PSEUDO_COUNT / mass)
+        for batch in slices(batches, "text", _TEXT_BYTES):
+            yield pa.record_batch({"tokens": to_binary(*_tokens(batch["text"]))})
+
+    # Only the tables made in the caller's scope outlast the fit.
+    keep = partial(copy_context().run, materialize)
+    with _small_footprint(docs.sparkSession), scratch_scope():
+        texts = materialize(docs.selectExpr("string(text) AS text").mapInArrow(encode, "tokens binary"))
+        vocabulary = materialize(_tally(texts, partial(_candidates, ()), 1).select("key", "n"))
+        distinct, total = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
+        mass = total + PSEUDO_COUNT * (distinct + 1)
+        is_common = F.col("n") >= max(min_count, math.ceil(min_share * total))
+        above = vocabulary.filter(F.col("n") >= min_count).withColumn("probability", (F.col("n") + PSEUDO_COUNT) / mass)
+        levels, sieves = (Level(*_gather(above.filter(is_common), "probability")),), ()
+        factors = vocabulary.selectExpr("key", "n", "1D AS factor").limit(0)
+        while len(sieves) < max_context and not above.isEmpty():
+            sieves += (Sieve.of(above),)
+            counted = materialize(_tally(texts, partial(_candidates, sieves), min_count))
+            nodes, above = _test_contexts(above, counted, min_divergence, prior_weight)
+            if len(levels[-1].keys):
+                contexts, _, escapes = _gather(nodes.filter(is_common), "factor")
+                escapes = np.append(escapes, 1)[contexts.get_indexer(levels[-1].keys)]
+                levels += (Level(*_gather(above.filter(is_common), "factor"), escapes),)
+            factors = factors.unionByName(nodes).unionByName(above.drop("probability"))
+        rare = keep(factors.filter(~is_common).filter("factor != 1").selectExpr("key", "log10(factor) AS gain"))
+        rare_words = keep(vocabulary.filter(~is_common).withColumnRenamed("key", "word"))
+        sieve = Sieve.of(rare.select("key").union(rare_words.select("word")))
+    return SuffixTree(levels, rare_words, rare, sieve, len(sieves) + 1, total, PSEUDO_COUNT / mass)
+
+
+@contextmanager
+def _small_footprint(spark: SparkSession) -> Iterator[None]:
+    """Hand tasks small batches, and let Spark drop a step's shuffle files once its result is in a table."""
+    with (
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES),
+        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+    ):
+        yield
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -162,101 +239,170 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, np.cumsum(words.per_text), _END), words.per_text + 1
 
 
-def _contexts(levels: tuple[Level, ...], words: np.ndarray, sequences: np.ndarray) -> np.ndarray:
-    """For each token, the sequence that ends just before it in the same document."""
-    (end,) = levels[0].keys.get_indexer([_END])
-    return np.roll(np.where(words == end, _NONE, sequences), 1)
-
-
-def _descend(levels: tuple[Level, ...], words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each level below the first: every token's context, and the sequence of that context and the token."""
-    sequences = words
-    for level in levels[1:]:
-        contexts = _contexts(levels, words, sequences)
-        possible = np.flatnonzero((contexts != _NONE) & (sequences != _NONE))
-        sequences = np.full(len(words), _NONE)
-        sequences[possible] = level.keys.get_indexer(contexts[possible] * len(levels[0].keys) + words[possible])
-        yield contexts, sequences
-
-
-def _longer_sequences(levels: tuple[Level, ...]) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """The keys to count for the next level. A sequence can be frequent only if it is so without either end."""
+def _key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """A sequence's hash from those of it without its last and its first word. A word is the suffix of context 0."""
+    return scramble(contexts.view(np.uint64)).view(np.int64) ^ suffixes
+
+
+def _extend(tokens: np.ndarray, ends: np.ndarray, sequences: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sequences that end at neighbouring tokens of a document make a longer one: its end, context and suffix."""
+    first = np.flatnonzero((np.diff(ends) == 1) & (tokens[ends[:-1]] != _END))
+    return ends[first + 1], sequences[first], sequences[first + 1]
+
+
+def _candidates(sieves: tuple[Sieve, ...], batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts and suffixes of the next level. A sequence can be frequent only if it is so without either end."""
+    tokens = from_binary(batch["tokens"], "<i8")[0]
+    ends, contexts, suffixes = np.arange(len(tokens)), np.zeros_like(tokens), tokens
+    for sieve in sieves:
+        sequences = _key(contexts, suffixes)
+        passed = np.flatnonzero(sieve.passes(sequences))
+        ends, contexts, suffixes = _extend(tokens, ends[passed], sequences[passed])
+    return contexts, suffixes
+
+
+def _gains(levels: tuple[Level, ...]) -> list[np.ndarray]:
+    """Per level: what each sequence adds to a score, for its last word and for the next token, and then a 0."""
+    listed = [np.ones(len(levels[0].keys)), *(level.factors for level in levels[1:])]
+    escapes = [*(level.escapes for level in levels[1:]), 1]
+    return [np.append(np.log10(own * escape), 0) for own, escape in zip(listed, escapes)]
+
+
+def _requests(
+    digests: pa.Array, sums: dict[str, np.ndarray], keys: np.ndarray, per_text: np.ndarray, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """For each text: a row with its sums so far, and a row for each bucket that holds keys ``wanted`` by it."""
+    texts, nothing = np.arange(len(digests)), to_binary(keys[:0], np.zeros_like(per_text))
+    yield pa.record_batch({"digest": digests, **sums, "bucket": _spread(digests, n_buckets), "wanted": nothing})
+    if len(keys):
+        order = np.argsort((keys % n_buckets).astype(np.min_scalar_type(n_buckets)), kind="stable")
+        keys, owner = keys[order], np.repeat(texts, per_text)[order]
+        starts = run_starts(keys % n_buckets, owner)
+        yield pa.record_batch(
+            {
+                "digest": digests.take(owner[starts]),
+                **{name: np.zeros(len(starts), values.dtype) for name, values in sums.items()},
+                "bucket": keys[starts] % n_buckets,
+                "wanted": to_binary(keys, np.diff(starts, append=len(keys))),
+            }
+        )
 
-    def keys(batch: pa.RecordBatch) -> np.ndarray:
-        words = from_binary(batch["words"], "<i4")[0].astype(np.int64)
-        *_, sequences = words, *(found for _, found in _descend(levels, words))
-        contexts = _contexts(levels, words, sequences)
-        return (contexts * len(levels[0].keys) + words)[(contexts != _NONE) & (sequences != _NONE)]
 
-    return keys
+def _spread(digests: pa.Array, n_buckets: int) -> np.ndarray:
+    return hash_strings(digests).view(np.int64) % n_buckets
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash join on packed keys. Each bucket brings its part of the tree first, and then streams its requests."""
+    bucket, parts, table, index = None, [], None, None
+    for batch in slices(batches, "wanted"):
+        buckets, is_request = batch["bucket"].to_numpy(), batch["key"].is_null().to_numpy(zero_copy_only=False)
+        entries = batch.select(["key", *_LOOKED_UP])
+        for start, stop in pairwise([*run_starts(buckets, is_request), len(batch)]):
+            if buckets[start] != bucket:
+                bucket, parts, table = buckets[start], [entries[:0]], None
+            if not is_request[start]:
+                parts.append(entries[start:stop])
+                continue
+            if table is None:
+                by_key = pa.Table.from_batches(parts).group_by("key", use_threads=False)
+                table = by_key.aggregate([(name, "sum") for name in _LOOKED_UP])
+                parts, index = [], pd.Index(table["key"].to_numpy())
+            requests = batch[start:stop]
+            keys, sizes = from_binary(requests["wanted"], "<i8")
+            found = index.get_indexer(keys)
+            owner, found = np.repeat(np.arange(len(sizes)), sizes)[found != _NONE], found[found != _NONE]
+            answers = {name: requests[name] for name in ("digest", "copies", "n_tokens")}
+            for name in _LOOKED_UP:
+                own, added = requests[name].to_numpy(), table[f"{name}_sum"].to_numpy()[found]
+                answers[name] = own + np.bincount(owner, added, len(own)).astype(own.dtype)
+            yield pa.record_batch(answers)
 
 
 def _test_contexts(
-    levels: tuple[Level, ...], keys: pd.Index, counts: np.ndarray, min_divergence: float, prior_weight: float
-) -> Level:
-    """The next level. Words that a context does not list make one outcome, and share it as after its suffix."""
-    above, n_words = levels[-1], len(levels[0].keys)
-    context, word = np.divmod(keys.to_numpy(), n_words)
-    suffixes = word if above.suffixes is None else above.keys.get_indexer(above.suffixes[context] * n_words + word)
-    inherited, visits = above.probabilities[suffixes], above.counts
-
-    def per_context(values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(context, values, len(visits))
-
-    other_count, other_share = visits - per_context(counts), 1 - per_context(inherited)
-    divergence = per_context(counts * np.log(counts / (visits[context] * inherited)))
-    divergence = divergence + other_count * np.log(np.maximum(other_count, 1) / (visits * other_share))
-    is_node = 2 * divergence > min_divergence * per_context()
-    smoothed = (counts + prior_weight * inherited) / (visits[context] + prior_weight)
-    probabilities = np.where(is_node[context], smoothed, inherited)
-    return Level(keys, counts, probabilities, suffixes, (1 - per_context(probabilities)) / other_share)
+    above: DataFrame, counted: DataFrame, min_divergence: float, prior_weight: float
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes (key, n, factor) among the sequences above, and the next level (key, n, probability, factor).
 
-
-def _tally(rows: DataFrame, column: str, keys_of: Callable[[pa.RecordBatch], np.ndarray], least: int) -> DataFrame:
-    """The exact counts (key, n) of the integer keys that occur at least ``least`` times.
+    Words that a context does not list make one outcome, and share it as after its suffix.
+    """
+    n, inherited, visits, escape = map(F.col, ("n", "inherited", "visits", "escape"))
+    listed = counted.join(above.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
+    contexts = listed.groupBy(F.col("context").alias("key")).agg(
+        F.count("*").alias("words"),
+        F.sum(n).alias("listed_count"),
+        F.sum(inherited).alias("listed_share"),
+        F.sum(n * F.log(n / inherited)).alias("surprise"),
+    )
+    other_count = n - F.col("listed_count")
+    # Unseen words always have some share, which rounding must not take away.
+    other_share = F.greatest(1 - F.col("listed_share"), F.lit(math.ulp(1)))
+    divergence = F.col("surprise") - F.col("listed_count") * F.log(n)
+    divergence += other_count * F.log(F.greatest(other_count, F.lit(1)) / (n * other_share))
+    nodes = contexts.join(above, "key").filter(2 * divergence > min_divergence * F.col("words"))
+    nodes = nodes.select("key", "n", ((other_count / other_share + prior_weight) / (n + prior_weight)).alias("factor"))
+    nodes = materialize(nodes)
+
+    smoothed = (n + prior_weight * inherited) / (visits + prior_weight)
+    level = listed.join(nodes.selectExpr("key AS context", "n AS visits", "factor AS escape"), "context", "left")
+    probability, factor = F.coalesce(smoothed, inherited), F.coalesce(smoothed / (inherited * escape), F.lit(1.0))
+    return nodes, materialize(level.select("key", "n", probability.alias("probability"), factor.alias("factor")))
+
+
+def _tally(texts: DataFrame, sequences_of: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], least: int) -> DataFrame:
+    """The exact counts (key, context, suffix, n) of the sequences that occur at least ``least`` times.
 
     Tasks count what they read and ship the counts as arrays, one per hash bucket, so the most common key weighs no
     more in the shuffle than any other. A bucket is added up as it streams in. If its distinct keys outgrow a task,
     it passes on partial sums, which Spark completes.
     """
-    n_buckets, most_held = _BUCKETS_PER_PARTITION * compute_partitions(rows.sparkSession), _HELD_COUNTS
+    n_buckets, most_held = _BUCKETS_PER_PARTITION * compute_partitions(texts.sparkSession), _HELD_COUNTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(map(keys_of, slices(batches, column)), _SLICES_PER_TALLY):
-            keys, counts = np.unique(np.concatenate(some), return_counts=True)
-            bucket = (scramble(keys.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
+        for some in batched(map(sequences_of, slices(batches, "tokens")), _SLICES_PER_TALLY):
+            contexts, suffixes = map(np.concatenate, zip(*some))
+            keys = _key(contexts, suffixes)
+            by_key = np.argsort(keys)
+            starts = run_starts(keys[by_key])
+            distinct, counts = by_key[starts], np.diff(starts, append=len(keys))
+            bucket = (scramble(keys[distinct].view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
             order = np.argsort(bucket, kind="stable")
             used, sizes = np.unique(bucket, return_counts=True)
             yield pa.record_batch(
                 {
                     "bucket": used.astype(np.int32),
-                    "keys": to_binary(keys[order], sizes),
+                    "context": to_binary(contexts[distinct[order]], sizes),
+                    "suffix": to_binary(suffixes[distinct[order]], sizes),
                     "counts": to_binary(counts[order].astype("<u4"), sizes),
                 }
             )
 
+    def keyed(sums: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in sums.to_batches():
+            yield batch.append_column("key", pa.array(_key(batch["context"].to_numpy(), batch["suffix"].to_numpy())))
+
     def add_up(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, is_whole = [], True
-        for batch in slices(bucket, "keys"):
+        for batch in slices(bucket, "suffix"):
             if sum(map(len, held)) > most_held:
                 held = [_summed(held)]
                 if 2 * len(held[0]) > most_held:
-                    yield from held.pop().to_batches()
+                    yield from keyed(held.pop())
                     is_whole = False
-            keys, counts = from_binary(batch["keys"], "<i8")[0], from_binary(batch["counts"], "<u4")[0]
-            held.append(pa.table({"key": keys, "n": counts.astype(np.int64)}))
-        yield from _summed(held).filter(pc.field("n") >= (least if is_whole else 0)).to_batches()
+            parts = {name: from_binary(batch[name], "<i8")[0] for name in ("context", "suffix")}
+            held.append(pa.table(parts | {"n": from_binary(batch["counts"], "<u4")[0].astype(np.int64)}))
+        yield from keyed(_summed(held).filter(pc.field("n") >= (least if is_whole else 0)))
 
-    packed = rows.mapInArrow(count, "bucket int, keys binary, counts binary")
-    sums = packed.groupBy("bucket").applyInArrow(add_up, "key long, n long")
-    return sums.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    packed = texts.mapInArrow(count, "bucket int, context binary, suffix binary, counts binary")
+    sums = packed.groupBy("bucket").applyInArrow(add_up, "context long, suffix long, n long, key long")
+    return sums.groupBy("key", "context", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
 def _summed(parts: list[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("n", "sum")])
-    return pa.table({"key": sums["key"], "n": sums["n_sum"]})
+    sums = pa.concat_tables(parts).group_by(["context", "suffix"], use_threads=False).aggregate([("n", "sum")])
+    return pa.table({"context": sums["context"], "suffix": sums["suffix"], "n": sums["n_sum"]})
 
 
-def _gather(frequent: DataFrame) -> tuple[pd.Index, np.ndarray]:
-    table = frequent.toArrow().sort_by("key")
-    return pd.Index(table["key"].to_numpy()), table["n"].to_numpy()
+def _gather(common: DataFrame, value: str) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    table = common.select("key", "n", value).toArrow().sort_by("key")
+    return pd.Index(table["key"].to_numpy()), table["n"].to_numpy(), table[value].to_numpy()

@@ -80,6 +80,17 @@ def test_scores_follow_the_definition(spark, tree, many_partitions):
     assert tree.train_tokens == sum(len(tokens(text)) for text in TRAINING)
 
 
+@pytest.mark.parametrize(("share", "slots"), [(0.01, 1 << 22), (1, 1)], ids=["partly joined", "full sieve, all joined"])
+def test_sequences_with_a_tiny_share_of_the_corpus_still_count(spark, many_partitions, monkeypatch, share, slots):
+    monkeypatch.setattr(suffix_tree, "_SIEVE_SLOTS", slots, raising=False)
+    texts = [*TRAINING[280:], "a copied word", *map(patterned_text, range(1000, 1020))]
+    expected = tree_by_definition(TRAINING, least=5)
+    tree = suffix_tree.fit(table(spark, enumerate(TRAINING)), min_share=share)
+    found = sorted(tree.score(table(spark, enumerate(texts))).collect())
+    assert [row[1:] for row in found] == [pytest.approx(expected(text)) for text in texts]
+    assert all(len(level.keys) <= 1 / share for level in tree.levels)
+
+
 def test_the_longest_context_decides_and_helps_on_held_out_text(spark, tree):
     texts = ["left then right", "left then down", *map(patterned_text, range(1000, 1100))]
     usual, crossed, *held_out = sorted(tree.score(table(spark, enumerate(texts))).collect())
