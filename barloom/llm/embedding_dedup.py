@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -30,6 +30,8 @@ _BLOCK_VECTORS = 1024
 _MAX_BLOCK_BYTES = 16 << 20
 _POSTING_OVERHEAD_BYTES = 100
 _PIVOTS_PER_ROOT = 4
+_BASE_PIVOTS = 256
+_GROWTH_PER_DOUBLING = 0.2
 _SCORES_AT_ONCE = 4_000_000
 _ROUNDING_MARGIN = 1e-9
 _BLUR_MARGIN = 1e-6
@@ -46,6 +48,8 @@ class PivotIndex:
     A description has ``depth`` pivots, of which the first ``lists`` list the vector, and candidates share at least
     ``min_shared``. The pivots come from a sample of four times the square root of the number of distinct vectors,
     at most ``max_pivots``. Every vector is indexed and no list is cut.
+
+    ``depth`` and ``lists`` hold for up to 256 pivots, and grow by a fifth of their value with each doubling.
     """
 
     depth: int = 16
@@ -59,6 +63,12 @@ class PivotIndex:
         if not 0 < self.max_pivots <= 1 << 16:
             raise ValueError("max_pivots lies between 1 and 65,536")
 
+    def for_pivots(self, count: int) -> PivotIndex:
+        """The settings for so many pivots. The denser these lie, the fewer of their nearest two close vectors share."""
+        growth = 1 + _GROWTH_PER_DOUBLING * math.log2(max(count / _BASE_PIVOTS, 1))
+        depth = min(round(self.depth * growth), 128)
+        return replace(self, depth=depth, lists=min(round(self.lists * growth), depth))
+
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, index: PivotIndex = PivotIndex()) -> DataFrame:
     """Link vectors (vec_id, embedding) whose cosine, in double precision, is at least ``min_cosine``.
@@ -76,6 +86,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, index:
     rows = vectors.selectExpr("vec_id", "embedding", f"{_DIGEST} AS digest")
     distinct = rows.agg(F.approx_count_distinct("digest.high", 0.02)).first()[0]
     pivots = _pivots(rows, distinct, min_cosine, index)
+    index = index.for_pivots(len(pivots))
     described = materialize(_nodes(_describe(rows, pivots, min_cosine, index)))
     found = _search(described, rows, _block_vectors(distinct, pivots, index), min_cosine, index)
 

@@ -39,6 +39,16 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     assert result.n_links.sum() >= 0.97 * links.sum() > 1500
 
 
+def test_recall_within_a_topic_holds_among_the_pivots_of_a_huge_table(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    topic = turned(unit(draw.normal(size=(1, 64)))[[0] * 6061], np.full(6061, math.sqrt(0.7)), draw)
+    originals, pivots = topic[:600], np.vstack([topic[600:], unit(draw.normal(size=(10_923, 64)))])
+    monkeypatch.setattr(embedding_dedup, "_pivots", lambda *_: pivots)
+    result, links = run(spark, np.vstack([originals, turned(originals, draw.uniform(0.95, 0.96, 600), draw)]))
+    assert (result.n_links <= links.sum(axis=1)).all()
+    assert result.n_links.sum() >= 0.98 * links.sum() > 1100
+
+
 def test_dense_groups_are_counted_exactly_in_small_blocks(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "_BLOCK_VECTORS", 40)
     draw = np.random.default_rng(1)
