@@ -84,9 +84,12 @@ class _Encoder:
 
 
 def _stems_and_marks(words: pa.Array) -> pa.Array:
-    """Two strings per word: its letters in lower case and the punctuation after them, or else all of it and ""."""
+    """Two strings per word: its letters in lower case and the punctuation after them, or else all of it and "".
+
+    Only ASCII letters are cut off. Others may normalise to a letter and a mark, which then joins the punctuation.
+    """
     stems = pc.ascii_rtrim(words, punctuation)
-    is_plain = pc.utf8_is_alpha(stems)
+    is_plain = pc.ascii_is_alpha(stems)
     words = pc.if_else(is_plain, pc.ascii_lower(words), words)
     cuts = np.repeat(borders(pc.binary_length(words).to_numpy()), 2)[:-1]
     cuts[1::2] += pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()

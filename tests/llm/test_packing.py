@@ -61,6 +61,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_every_letter_keeps_its_ids_before_punctuation(encoders):
+    encoder, tokenizer = encoders
+    texts = [f"{letter}. a{letter}?!" for letter in map(chr, range(0x10000)) if letter.isalpha()]
+    expected = [number for found in tokenizer.encode_batch(texts, add_special_tokens=False) for number in found.ids]
+    assert encoder.encode(pa.array(texts))[0].tolist() == expected
+
+
 def test_a_full_word_cache_changes_no_id(encoders, monkeypatch):
     monkeypatch.setattr(tokens, "_CACHED_WORDS", 100)
     encoder, tokenizer = encoders
