@@ -34,9 +34,9 @@ def one_per_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("repeat", number).filter("repeat = 1").drop("repeat")
 
 
-def is_held_out(folds: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text divides by ``folds``. A row without an id is held out."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(True))
+def is_held_out(folds: int, fold: int = 0) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A row without an id is held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(True))
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -14,12 +14,16 @@ from barloom.llm import (
     near_dedup,
     packing,
     page_archive,
+    periodic_runs,
+    prefix_trie,
     quality,
+    rule_ensemble,
     secret_scan,
     suffix_tree,
     toxicity,
 )
 from barloom.llm.corpus import is_held_out, read_table
+from barloom.llm.digests import joined_sha256
 from barloom.llm.tokens import Vocabulary
 from barloom.storage import session_folder
 
@@ -28,6 +32,8 @@ END_ID = 1
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXICITY_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
+QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
+GOOD_QUALITY = 0.7
 
 
 def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -126,3 +132,38 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of links and its group, by a cosine of 0.95."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its label was held out, its learned quality score, and whether that reaches 0.7."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(QUALITY_FOLDS, QUALITY_HELD_OUT)
+    scored = rule_ensemble.fit(docs, read_table(spark, data_dir, "labels").filter(~held_out)).score(docs)
+    predicted = (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "objection")
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' trie, with a digest of the ids that end there. A byte counts as a token."""
+    trie, node = prefix_trie.build_trie(turns, conversations), ["conv_id", "depth"]
+    ends = joined_sha256(trie.endings, node, "conv_ids[0]", "array_join(conv_ids, ',')")
+    return trie.nodes.join(ends, node, "left").selectExpr(
+        *node,
+        *("parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        "saved_bytes AS saved_tokens",
+        "ifnull(sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    longest = "array_min(transform(runs, run -> struct(-run.length, run.start, run.period, run))).run"
+    listed = r"array_join(transform(runs, run -> concat(concat_ws(',', run.start, run.length, run.period), '\n')), '')"
+    found = periodic_runs.find_runs(docs, periodic_runs.RunRule(min_words=6, min_repeats=4))
+    return found.withColumn("longest", F.expr(longest)).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length div longest.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
