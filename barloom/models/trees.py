@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.values import array, number
 from barloom.functions.windows import following
 from barloom.models.cart import EQUAL_VALUES, LEAST_MERIT, MERIT_STEPS, split_rows
+from barloom.models.tree_scoring import node_id, with_leaves
 from barloom.operators.frames import aggregate, split_by_size, union, with_columns
 from barloom.operators.grouped import extend_groups
 from barloom.operators.series import Series
@@ -30,10 +31,6 @@ from barloom.storage import materialize
 _BIN = f"floor(256 * signum(_value) * log1p(abs(_value) / {number(EQUAL_VALUES)}))"
 _LEVELS_PER_TABLE = 4
 
-# Nodes are numbered as in a heap: the root is 1 and node k has children 2k and 2k + 1. Where that no
-# longer fits 64 bits, a negative hash of the path takes over.
-_NODE_ID = "if(length(path) < 63, bigint(conv(concat('1', path), 2, 10)), xxhash64(path) | shiftleft(1L, 63))"
-
 
 @dataclass(frozen=True)
 class TreeSpec:
@@ -118,18 +115,13 @@ def grow(rows: DataFrame, spec: TreeSpec) -> Tree:
     finished = _finish_small_nodes(small, spec)
     placed = union([*placed, finished.drop("_splits")])
     nodes = materialize(_describe(placed, union([*splits, finished.selectExpr(*spec.keys, "inline(_splits)")]), spec))
-    return Tree(_with_leaves(placed, nodes, spec, rows.columns), nodes)
+    return Tree(_with_predictions(placed, nodes, spec, rows.columns), nodes)
 
 
 def predict(rows: DataFrame, nodes: DataFrame, spec: TreeSpec) -> DataFrame:
-    """Add ``leaf_id`` and ``predicted`` to new rows from a stored node table, by one join per level."""
-    (depth,) = nodes.selectExpr("coalesce(max(depth), 0)").first()
-    placed = with_columns(rows, path="''")
-    for level in range(depth):
-        if level % _LEVELS_PER_TABLE == 0:
-            placed = materialize(placed)
-        placed = _one_level_down(placed, nodes.where("feature IS NOT NULL"), spec)
-    return _with_leaves(placed, nodes, spec, rows.columns)
+    """Add ``leaf_id`` and ``predicted`` to new rows from a stored node table."""
+    features = {name: name for name in spec.features}
+    return with_leaves(rows, nodes, spec.keys, features, leaf_id="node_id", predicted="predicted")
 
 
 def _one_level_down(rows: DataFrame, splits: DataFrame, spec: TreeSpec) -> DataFrame:
@@ -140,7 +132,7 @@ def _one_level_down(rows: DataFrame, splits: DataFrame, spec: TreeSpec) -> DataF
     return with_columns(rows.join(tests, spec.node_key, "left"), path=step).drop("_feature", "_limit")
 
 
-def _with_leaves(placed: DataFrame, nodes: DataFrame, spec: TreeSpec, columns: Sequence[str]) -> DataFrame:
+def _with_predictions(placed: DataFrame, nodes: DataFrame, spec: TreeSpec, columns: Sequence[str]) -> DataFrame:
     leaves = nodes.where("feature IS NULL").selectExpr(*spec.node_key, "node_id AS leaf_id", "predicted")
     return placed.join(leaves, spec.node_key).selectExpr(*columns, "leaf_id", "predicted")
 
@@ -236,6 +228,6 @@ def _describe(placed: DataFrame, splits: DataFrame, spec: TreeSpec) -> DataFrame
         ]
     else:
         figures = [f"greatest(squares / weight - {concentration}, 0) AS impurity", "sum0 / weight AS predicted"]
-    place = (f"{_NODE_ID} AS node_id", "path", "length(path) AS depth")
+    place = (f"{node_id('path')} AS node_id", "path", "length(path) AS depth")
     nodes = nodes.join(splits, spec.node_key, "left")
     return nodes.selectExpr(*spec.keys, *place, "feature", "threshold", "n_rows", *figures)

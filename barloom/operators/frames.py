@@ -42,6 +42,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
 
 
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with a table of one row per key. Without keys, its only row becomes constants of the plan."""
+    if keys:
+        return rows.join(per_key, list(keys))
+    only = per_key.select(F.to_json(F.struct("*"))).first()
+    constants = F.from_json(F.lit(only[0] if only else "{}"), per_key.schema)
+    return rows.where(F.lit(only is not None)).withColumns({name: constants[name] for name in per_key.columns})
+
+
 def variants(name: str, columns_by_value: Mapping[object, Mapping[str, str]]) -> str:
     """A generator that turns each row into one row per value of ``name``, each with its own columns."""
     return f"inline({array(struct(**{name: repr(value)}, **columns) for value, columns in columns_by_value.items())})"
