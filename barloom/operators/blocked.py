@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.recurrences import Recurrence
 from barloom.functions.values import array, number
 from barloom.functions.windows import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR, window
+from barloom.operators.decay import with_decaying_sums
 from barloom.operators.frames import aggregate, with_columns
 from barloom.operators.grouped import GroupFunction, extend_groups, reduce_groups
 from barloom.operators.layout import NO_STATE, Block, Layout, Summary, apply_stages
@@ -151,6 +152,18 @@ class BlockedLayout(Layout):
         combined = {name: _COMBINE[function].format(*parts) for name, *parts in zip(values, totals, within)}
         return base.projected(with_columns(base._join_blocks(carried), **combined).drop(*totals, *within))
 
+    def with_decaying_sums(self, kept: float, values: Mapping[str, str]) -> Self:
+        """Scan each block from 0, and the blocks' last levels in turn, which gives what each block inherits."""
+        step = f"_row % {self.size}"
+        base = self._computed(with_decaying_sums(self.rows, self._block_key, step, kept, values)).stored()
+        ends = base.rows.where(f"{step} = {self.size - 1}").selectExpr(*self._block_key, *values)
+        inherited = {f"_before_{name}": name for name in values}
+        ends = with_decaying_sums(ends, self.keys, "_block", kept**self.size, inherited)
+        ends = materialize(ends.selectExpr(*self.keys, "_block + 1 AS _block", *inherited))
+        left = f"power({number(kept)}, {step} + 1)"
+        levels = {name: f"{name} + {left} * zeroifnull({before})" for before, name in inherited.items()}
+        return base.projected(with_columns(base.rows.join(ends, self._block_key, "left"), **levels).drop(*inherited))
+
     def with_totals(self, aggregates: Mapping[str, str]) -> Self:
         base = self.stored()
         return base.projected(base.rows.drop(*aggregates)).attach(aggregate(base.rows, self.keys, **aggregates))

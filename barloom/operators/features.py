@@ -25,6 +25,7 @@ from barloom.functions.windows import (
     rolling_correlation,
     rolling_sums_and_deviations,
 )
+from barloom.operators import wilder
 from barloom.operators.frames import variants
 from barloom.operators.series import Series
 from barloom.operators.splits import TRAIN_SHARE, split_in_time
@@ -173,7 +174,7 @@ def indicator_table(bars: Series, lookback: int = 14, average: int = 20) -> Seri
     """Daily bars that have all of ``adx``, ``rsi``, ``sma`` and the simple ``fwd_ret``, with its classes."""
     windows = {"sma": rolling("avg", "close_px", average), "fwd_ret": forward_simple_return("close_px")}
     rows = bars.select("high_px", "low_px", "close_px").with_windows(windows, before=average - 1, after=1)
-    rows = rows.scan(together(directional_index(lookback), relative_strength(lookback)))
+    rows = wilder.with_indicators(rows, lookback)
     return rows.where(all_present([*DAILY_INDICATORS, "fwd_ret"])).select(
         *DAILY_INDICATORS,
         "fwd_ret",

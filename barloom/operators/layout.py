@@ -108,6 +108,9 @@ class Layout(ABC):
     @abstractmethod
     def with_running(self, function: str, include_row: bool, values: Mapping[str, str]) -> Self: ...
 
+    @abstractmethod
+    def with_decaying_sums(self, kept: float, values: Mapping[str, str]) -> Self: ...
+
     @abstractmethod
     def with_totals(self, aggregates: Mapping[str, str]) -> Self: ...
 

@@ -157,6 +157,13 @@ class Series:
         """Add the running ``sum``, ``min`` or ``max`` of each value, skipping nulls."""
         return self._each(lambda part: part.with_running(function, include_row, values))
 
+    def with_decaying_sums(self, kept: float, **values: str) -> Series:
+        """Add each value's level: ``kept`` times the level of the row before, plus the value, or 0 for a null.
+
+        The series must be ``numbered``. Values should lie between 1e-220 and 1e220 in size, or be 0.
+        """
+        return self._each(lambda part: part.with_decaying_sums(kept, values))
+
     def with_totals(self, **aggregates: str) -> Series:
         """Add aggregates over the whole series to each of its rows; each must be a single call."""
         return self._each(lambda part: part.with_totals(aggregates))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.recurrences import Recurrence
 from barloom.functions.values import array, number
 from barloom.functions.windows import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR, window
+from barloom.operators.decay import with_decaying_sums
 from barloom.operators.frames import aggregate, with_columns
 from barloom.operators.grouped import extend_groups, reduce_groups
 from barloom.operators.layout import NO_STATE, Block, Layout, Summary, apply_stages
@@ -44,6 +45,9 @@ class WholeLayout(Layout):
         running = self._over(ROWS_SO_FAR if include_row else EARLIER_ROWS, calls)
         return self.projected(with_columns(self.rows, **running))
 
+    def with_decaying_sums(self, kept: float, values: Mapping[str, str]) -> Self:
+        return self.projected(with_decaying_sums(self.rows, self.keys, "row_no", kept, values))
+
     def with_totals(self, aggregates: Mapping[str, str]) -> Self:
         return self.projected(with_columns(self.rows, **self._over(ALL_ROWS, aggregates)))
 
