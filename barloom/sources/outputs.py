@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,12 @@ class Outputs:
         # An empty field is null whatever the marker; a marker that no text equals keeps "" from being null too.
         return self.spark.read.csv(path, rows.schema, multiLine=True, mode="FAILFAST", nullValue="\0", **_CSV_OPTIONS)
 
+    def write_model(self, name: str, model: MLWritable) -> str:
+        """Store a fitted Spark ML model or pipeline and return its folder."""
+        path = self._claim(name)
+        model.write().session(self.spark).overwrite().save(path)
+        return path
+
     def _claim(self, name: str) -> str:
         """The path of a table, which must be free or marked as an output."""
         table, mark = self.folder / name, self.folder / "_outputs" / name
