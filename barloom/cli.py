@@ -19,7 +19,8 @@ from barloom.storage import Location
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of ``barloom.plans`` that starts from a session and an input folder."""
+    """Every function of ``barloom.plans`` that starts from a session and an input folder or file."""
+    inputs = ("data_dir", "files_dir", "csv_file")
     modules = (importlib.import_module(f"{plans.__name__}.{m.name}") for m in pkgutil.iter_modules(plans.__path__))
     return {
         name: function
@@ -27,7 +28,7 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] in (["spark", "data_dir"], ["spark", "files_dir"])
+        and list(inspect.signature(function).parameters)[:2] in (["spark", source] for source in inputs)
     }
 
 
@@ -39,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands.add_parser("list", help="name every query and job")
     run = commands.add_parser("run", help="run a query or job")
     run.add_argument("name", choices=known, metavar="NAME")
-    run.add_argument("input", help="the folder of input tables, or of delivered files")
+    run.add_argument("input", help="the folder of input tables or of delivered files, or a bulk file")
     run.add_argument("--output", help="a folder for the job's tables and its result; without it, rows are shown")
     run.add_argument("--set", action="append", default=[], type=_option, metavar="KEY=VALUE", help="a parameter")
     request = parser.parse_args(arguments)

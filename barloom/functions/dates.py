@@ -8,6 +8,7 @@ QUARTER_FLAGS = ("quarter_1", "quarter_2", "quarter_3")
 _YEAR = "(?!0000)[0-9]{4}"
 _ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _ISO_CLOCK = " ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_FRACTION = "([.][0-9]{1,6})?"
 _US_DATE = "([0-9]{1,2})/([0-9]{1,2})/(" + _YEAR + ")"
 _US_CLOCK = " ([01]?[0-9]|2[0-3]):[0-5][0-9]"
 
@@ -22,9 +23,9 @@ def parse_date(text: str) -> str:
     return _parse(text, _ISO_DATE, _US_DATE, "DATE")
 
 
-def parse_time(text: str) -> str:
-    """The zoneless time in month-first or ISO text; null if it is not a real one."""
-    return _parse(text, _ISO_DATE + _ISO_CLOCK, _US_DATE + _US_CLOCK, "TIMESTAMP_NTZ")
+def parse_time(text: str, fractions: bool = False) -> str:
+    """The zoneless time in month-first or ISO text, if wanted to the microsecond; null if it is not a real one."""
+    return _parse(text, _ISO_DATE + _ISO_CLOCK + _FRACTION * fractions, _US_DATE + _US_CLOCK, "TIMESTAMP_NTZ")
 
 
 def _parse(text: str, iso: str, month_first: str, kind: str) -> str:

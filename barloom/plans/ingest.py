@@ -1,7 +1,7 @@
 """From delivered CSV files to typed tables, and on to a forecast or a backtest.
 
 The functions that take ``data_dir`` first unpack one feed of its ``raw_files`` archive into a folder
-(see ``barloom.sources.landing``). The others start from such a folder.
+(see ``barloom.sources.landing``). The others start from such a folder, or from one bulk file.
 """
 
 from __future__ import annotations
@@ -15,17 +15,27 @@ from barloom.functions.dates import QUARTER_FLAGS
 from barloom.models import seasonal
 from barloom.operators.backtest import trading_day_performance, with_segment_curves
 from barloom.operators.features import with_seasonal_design
-from barloom.operators.frames import latest_versions
+from barloom.operators.frames import latest_versions, with_columns
 from barloom.plans.backtests import play_momentum_rule
 from barloom.plans.regression import write_forecast_reports
 from barloom.sources.feeds import by_day, by_quarter
 from barloom.sources.file_loader import FileLoader
 from barloom.sources.folder_mirror import NAME_BUCKETS, FolderMirror, name_in_folder
 from barloom.sources.landing import unpack_feed, write_files
-from barloom.sources.outputs import output_folder, resumable_job
+from barloom.sources.outputs import job, output_folder, resumable_job
 from barloom.sources.tables import RAW_FILES
-from barloom.sources.vendor_csv import DAILY_FILES, INTRADAY_FILES, REVENUE_FILES, FileFormat
-from barloom.storage import Location
+from barloom.sources.text_lines import Lines, scan
+from barloom.sources.vendor_csv import (
+    BULK_FILES,
+    DAILY_FILES,
+    INTRADAY_FILES,
+    REVENUE_FILES,
+    FileFormat,
+    accepted_rows,
+    parse_lines,
+    rejected_lines,
+)
+from barloom.storage import Location, materialize
 
 
 def daily_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,6 +60,32 @@ def revenue_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     return reports.frame("revenue", "log_revenue", *QUARTER_FLAGS, "row_no", "file_id")
 
 
+def load_bulk_file(
+    spark: SparkSession,
+    csv_file: str,
+    output_dir: str | None = None,
+    feed: str = "intraday",
+    percent_encoded: bool = False,
+) -> DataFrame:
+    """One CSV file of any size, with the 'intraday' or 'daily' bars of many symbols, as a typed table.
+
+    Many tasks read the file at once, and every row keeps its ``line_no``; repeated lines all stay. The header names a
+    Symbol, a Time or a Date, and any of the feed's values, in any order and case.
+
+    Writes ``rows``, and a ``quarantine`` with the file, number, reason and text of each rejected line.
+    """
+    if feed not in BULK_FILES:
+        raise ValueError(f"the feed is one of {', '.join(BULK_FILES)}, not {feed!r}")
+    with job(spark, output_dir) as outputs:
+        texts = Lines.of(scan(spark.read, Location(spark, csv_file).as_pattern()))
+        texts = texts.with_splits(with_columns(texts.splits, file_id="path"))
+        lines = materialize(parse_lines(texts, BULK_FILES[feed], percent_encoded))
+        return outputs.write_all(
+            rows=accepted_rows(lines).drop("file_id"),
+            quarantine=rejected_lines(lines).withColumnRenamed("file_id", "file").drop("symbol"),
+        )["rows"]
+
+
 def revenue_files_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The errors of the seasonal forecast of the archived revenue files. Restartable."""
     folder = output_folder(spark, output_dir)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from barloom.session import concurrently
-from barloom.sources.landing import read_files
+from barloom.sources.landing import delivered_lines, scan_files
 from barloom.sources.stored import BatchLog, VersionedTable
 from barloom.sources.vendor_csv import REASONS, FileFormat, accepted_rows, file_ledger, parse_lines, rejected_lines
 from barloom.storage import Location, materialize, scratch_scope
@@ -37,19 +37,21 @@ class FileLoader:
 
         Per symbol and time, the last accepted line of the highest file id counts.
         """
-        batch_no = self.ledger.finished_batches()
-        files = read_files(landing, self.ledger.read(before=batch_no) if batch_no else None)
-        merge = partial(self.rows.merge, f"batch {batch_no}", version="struct(file_id, line_no)")
-        self.load_batch(files, batch_no, merge)
+        finished = self.ledger.finished_batches()
+        with scratch_scope():
+            scans = scan_files(landing, self.ledger.read(before=finished) if finished else None)
+            for batch_no, scanned in enumerate(scans, finished):
+                merge = partial(self.rows.merge, f"batch {batch_no}", version="struct(file_id, line_no)")
+                self.load_batch(scanned, batch_no, merge)
         return self.rows.read()
 
-    def load_batch(self, files: DataFrame, batch_no: int, store: Callable[[DataFrame], None]) -> None:
-        """Parse files and pass the accepted rows to ``store``, which must be safe to repeat.
+    def load_batch(self, scanned: DataFrame, batch_no: int, store: Callable[[DataFrame], None]) -> None:
+        """Parse scanned files and pass the accepted rows to ``store``, which must be safe to repeat.
 
         The ledger is written last, so a file that it lists is loaded completely.
         """
         with scratch_scope():
-            lines = materialize(parse_lines(files, self._form))
+            lines = materialize(parse_lines(delivered_lines(scanned), self._form))
             set_aside = partial(self.quarantine.write, batch_no, rejected_lines(lines))
             concurrently(self._spark, [partial(store, accepted_rows(lines)), set_aside])
             self.ledger.write(batch_no, file_ledger(lines, self._form))

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 from textwrap import wrap
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.bars import IS_TRADED, PRICES
-from barloom.operators.frames import latest_versions, small_table, union
-from barloom.session import concurrently
-from barloom.sources.landing import DRAFT_SUFFIX, with_bodies
+from barloom.operators.frames import latest_versions, small_table, union, with_columns
+from barloom.session import compute_partitions, concurrently
+from barloom.sources.landing import DRAFT_SUFFIX
 from barloom.sources.stored import VersionedTable
+from barloom.sources.text_lines import Lines, scan_listed
 from barloom.sources.vendor_csv import DAILY_FILES, INTRADAY_FILES, REVENUE_FILES, FileFormat, parse_lines
 from barloom.storage import Location, arrow_uri, materialize, scratch_scope
 
@@ -26,6 +32,8 @@ _LEDGER = {"file_name": "string", "size": "bigint", "modified_ns": "bigint"}
 
 _ESCAPED = "%%"
 _NAME_BYTES = 255
+_ENTRIES = "name string, is_folder boolean, file_name string, size bigint, modified_ns bigint"
+_ENTRIES_PER_BATCH = 10_000
 
 
 def name_in_folder(name: str) -> str:
@@ -64,8 +72,9 @@ class FolderMirror:
             if not (partitions := self.ledger.partitions_of(changed)):
                 return
             present = changed.where("path IS NOT NULL")
-            bodies = materialize(with_bodies(present.select("file_name", "path")).selectExpr("*", f"{_kind()} AS kind"))
-            lines = materialize(union(_lines(bodies, form) for form in (DAILY_FILES, INTRADAY_FILES, REVENUE_FILES)))
+            texts = Lines.of(scan_listed(present))
+            texts = texts.with_splits(texts.splits.join(present.selectExpr("path", "file_name AS symbol"), "path"))
+            lines = materialize(union(_lines(texts, form) for form in (DAILY_FILES, INTRADAY_FILES, REVENUE_FILES)))
             accepted = lines.where("line_no > 1 AND reason IS NULL")
             rows = latest_versions(accepted, ["file_name", "observed_at"], "line_no")
             contents = {
@@ -78,30 +87,42 @@ class FolderMirror:
 
 
 def _listing(folder: Location) -> DataFrame:
-    """Spark's own listing would skip empty files and names that begin with a dot or an underscore."""
+    """Tasks list the folder, and then its subfolders side by side.
+
+    Spark's own listing would skip empty files and names that begin with a dot or an underscore.
+    """
     qualified = folder.qualified()
-    system, root = FileSystem.from_uri(arrow_uri(qualified))
-    files = {info.path[len(root) + 1 :]: info for info in system.get_file_info(FileSelector(root, recursive=True))}
-    rows = (
-        (_original_name(name), f"{qualified}/{name}", info.size, info.mtime_ns)
-        for name, info in files.items()
-        if info.is_file and not name.endswith(DRAFT_SUFFIX)
-    )
-    return small_table(folder.spark, rows, "file_name string, path string, size bigint, modified_ns bigint")
+
+    def open_folders(recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(arrow_uri(qualified))
+        for batch in batches:
+            yield batch.filter(~pc.field("is_folder"))
+            for inner in batch.filter(pc.field("is_folder"))["name"].to_pylist():
+                listed = system.get_file_info(FileSelector(f"{root}/{inner}".rstrip("/"), recursive=recursive))
+                for infos in batched(listed, _ENTRIES_PER_BATCH):
+                    named = ((info.path[len(root) + 1 :], info) for info in infos)
+                    rows = ((name, not own.is_file, _original_name(name), own.size, own.mtime_ns) for name, own in named)
+                    yield pa.record_batch(list(map(list, zip(*rows))), batch.schema)
+
+    entries = small_table(folder.spark, [("", True)], _ENTRIES).mapInArrow(partial(open_folders, False), _ENTRIES)
+    entries = entries.repartition(compute_partitions(folder.spark), "name")
+    files = entries.mapInArrow(partial(open_folders, True), _ENTRIES)
+    files = files.where(f"NOT is_folder AND NOT endswith(name, '{DRAFT_SUFFIX}')")
+    return files.select("file_name", F.concat(F.lit(f"{qualified}/"), "name").alias("path"), "size", "modified_ns")
 
 
 def _kind() -> str:
     def has_header(name: str) -> str:
-        return rf"body RLIKE r'(?i)\A\x{{FEFF}}?([^\n]*,)? *{name} *(,|\r?\n|\z)'"
+        return rf"header RLIKE r'(?i)(\A|,) *{name} *(,|\z)'"
 
     not_intraday = f"if({has_header('sales')}, '{REVENUE_FILES.feed}', '{DAILY_FILES.feed}')"
     return f"if({has_header('time')}, '{INTRADAY_FILES.feed}', {not_intraday})"
 
 
-def _lines(bodies: DataFrame, form: FileFormat) -> DataFrame:
+def _lines(texts: Lines, form: FileFormat) -> DataFrame:
     """The lines of the files of one kind, with the columns of all kinds."""
-    files = bodies.where(f"kind = '{form.feed}'")
-    lines = parse_lines(files.selectExpr("xxhash64(file_name) AS file_id", "file_name AS symbol", "body"), form)
+    splits = with_columns(texts.splits.where(f"{_kind()} = '{form.feed}'"), file_id="xxhash64(path)")
+    lines = parse_lines(texts.with_splits(splits), form)
     return lines.selectExpr(
         "symbol AS file_name",
         r"regexp_replace(symbol, r'(?i)[.]csv\z', '') AS series",

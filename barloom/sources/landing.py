@@ -10,26 +10,26 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from barloom.functions.values import ddl
+from barloom.operators.frames import with_columns
 from barloom.session import compute_partitions
 from barloom.sources.tables import RAW_FILES
-from barloom.storage import Location, arrow_uri
+from barloom.sources.text_lines import Lines, scan
+from barloom.storage import Location, arrow_uri, materialize
 
 DRAFT_SUFFIX = ".barloom-draft"
+FILES_PER_SCAN = 50_000
 
 _NAME = r"/(-?[0-9]+)@([^/]*(?:/@[^/]*)*)[.]csv\z"
 _PLAIN_NAME = r"([^/]*)[.]csv\z"
-_BODY = "string(content) AS body"
-_BYTES_PER_BATCH = 16 << 20
 _SYMBOL_CHARACTERS_PER_NAME = 200
 _OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_name(file_id: int, symbol: str) -> str:
@@ -41,10 +41,14 @@ def file_name(file_id: int, symbol: str) -> str:
 def unpack_archive(archive: DataFrame, folder: Location) -> int:
     """Write archived files (``file_id``, ``symbol``, ``body``) out from the executors; returns how many.
 
-    Spark does not see files of length 0, so a missing or empty body becomes one empty line.
+    Spark does not see files without a line, so a missing or empty body becomes one empty line.
     """
+
+    def as_file(row: dict) -> tuple[str, str]:
+        return file_name(row["file_id"], row["symbol"]), "\n" if row["body"] in (None, "", "\ufeff") else row["body"]
+
     spread = archive.repartition(compute_partitions(folder.spark), "file_id").selectExpr("file_id", "symbol", "body")
-    return write_files(spread, folder, lambda row: (file_name(row["file_id"], row["symbol"]), row["body"] or "\n"))
+    return write_files(spread, folder, as_file)
 
 
 def write_files(rows: DataFrame, folder: Location, as_file: Callable[[dict], tuple[str, str]]) -> int:
@@ -78,44 +82,42 @@ def unpack_feed(data_dir: str, feed: str, folder: Location) -> tuple[Location, i
     return landing, done.read_json()
 
 
-def read_files(folder: Location, loaded: DataFrame | None = None) -> DataFrame:
-    """``file_id``, ``symbol`` and ``body`` of the folder's files. Those that ``loaded`` lists are not opened."""
-    files = _identified(folder.spark.read.format("binaryFile").options(**_OPTIONS).load(folder.path), "path")
-    return with_bodies(files if loaded is None else files.join(loaded, ["file_id", "symbol"], "left_anti"))
+def scan_files(folder: Location, loaded: DataFrame | None = None) -> Iterator[DataFrame]:
+    """Scans that together cover the folder's files. Those that ``loaded`` lists are not opened.
 
+    The others are then picked by hashes of their paths, which travel in the plan, ``FILES_PER_SCAN`` at a time.
+    """
+    spark = folder.spark
+    if loaded is None:
+        yield scan(spark.read.options(**_OPTIONS), folder.path)
+        return
+    files = spark.read.format("binaryFile").options(**_OPTIONS).load(folder.path)
+    files = _identified(files.selectExpr("_metadata.file_path AS path", "modificationTime AS modified"))
+    new = materialize(files.join(loaded, ["file_id", "symbol"], "left_anti").selectExpr("xxhash64(path) AS code"))
+    for some in batched(new.toLocalIterator(), FILES_PER_SCAN):
+        chosen = f"xxhash64(path) IN ({', '.join(f'{file.code}L' for file in some)})"
+        yield scan(spark.read.options(**_OPTIONS), folder.path, chosen)
 
-def with_bodies(files: DataFrame) -> DataFrame:
-    """Replace each ``path`` by the file's text as ``body``."""
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bodies, size = [], 0
-            for end, path in enumerate(batch["path"].to_pylist(), 1):
-                system, name = FileSystem.from_uri(arrow_uri(path))
-                with system.open_input_stream(name, compression=None) as stream:
-                    bodies.append(stream.read())
-                size += len(bodies[-1])
-                if size >= _BYTES_PER_BATCH or end == len(batch):
-                    yield batch[end - len(bodies) : end].append_column("content", pa.array(bodies, pa.binary()))
-                    bodies, size = [], 0
+def stream_files(folder: Location, files_per_batch: int) -> DataFrame:
+    """A scan of the folder as a stream, in which each file appears once and within one batch."""
+    return scan(folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_OPTIONS), folder.path)
 
-    spread = files.repartition(compute_partitions(files.sparkSession), "path")
-    opened = spread.mapInArrow(read, f"{ddl(dict(files.dtypes))}, content binary")
-    return opened.selectExpr("* EXCEPT (path, content)", _BODY)
 
+def delivered_lines(scanned: DataFrame) -> Lines:
+    """The lines of a scan, with the ``file_id`` and ``symbol`` that their file's name gives."""
+    lines = Lines.of(scanned)
+    return lines.with_splits(_identified(lines.splits))
 
-def stream_files(folder: Location, files_per_batch: int) -> DataFrame:
-    """The rows of ``read_files`` as a stream, in which each file appears once."""
-    reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _identified(reader.options(maxFilesPerTrigger=files_per_batch, **_OPTIONS).load(folder.path), _BODY)
-
-
-def _identified(files: DataFrame, column: str) -> DataFrame:
-    file_id, encoded = (f"regexp_extract(path, r'{_NAME}', {group})" for group in (1, 2))
-    symbol = f"url_decode(replace(replace({encoded}, '/@'), '+', '%2B'))"
-    # Spark would give every few dozen small files a task of their own.
-    return files.coalesce(compute_partitions(files.sparkSession)).selectExpr(
-        f"if({file_id} = '', unix_millis(modificationTime), bigint({file_id})) AS file_id",
-        f"if({file_id} = '', regexp_extract(path, r'{_PLAIN_NAME}', 1), {symbol}) AS symbol",
-        column,
-    )
+
+def _identified(files: DataFrame) -> DataFrame:
+    def decoded(text: str) -> str:
+        return f"url_decode(replace({text}, '+', '%2B'))"
+
+    file_id, encoded = (f"regexp_extract(_name, r'{_NAME}', {group})" for group in (1, 2))
+    symbol = decoded(f"replace({encoded}, '/@')")
+    return with_columns(
+        with_columns(files, _name=decoded("path")),
+        file_id=f"if({file_id} = '', unix_millis(modified), bigint({file_id}))",
+        symbol=f"if({file_id} = '', regexp_extract(_name, r'{_PLAIN_NAME}', 1), {symbol})",
+    ).drop("_name")

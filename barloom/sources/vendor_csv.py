@@ -7,21 +7,19 @@ header is mapped to the declared columns here, with built-in string functions.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.functions.dates import matches, parse_date, parse_time
-from barloom.operators.frames import aggregate
-from barloom.session import compute_partitions
+from barloom.operators.frames import aggregate, with_columns
+from barloom.sources.text_lines import Lines
 
 # Well-formed numbers by type, and the words that mean "no value".
 _NUMBERS = {"double": "-?[0-9]+([.][0-9]+)?", "bigint": "-?[0-9]{1,18}"}
 _NO_VALUE = "(?i)(null|nan)?"
-_BYTE_ORDER_MARK = r"^\x{FEFF}"
-
-_LINES_TOGETHER = 2000
+# A comma that an even number of quotes follows, and so lies outside of them.
+_BARE_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 REASONS = ("bad_width", "bad_date", "bad_number")
 
@@ -37,13 +35,18 @@ class Field:
 
 @dataclass(frozen=True)
 class FileFormat:
-    """The files of one feed. Without a ``time_header`` the time is the first column, whatever its header."""
+    """The files of one feed. Without a ``time_header`` the time is the first column, whatever its header.
+
+    With a ``symbol_header`` each line names its symbol. Fields of such bulk files may stand in double quotes, though not
+    across lines, and their times may have fractions of a second.
+    """
 
     feed: str
     time: str
     time_kind: str
     fields: Mapping[str, Field]
     time_header: str | None = None
+    symbol_header: str | None = None
 
     @property
     def columns(self) -> dict[str, str]:
@@ -59,52 +62,64 @@ DAILY_FILES = FileFormat(
     "daily", "trade_date", "date", _PRICES | {"adj_close": Field(("adj close", "adj_close"))} | _VOLUME
 )
 INTRADAY_FILES = FileFormat("intraday", "bar_time", "timestamp_ntz", _PRICES | _VOLUME, time_header="time")
+BULK_FILES = {
+    "daily": replace(DAILY_FILES, time_header="date", symbol_header="symbol"),
+    "intraday": replace(INTRADAY_FILES, symbol_header="symbol"),
+}
 REVENUE_FILES = FileFormat("revenue", "period_date", "date", {"revenue": Field(("sales",), required=True)})
 
 
-def parse_lines(files: DataFrame, form: FileFormat) -> DataFrame:
+def parse_lines(lines: Lines, form: FileFormat, percent_encoded: bool = False) -> DataFrame:
     """The typed columns of every non-empty line; a rejected one also has its text ``line`` and a ``reason``.
 
-    Line 1, the header, is kept without a reason so that every file leaves a trace.
+    The splits name each file's ``file_id`` and, unless its lines do, its ``symbol``. Symbols in lines may be
+    ``percent_encoded``, and a line without a readable one is rejected as 'bad_symbol'. Line 1, the header, is kept
+    without a reason so that every file leaves a trace.
     """
-    first_named = 0 if form.time_header else 1
-
-    def position(headers: tuple[str, ...]) -> str:
-        known = f"place >= {first_named} AND " + matches("name", f"(?i) *({'|'.join(headers)}) *")
-        return f"int(array_position(transform(header, (name, place) -> {known}), true)) - 1"
-
-    names = [form.time, *form.fields]
-    split = files.selectExpr("file_id", "symbol", r"split(coalesce(body, ''), '\r?\n') AS lines")
-    headed = split.selectExpr("*", f"split(regexp_replace(lines[0], r'{_BYTE_ORDER_MARK}', ''), ',') AS header")
-    mapped = headed.selectExpr(
-        "* EXCEPT (header)",
-        "size(header) AS width",
-        f"{position((form.time_header,)) if form.time_header else 0} AS {form.time}",
-        *(f"{position(field.headers)} AS {name}" for name, field in form.fields.items()),
-    )
-    lines = mapped.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (place, line)").where("place = 0 OR line != ''")
-    # One task reads a file, but the lines of a large one are parsed by many.
-    lines = lines.repartition(compute_partitions(files.sparkSession), "file_id", F.expr(f"place DIV {_LINES_TOGETHER}"))
-    texts = lines.selectExpr("*", "split(line, ',') AS cells").selectExpr(
-        "file_id",
-        "symbol",
-        "place + 1L AS line_no",
-        "line",
-        "size(cells) = width AS fits",
-        *(f"trim(get(cells, {name})) AS {name}" for name in names),
-    )
+    texts = _cells(lines, form)
+    time = parse_date(form.time) if form.time_kind == "date" else parse_time(form.time, bool(form.symbol_header))
     typed = texts.selectExpr(
-        f"* EXCEPT ({', '.join(names)})",
-        f"{(parse_date if form.time_kind == 'date' else parse_time)(form.time)} AS {form.time}",
+        *("file_id", "line_no", "line", "fits"),
+        f"{'try_url_decode(symbol)' if percent_encoded else 'symbol'} AS symbol",
+        f"{time} AS {form.time}",
         *(f"{_number(name, field)} AS {name}" for name, field in form.fields.items()),
         *(f"{_needs_value(name, field)} AS {name}_expected" for name, field in form.fields.items()),
     )
     faults = ("NOT fits", f"{form.time} IS NULL", " OR ".join(f"{n} IS NULL AND {n}_expected" for n in form.fields))
     cases = " ".join(f"WHEN {fault} THEN '{reason}'" for fault, reason in zip(faults, REASONS))
-    reason = f"CASE WHEN line_no = 1 THEN NULL {cases} END"
+    reason = f"CASE WHEN line_no = 1 THEN NULL {cases} WHEN symbol IS NULL THEN 'bad_symbol' END"
     return typed.selectExpr(*form.columns, f"{reason} AS reason", f"if({reason} IS NULL, NULL, line) AS line")
 
 
+def _cells(lines: Lines, form: FileFormat) -> DataFrame:
+    """The text of each declared column, and whether a line ``fits`` its header. Headers are read once per split."""
+    first_named = 0 if form.time_header else 1
+
+    def position(*headers: str) -> str:
+        known = f"place >= {first_named} AND " + matches(text("name"), f"(?i)({'|'.join(headers)})")
+        return f"int(array_position(transform(header, (name, place) -> {known}), true)) - 1"
+
+    def split(line: str) -> str:
+        plain = f"split({line}, ',')"
+        return f"""if(contains({line}, '"'), split({line}, r'{_BARE_COMMA}'), {plain})""" if form.symbol_header else plain
+
+    def text(cell: str) -> str:
+        return _unquoted(f"trim({cell})") if form.symbol_header else f"trim({cell})"
+
+    places = {form.time: position(form.time_header) if form.time_header else "0"}
+    places |= {name: position(*field.headers) for name, field in form.fields.items()}
+    places |= {"symbol": position(form.symbol_header)} if form.symbol_header else {}
+    mapped = with_columns(with_columns(lines.splits, header=split("header")), width="size(header)", **places)
+    numbered = lines.with_splits(mapped.drop("header")).numbered().where("line_no = 1 OR line != ''")
+    cells = {name: text(f"get(cells, {name})") for name in places}
+    return with_columns(with_columns(numbered, cells=split("line")), fits="size(cells) = width", **cells)
+
+
+def _unquoted(cell: str) -> str:
+    inside = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return f"""if({cell} LIKE '"%"', {inside}, {cell})"""
+
+
 def accepted_rows(lines: DataFrame) -> DataFrame:
     """The typed rows of the lines that passed."""
     return lines.where("line_no > 1 AND reason IS NULL").drop("reason", "line")

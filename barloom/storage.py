@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -44,6 +45,10 @@ class Location:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._hadoop_path).toString()
 
+    def as_pattern(self) -> str:
+        """The path for Spark's readers, which would otherwise take some characters for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+
     def exists(self) -> bool:
         """Whether anything lies here."""
         return self._fs.exists(self._hadoop_path)
