@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.performance import cagr_pct, sharpe
 from barloom.functions.values import number
 from barloom.operators import backtest, bootstrap, rules
 from barloom.operators.features import MOMENTUM_FEATURES, momentum_table, with_forward_return
+from barloom.operators.frames import aggregate
 from barloom.operators.series import Series
 from barloom.operators.splits import split_in_time
 from barloom.operators.trend import with_detrended_return
@@ -81,6 +83,20 @@ def strategy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each daily strategy as one equally weighted portfolio of the symbols that it trades, beside holding them.
+
+    Writes the daily ``curves``, and each strategy's growth rate and Sharpe ratio as ``performance``.
+    """
+    with job(spark, output_dir) as outputs:
+        days = with_forward_return(daily_closes(spark, data_dir), "close_px").frame("fwd_ret")
+        trades = days.join(signals(spark, data_dir, DAILY_SIGNALS), ["symbol", "trade_date"])
+        curves = outputs.write("curves", backtest.portfolio_curves(trades, ["strategy"]))
+        figures = {"sharpe": sharpe("portfolio_ret"), "cagr_pct": cagr_pct("portfolio_ret")}
+        performance = outputs.write("performance", aggregate(curves, ["strategy"], n_days="count(*)", **figures))
+        return curves.join(performance.drop("n_days"), "strategy")
+
+
 def calendar_performance(spark: SparkSession, data_dir: str, segment: str = "all") -> DataFrame:
     """Each daily strategy's growth rate and Sharpe ratio on a 365-day year, per symbol.
 

@@ -63,13 +63,18 @@ def test_only_the_needed_columns_are_read(spark, made_up, capsys):
     [
         "best_leaf_rule",
         "best_rule_holdout",
+        "cross_val_scores",
         "csv_folder_sync",
+        "custom_fold_validation",
         "daily_files_backtest",
         "data_snooping_test",
         "direction_tree",
+        "intraday_kernel_comparison",
         "intraday_trade_ledger",
         "point_in_time_backtest",
         "pooled_return_regression",
+        "portfolio_backtest",
+        "scaler_model_chains",
         "stream_model_scoring",
         "svc_poly",
         "svc_rbf",
