@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 RELATIVE_GAP = 1e-7
@@ -12,6 +14,8 @@ _RIDGE = 1e-13
 _NEAR_ROWS_PER_WEIGHT = 4
 # A change of model moves a row in proportion to its features' length, and by this much through the intercept.
 _INTERCEPT_REACH = 1e-5
+_ROUGH_STEPS = 80
+_ROUGH_LENGTHS = np.exp2(np.arange(-7, 2, dtype=np.float32))
 
 
 def solve(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -21,16 +25,15 @@ def solve(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndar
     ``surplus``. Its dual ``price`` and the ``spare`` rest of its cost are driven to where price * surplus and
     spare * slack, which add up to the duality gap, vanish. A fit that does not close the gap raises.
     """
-    units = np.sqrt(np.maximum(costs @ features**2 / costs.sum(), 1e-24))
-    rows = np.vstack([signs, features.T * signs / units[:, None]], dtype=float).copy()
-    penalty, shares = np.concatenate([[0], units**-2]), costs / (2 * costs.sum())
+    rows, units, penalty = _standard_form(features, signs, costs)
+    shares = costs / (2 * costs.sum())
     model, weighted = np.zeros(len(penalty)), np.empty_like(rows)
     state = np.array([costs / 2, costs / 2, np.ones(len(signs)), np.full(len(signs), 2.0)])
     price, spare, surplus, slack = state
     for _ in range(_MAX_STEPS):
         gap = np.vdot(state[:2], state[2:])
         if gap <= RELATIVE_GAP * (costs @ slack + penalty @ model**2 / 2 + RELATIVE_GAP * min(costs.min(), 1)):
-            return model / np.concatenate([[1], units])
+            return model / units
         give = state[2:] / state[:2]
         stiffness = 1 / (give[0] + give[1])
         np.multiply(rows, np.sqrt(stiffness), out=weighted)
@@ -67,7 +70,7 @@ def solve_from(guess: np.ndarray, features: np.ndarray, signs: np.ndarray, costs
     reach = np.sqrt(np.vecdot(features, features)) + _INTERCEPT_REACH
     nearest_first, is_near = np.argsort(abs(excess) / reach), np.zeros(len(signs), bool)
     in_cell = 2 * (excess < 0) + (signs > 0) == np.arange(4)[:, None]
-    size = _NEAR_ROWS_PER_WEIGHT * len(guess) + len(signs) // 50
+    size = _near_rows(features)
     while 3 * size < len(signs):
         is_near[nearest_first[:size]] = True
         cells = (in_cell & ~is_near) * costs
@@ -84,3 +87,83 @@ def solve_from(guess: np.ndarray, features: np.ndarray, signs: np.ndarray, costs
         is_near |= crossed
         size = 2 * is_near.sum()
     return solve(features, signs, costs)
+
+
+def solve_for_costs(
+    features: np.ndarray, signs: np.ndarray, importance: np.ndarray, costs: Iterable[float]
+) -> Iterator[np.ndarray]:
+    """The minimum for each cost times each row's importance. Similar costs are solved fastest one after another."""
+    if 3 * _near_rows(features) >= len(signs):
+        yield from (solve(features, signs, cost * importance) for cost in costs)
+        return
+    rough, model = _RoughFit(features, signs, importance), np.zeros(features.shape[1] + 1)
+    for cost in costs:
+        yield (model := solve_from(rough.guess(model, cost), features, signs, cost * importance))
+
+
+class _RoughFit:
+    """The rounded Newton steps of ``margins`` in single precision. They decide how long a fit takes, not its result.
+
+    A row's radius follows the length of its features, and rows with little curvature stand in for each other.
+    """
+
+    def __init__(self, features: np.ndarray, signs: np.ndarray, importance: np.ndarray):
+        columns, self._units, self._penalty = _standard_form(features, signs, importance)
+        self._rows, self._weights = columns.T.astype(np.float32, order="C"), importance.astype(np.float32)
+        squares = np.vecdot(features, features)
+        self._reach = (np.sqrt(squares / (squares.mean() or 1)) + 1e-3).astype(np.float32)
+        self._leverage = np.vecdot(self._rows, self._rows)
+        self._draws = np.random.default_rng(0).random(len(signs), np.float32)
+        self._few = _near_rows(features) // 5
+
+    def guess(self, start: np.ndarray, cost: float) -> np.ndarray:
+        """A model near the minimum that leaves only a few rows' sides in doubt."""
+        rows, weights, penalty, model = self._rows, self._weights, self._penalty / cost, start * self._units
+        radius = curvature_radius = 0.25 if model.any() else 2.0
+        shortfall = 1 - rows @ model.astype(np.float32)
+        for _ in range(_ROUGH_STEPS):
+            radii = radius * self._reach
+            pull = rounded_slope(shortfall, radii)
+            gradient = penalty * model - (weights * pull) @ rows
+            move = -np.linalg.solve(self._curvature(shortfall, curvature_radius) + np.diag(penalty), gradient)
+            gain, expected_gain = rows @ move.astype(np.float32), -gradient @ move
+            loss_slopes = rounded_slope(shortfall - _ROUGH_LENGTHS[:, None] * gain, radii) @ (weights * gain)
+            slopes = (penalty * move) @ model + _ROUGH_LENGTHS * (penalty @ move**2) - loss_slopes
+            length = float(np.interp(0, np.append(-expected_gain, slopes), np.append(0, _ROUGH_LENGTHS)))
+            is_close = expected_gain < weights @ (np.maximum(shortfall, 0) - pull * shortfall)
+            model, shortfall, curvature_radius = model + length * move, shortfall - length * gain, radius
+            if is_close and (radius < 1e-4 or (abs(shortfall) < radii).sum() < self._few):
+                break
+            radius /= 4 if is_close else 1
+        return model / self._units if np.isfinite(model).all() else start
+
+    def _curvature(self, shortfall: np.ndarray, radius: float) -> np.ndarray:
+        own = self._weights * rounded_curvature(shortfall, radius * self._reach)
+        chances = np.minimum(2 * own * self._leverage / ((own * self._leverage).mean() + 1e-30), 1)
+        drawn = np.flatnonzero(self._draws < chances)
+        weighted = self._rows[drawn] * np.sqrt(own[drawn] / chances[drawn])[:, None]
+        system = (weighted.T @ weighted).astype(float)
+        return system + np.diag(1e-5 * system.diagonal() + _RIDGE)
+
+
+def rounded_slope(shortfall: np.ndarray, radius: np.ndarray | float) -> np.ndarray:
+    """The slope, from 0 to 1, of the hinge max(t, 0) rounded to (t + sqrt(t² + radius²)) / 2."""
+    return (1 + shortfall / np.sqrt(shortfall * shortfall + radius**2)) / 2
+
+
+def rounded_curvature(shortfall: np.ndarray, radius: np.ndarray | float) -> np.ndarray:
+    """The second derivative of that rounded hinge."""
+    squares = shortfall * shortfall + radius**2
+    return radius**2 / 2 / squares / np.sqrt(squares)
+
+
+def _standard_form(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The intercept and each feature as a row of signed values of size 1, their units, and their penalties."""
+    units = np.append(1, np.sqrt(np.maximum(costs @ features**2 / costs.sum(), 1e-24)))
+    rows = np.empty((len(units), len(signs)))
+    rows[0], rows[1:] = signs, features.T * signs / units[1:, None]
+    return rows, units, np.append(0, units[1:] ** -2)
+
+
+def _near_rows(features: np.ndarray) -> int:
+    return _NEAR_ROWS_PER_WEIGHT * (features.shape[1] + 1) + len(features) // 50

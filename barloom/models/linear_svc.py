@@ -20,9 +20,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.functions.values import array, number
+from barloom.models import margins
+from barloom.models.feature_maps import Monomials
 from barloom.models.hinge import solve
 from barloom.models.linear import prediction
 from barloom.operators.frames import aggregate, variants, with_columns
+from barloom.operators.passes import PointBlocks
 
 TOLERANCE = 5e-4
 MAX_FEATURES = 12
@@ -63,8 +66,11 @@ def fit(
 ) -> dict[int, np.ndarray]:
     """A model per numbered set of terms in ``features``, for a ``label`` of 1 or -1; none without rows.
 
-    Each objective is within ``TOLERANCE`` of its minimum. The rows are read once per pass.
+    Each objective is within ``TOLERANCE`` of its minimum. The rows are read once per pass. More than ``MAX_FEATURES``
+    fit no grid, and are solved by the Newton steps of ``margins``.
     """
+    if len(features) > MAX_FEATURES:
+        return _fit_wide(training, problems, cost)
     cell = _grid_cell(training, features)
     if cell is None:
         return {}
@@ -116,10 +122,24 @@ def evaluate(
     return rows.selectExpr(variants(key, by_model)).where("n_train > 0")
 
 
+def _fit_wide(training: DataFrame, problems: Mapping[int, Terms], cost: float) -> dict[int, np.ndarray]:
+    n_rows, low, high = training.selectExpr("count(*)", "min(label)", "max(label)").first()
+
+    def solved(terms: Terms) -> np.ndarray:
+        stretch = np.sqrt(terms.slack)
+        if low == high:
+            return np.append(low, 0 * stretch)
+        point = array(f"zeroifnull({term}) * {number(factor)}" for term, factor in zip(terms.expressions, stretch))
+        points = training.selectExpr(f"{point} AS _point", "int(label > 0) AS _class", "xxhash64(*) AS _draw")
+        problem = margins.Problem(Monomials.along(np.eye(len(stretch)), 1), 0, 1, cost)
+        (found,) = margins.fit(PointBlocks.pack(points, n_rows, len(stretch)), [problem])
+        return np.append(found.intercept, found.weights * stretch)
+
+    return {name: solved(terms) for name, terms in problems.items() if n_rows}
+
+
 def _grid_cell(training: DataFrame, features: Sequence[str]) -> str | None:
     """An expression that numbers a row's cell in a grid that is finest where rows are dense."""
-    if len(features) > MAX_FEATURES:
-        raise ValueError(f"at most {MAX_FEATURES} features fit a grid; use KernelSvc with a linear kernel")
     spreads = training.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in features)).first()
     if spreads[0][0] is None:
         return None

@@ -17,6 +17,7 @@ from operator import attrgetter
 import numpy as np
 
 from barloom.models.feature_maps import FeatureMap
+from barloom.models.hinge import rounded_curvature, rounded_slope
 from barloom.operators.passes import PointBlocks
 
 TOLERANCE = 1e-5
@@ -54,7 +55,7 @@ class Solution:
 
 
 def fit(points: PointBlocks, problems: Sequence[Problem], tolerance: float = TOLERANCE) -> list[Solution]:
-    """Solve each problem until rounding the hinge and a further step together account for ``tolerance`` of its objective.
+    """Solve each problem until the rounding's error and a further step's gain are ``tolerance`` of its objective.
 
     List the problems that share a feature map side by side. A fit that does not get there raises.
     """
@@ -83,8 +84,10 @@ def _one_pass(points: PointBlocks, fits: list[_Fit], measure: Callable, inputs:
                 sums += measure(own, mapped, signs)
         return sums
 
-    totals = points.sum(of_block) if fits else []
-    return list(zip(fits, batched(totals, len(totals) // len(fits)))) if fits else []
+    if not fits:
+        return []
+    totals = points.sum(of_block)
+    return list(zip(fits, batched(totals, len(totals) // len(fits))))
 
 
 class _Fit:
@@ -107,9 +110,9 @@ class _Fit:
         own = np.flatnonzero(signs)
         rows = np.vstack([np.ones(len(own)), features.T.take(own, axis=1)])
         shortfall = 1 - signs[own] * (self.model @ rows)
-        pull, hinge = _pull(shortfall, self.radius), np.maximum(shortfall, 0).sum()
+        pull, hinge = rounded_slope(shortfall, self.radius), np.maximum(shortfall, 0).sum()
         gradient = -rows @ (signs[own] * pull)
-        rows *= self.curvature_radius / np.sqrt(2 * np.hypot(shortfall, self.curvature_radius) ** 3)
+        rows *= np.sqrt(rounded_curvature(shortfall, self.curvature_radius))
         coupled = rows if len(self.coupled) == len(rows) else rows[self.coupled]
         return [np.array([hinge, hinge - pull @ shortfall]), gradient, np.vecdot(rows, rows), coupled @ coupled.T]
 
@@ -133,7 +136,7 @@ class _Fit:
         line = np.column_stack([self.model, self.direction])
         scores = line[0] + terms @ self.problem.feature_map.term_weights(line[1:])
         margin, gain = (signs[:, None] * scores)[signs != 0].T
-        return [-_pull(1 - margin - _STEP_LENGTHS[:, None] * gain, self.radius) @ gain]
+        return [-rounded_slope(1 - margin - _STEP_LENGTHS[:, None] * gain, self.radius) @ gain]
 
     def advance(self, loss_slopes: np.ndarray, tolerance: float) -> None:
         along = self.penalty * self.direction
@@ -148,8 +151,3 @@ class _Fit:
     def solution(self) -> Solution:
         weights = self.problem.feature_map.term_weights(self.model[1:])
         return Solution(float(self.model[0]), weights, float(self.objective))
-
-
-def _pull(shortfall: np.ndarray, radius: float) -> np.ndarray:
-    """The slope of the rounded hinge, from 0 to 1."""
-    return (1 + shortfall / np.sqrt(shortfall**2 + radius**2)) / 2

@@ -39,7 +39,7 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def fit_rows(spark: SparkSession) -> int:
-    """The most labelled rows that one kernel classifier is fitted on; more are sampled at random."""
+    """The most labelled rows that a fold's or a key's kernel classifier is fitted on; more are sampled at random."""
     return int(spark.conf.get(FIT_ROWS, str(DEFAULT_FIT_ROWS)))
 
 

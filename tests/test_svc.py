@@ -12,10 +12,12 @@ from barloom.models import hinge as solver
 from barloom.models import kernel_svc, linear_svc, search
 from barloom.models.kernel_svc import Examples, KernelSvc
 from barloom.models.kernels import Approximation, Setting
+from barloom.operators.passes import PointBlocks
 from barloom.plans import daily_svc, features_sql, validation_sql
 from barloom.session import FIT_ROWS, setting
 from tests import brute_force, made_up_market
 from tests.compare import assert_same_rows, run_sql, to_pandas
+from tests.faults import counting_calls
 
 KEY = ["symbol", "trade_date"]
 DAYS = features_sql.DAILY_DIRECTION_TABLE
@@ -96,6 +98,35 @@ def test_linear_fit_without_overlap(spark, labels):
     assert (np.sign(model[0] + POINTS @ model[1:]) == labels).mean() > 0.99
 
 
+def test_a_linear_fit_takes_more_features_than_a_grid_can(spark):
+    random, names = np.random.default_rng(3), [f"x{place}" for place in range(30)]
+    x = random.normal(size=(1500, 30))
+    signs = np.where(x[:, :9].sum(axis=1) + 2 * random.normal(size=1500) > 1, 1, -1)
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=names).assign(label=signs))
+    model = linear_svc.fit(rows, names, {1: linear_svc.polynomial_terms(names)})[1]
+    assert model == pytest.approx(solver.solve(x, signs, np.ones(1500)), abs=0.005)
+
+
+def test_a_pooled_model_learns_from_every_row_in_many_tasks(spark, task_rows):
+    task_rows(100)
+    noisy_ring = SHAPES["ring"] * np.where(np.arange(900) % 9, 1, -1)
+    examples, chosen = examples_of(spark, noisy_ring), Setting("rbf", 1.0, 0.5)
+    with setting(spark, FIT_ROWS, 10), counting_calls(PointBlocks, "sum") as passes:
+        scored = KernelSvc(examples, {0: chosen}, approximation=Approximation(700, 700)).predict(examples.rows)
+    rows = to_pandas(examples.rows).rename(columns=dict(zip("ab", SPREADS)))
+    found = to_pandas(scored.selectExpr("id", "scores[0] AS score")).sort_values("id").score.to_numpy()
+    assert abs(found - exact_scores(rows, chosen).score).max() < 0.02
+    assert {points.n_tasks for points, _ in passes} == {8}
+
+
+def test_a_symbol_with_more_days_than_landmarks_stays_near_its_exact_model(spark, tmp_path):
+    market = noisy_days(tmp_path, spread=4)
+    scored = to_pandas(daily_svc.svc_per_symbol(spark, market)).merge(to_pandas(run_sql(market, DAYS)))
+    assert scored.is_train.sum() > daily_svc._PER_SYMBOL.landmarks
+    exact = exact_scores(scored, daily_svc.DEFAULT_SETTING)
+    assert hinge(scored).mean() == pytest.approx(hinge(exact).mean(), abs=0.002)
+
+
 def test_radial_kernel(result, days):
     rows, exact = result(daily_svc.svc_rbf).merge(days), exact_scores(days, daily_svc.DEFAULT_SETTING)
     assert len(rows) == len(days)
@@ -139,8 +170,9 @@ def test_gamma_can_follow_the_variance_of_each_symbol(spark, market, days):
         ("bands", Setting("rbf", 10.0, 0.1)),
     ],
 )
-def test_a_bounded_sample_learns_planted_shapes(spark, few_fit_rows, shape, setting):
-    examples = examples_of(spark, SHAPES[shape])
+@pytest.mark.parametrize("keys", [[], ["group"]], ids=["all rows", "bounded sample"])
+def test_planted_shapes_are_learned(spark, few_fit_rows, shape, setting, keys):
+    examples = replace(examples_of(spark, SHAPES[shape], group=0), keys=keys, group_size="700")
     classifier = KernelSvc(examples, {0: setting}, "standard")
     rows = to_pandas(classifier.predict(examples.rows.where("NOT is_train"), "label"))
     exact = brute_force.svc_predictions(POINTS[:700], SHAPES[shape][:700], POINTS[700:], setting)
@@ -201,20 +233,34 @@ def test_a_warm_start_reaches_the_same_minimum_and_an_unfinished_fit_raises(monk
     model = solver.solve(x, signs, costs)
     for guess in (solver.solve(x, signs, 1.2 * costs), solver.solve(x, signs, 50 * costs), -model):
         assert solver.solve_from(guess, x, signs, costs) == pytest.approx(model, abs=1e-3)
+    for cost, found in zip((1e4, 1, 0.01), solver.solve_for_costs(x, signs, costs, (1e4, 1, 0.01))):
+        assert found == pytest.approx(solver.solve(x, signs, cost * costs), abs=1e-3)
     monkeypatch.setattr(solver, "_MAX_STEPS", 3)
     with pytest.raises(ArithmeticError, match="did not converge"):
         solver.solve(x, signs, costs)
 
 
-def test_the_grid_search_scores_the_candidates_that_it_names(spark, tmp_path):
+def noisy_days(folder, spread=1):
     """6,400 made-up noisy days, on which the objective is nearly flat and an early stop would show."""
     random, bars, close = np.random.default_rng(5), [], 10_000.0
     for n in range(6400):
-        body, reach = random.normal(), abs(random.normal())
+        body, reach = spread * random.normal(), spread * abs(random.normal())
         day = {"bar_id": n, "symbol": "A", "trade_date": date(2000, 1, 1) + timedelta(n), "received_at": datetime.max}
         bars.append(day | {"open_px": close + body, "close_px": close, "low_px": close - 2, "high_px": close + reach})
         close += 1 if random.random() < 0.51 + 0.08 * np.sin(2 * body) else -1
-    market = made_up_market.write(tmp_path, daily_bars=bars)
+    return made_up_market.write(folder, daily_bars=bars)
+
+
+def test_fit_tasks_grow_with_the_candidates(spark):
+    fold = np.arange(900) % 3
+    examples = replace(examples_of(spark, SHAPES["ring"], test_fold=fold, train_folds=7 - 2**fold), n_folds=3)
+    prepared = kernel_svc.prepare(examples, "none")
+    grids = (dict(enumerate(search.grid(["rbf"], [1, 2, 3], range(1, 1 + n_kernels)))) for n_kernels in (2, 40))
+    assert [KernelSvc(examples, own, prepared=prepared).models.rdd.getNumPartitions() for own in grids] == [6, 120]
+
+
+def test_the_grid_search_scores_the_candidates_that_it_names(spark, tmp_path):
+    market = noisy_days(tmp_path)
     scores = to_pandas(daily_svc.svc_grid_search(spark, market)).set_index("candidate_no").test_scores
     folds, days = (to_pandas(run_sql(market, text)) for text in (validation_sql.FOLDS_STRATIFIED, DAYS))
     rows = folds[[*KEY, "fold_no"]].merge(days).assign(is_train=lambda own: own.fold_no != 2)
@@ -224,13 +270,14 @@ def test_the_grid_search_scores_the_candidates_that_it_names(spark, tmp_path):
         assert scores[candidate][2] == pytest.approx(accuracy(exact[~exact.is_train]), abs=tolerance)
 
 
-def test_noisy_classes_beyond_the_bound_on_rows_stay_near_the_exact_model(spark):
+@pytest.mark.parametrize("keys", [[], ["group"]], ids=["all rows", "bounded sample"])
+def test_noisy_classes_beyond_the_bound_on_rows_stay_near_the_exact_model(spark, keys):
     random, chosen = np.random.default_rng(6), Setting("rbf", 10.0, 0.05)
     x = random.normal(size=(5500, 6))
     labels = np.digitize(x[:, 0] + x[:, 1] * x[:, 2] + 1.5 * random.normal(size=5500), [-0.8, 0.8]) - 1
     rows = pd.DataFrame(x, columns=list("abcdef")).assign(id=range(5500), label=labels)
-    rows = spark.createDataFrame(rows.assign(is_train=rows.id < 3000))
-    examples = Examples(rows, ["id"], list("abcdef"), (-1, 0, 1), 3000)
+    rows = spark.createDataFrame(rows.assign(is_train=rows.id < 3000, group=0))
+    examples = Examples(rows, ["id"], list("abcdef"), (-1, 0, 1), 3000, keys, "3000")
     with setting(spark, FIT_ROWS, 2000):
         found = to_pandas(KernelSvc(examples, {0: chosen}).predict(examples.rows.where("NOT is_train"), "label"))
     exact = brute_force.svc_predictions(x[:3000], labels[:3000], x[3000:], chosen)
