@@ -12,7 +12,7 @@ from barloom.functions.values import finite_or_null
 from barloom.operators.features import DAILY_INDICATORS, indicator_table
 from barloom.operators.frames import aggregate, with_columns
 from barloom.sources.feeds import by_day
-from barloom.sources.stored import VersionedTable
+from barloom.sources.stored import ReplacedGroups, VersionedRows
 from barloom.sources.tables import DAILY_BARS
 from barloom.storage import Location, materialize
 
@@ -40,14 +40,13 @@ class BarStore:
 
     def __init__(self, folder: Location, partition: str = "year(trade_date)"):
         self.partition = partition
-        self.table = VersionedTable(folder / "bars", DAILY_BARS.columns, partition, DAILY_BARS.key)
+        self.table = VersionedRows(folder / "bars", DAILY_BARS.columns, partition, DAILY_BARS.key, DAILY_BARS.serial)
 
     def upsert(self, load: Load) -> None:
         """Check a load against the schema and merge it, unless that is done already."""
         if not self.table.has_applied(load.name):
             prices = {name: finite_or_null(name) for name in (*PRICES, "adj_close")}
-            rows = with_columns(DAILY_BARS.conform(load.rows), **prices)
-            self.table.merge(load.name, rows, "bar_id", load.partitions)
+            self.table.append(load.name, with_columns(DAILY_BARS.conform(load.rows), **prices))
 
 
 class IndicatorStore:
@@ -61,7 +60,7 @@ class IndicatorStore:
         self.partition = f"pmod(xxhash64(symbol), {buckets})"
         self.bars = BarStore(folder, self.partition)
         columns = _INDICATOR_COLUMNS | {"added_by": "int"}
-        self.indicators = VersionedTable(folder / "indicators", columns, self.partition, ["symbol"])
+        self.indicators = ReplacedGroups(folder / "indicators", columns, self.partition, ["symbol"])
 
     def refresh(self, load: Load) -> None:
         """Merge a load and insert, update and delete indicator rows; new ones are ``added_by`` its number."""
@@ -73,7 +72,7 @@ class IndicatorStore:
         origins = stored.join(touched, "symbol", "left_semi").selectExpr(*DAILY_BARS.key, "added_by")
         fresh = indicator_table(by_day(bars)).frame().join(origins, list(DAILY_BARS.key), "left")
         fresh = with_columns(fresh, added_by=f"coalesce(added_by, {load.number})")
-        self.indicators.replace(load.name, touched, fresh, load.partitions)
+        self.indicators.replace(load.name, touched, fresh)
 
 
 def split_into_loads(sent: DataFrame, number: str, partition: str) -> Iterator[Load]:
@@ -88,6 +87,6 @@ def split_into_loads(sent: DataFrame, number: str, partition: str) -> Iterator[L
         partitions=f"collect_set({partition})",
     )
     for load in sorted(described.collect()):
-        name = f"{load.number}: {load.n_rows} rows, {load.digest}"
+        name = f"{load.number}-{load.n_rows}-rows-{load.digest}"
         rows = sent.where(f"received_at BETWEEN TIMESTAMP_NTZ '{load.first}' AND TIMESTAMP_NTZ '{load.last}'")
         yield Load(load.number, name, rows, load.partitions)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from barloom.session import concurrently
 from barloom.sources.landing import delivered_lines, scan_files
-from barloom.sources.stored import BatchLog, VersionedTable
+from barloom.sources.stored import BatchLog, VersionedRows
 from barloom.sources.vendor_csv import REASONS, FileFormat, accepted_rows, file_ledger, parse_lines, rejected_lines
 from barloom.storage import Location, materialize, scratch_scope
 
@@ -30,7 +30,8 @@ class FileLoader:
         self.ledger = BatchLog(folder / "ledger", _LEDGER)
         self.quarantine = BatchLog(folder / "quarantine", _QUARANTINE)
         partition = f"year({form.time})" if form.time_kind == "date" else f"unix_date(date({form.time})) DIV 7"
-        self.rows = VersionedTable(folder / "rows", form.columns, partition, ["symbol", form.time])
+        key = ["symbol", form.time]
+        self.rows = VersionedRows(folder / "rows", form.columns, partition, key, "struct(file_id, line_no)")
 
     def load_folder(self, landing: Location) -> DataFrame:
         """Merge in the files that the ledger lacks, opening no others, and return the table.
@@ -41,8 +42,7 @@ class FileLoader:
         with scratch_scope():
             scans = scan_files(landing, self.ledger.read(before=finished) if finished else None)
             for batch_no, scanned in enumerate(scans, finished):
-                merge = partial(self.rows.merge, f"batch {batch_no}", version="struct(file_id, line_no)")
-                self.load_batch(scanned, batch_no, merge)
+                self.load_batch(scanned, batch_no, partial(self.rows.append, f"batch-{batch_no}"))
         return self.rows.read()
 
     def load_batch(self, scanned: DataFrame, batch_no: int, store: Callable[[DataFrame], None]) -> None:

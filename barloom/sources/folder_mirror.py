@@ -10,7 +10,7 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from barloom.functions.bars import IS_TRADED, PRICES
 from barloom.operators.frames import latest_versions, small_table, union, with_columns
 from barloom.session import compute_partitions, concurrently
 from barloom.sources.landing import DRAFT_SUFFIX
-from barloom.sources.stored import VersionedTable
+from barloom.sources.stored import ReplacedGroups
 from barloom.sources.text_lines import Lines, scan_listed
 from barloom.sources.vendor_csv import DAILY_FILES, INTRADAY_FILES, REVENUE_FILES, FileFormat, parse_lines
 from barloom.storage import Location, arrow_uri, materialize, scratch_scope
@@ -56,7 +56,7 @@ class FolderMirror:
     def __init__(self, folder: Location, buckets: int = NAME_BUCKETS):
         self._spark = folder.spark
         self.rows, self.quarantine, self.ledger = (
-            VersionedTable(folder / name, columns, f"pmod(xxhash64(file_name), {buckets})", ["file_name"])
+            ReplacedGroups(folder / name, columns, f"pmod(xxhash64(file_name), {buckets})", ["file_name"])
             for name, columns in (("rows", _ROWS), ("quarantine", _QUARANTINE), ("ledger", _LEDGER))
         )
 
@@ -69,7 +69,7 @@ class FolderMirror:
             seen = self.ledger.read().selectExpr("file_name", "size AS old_size", "modified_ns AS old_ns")
             is_same = "size <=> old_size AND modified_ns <=> old_ns"
             changed = materialize(_listing(files).join(seen, "file_name", "full").where(f"NOT ({is_same})"))
-            if not (partitions := self.ledger.partitions_of(changed)):
+            if changed.isEmpty():
                 return
             present = changed.where("path IS NOT NULL")
             texts = Lines.of(scan_listed(present))
@@ -81,9 +81,9 @@ class FolderMirror:
                 self.rows: rows.where(f"kind != '{INTRADAY_FILES.feed}' OR {IS_TRADED}").selectExpr(*_ROWS),
                 self.quarantine: lines.where("reason IS NOT NULL").selectExpr(*_QUARANTINE),
             }
-            writes = (partial(table.replace, "sync", changed, new, partitions) for table, new in contents.items())
+            writes = (partial(table.replace, "sync", changed, new) for table, new in contents.items())
             concurrently(self._spark, writes)
-            self.ledger.replace("sync", changed, present, partitions)
+            self.ledger.replace("sync", changed, present)
 
 
 def _listing(folder: Location) -> DataFrame:
@@ -100,9 +100,7 @@ def _listing(folder: Location) -> DataFrame:
             for inner in batch.filter(pc.field("is_folder"))["name"].to_pylist():
                 listed = system.get_file_info(FileSelector(f"{root}/{inner}".rstrip("/"), recursive=recursive))
                 for infos in batched(listed, _ENTRIES_PER_BATCH):
-                    named = ((info.path[len(root) + 1 :], info) for info in infos)
-                    rows = ((name, not own.is_file, _original_name(name), own.size, own.mtime_ns) for name, own in named)
-                    yield pa.record_batch(list(map(list, zip(*rows))), batch.schema)
+                    yield pa.RecordBatch.from_pylist([_entry(info, root) for info in infos], batch.schema)
 
     entries = small_table(folder.spark, [("", True)], _ENTRIES).mapInArrow(partial(open_folders, False), _ENTRIES)
     entries = entries.repartition(compute_partitions(folder.spark), "name")
@@ -111,6 +109,12 @@ def _listing(folder: Location) -> DataFrame:
     return files.select("file_name", F.concat(F.lit(f"{qualified}/"), "name").alias("path"), "size", "modified_ns")
 
 
+def _entry(info: FileInfo, root: str) -> dict:
+    name = info.path[len(root) + 1 :]
+    described = {"file_name": _original_name(name), "size": info.size, "modified_ns": info.mtime_ns}
+    return {"name": name, "is_folder": info.type == FileType.Directory} | described
+
+
 def _kind() -> str:
     def has_header(name: str) -> str:
         return rf"header RLIKE r'(?i)(\A|,) *{name} *(,|\z)'"

@@ -1,30 +1,22 @@
-"""Parquet tables that change over time, for clusters without a transactional table format."""
+"""Tables that grow by loads of plain Parquet. What is current is a Spark aggregate over the loads."""
 
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.values import ddl
-from barloom.operators.frames import aggregate, small_table, with_columns
-from barloom.storage import Journal, Location
+from barloom.functions.windows import EARLIER_ROWS, window
+from barloom.operators.frames import aggregate, latest_versions, with_columns
+from barloom.storage import Location
 
-# Loads older than this many are forgotten; merging one of them again is harmless, only slower.
-_REMEMBERED_LOADS = 1000
-
-_FEW_PARTITIONS = 4
-_MAX_LAYERS = 8
-
-_MERGE_COUNTS = {
-    "n_inserted": "count_if(_held IS NULL)",
-    "n_replaced": "count_if(_held IS NOT NULL AND _is_newer)",
-    "n_ignored": "sum(_sent) - count_if(_is_newer)",
-}
-
-type Layers = dict[str, list[str]]
+_DIGITS = 10
+_LOAD_NO = f"bigint(left(load, {_DIGITS}))"
 
 
 class BatchLog:
@@ -56,129 +48,105 @@ class BatchLog:
         return self._folder / f"batch_no={batch_no}"
 
 
-class VersionedTable:
-    """A table in which a change writes only the keys that it alters, all or nothing. One writer at a time.
+class LoadedTable(ABC):
+    """Folders ``load=<number>-<name>/part=<partition>`` of Parquet files. One writer at a time.
 
-    ``partition`` is a whole-number expression of the non-null ``key`` with a modest number of values, such as a
-    year. A change adds a layer of files to the partitions that it touches, and then a version record that lists
-    the layers. A key's rows are those of the last layer that has it, and a partition with many layers is compacted.
-    Files are never altered, so a reader keeps the version it started with.
+    ``partition`` is a whole-number expression of the non-null ``key`` with a modest number of values, such as a year.
+    A load appears by one rename and is never changed, so a reader sees it whole or not at all.
     """
 
     def __init__(self, folder: Location, columns: Mapping[str, str], partition: str, key: Sequence[str]):
-        self._folder, self._columns, self._partition, self._key = folder, columns, partition, list(key)
-        self._versions = Journal(folder / "_versions")
-        self._current = self._versions.latest() or {"partition": partition, "layers": {}, "loads": []}
-        if self._current["partition"] != partition:
-            raise ValueError(f"{folder} is partitioned by {self._current['partition']}, not by {partition}")
+        self._folder, self._columns, self._partition, self._key = folder.make_folder(), columns, partition, list(key)
+
+    @abstractmethod
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of all or some partitions."""
 
     def has_applied(self, load: str) -> bool:
-        """Whether a recent change went by this name."""
-        return load in self._current["loads"]
+        """Whether a load of this name is stored."""
+        return quote(load, safe="") in (name.partition("-")[2] for name in self._loads())
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that some rows or keys belong to."""
         return sorted(rows.selectExpr(f"collect_set({self._partition})").collect()[0][0])
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one load, from which reading then starts. Run it now and then between loads."""
+        self._store("_compacted", self.read())
+
+    def superseded_folders(self) -> list[str]:
+        """The loads before the last compaction, for the owner to remove once no reader uses them."""
+        return [(self._folder / name).path for name in self._loads()[: -len(self._current_loads())]]
+
+    def _loads(self) -> list[str]:
+        return [name for name in self._folder.names() if name.startswith("load=")]
+
+    def _current_loads(self) -> list[str]:
+        loads = self._loads()
+        return loads[max((place for place, name in enumerate(loads) if "-" not in name), default=0) :]
+
+    def _append(self, load: str, rows: DataFrame) -> None:
+        self._store(f"-{quote(load, safe='')}", rows)
+
+    def _store(self, suffix: str, rows: DataFrame) -> None:
+        draft = self._folder / f"_draft-{uuid.uuid4().hex}"
+        with_columns(rows, part=self._partition).hint("rebalance", "part").write.parquet(draft.path, partitionBy="part")
+        number = max((int(name.removeprefix("load=")[:_DIGITS]) for name in self._loads()), default=0) + 1
+        draft.move_to(self._folder / f"load={number:0{_DIGITS}}{suffix}")
+
+    def _scan(self, partitions: Collection[int] | None, **more_columns: str) -> DataFrame:
+        reader = self._folder.spark.read.schema(f"{ddl({**self._columns, **more_columns})}, load string, part bigint")
+        paths = ((self._folder / name).as_pattern() for name in self._current_loads())
+        rows = with_columns(reader.option("basePath", self._folder.path).parquet(*paths), load_no=_LOAD_NO)
+        return rows if partitions is None else rows.where(F.col("part").isin(list(partitions)))
+
+
+class VersionedRows(LoadedTable):
+    """Rows of which the one with the highest ``version`` is current for its key. Equal versions must be copies.
+
+    A load is stored as it comes, without a look at the table, and storing it twice changes no current row.
+    """
+
+    def __init__(self, folder: Location, columns: Mapping[str, str], partition: str, key: Sequence[str], version: str):
+        super().__init__(folder, columns, partition, key)
+        self._version = version
+
+    def append(self, load: str, rows: DataFrame) -> None:
+        """Add new rows and new, old or repeated versions."""
+        self._append(load, rows.selectExpr(*self._columns))
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of all or some partitions."""
-        return self._topmost(self._layers_of(partitions)).where("NOT _is_gone").selectExpr(*self._columns)
-
-    def replace(self, load: str, keys: DataFrame, rows: DataFrame, partitions: Collection[int]) -> None:
-        """Give some distinct keys, which lie in ``partitions``, their ``rows``. A key without rows is deleted."""
-        if partitions:
-            changed = keys.selectExpr(*self._key).join(with_columns(rows, _is_gone="false"), self._key, "left")
-            self._commit(load, self._write(self._arranged(changed.fillna(True, "_is_gone"), partitions)), {})
-
-    def merge(self, load: str, rows: DataFrame, version: str, partitions: Collection[int] | None = None) -> None:
-        """Insert new keys and replace rows by higher versions. Of the stored rows, only key and version are read.
-
-        ``rows`` are read more than once. Pass their ``partitions`` if they are known already.
-        """
-        partitions, key = self.partitions_of(rows) if partitions is None else partitions, self._key
-        if not partitions:
-            return
-        stored = self._scan(self._layers_of(partitions)).join(rows.select(key), key, "left_semi")
-        held = stored.selectExpr(*key, "_layer", f"if(_is_gone, NULL, {version}) AS _held")
-        judged = aggregate(
-            with_columns(rows, _version=version).unionByName(held, allowMissingColumns=True),
-            key,
-            **{name: f"max_by({name}, _version)" for name in self._columns if name not in key},
-            _held="max_by(_held, _layer)",
-            _sent="count(_version)",
+        return latest_versions(self._scan(partitions), self._key, self._version).selectExpr(*self._columns)
+
+    def history(self) -> DataFrame:
+        """Per ``load`` with rows, from the last compaction on: how many it inserted, replaced and had ignored."""
+        load = ["load_no", "load"]
+        offers = aggregate(self._scan(None), [*self._key, *load], offered=f"max({self._version})", sent="count(*)")
+        return aggregate(
+            with_columns(
+                offers,
+                held=f"max(offered) OVER ({window(self._key, ['load_no'])} {EARLIER_ROWS})",
+                load=f"substring(load, {_DIGITS + 2})",
+            ),
+            load,
+            n_inserted="count_if(held IS NULL)",
+            n_replaced="count_if(offered > held)",
+            n_ignored="sum(sent) - count_if(held IS NULL OR offered > held)",
         )
-        judged = with_columns(judged, _is_newer=f"_held IS NULL OR _held < {version}", _is_gone="false")
-        # Counted in the writing stage, where Spark takes each task's figures once even if it is retried.
-        counts = Observation()
-        figures = (F.expr(f"{sql} AS {name}") for name, sql in _MERGE_COUNTS.items())
-        added = self._write(self._arranged(judged, partitions).observe(counts, *figures).where("_is_newer"))
-        self._commit(load, added, counts.get)
-
-    def history(self, versions: int = _REMEMBERED_LOADS) -> DataFrame:
-        """Per recent ``version``: its ``load`` and, for a merge, the rows inserted, replaced and ignored."""
-        records = ((n, self._versions.read(n)) for n in range(1, self._versions.length + 1)[-versions:])
-        rows = ((n, record["loads"][-1], *map(record["counts"].get, _MERGE_COUNTS)) for n, record in records)
-        columns = {"version": "bigint", "load": "string"} | dict.fromkeys(_MERGE_COUNTS, "bigint")
-        return small_table(self._folder.spark, rows, ddl(columns))
-
-    def superseded_folders(self, keep_versions: int = 10) -> list[str]:
-        """Layers that none of the newest versions uses, for the owner's retention job to remove between changes."""
-        newest = range(1, self._versions.length + 1)[-max(keep_versions, 1) :]
-        used = {path for number in newest for path in self._paths(self._versions.read(number)["layers"])}
-        places = (name for name in self._folder.names() if name.startswith("data-"))
-        return sorted({path for place in places for path in self._paths(self._layers_in(place))} - used)
-
-    def _paths(self, layers: Layers) -> list[str]:
-        return [f"{self._folder}/{place}/part={part}" for part, places in layers.items() for place in places]
-
-    def _layers_in(self, place: str) -> Layers:
-        names = (self._folder / place).names()
-        return {name.removeprefix("part="): [place] for name in names if name.startswith("part=")}
-
-    def _layers_of(self, partitions: Collection[int] | None) -> Layers:
-        layers = self._current["layers"]
-        return layers if partitions is None else {part: layers.get(part, []) for part in map(str, partitions)}
-
-    def _scan(self, layers: Layers) -> DataFrame:
-        reader = self._folder.spark.read.schema(f"{ddl(self._columns)}, _layer bigint, _is_gone boolean")
-        return reader.parquet(*self._paths(layers))
-
-    def _topmost(self, layers: Layers) -> DataFrame:
-        """Each key's rows or its deletion mark. Only the keys above the bottom layers are aggregated."""
-        rows, upper = self._scan(layers), {part: places[1:] for part, places in layers.items()}
-        if not any(upper.values()):
-            return rows
-        tops = aggregate(self._scan(upper), self._key, _top="max(_layer)")
-        return rows.join(tops, self._key, "left").where("_top IS NULL OR _layer = _top")
-
-    def _arranged(self, rows: DataFrame, partitions: Collection) -> DataFrame:
-        """Each task writes a file per partition, so rows of many partitions are regrouped first."""
-        rows = with_columns(rows, part=self._partition)
-        return rows.hint("rebalance", "part") if len(partitions) > _FEW_PARTITIONS else rows
-
-    def _write(self, rows: DataFrame) -> Layers:
-        place = f"data-{uuid.uuid4().hex}"
-        rows = rows.selectExpr(*self._columns, f"{self._versions.length + 1}L AS _layer", "_is_gone", "part")
-        rows.write.parquet((self._folder / place).path, partitionBy="part")
-        return self._layers_in(place)
-
-    def _compacted(self, crowded: Layers) -> Layers:
-        """Fold each partition's layers into one, leaving the bottom layer alone while it outweighs the others."""
-        kept = {}
-        for part, places in crowded.items():
-            bottom, *upper = (Location(self._folder.spark, path).size() for path in self._paths({part: places}))
-            kept[part] = places[:1] if bottom > sum(upper) else []
-        rows = self._topmost({part: places[len(kept[part]) :] for part, places in crowded.items()})
-        has_bottom = F.col("part").isin([int(part) for part in kept if kept[part]])
-        folded = self._write(self._arranged(rows, crowded).where(has_bottom | ~F.col("_is_gone")))
-        return {part: kept[part] + folded.get(part, []) for part in crowded}
-
-    def _commit(self, load: str, added: Layers, counts: Mapping[str, int]) -> None:
-        layers = self._current["layers"]
-        layers = layers | {part: layers.get(part, []) + places for part, places in added.items()}
-        if crowded := {part: layers[part] for part in added if len(layers[part]) > _MAX_LAYERS}:
-            layers |= self._compacted(crowded)
-        loads = [*self._current["loads"], load][-_REMEMBERED_LOADS:]
-        record = self._current | {"layers": layers, "loads": loads, "counts": counts}
-        self._versions.append(record)
-        self._current = record
+
+
+class ReplacedGroups(LoadedTable):
+    """Rows that are recomputed key by key. A key's current rows are all those of the last load that names it."""
+
+    def replace(self, load: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Give some distinct keys their ``rows``, which for some may be none."""
+        named = keys.selectExpr(*self._key).join(with_columns(rows, is_empty="false"), self._key, "left")
+        self._append(load, named.selectExpr(*self._columns, "ifnull(is_empty, true) AS is_empty"))
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of all or some partitions."""
+        rows = self._scan(partitions, is_empty="boolean")
+        if len(self._current_loads()) > 1:
+            rows = rows.join(aggregate(rows, self._key, load_no="max(load_no)"), [*self._key, "load_no"], "left_semi")
+        return rows.where("is_empty IS NOT TRUE").selectExpr(*self._columns)

@@ -28,7 +28,7 @@ _SPLIT = ["path", "split"]
 
 
 def scan(reader: DataFrameReader | DataStreamReader, path: str, files: str = "true") -> DataFrame:
-    """Every ``line`` of some files, with their ``path``, ``modified`` time and ``size``, and where its ``split`` starts.
+    """Every ``line`` of some files, with their ``path``, ``modified`` time and ``size``, and its ``split``'s start.
 
     Only a line feed ends a line, and a byte-order mark is dropped. The path is a URI. Files that fail the condition
     ``files`` on it are not opened.
@@ -48,8 +48,8 @@ def scan_listed(files: DataFrame) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, held = [], 0
-            for end, split in enumerate(batch.to_pylist(), 1):
-                texts.append(_lines_starting_in(split["path"], split["split"], min(split["split"] + step, split["size"])))
+            for end, (path, size, start) in enumerate(zip(*batch.to_pydict().values()), 1):
+                texts.append(_lines_starting_in(path, start, min(start + step, size)))
                 held += len(texts[-1] or "")
                 if held >= step or end == len(batch):
                     yield batch[end - len(texts) : end].append_column("text", pa.array(texts, pa.binary()))
@@ -77,7 +77,7 @@ def _lines_starting_in(path: str, start: int, stop: int) -> bytes | None:
 
 @dataclass(frozen=True)
 class Lines:
-    """Scanned lines, and their ``splits``, which have the scan's columns about the file and its first line as ``header``.
+    """Scanned lines, and their ``splits`` with the scan's columns about the file and its first line as ``header``.
 
     What is the same for a whole file is best added to the splits, and leaving splits out leaves out their lines.
     """

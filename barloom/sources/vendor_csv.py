@@ -37,8 +37,8 @@ class Field:
 class FileFormat:
     """The files of one feed. Without a ``time_header`` the time is the first column, whatever its header.
 
-    With a ``symbol_header`` each line names its symbol. Fields of such bulk files may stand in double quotes, though not
-    across lines, and their times may have fractions of a second.
+    With a ``symbol_header`` each line names its symbol. Fields of such bulk files may stand in double quotes, though
+    not across lines, and their times may have fractions of a second.
     """
 
     feed: str
@@ -100,8 +100,8 @@ def _cells(lines: Lines, form: FileFormat) -> DataFrame:
         return f"int(array_position(transform(header, (name, place) -> {known}), true)) - 1"
 
     def split(line: str) -> str:
-        plain = f"split({line}, ',')"
-        return f"""if(contains({line}, '"'), split({line}, r'{_BARE_COMMA}'), {plain})""" if form.symbol_header else plain
+        plain, careful = (f"split({line}, r'{comma}')" for comma in (",", _BARE_COMMA))
+        return f"""if(contains({line}, '"'), {careful}, {plain})""" if form.symbol_header else plain
 
     def text(cell: str) -> str:
         return _unquoted(f"trim({cell})") if form.symbol_header else f"trim({cell})"

@@ -2,6 +2,7 @@
 
 A watermark would drop late corrections, and a state store without one would hold every bar. So the
 newest versions live in tables partitioned by time, and a batch recomputes and writes only the keys it affects.
+Every batch adds a load to each of a job's ``tables``; compact them now and then, between batches.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from barloom.operators.frames import aggregate, union, with_columns
 from barloom.operators.series import Series
 from barloom.session import concurrently
 from barloom.sources.feeds import HAS_SIDE
-from barloom.sources.stored import VersionedTable
+from barloom.sources.stored import LoadedTable, ReplacedGroups, VersionedRows
 from barloom.sources.tables import INTRADAY_BARS, INTRADAY_SIGNALS, Table
 from barloom.storage import Location, materialize
 from barloom.streaming.batches import for_each_stored_batch
@@ -52,15 +53,14 @@ class CurrentRows:
     """The newest version of every key of an intraday feed, good or not."""
 
     def __init__(self, folder: Location, feed: Table, partition_hours: int):
-        self._feed = feed
-        self.table = VersionedTable(folder / feed.name, feed.columns, _period("bar_time", partition_hours), feed.key)
+        period = _period("bar_time", partition_hours)
+        self.table = VersionedRows(folder / feed.name, feed.columns, period, feed.key, feed.serial)
 
     def merge(self, rows: DataFrame, batch_no: int) -> list[int]:
         """Apply a batch once; returns the partitions that it touches."""
-        touched = self.table.partitions_of(rows)
-        if not self.table.has_applied(f"batch {batch_no}"):
-            self.table.merge(f"batch {batch_no}", rows, self._feed.serial, touched)
-        return touched
+        if not self.table.has_applied(f"batch-{batch_no}"):
+            self.table.append(f"batch-{batch_no}", rows)
+        return self.table.partitions_of(rows)
 
 
 class CleanBars:
@@ -69,6 +69,7 @@ class CleanBars:
     def __init__(self, folder: Location, partition_hours: int = PARTITION_HOURS):
         self._folder = folder
         self._current = CurrentRows(folder, INTRADAY_BARS, partition_hours)
+        self.tables: list[LoadedTable] = [self._current.table]
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         """Follow a stream of intraday bars."""
@@ -91,7 +92,8 @@ class HalfHourBars:
         self._folder = folder
         self._bars = CleanBars(folder, partition_hours)
         period = _period("window_start", partition_hours)
-        self._table = VersionedTable(folder / "half_hours", _HALF_HOURS, period, _HALF_HOUR)
+        self._table = ReplacedGroups(folder / "half_hours", _HALF_HOURS, period, _HALF_HOUR)
+        self.tables = [*self._bars.tables, self._table]
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         """Follow a stream of intraday bars."""
@@ -111,7 +113,7 @@ class HalfHourBars:
             volume="sum(volume)",
             n_bars="count(*)",
         )
-        self._table.replace(f"batch {batch_no}", changed, half_hours, touched)
+        self._table.replace(f"batch-{batch_no}", changed, half_hours)
 
     def read(self) -> DataFrame:
         """The current half-hour bars."""
@@ -131,8 +133,9 @@ class StrategyProfits:
         self._folder, self._period = folder, _period("bar_time", partition_hours)
         self._bars = CleanBars(folder, partition_hours)
         self._signals = CurrentRows(folder, INTRADAY_SIGNALS, partition_hours)
-        self._first_bars = VersionedTable(folder / "first_bars", _FIRST_BARS, "period", _STRETCH)
-        self._totals = VersionedTable(folder / "totals", _TOTALS, "period", _STRETCH)
+        self._first_bars = ReplacedGroups(folder / "first_bars", _FIRST_BARS, "period", _STRETCH)
+        self._totals = ReplacedGroups(folder / "totals", _TOTALS, "period", _STRETCH)
+        self.tables = [*self._bars.tables, self._signals.table, self._first_bars, self._totals]
 
     def writer(self, bars: DataFrame, signals: DataFrame) -> DataStreamWriter:
         """Follow both streams in one query, so that they share a checkpoint."""
@@ -148,7 +151,7 @@ class StrategyProfits:
         by_bars, _ = concurrently(self._folder.spark, merges)
         affected = materialize(union([by_bars, self._stretches_of(signals)]).distinct())
         partitions = self._totals.partitions_of(affected)
-        self._totals.replace(f"batch {batch_no}", affected, self._totals_of(affected, partitions), partitions)
+        self._totals.replace(f"batch-{batch_no}", affected, self._totals_of(affected, partitions))
 
     def read(self) -> DataFrame:
         """The current totals."""
@@ -162,7 +165,7 @@ class StrategyProfits:
         touched, changed = self._bars.apply(bars, batch_no), self._stretches_of(bars)
         current = with_columns(self._bars.read(touched), period=self._period).join(changed, _STRETCH, "left_semi")
         firsts = aggregate(current, _STRETCH, open_px="min_by(open_px, bar_time)", bar_time="min(bar_time)")
-        self._first_bars.replace(f"batch {batch_no}", changed, firsts, touched)
+        self._first_bars.replace(f"batch-{batch_no}", changed, firsts)
         marks = self._first_bars.read().join(changed, "symbol", "left_semi").selectExpr("symbol", "period AS held")
         before = "max(held) OVER (PARTITION BY symbol ORDER BY coalesce(held, period), held NULLS FIRST)"
         reached = with_columns(marks.unionByName(changed, allowMissingColumns=True), reached=before)

@@ -21,7 +21,7 @@ SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 def awkward_texts():
     draw = random.Random(1)
-    pieces = ["a", "é😀", "\n", "\n", "\r\n", "\r", " ,", "x" * 90]
+    pieces = ["a", "é😀", "\n", "\n", "\r\n", "\r", " ,", "x" * 50]
     bodies = ("".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(12))
     marks, ends = ("", "\ufeff"), ("", "\n", "\r")
     return [f"{marks[n % 2]}head {n}\r\n{body}{ends[n % 3]}" for n, body in enumerate(bodies)] + ["\n", "only"]
@@ -35,19 +35,21 @@ def test_line_numbers_and_headers_do_not_depend_on_the_splits(spark, tmp_path, m
         (tmp_path / str(number)).write_bytes(text.encode())
         lines = re.split("\r?\n", text.removeprefix("\ufeff"))
         expected += [(number, lines[0], *line) for line in enumerate(lines if lines[-1] else lines[:-1], 1)]
-    files = spark.createDataFrame([(f"file:{file}", file.stat().st_size) for file in tmp_path.iterdir()], ["path", "size"])
-    with setting(spark, SPLIT_SIZE, 40):
-        lines = Lines.of(text_lines.scan(spark.read, str(tmp_path)) if reader == "spark" else text_lines.scan_listed(files))
+    files = spark.createDataFrame([{"path": f"file:{own}", "size": own.stat().st_size} for own in tmp_path.iterdir()])
+    scanned = text_lines.scan(spark.read, str(tmp_path)) if reader == "spark" else text_lines.scan_listed(files)
+    with setting(spark, SPLIT_SIZE, 24):
+        lines = Lines.of(scanned)
     found = lines.numbered().selectExpr("int(substring_index(path, '/', -1))", "header", "line_no", "line")
     assert sorted(found.collect()) == expected
     assert lines.splits.count() > 2 * files.count()
 
 
 def test_delivered_files_give_the_same_rows_and_quarantine_in_small_splits(spark, made_up, tmp_path):
-    with setting(spark, SPLIT_SIZE, 4096):
+    with setting(spark, SPLIT_SIZE, 2496):
         rows = ingest.daily_file_ingest(spark, made_up, tmp_path)
     assert_same_rows(rows, run_sql(made_up, ingest_sql.DAILY_FILE_INGEST))
-    rejected = f"SELECT file_id, line_no, 'bad_' || reason AS reason FROM {ingest_sql.DAILY_LINES} WHERE reason IS NOT NULL"
+    lines = ingest_sql.DAILY_LINES
+    rejected = f"SELECT file_id, line_no, 'bad_' || reason AS reason FROM {lines} WHERE reason IS NOT NULL"
     quarantine = FileLoader(Location(spark, tmp_path), DAILY_FILES).quarantine.read()
     assert_same_rows(quarantine.drop("symbol", "line"), run_sql(made_up, rejected))
 
@@ -77,7 +79,7 @@ def test_a_bulk_file_keeps_every_line_number(spark, tmp_path):
         *["1,2023-02-28 09:00:00,,REPEATED,2"] * 500,
     ]
     file.write_bytes("\r\n".join(lines).encode())
-    with setting(spark, SPLIT_SIZE, 4096):
+    with setting(spark, SPLIT_SIZE, 2496):
         for _ in range(2):
             rows = sorted(ingest.load_bulk_file(spark, file, tmp_path / "out").collect(), key=lambda row: row.line_no)
     assert rows[:2] == [
