@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from barloom.operators import rules
-from barloom.operators.features import MOMENTUM_FEATURES
+from barloom.operators import bootstrap, rules
+from barloom.operators.features import MOMENTUM_FEATURES, momentum_table
 from barloom.plans import backtests, backtests_sql, features
+from barloom.sources.feeds import all_daily_bars
 from barloom.sources.tables import THRESHOLD_RULES
 from tests.compare import assert_same_rows, run_sql
 
@@ -53,3 +54,14 @@ def test_the_best_rule_is_held_against_the_luckiest_of_all(result, sql):
         assert np.quantile(maxima, 0.935) - 1e-12 <= own.threshold <= np.quantile(maxima, 0.965) + 1e-12
         assert own.rejected == (own.mean_ret > own.threshold + 1e-12)
     assert set(found.rejected) == {True, False}
+
+
+def test_any_number_of_rules_gives_the_same_test_whatever_the_block_size(spark, market, monkeypatch):
+    days = momentum_table(all_daily_bars(spark, market)).keep_series("symbol != 'BUSY'").stored()
+    condition = "named_struct('feature', if(id % 2 = 0, 'ret5', 'ret1'), 'op', '>', 'threshold', id % 977 / 1e4 - 0.05)"
+    tried, results = spark.range(10_001).selectExpr("id AS rule_id", f"array({condition}) AS conditions"), []
+    for rules_per_task in (20_000, 700):
+        monkeypatch.setattr(bootstrap, "RULES_PER_TASK", rules_per_task)
+        results.append(bootstrap.best_rule_reality_check(days, MOMENTUM_FEATURES, tried, resamples=200).toArrow())
+    assert len(results[0]) > 1
+    assert_same_rows(*results)
