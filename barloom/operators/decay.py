@@ -33,8 +33,8 @@ def with_decaying_sums(
     span = math.ceil(STRETCH_BITS / -math.log2(kept))
     rows = with_columns(rows, _stretch=f"({position}) DIV {span}", _step=f"({position}) % {span}")
     rows = with_columns(rows, _scale=f"power({number(kept)}, _step - {number((span - 1) / 2)})")
-    within, across = window([*keys, "_stretch"], ["_step"]), window(keys, ["_stretch", "_step"])
-    own = {f"_own_{name}": f"_scale * sum({sql} / _scale) OVER ({within} {ROWS_SO_FAR})" for name, sql in values.items()}
+    within, across = f"{window([*keys, '_stretch'], ['_step'])} {ROWS_SO_FAR}", window(keys, ["_stretch", "_step"])
+    own = {f"_own_{name}": f"_scale * sum({sql} / _scale) OVER ({within})" for name, sql in values.items()}
 
     def level(column: str) -> str:
         closing = f"last(if(_step = {span - 1}, {column}, NULL), true) OVER ({across} ROWS BETWEEN UNBOUNDED PRECEDING"

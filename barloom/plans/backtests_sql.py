@@ -55,7 +55,8 @@ PORTFOLIO_BACKTEST = f"""
                count(*) FILTER (side = -1) AS n_short, avg(strategy_ret) AS portfolio_ret, avg(fwd_ret) AS market_ret
         FROM ({STRATEGY_RETURNS}) WHERE strategy_ret IS NOT NULL GROUP BY ALL
     ), held AS (SELECT strategy, portfolio_ret AS fwd_ret, true AS is_long, true AS is_train FROM days)
-    SELECT days.*, sum(portfolio_ret) OVER w AS portfolio_curve, sum(market_ret) OVER w AS market_curve, sharpe, cagr_pct
+    SELECT days.*, sum(portfolio_ret) OVER w AS portfolio_curve, sum(market_ret) OVER w AS market_curve,
+           sharpe, cagr_pct
     FROM days JOIN ({_performance("held", "strategy")}) USING (strategy)
     WINDOW w AS (PARTITION BY strategy ORDER BY trade_date)"""
 

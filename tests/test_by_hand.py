@@ -74,6 +74,20 @@ def test_calendar_performance(rows_of):
     assert rows_of(backtests.calendar_performance, segment="test") == []
 
 
+def test_strategy_returns_and_a_portfolio_of_one_symbol(rows_of):
+    expected = [(1, 0.25, 0.25), (-1, -0.55, 0.55), (1, None, None)]
+    assert [row[3:] for row in rows_of(backtests.strategy_returns)] == list(map(pytest.approx, expected))
+    figures = math.sqrt(252) * (0.4 - 0.05 / 252) / (0.15 * math.sqrt(2)), 100 * (1.8**126 - 1)
+    expected = [(1, 1, 0, 0.25, 0.25, 0.25, 0.25, *figures), (1, 0, 1, 0.55, -0.55, 0.8, -0.3, *figures)]
+    assert [row[2:] for row in rows_of(backtests.portfolio_backtest)] == list(map(pytest.approx, expected))
+
+
+def test_the_gain_over_the_market(rows_of):
+    deviation = math.sqrt(0.065) / 3
+    expected = ("desk", "A", 3, 0.45, 0.15, deviation, 0.3 / deviation)
+    assert rows_of(backtests.excess_curve_ratio) == [pytest.approx(expected)]
+
+
 def test_curves_from_a_base_in_percent(rows_of):
     curves = [row[4:] for row in rows_of(backtests.equity_curves, base=1, scale=100) if row[3] == "test"]
     assert curves == list(map(pytest.approx, [(31, 31), (51, 11), (46, 16)]))

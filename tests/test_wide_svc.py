@@ -74,8 +74,9 @@ def test_hard_problems_end_near_their_minimum(x, classes, cost):
 
 def test_an_unfinished_fit_raises(monkeypatch):
     monkeypatch.setattr(margins, "_MAX_STEPS", 2)
+    problem = margins.Problem(feature_maps.choose(Kernel(), NORMAL, 1), 0, 1, 1)
     with pytest.raises(ArithmeticError, match="did not converge"):
-        margins.fit(LocalPoints(NORMAL, NOISE > 0), [margins.Problem(feature_maps.choose(Kernel(), NORMAL, 1), 0, 1, 1)])
+        margins.fit(LocalPoints(NORMAL, NOISE > 0), [problem])
 
 
 @pytest.mark.parametrize("collected_bytes", [1 << 30, 0], ids=["collected", "merged in two stages"])
@@ -133,8 +134,8 @@ def test_linear_and_cubic_classifiers_of_the_intraday_table(spark, market, sql,
             signs, scores = np.where(labels[own] == pair[1], 1, -1), rows[name].to_numpy()
             gram = brute_force.kernel_matrix(x[own], x[own], Setting(kernel, 1.0, 0.05))
             multipliers, intercept = brute_force.svc_dual(gram, signs, 1.0)
-            losses = [np.maximum(1 - signs * values, 0).mean() for values in (scores[own], gram @ multipliers + intercept)]
-            assert losses[0] <= losses[1] + 0.002
+            loss, exact_loss = np.maximum(1 - signs * [scores[own], gram @ multipliers + intercept], 0).mean(axis=1)
+            assert loss <= exact_loss + 0.002
             if kernel == "linear":
                 model = written.loc[pair]
                 weights = np.array([dict(model.weights)[feature] for feature in intraday_feature_names(10)])

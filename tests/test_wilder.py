@@ -20,8 +20,8 @@ def bars():
     """A long walk with 700 unchanged bars in it, a series that starts flat, a constant one and a single bar."""
     walk = 100 * np.exp(np.cumsum(np.random.default_rng(3).normal(0, 0.01, 2200))).round(4)
     closes = {"long": np.r_[walk[:500], [walk[500]] * 700, walk[500:]], "late": np.r_[[100.0] * 60, walk[:90]]}
-    parts = [pd.DataFrame({"k": k, "close_px": own}) for k, own in (closes | {"flat": [5.0] * 40, "one": [1.0]}).items()]
-    rows = pd.concat(parts).rename_axis("t").reset_index()
+    closes |= {"flat": [5.0] * 40, "one": [1.0]}
+    rows = pd.concat(pd.DataFrame({"k": k, "close_px": own}) for k, own in closes.items()).reset_index(names="t")
     reach = rows.groupby("k").close_px.diff().abs().fillna(0)
     return rows.assign(high_px=rows.close_px + 0.7 * reach, low_px=rows.close_px - 0.2 * reach)
 
