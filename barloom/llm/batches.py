@@ -13,6 +13,10 @@ import xxhash
 
 SLICE_BYTES = 4 << 20
 
+_IS_WHITE_SPACE = bytes(bytes([value]).isspace() for value in range(256))
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SHORT_WORD_BYTES = 48
+
 
 class Words(NamedTuple):
     """The words of some texts, laid end to end as positions in a list of the distinct ones."""
@@ -37,6 +41,32 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word that ``split_words`` finds, and how many each text has.
+
+    Words are never cut out. Their bytes are read in place, eight at a time, which is several times faster.
+    """
+    encoded = objects(texts.fill_null("").cast(pa.large_binary()))
+    data = b" ".join([b"", *encoded, b" " * 8])
+    is_blank = np.frombuffer(data.translate(_IS_WHITE_SPACE), bool)
+    starts, ends = (np.flatnonzero(is_blank[1:] != is_blank[:-1]) + 1).reshape(-1, 2).T
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes, unread = (ends - starts).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.arange(len(starts))
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        chosen = unread if done else slice(None)
+        left = ends[chosen] - (places := starts[chosen] + done)
+        hashes[chosen] = scramble(hashes[chosen] ^ eights[places] & _FIRST_BYTES.take(left, mode="clip"))
+        unread = unread[left > 8]
+    hashes[unread] = [xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]]) for word in unread]
+    return hashes, np.diff(np.searchsorted(starts, borders([len(text) + 1 for text in encoded])))
+
+
+def widened(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """The batch's columns that a schema names, and nulls for its others."""
+    own = dict(zip(batch.schema.names, batch.columns))
+    return pa.record_batch([own.get(field.name, pa.nulls(len(batch), field.type)) for field in schema], schema)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit values in which every bit affects every other (the SplitMix64 finaliser)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -81,11 +111,15 @@ def from_binary(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a part holds at most ``size`` bytes of a column, plus one row."""
+    """Cut batches so that a part holds at most ``size`` bytes of a column, plus one row.
+
+    A Python worker outlives its task, so at the end the memory that Arrow has kept for reuse is given back.
+    """
     for batch in batches:
         before = borders(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, stop in pairwise([*run_starts(before // size), len(batch)]):
             yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barloom.llm.batches import SLICE_BYTES
+from barloom.session import setting
+
 # A word is a run of anything but the six ASCII white-space characters.
 WORDS = r"regexp_extract_all(coalesce(text, ''), r'\S+', 0)"
 
@@ -14,6 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@contextmanager
+def small_footprint(spark: SparkSession) -> Iterator[None]:
+    """Hand tasks small batches, and let Spark drop a step's shuffle files once its result is in a table."""
+    with (
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES),
+        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+    ):
+        yield
+
+
 def doc_key(*content: str) -> Column:
     """Tells documents apart even where ids are null or repeated: the id, and a hash of the named columns.
 

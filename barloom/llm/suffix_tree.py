@@ -12,22 +12,25 @@ sequences are identified by 64-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
 from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from barloom.llm.batches import borders, from_binary, hash_strings, run_starts, scramble, slices, split_words, to_binary
-from barloom.session import compute_partitions, setting
+from barloom.llm.batches import borders, hash_words, run_starts, scramble, slices, widened
+from barloom.llm.corpus import small_footprint, type_of
+from barloom.llm.exchange import Exchange, buckets_for
 from barloom.storage import materialize, scratch_scope
 
 # Added to the count of every word at the root, and given to one more outcome that stands for all unseen words.
@@ -35,16 +38,19 @@ PSEUDO_COUNT = 0.1
 _END = 0
 _NONE = -1
 _TEXT_BYTES = 1 << 20
-_SLICES_PER_TALLY = 2
-_BUCKETS_PER_PARTITION = 16
-_LOOKUPS_PER_PARTITION = 2
+_SLICES_PER_TALLY = 6
+_BATCHES_PER_PACK = 50
+_BUCKETS_PER_TASK = 16
+# Rough figures that only size the buckets: the bytes of a word, and how many requests and entries a rare key brings.
+_BYTES_PER_WORD = 5
+_ENTRIES_PER_RARE_KEY = 4
 _HELD_COUNTS = 1_000_000
 _SIEVE_SLOTS = 1 << 22
 _KEYS_PER_SLOT = 4
 _SIEVE_SHIFTS = (40, 46, 52)
-_BATCH_BYTES = 4 << 20
 _LOOKED_UP = ("n_known", "base_score", "score")
-_SUMS = "digest binary, copies long, n_tokens long, n_known long, base_score double, score double"
+_ANSWER = {"to_row": "<i8", "known_words": "<i8", "base_gain": "<f8", "whole_gain": "<f8"}
+_GAINS = "n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -113,15 +119,16 @@ class SuffixTree:
         Other columns are ignored, and no rows give no rows.
         """
         levels, sieve, longest, unseen = self.levels, self.sieve, self.longest, self.unseen_probability
-        # The walk takes every rare word for unseen. Its true count scales both probabilities by the same factor.
-        scale = f"log10(1 + n / {PSEUDO_COUNT}D)"
-        rare = self.rare_words.selectExpr("word AS key", "1L AS n_known", f"{scale} AS base_score", f"{scale} AS score")
-        rare = rare.union(self.rare_sequences.selectExpr("key", "0L", "0D", "gain"))
-        partitions = compute_partitions(docs.sparkSession, rows=rare.count())
-        n_buckets = _LOOKUPS_PER_PARTITION * partitions
+        n_buckets = buckets_for(_ENTRIES_PER_RARE_KEY * (self.rare_words.count() + self.rare_sequences.count()))
+        requests = Exchange({"wanted": "<i8", "asker": "<i8"}, itemgetter("wanted"), n_buckets)
+        # Answers find their rows by number. The sort gives a row the same one when its task is run again.
+        rows = docs.selectExpr("doc_id", "string(text) AS text").sortWithinPartitions("doc_id", "text")
+        rows = rows.withColumn("row_id", F.monotonically_increasing_id())
+        own_sums = f"doc_id {type_of(rows, 'doc_id')}, row_id long, n_tokens long, {_GAINS}"
+        schema = StructType.fromDDL(f"{own_sums}, {requests.schema}")
+        arrow_schema = to_arrow_schema(schema)
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pa.default_memory_pool().release_unused()
             at_root, gains = np.log10(np.append(levels[0].factors, unseen)), _gains(levels)
             for batch in slices(batches, "text", _TEXT_BYTES):
                 tokens, lengths = _tokens(batch["text"])
@@ -140,34 +147,92 @@ class SuffixTree:
                     keys[ends, depth], is_rare[ends, depth] = sequences, is_wanted
                 starts = borders(lengths)[:-1]
                 sums = {
-                    "copies": np.ones_like(lengths),
+                    "doc_id": batch["doc_id"],
+                    "row_id": batch["row_id"],
+                    "bucket": (batch["row_id"].to_numpy() % n_buckets).astype(np.int32),
                     "n_tokens": lengths,
                     "n_known": np.add.reduceat(words != _NONE, starts, dtype=np.int64),
                     "base_score": np.add.reduceat(at_root[words], starts),
                     "score": np.add.reduceat(at_root[words] + gain, starts),
                 }
-                n_rare = np.add.reduceat(is_rare.ravel(), starts * longest, dtype=np.int64)
-                yield from _requests(batch["digest"], sums, keys[is_rare], n_rare, n_buckets)
-
-        # Sums find their rows by a digest of the text, which is the same when a task is run again.
-        rows = docs.selectExpr("doc_id", "ifnull(string(text), '') AS text")
-        rows = rows.withColumn("digest", F.expr("unhex(left(sha2(text, 256), 32))"))
-        requests = rows.select("digest", "text").mapInArrow(walk, f"{_SUMS}, bucket long, wanted binary")
-        totals = (
-            requests.unionByName(rare.withColumn("bucket", F.pmod("key", F.lit(n_buckets))), allowMissingColumns=True)
-            .repartition(partitions, "bucket")
-            .sortWithinPartitions(2 * F.col("bucket") + F.isnull("key").cast("long"))
-            .mapInArrow(_look_up, _SUMS)
-            .groupBy("digest")
-            .agg(*(F.sum(name).alias(name) for name in ("copies", "n_tokens", *_LOOKED_UP)))
-        )
-        with _small_footprint(docs.sparkSession):
-            totals = materialize(totals)
-        return rows.join(totals.hint("merge"), "digest").selectExpr(
-            "doc_id",
-            *(f"{name} div copies AS {name}" for name in ("n_tokens", "n_known")),
-            *(f"{name} / copies AS {name}" for name in ("base_score", "score")),
-        )
+                yield widened(pa.record_batch(sums), arrow_schema)
+                n_rare = np.add.reduceat(is_rare.ravel(), starts * longest, dtype=int)
+                askers = batch["row_id"].to_numpy().repeat(n_rare)
+                yield widened(requests.pack({"wanted": keys[is_rare], "asker": askers}), arrow_schema)
+
+        keep = partial(copy_context().run, materialize)
+        with small_footprint(docs.sparkSession), scratch_scope():
+            parts = self._answered(rows.mapInArrow(walk, schema), requests)
+            totals = (F.sum(name).alias(name) for name in ("n_tokens", *_LOOKED_UP))
+            return keep(parts.groupBy("row_id").agg(F.max("doc_id").alias("doc_id"), *totals).drop("row_id"))
+
+    def _answered(self, walked: DataFrame, requests: Exchange) -> DataFrame:
+        """Keep the walk's own sums, and replace its requests by what they add to each ``row_id``."""
+        entries = Exchange({"key": "<i8", "gain": "<f8", "is_word": "?"}, itemgetter("key"), requests.n_buckets)
+        answers = Exchange(_ANSWER, itemgetter("to_row"), requests.n_buckets)
+        schema = StructType([*walked.drop("bucket", *requests.columns).schema, *StructType.fromDDL(answers.schema)])
+        arrow_schema = to_arrow_schema(schema)
+
+        def pack_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_PACK)):
+                yield entries.pack({name: some[name].to_numpy() for name in entries.columns})
+
+        def reply(found: list[pa.Table]) -> pa.RecordBatch:
+            sums = _totals(pa.concat_tables(found), ["row_id"])
+            return widened(answers.pack(dict(zip(_ANSWER, map(np.asarray, sums.columns)))), arrow_schema)
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            join, found = _BucketJoin(entries, requests), []
+            for batch in slices(batches, "wanted"):
+                yield widened(batch.filter(batch["row_id"].is_valid()), arrow_schema)
+                found += join.gains(batch)
+                if sum(map(len, found)) > _HELD_COUNTS:
+                    yield reply(found)
+                    found = []
+            if found:
+                yield reply(found)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "to_row"):
+                parts = pa.table([*answers.unpack(batch).values()], ["row_id", *_LOOKED_UP])
+                yield from _totals(parts, ["row_id"]).to_batches()
+
+        # The walk takes every rare word for unseen. Its true count scales both probabilities by the same factor.
+        rare = self.rare_words.selectExpr("word AS key", f"log10(1 + n / {PSEUDO_COUNT}D) AS gain", "true AS is_word")
+        rare = rare.union(self.rare_sequences.selectExpr("key", "gain", "false")).mapInArrow(pack_tree, entries.schema)
+        both = entries.in_final_buckets(rare).unionByName(requests.in_final_buckets(walked), allowMissingColumns=True)
+        partitions = max(walked.sparkSession.sparkContext.defaultParallelism, requests.n_buckets // _BUCKETS_PER_TASK)
+        both = both.repartition(partitions, "bucket").sortWithinPartitions("bucket", F.isnull("key"))
+        joined = materialize(both.mapInArrow(look_up, schema))
+        replies = answers.in_final_buckets(joined.filter("row_id IS NULL").select("bucket", *_ANSWER))
+        replies = replies.repartition("bucket").sortWithinPartitions("bucket")
+        gains = replies.mapInArrow(add_up, f"row_id long, {_GAINS}")
+        return joined.filter("row_id IS NOT NULL").unionByName(gains, allowMissingColumns=True)
+
+
+class _BucketJoin:
+    """A hash join on packed keys within a task. Each bucket brings its part of the tree first, then its requests."""
+
+    def __init__(self, entries: Exchange, requests: Exchange):
+        self._entries, self._requests = entries, requests
+        self._bucket, self._parts, self._table, self._index = None, [], None, None
+
+    def gains(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        """Take in the next rows, and give the asking ``row_id`` and the gains of every key that is found."""
+        buckets, is_request = batch["bucket"].to_numpy(), batch["key"].is_null().to_numpy(zero_copy_only=False)
+        for start, stop in pairwise([*run_starts(buckets, is_request), len(batch)]):
+            if buckets[start] != self._bucket:
+                self._bucket, self._parts, self._table = buckets[start], [batch[:0]], None
+            if not is_request[start]:
+                self._parts.append(batch[start:stop])
+                continue
+            if self._table is None:
+                key, gain, is_word = self._entries.unpack(pa.concat_batches(self._parts)).values()
+                self._table = _totals(pa.table([key, 1 * is_word, gain * is_word, gain], ["key", *_LOOKED_UP]), ["key"])
+                self._parts, self._index = [], pd.Index(self._table["key"].to_numpy())
+            wanted, asker = self._requests.unpack(batch[start:stop]).values()
+            found = self._index.get_indexer(wanted)
+            yield self._table.take(found[found != _NONE]).set_column(0, "row_id", [asker[found != _NONE]])
 
 
 def fit(
@@ -192,15 +257,12 @@ def fit(
     if not 0 < min_share <= 1 or prior_weight <= 0:
         raise ValueError("min_share lies above 0 and at most at 1, and prior_weight is positive")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _TEXT_BYTES):
-            yield pa.record_batch({"tokens": to_binary(*_tokens(batch["text"]))})
-
     # Only the tables made in the caller's scope outlast the fit.
     keep = partial(copy_context().run, materialize)
-    with _small_footprint(docs.sparkSession), scratch_scope():
-        texts = materialize(docs.selectExpr("string(text) AS text").mapInArrow(encode, "tokens binary"))
-        vocabulary = materialize(_tally(texts, partial(_candidates, ()), 1).select("key", "n"))
+    with small_footprint(docs.sparkSession), scratch_scope():
+        texts = docs.selectExpr("string(text) AS text")
+        n_buckets = buckets_for(texts.selectExpr("zeroifnull(sum(octet_length(text)))").first()[0] // _BYTES_PER_WORD)
+        vocabulary = materialize(_tally(texts, (), 1, n_buckets).select("key", "n"))
         distinct, total = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
         mass = total + PSEUDO_COUNT * (distinct + 1)
         is_common = F.col("n") >= max(min_count, math.ceil(min_share * total))
@@ -209,7 +271,7 @@ def fit(
         factors = vocabulary.selectExpr("key", "n", "1D AS factor").limit(0)
         while len(sieves) < max_context and not above.isEmpty():
             sieves += (Sieve.of(above),)
-            counted = materialize(_tally(texts, partial(_candidates, sieves), min_count))
+            counted = materialize(_tally(texts, sieves, min_count, n_buckets))
             nodes, above = _test_contexts(above, counted, min_divergence, prior_weight)
             if len(levels[-1].keys):
                 contexts, _, escapes = _gather(nodes.filter(is_common), "factor")
@@ -222,21 +284,10 @@ def fit(
     return SuffixTree(levels, rare_words, rare, sieve, len(sieves) + 1, total, PSEUDO_COUNT / mass)
 
 
-@contextmanager
-def _small_footprint(spark: SparkSession) -> Iterator[None]:
-    """Hand tasks small batches, and let Spark drop a step's shuffle files once its result is in a table."""
-    with (
-        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES),
-        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
-    ):
-        yield
-
-
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed tokens of all texts end to end, and how many each text has."""
-    words = split_words(pc.ascii_lower(texts))
-    hashes = hash_strings(words.distinct).view(np.int64)[words.codes]
-    return np.insert(hashes, np.cumsum(words.per_text), _END), words.per_text + 1
+    hashes, per_text = hash_words(pc.ascii_lower(texts))
+    return np.insert(hashes.view(np.int64), np.cumsum(per_text), _END), per_text + 1
 
 
 def _key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -252,7 +303,7 @@ def _extend(tokens: np.ndarray, ends: np.ndarray, sequences: np.ndarray) -> tupl
 
 def _candidates(sieves: tuple[Sieve, ...], batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The contexts and suffixes of the next level. A sequence can be frequent only if it is so without either end."""
-    tokens = from_binary(batch["tokens"], "<i8")[0]
+    tokens = _tokens(batch["text"])[0]
     ends, contexts, suffixes = np.arange(len(tokens)), np.zeros_like(tokens), tokens
     for sieve in sieves:
         sequences = _key(contexts, suffixes)
@@ -268,57 +319,6 @@ def _gains(levels: tuple[Level, ...]) -> list[np.ndarray]:
     return [np.append(np.log10(own * escape), 0) for own, escape in zip(listed, escapes)]
 
 
-def _requests(
-    digests: pa.Array, sums: dict[str, np.ndarray], keys: np.ndarray, per_text: np.ndarray, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """For each text: a row with its sums so far, and a row for each bucket that holds keys ``wanted`` by it."""
-    texts, nothing = np.arange(len(digests)), to_binary(keys[:0], np.zeros_like(per_text))
-    yield pa.record_batch({"digest": digests, **sums, "bucket": _spread(digests, n_buckets), "wanted": nothing})
-    if len(keys):
-        order = np.argsort((keys % n_buckets).astype(np.min_scalar_type(n_buckets)), kind="stable")
-        keys, owner = keys[order], np.repeat(texts, per_text)[order]
-        starts = run_starts(keys % n_buckets, owner)
-        yield pa.record_batch(
-            {
-                "digest": digests.take(owner[starts]),
-                **{name: np.zeros(len(starts), values.dtype) for name, values in sums.items()},
-                "bucket": keys[starts] % n_buckets,
-                "wanted": to_binary(keys, np.diff(starts, append=len(keys))),
-            }
-        )
-
-
-def _spread(digests: pa.Array, n_buckets: int) -> np.ndarray:
-    return hash_strings(digests).view(np.int64) % n_buckets
-
-
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash join on packed keys. Each bucket brings its part of the tree first, and then streams its requests."""
-    bucket, parts, table, index = None, [], None, None
-    for batch in slices(batches, "wanted"):
-        buckets, is_request = batch["bucket"].to_numpy(), batch["key"].is_null().to_numpy(zero_copy_only=False)
-        entries = batch.select(["key", *_LOOKED_UP])
-        for start, stop in pairwise([*run_starts(buckets, is_request), len(batch)]):
-            if buckets[start] != bucket:
-                bucket, parts, table = buckets[start], [entries[:0]], None
-            if not is_request[start]:
-                parts.append(entries[start:stop])
-                continue
-            if table is None:
-                by_key = pa.Table.from_batches(parts).group_by("key", use_threads=False)
-                table = by_key.aggregate([(name, "sum") for name in _LOOKED_UP])
-                parts, index = [], pd.Index(table["key"].to_numpy())
-            requests = batch[start:stop]
-            keys, sizes = from_binary(requests["wanted"], "<i8")
-            found = index.get_indexer(keys)
-            owner, found = np.repeat(np.arange(len(sizes)), sizes)[found != _NONE], found[found != _NONE]
-            answers = {name: requests[name] for name in ("digest", "copies", "n_tokens")}
-            for name in _LOOKED_UP:
-                own, added = requests[name].to_numpy(), table[f"{name}_sum"].to_numpy()[found]
-                answers[name] = own + np.bincount(owner, added, len(own)).astype(own.dtype)
-            yield pa.record_batch(answers)
-
-
 def _test_contexts(
     above: DataFrame, counted: DataFrame, min_divergence: float, prior_weight: float
 ) -> tuple[DataFrame, DataFrame]:
@@ -349,58 +349,49 @@ def _test_contexts(
     return nodes, materialize(level.select("key", "n", probability.alias("probability"), factor.alias("factor")))
 
 
-def _tally(texts: DataFrame, sequences_of: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], least: int) -> DataFrame:
-    """The exact counts (key, context, suffix, n) of the sequences that occur at least ``least`` times.
+def _tally(texts: DataFrame, sieves: tuple[Sieve, ...], least: int, n_buckets: int) -> DataFrame:
+    """The exact counts (key, context, suffix, n) of the ``_candidates`` that occur at least ``least`` times.
 
-    Tasks count what they read and ship the counts as arrays, one per hash bucket, so the most common key weighs no
-    more in the shuffle than any other. A bucket is added up as it streams in. If its distinct keys outgrow a task,
-    it passes on partial sums, which Spark completes.
+    Tasks count what they read and ship the counts as arrays, so the most common key weighs no more in the shuffle than
+    any other. A bucket is added up as it streams in. If its distinct keys outgrow a task, it passes on partial sums,
+    which Spark completes. The texts are split again for every level, since their hashes would take twice their space.
     """
-    n_buckets, most_held = _BUCKETS_PER_PARTITION * compute_partitions(texts.sparkSession), _HELD_COUNTS
+    most_held, columns = _HELD_COUNTS, {"context": "<i8", "suffix": "<i8", "n": "<u4"}
+    counts = Exchange(columns, lambda entries: _key(entries["context"], entries["suffix"]), n_buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(map(sequences_of, slices(batches, "tokens")), _SLICES_PER_TALLY):
+        for some in batched(map(partial(_candidates, sieves), slices(batches, "text", _TEXT_BYTES)), _SLICES_PER_TALLY):
             contexts, suffixes = map(np.concatenate, zip(*some))
-            keys = _key(contexts, suffixes)
-            by_key = np.argsort(keys)
-            starts = run_starts(keys[by_key])
-            distinct, counts = by_key[starts], np.diff(starts, append=len(keys))
-            bucket = (scramble(keys[distinct].view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(bucket, kind="stable")
-            used, sizes = np.unique(bucket, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "bucket": used.astype(np.int32),
-                    "context": to_binary(contexts[distinct[order]], sizes),
-                    "suffix": to_binary(suffixes[distinct[order]], sizes),
-                    "counts": to_binary(counts[order].astype("<u4"), sizes),
-                }
-            )
+            codes, keys = pd.factorize(_key(contexts, suffixes))
+            example = np.empty(len(keys), int)
+            example[codes] = np.arange(len(codes))
+            yield counts.pack({"context": contexts[example], "suffix": suffixes[example], "n": np.bincount(codes)})
 
     def keyed(sums: pa.Table) -> Iterator[pa.RecordBatch]:
         for batch in sums.to_batches():
             yield batch.append_column("key", pa.array(_key(batch["context"].to_numpy(), batch["suffix"].to_numpy())))
 
     def add_up(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, is_whole = [], True
-        for batch in slices(bucket, "suffix"):
+        held, is_whole, sequence = [], True, ["context", "suffix"]
+        for batch in bucket:
             if sum(map(len, held)) > most_held:
-                held = [_summed(held)]
+                held = [_totals(pa.concat_tables(held), sequence)]
                 if 2 * len(held[0]) > most_held:
                     yield from keyed(held.pop())
                     is_whole = False
-            parts = {name: from_binary(batch[name], "<i8")[0] for name in ("context", "suffix")}
-            held.append(pa.table(parts | {"n": from_binary(batch["counts"], "<u4")[0].astype(np.int64)}))
-        yield from keyed(_summed(held).filter(pc.field("n") >= (least if is_whole else 0)))
+            held.append(pa.table({name: values.astype(int) for name, values in counts.unpack(batch).items()}))
+        yield from keyed(_totals(pa.concat_tables(held), sequence).filter(pc.field("n") >= (least if is_whole else 0)))
 
-    packed = texts.mapInArrow(count, "bucket int, context binary, suffix binary, counts binary")
+    packed = counts.in_final_buckets(texts.mapInArrow(count, counts.schema))
     sums = packed.groupBy("bucket").applyInArrow(add_up, "context long, suffix long, n long, key long")
     return sums.groupBy("key", "context", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
-def _summed(parts: list[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(parts).group_by(["context", "suffix"], use_threads=False).aggregate([("n", "sum")])
-    return pa.table({"context": sums["context"], "suffix": sums["suffix"], "n": sums["n_sum"]})
+def _totals(table: pa.Table, keys: list[str]) -> pa.Table:
+    """The keys and then the sums of all other columns."""
+    others = [name for name in table.column_names if name not in keys]
+    sums = table.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in others])
+    return pa.table({name: sums[name] for name in keys} | {name: sums[f"{name}_sum"] for name in others})
 
 
 def _gather(common: DataFrame, value: str) -> tuple[pd.Index, np.ndarray, np.ndarray]:

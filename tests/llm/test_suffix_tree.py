@@ -5,9 +5,13 @@ import random
 from collections import Counter
 from functools import cache
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from barloom.llm import suffix_tree
+from barloom.llm import exchange, suffix_tree
+from barloom.llm.batches import hash_words
 from tests.llm.made_up_corpus import odd_rows, split, table, words
 
 END = b""
@@ -72,6 +76,14 @@ def tree(spark):
     return suffix_tree.fit(table(spark, enumerate(TRAINING)))
 
 
+@given(st.lists(st.none() | st.lists(st.sampled_from([*" \t\n\x0b\x0c\r\0\x1fé", "abcdefg", "a" * 24])).map("".join)))
+def test_words_have_equal_hashes_just_if_they_are_equal(texts):
+    hashes, per_text = hash_words(pa.array(texts, pa.string()))
+    found = [word for text in texts for word in split(text)]
+    assert per_text.tolist() == [len(split(text)) for text in texts]
+    assert len(set(found)) == len(set(hashes)) == len(set(zip(found, hashes)))
+
+
 def test_scores_follow_the_definition(spark, tree, many_partitions):
     rows = [*enumerate(TRAINING[250:]), *((n, patterned_text(n)) for n in range(1000, 1040)), *odd_rows()]
     expected = tree_by_definition(TRAINING, least=5)
@@ -91,6 +103,14 @@ def test_sequences_with_a_tiny_share_of_the_corpus_still_count(spark, many_parti
     assert all(len(level.keys) <= 1 / share for level in tree.levels)
 
 
+def test_buckets_that_are_reached_in_two_steps_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "MIN_BUCKETS", 7)
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", 4)
+    tree = suffix_tree.fit(table(spark, enumerate(TRAINING)), min_share=0.01)
+    found, expected = sorted(tree.score(table(spark, enumerate(TRAINING))).collect()), tree_by_definition(TRAINING, 5)
+    assert [row[1:] for row in found] == [pytest.approx(expected(text)) for text in TRAINING]
+
+
 def test_the_longest_context_decides_and_helps_on_held_out_text(spark, tree):
     texts = ["left then right", "left then down", *map(patterned_text, range(1000, 1100))]
     usual, crossed, *held_out = sorted(tree.score(table(spark, enumerate(texts))).collect())
@@ -108,6 +128,7 @@ def test_contexts_that_tell_nothing_are_not_nodes_and_the_share_bounds_the_tree(
 @pytest.mark.parametrize("held", [10, 150], ids=["partial sums", "folded in the task"])
 def test_counts_stay_exact_when_a_bucket_outgrows_a_task(spark, monkeypatch, held):
     monkeypatch.setattr(suffix_tree, "_HELD_COUNTS", held)
+    monkeypatch.setattr(exchange, "MIN_BUCKETS", 32)
     texts = [" ".join(words(n, 300, vocabulary=200) + ["common", "pair"] * 2) for n in range(8)]
     counts = Counter(token for text in texts for token in tokens(text))
     batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
