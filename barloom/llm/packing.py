@@ -79,14 +79,13 @@ def pack(
     vocabulary: Vocabulary,
     window: int = 2048,
     weights: Mapping[str | None, float] | None = None,
-    max_queues: int = 64,
     seed: int = 0,
 ) -> DataFrame:
     """Pack the tokens of all documents (doc_id, text, source) into sequences of ``window`` tokens.
 
-    ``weights`` gives the target proportions of the sources it names. Without it the largest sources, up to
-    ``max_queues``, keep their shares of the corpus in every sequence. All other sources stand in one more queue,
-    which keeps its share of the corpus. When a queue runs dry, the others fill its place in proportion.
+    ``weights`` gives the target proportions of the sources it names. Without it every source keeps its share of the
+    corpus in every sequence, if that share is at least one token. All other sources stand in one more queue, which
+    keeps its share of the corpus. When a queue runs dry, the others fill its place in proportion.
 
     Returns one row per piece: doc_id, start (in the document), length, doc_tokens, sequence_id, offset (in the
     sequence), source, doc_position and ``ids`` (little-endian unsigned 32-bit). Every token is in exactly one
@@ -99,7 +98,7 @@ def pack(
     if window < 1 or any(not weight > 0 for weight in (weights or {}).values()):
         raise ValueError("the window and all weights must be positive")
     tokens = materialize(vocabulary.tokenize(docs).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "ids")))
-    queue, round_robin = _queues(tokens, window, weights, max_queues)
+    queue, round_robin = _queues(tokens, window, weights)
     queued = with_position(tokens.withColumn("queue", queue), ["queue"], ["draw", "doc_id", "source"], "doc_tokens")
     dtype = vocabulary.dtype
 
@@ -134,17 +133,12 @@ def pack(
     )
 
 
-def _queues(
-    tokens: DataFrame, window: int, weights: Mapping[str | None, float] | None, max_queues: int
-) -> tuple[Column, RoundRobin]:
-    """The number of a row's queue, and the schedule of all queues."""
+def _queues(tokens: DataFrame, window: int, weights: Mapping[str | None, float] | None) -> tuple[Column, RoundRobin]:
+    """The number of a row's queue, and the schedule of all. At most ``window`` sources can each fill one token."""
     totals = materialize(tokens.groupBy("source").agg(F.sum("doc_tokens").alias("tokens")))
-    if weights is None:
-        own = totals.orderBy(F.desc("tokens"), "source").limit(max_queues)
-    else:
-        own = totals.filter(_place_among(list(weights)) > 0)
-    sizes = dict(sorted(own.collect(), key=lambda row: (row.source is None, row.source)))
     corpus = totals.agg(F.sum("tokens")).first()[0] or 1
+    own = totals.filter(F.col("tokens") >= corpus / window if weights is None else _place_among(list(weights)) > 0)
+    sizes = dict(sorted(own.collect(), key=lambda row: (row.source is None, row.source)))
     rest = corpus - sum(sizes.values())
     wanted = [(weights or sizes)[source] for source in sizes]
     shares = [rest / corpus, *((1 - rest / corpus) * weight / sum(wanted) for weight in wanted)]

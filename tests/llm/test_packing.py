@@ -1,17 +1,20 @@
 """Packing against the tokenizer itself and a token-by-token round-robin."""
 
 import os
+import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from barloom.llm import packing, tokens
+from barloom.llm import packing, queries, tokens
+from barloom.llm.corpus import read_table
 from barloom.llm.packing import CREDITS_PER_TOKEN, RoundRobin
 from tests.llm.made_up_corpus import odd_rows, ordered, prose, table
 
@@ -78,7 +81,7 @@ def test_a_full_word_cache_changes_no_id(encoders, monkeypatch):
 @pytest.mark.parametrize("tokenizer_file", [WORD_BPE, BYTE_BPE], ids=["words", "bytes"])
 def test_every_token_of_every_row_lies_once_in_gapless_windows(spark, many_partitions, tokenizer_file):
     rows, tokenizer = ROWS + odd_rows(), Tokenizer.from_file(tokenizer_file)
-    pieces = packing.pack(table(spark, rows), tokens.Vocabulary(tokenizer_file, 1), 100, max_queues=4).collect()
+    pieces = packing.pack(table(spark, rows), tokens.Vocabulary(tokenizer_file, 1), 100).collect()
     documents, filled = defaultdict(list), 0
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
         ids = documents[piece.doc_id, piece.doc_tokens, piece.source, piece.doc_position]
@@ -105,6 +108,28 @@ def test_windows_hold_the_target_proportions_until_a_queue_runs_dry(spark, vocab
         assert windows[n]["b"] == pytest.approx(200 / 3, abs=10)
 
 
+def test_each_of_two_hundred_sources_has_its_turn_in_every_round(spark, vocabulary):
+    rows = [(n, prose(n, 30 + n % 50), f"source {n % 200}") for n in range(400)]
+    pieces = packing.pack(table(spark, rows), vocabulary).drop("ids").toPandas()
+    held = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
+    assert held.shape[0] > 20 and held.shape[1] == 200
+    sizes, shares = held.sum().tolist(), held.sum() / pieces.length.sum()
+    served = np.array(serve_one_by_one(sizes, RoundRobin.sharing(2048, sizes, shares).quanta))[:, 0]
+    assert (held.to_numpy() == pd.crosstab(np.arange(len(served)) // 2048, served).to_numpy()).all()
+    # A turn that falls on a window's edge ends in the next one, so a source is never behind by more than a turn.
+    assert (abs((held - 2048 * shares)[:-1].cumsum()) <= 2048 * shares + 1).all(axis=None)
+
+
+def test_the_query_reports_the_checksums_of_the_tokenizers_ids(spark, sample_data, encoders):
+    texts = dict(read_table(spark, sample_data, "documents").select("doc_id", "text").collect())
+    ids = {n: [*encoders[1].encode(text or "", add_special_tokens=False).ids, 1] for n, text in texts.items()}
+    pieces = queries.packed_pieces(spark, sample_data).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    for piece in pieces:
+        own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
+        assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own), len(ids[piece.doc_id]))
+
+
 def test_pieces_do_not_depend_on_partitioning_and_join_into_padded_sequences(spark, vocabulary):
     pieces = packing.pack(table(spark, ROWS), vocabulary, 100)
     collected = pieces.collect()
