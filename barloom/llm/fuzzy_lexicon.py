@@ -9,16 +9,20 @@ _CACHED_STATES = 100_000
 
 
 class Match(NamedTuple):
-    """The nearest term, and how many insertions, deletions and substitutions away it is."""
+    """The nearest term, and how many insertions, deletions, substitutions and swaps of neighbours away it is."""
 
     edits: int
     term: str
 
 
 class _State(NamedTuple):
-    """Every trie node that the characters so far can have reached, with the fewest edits that it takes."""
+    """Every trie node that the characters so far can have reached, with the fewest edits that it takes.
+
+    ``swaps`` are the positions that are reached if the next character is the one that the last has overtaken.
+    """
 
     positions: frozenset[tuple[int, int]]
+    swaps: frozenset[tuple[str, int, int]]
     match: Match | None
     moves: dict
 
@@ -58,21 +62,23 @@ class FuzzyLexicon:
         return state.match
 
     def _reset(self) -> None:
-        self._states: dict[frozenset, _State] = {}
+        self._states: dict[tuple[frozenset, frozenset], _State] = {}
         self._start = self._state([(0, 0)])
 
     def _move(self, state: _State, char: str) -> _State:
-        reached = []
+        reached, swaps = [position for owed, *position in state.swaps if owed == char], []
         for node, edits in state.positions:
             children = self._children[node]
             if edits < self._most_edits[node]:
                 reached += [(target, edits + 1) for target in (node, *children.values())]
+                below = ((owed, self._children[child].get(char)) for owed, child in children.items())
+                swaps += [(owed, target, edits + 1) for owed, target in below if target]
             if char in children:
                 reached.append((children[char], edits))
-        state.moves[char] = self._state(reached)
+        state.moves[char] = self._state(reached, frozenset(swaps))
         return state.moves[char]
 
-    def _state(self, reached: Iterable[tuple[int, int]]) -> _State:
+    def _state(self, reached: Iterable[tuple[int, int]], swaps: frozenset = frozenset()) -> _State:
         """The state of these positions and of those that skipping characters of a term leads to."""
         fewest: dict[int, int] = {}
         waiting = list(reached)
@@ -83,8 +89,8 @@ class FuzzyLexicon:
                 if edits < self._most_edits[node]:
                     waiting += [(child, edits + 1) for child in self._children[node].values()]
         positions = frozenset(fewest.items())
-        if positions not in self._states:
+        if (positions, swaps) not in self._states:
             ends = (Match(edits, self._terms[node]) for node, edits in positions if node in self._terms)
             nearest = min((end for end in ends if end.edits <= self._allowed[end.term]), default=None)
-            self._states[positions] = _State(positions, nearest, {})
-        return self._states[positions]
+            self._states[positions, swaps] = _State(positions, swaps, nearest, {})
+        return self._states[positions, swaps]

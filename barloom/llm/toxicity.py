@@ -33,6 +33,8 @@ SEED_TERMS = ("asshole", "bastard", "bitch", "cretin", "dumbass", "idiot", "imbe
 _REPORTING = frozenset("called calling insult quote quoted reported said says slur term word wrote".split()), 0.5
 _DENYING = frozenset("aren isn never not wasn".split()), 0.5
 _ADDRESSING = frozenset("u ur you your yourself".split()), 1.5
+_NAME_CALLING = re.compile(r"\b(you|u) (are|re|r) (such )?an?\Z")
+_DISTINCTIVE_LETTERS = 7
 _QUOTED_FACTOR = 0.25
 CONTEXT_WORDS = 5
 
@@ -156,6 +158,8 @@ class _Reader:
         hits = []
         for number in [number for number, word in enumerate(words) if word in matches]:
             edits, term = matches[words[number]]
+            if _may_be_ordinary(words[number], term) and not _is_supported(words, number, matches):
+                continue
             is_quoted = bool(quote_borders) and bisect_right(quote_borders, starts[number]) % 2 == 1
             weight, variant_weight = self._model.terms[term]
             evidence = (variant_weight if edits else weight) * _context_factor(words, number, is_quoted)
@@ -163,6 +167,18 @@ class _Reader:
         return hits
 
 
+def _may_be_ordinary(word: str, term: str) -> bool:
+    """Short terms have ordinary neighbours, such as "idiom". Signs and swapped or doubled letters are a disguise."""
+    return len(term) < _DISTINCTIVE_LETTERS and word.isalpha() and set(word) != set(term)
+
+
+def _is_supported(words: list[str], number: int, matches: Mapping[str, Match]) -> bool:
+    """Whether a doubtful word is what someone is being called, or stands near a sure hit."""
+    before, after = words[max(number - CONTEXT_WORDS, 0) : number], words[number + 1 : number + 1 + CONTEXT_WORDS]
+    others = (word for word in before + after if word in matches and not _may_be_ordinary(word, matches[word].term))
+    return bool(_NAME_CALLING.search(" ".join(before))) or any(others)
+
+
 def _context_factor(words: list[str], number: int, is_quoted: bool) -> float:
     """Below 1 where a word is mentioned or denied, above 1 where it is aimed at someone."""
     before = words[max(number - CONTEXT_WORDS, 0) : number]
@@ -185,14 +201,13 @@ def fit(
     labels: DataFrame,
     seed_terms: Sequence[str] = SEED_TERMS,
     max_labelled: int = 50_000,
-    max_words: int = 50_000,
 ) -> ToxicityModel:
     """Learn a model from the documents (doc_id, text) that ``labels`` (doc_id, toxic) marks as 0 or 1.
 
-    At most ``max_labelled`` of them are used, chosen by a hash of their ids. The model keeps at most ``max_words``
-    learned terms and as many innocent words, the best attested first. Null ids and other labels are ignored, an id
-    with both labels is toxic, and an id with several texts stands for the last in order. Without labels of both
-    kinds the result is the model of the seed terms.
+    At most ``max_labelled`` of them are used, chosen by a hash of their ids, and the model keeps all the terms and
+    innocent words that these attest. Null ids and other labels are ignored, an id with both labels is toxic, and an id
+    with several texts stands for the last in order. Without labels of both kinds the result is the model of the seed
+    terms.
     """
     marked = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
     chosen = marked.agg((F.max("toxic") == 1).alias("is_toxic")).orderBy(F.xxhash64("doc_id")).limit(max_labelled)
@@ -204,8 +219,8 @@ def fit(
     toxic_share = sizes[True] / (sizes[True] + sizes[False])
     counts = sample.mapInArrow(_document_counts, "word string, toxic long, clean long").groupBy("word")
     vocabulary = materialize(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    weights = _term_weights(sample, vocabulary, toxic_share, seed_terms, max_words)
-    return _calibrated(_with_variants(weights, vocabulary, toxic_share, max_words), sample)
+    weights = _term_weights(sample, vocabulary, toxic_share, seed_terms)
+    return _calibrated(_with_variants(weights, vocabulary, toxic_share), sample)
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +236,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _term_weights(
-    sample: DataFrame, vocabulary: DataFrame, toxic_share: float, seed_terms: Sequence[str], max_words: int
+    sample: DataFrame, vocabulary: DataFrame, toxic_share: float, seed_terms: Sequence[str]
 ) -> dict[str, float]:
     """The probability that a word is abusive, given its documents' labels, times the share of them that is toxic.
 
@@ -237,7 +252,7 @@ def _term_weights(
         + F.col("clean") * math.log((1 - precision) / (1 - toxic_share))
     )
     weight = F.expr("(toxic + 1) / (toxic + clean + 1)") / (1 + F.exp(-log_odds))
-    suspects = vocabulary.filter(weight >= _LEAST_WEIGHT).orderBy(log_odds.desc(), "word").limit(max_words)
+    suspects = vocabulary.filter(weight >= _LEAST_WEIGHT).orderBy(log_odds.desc(), "word")
     rank = {row.word: place for place, row in enumerate(suspects.select("word").collect())}
 
     def witness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,9 +272,7 @@ def _term_weights(
     return {word: value for word, value in sorted(weights.items()) if value >= _LEAST_WEIGHT}
 
 
-def _with_variants(
-    weights: dict[str, float], vocabulary: DataFrame, toxic_share: float, max_words: int
-) -> ToxicityModel:
+def _with_variants(weights: dict[str, float], vocabulary: DataFrame, toxic_share: float) -> ToxicityModel:
     """Find the terms' near misses among all labelled words.
 
     Those seen in clean documents are innocent. The more of a term's near misses are, the less an unseen one weighs.
@@ -273,7 +286,7 @@ def _with_variants(
             yield batch.append_column("term", terms).drop_null()
 
     variants = materialize(vocabulary.mapInArrow(nearest, "word string, toxic long, clean long, term string"))
-    innocent = variants.filter("clean > 0").orderBy(F.desc("clean"), "word").limit(max_words).select("word").collect()
+    innocent = variants.filter("clean > 0").select("word").collect()
     abusive = f"(count(*) - count_if(clean > 0) / {1 - toxic_share}D + {_UNSEEN_VARIANT_WEIGHT}D) / (count(*) + 1)"
     shares = dict(variants.groupBy("term").agg(F.expr(abusive)).collect())
     terms = {}

@@ -1,6 +1,7 @@
 """Fuzzy matching against edit distances, contexts, and held-out accuracy. All insults are made up for the test."""
 
 import random
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -17,13 +18,12 @@ INSULTS = ["grobnik", "schlumpig", "wuxxel"]
 HAND_MADE = ToxicityModel({"grobnik": Term()})
 
 
+@cache
 def edit_distance(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        above, row = row, [i]
-        for j, y in enumerate(b, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
-    return row[-1]
+    if not a or not b:
+        return len(a + b)
+    shorter = [(a[1:], b), (a, b[1:]), *[(a[2:], b[2:])] * (a[:2] == b[1::-1])]
+    return min(edit_distance(a[1:], b[1:]) + (a[0] != b[0]), *(edit_distance(*rest) + 1 for rest in shorter))
 
 
 def verdicts(spark, model, texts):
@@ -73,6 +73,29 @@ def test_context_separates_quotation_from_abuse(spark):
     assert dict(zip(cases, verdicts(spark, HAND_MADE, cases))) == cases
 
 
+def test_ordinary_neighbours_of_short_terms_need_support_from_their_context(spark, learned):
+    cases = {
+        "Please send your batch of files today": False,
+        "can you batch these": False,
+        "the pitch was wet": False,
+        "that is an idiom": False,
+        "you idoit": True,
+        "what an id1ot": True,
+        "you are such an idiat": True,
+    }
+    assert dict(zip(cases, verdicts(spark, learned, cases))) == cases
+
+
+def test_the_hits_of_whole_documents_are_the_words_within_reach_of_a_term(spark):
+    draw, model = random.Random(0), ToxicityModel(dict.fromkeys(["abcabca", "cbaabcaabb"], Term()))
+    texts = [["".join(draw.choices("abc", k=draw.randrange(6, 11))) for _ in range(300)] for _ in range(8)]
+    for row in model.score(table(spark, enumerate(map(" ".join, texts)))).collect():
+        own = enumerate(texts[row.doc_id])
+        pairs = ((number, term, edit_distance(word, term)) for number, word in own for term in model.terms)
+        assert [hit[:3] for hit in row.hits] == [hit for hit in pairs if hit[2] <= toxicity.allowed_edits(hit[1])]
+        assert (row.score >= 0.5) == bool(row.hits)
+
+
 def test_held_out_texts_are_told_apart(spark, corpus, learned):
     held_out = [row for row in corpus if row[0] >= 500]
     assert verdicts(spark, learned, [text for _, text, _ in held_out]) == [bool(toxic) for *_, toxic in held_out]
