@@ -8,6 +8,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 # Passwords, placeholders and everyday words that an attacker tries first, roughly in that order.
@@ -50,7 +52,6 @@ _YEARS, _DAYS, _SEPARATORS = 200, 366, 4
 CHARACTER_COST = 1.0
 # Each further segment multiplies the guesses by the kinds of pattern that it could be.
 JOINT_COST = math.log10(5)
-MAX_REPEATED_UNIT = 32
 
 
 class Segment(NamedTuple):
@@ -72,7 +73,7 @@ class GuessCost:
         self._prefixes = {word[:end] for word in self._words for end in range(1, len(word) + 1)}
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
-        """The least cost of a value and the segments that reach it, in time linear in its length.
+        """The least cost of a value and the segments that reach it. On ties, brute force and then earlier matches win.
 
         ``best[i]`` is the least cost of the first i characters, with a joint charged for every segment.
         ``forced`` is the cheapest reading that ends in a brute-force span, which grows without a new joint.
@@ -97,11 +98,12 @@ class GuessCost:
         return max(best[-1] - JOINT_COST, 0.0), segments[::-1]
 
     def matches(self, value: str) -> Iterator[Segment]:
-        """Every word and date in a value, and its maximal repeats and keyboard walks."""
+        """Every word and date in a value, and its maximal repeats, sequences and keyboard walks."""
         yield from self._dictionary_words(value)
         yield from _dates(value)
         yield from self._repeats(value)
         yield from _keyboard_walks(value)
+        yield from _sequences(value)
 
     def _dictionary_words(self, value: str) -> Iterator[Segment]:
         """A word costs its rank, doubled for capitals throughout or else for each altered character."""
@@ -119,13 +121,46 @@ class GuessCost:
 
     def _repeats(self, value: str) -> Iterator[Segment]:
         """A repeat costs its unit times the number of copies."""
-        for period in range(1, min(len(value) // 2, MAX_REPEATED_UNIT) + 1):
-            echoes = bytes(map(str.__eq__, value, value[period:]))
-            for run in re.finditer(b"\x01{%d,}" % period, echoes):
-                start, copies = run.start(), len(run[0]) // period + 1
-                unit = value[start : start + period]
-                if (unit + unit).find(unit, 1) == period:
-                    yield Segment("repeat", start, start + copies * period, self.cheapest(unit)[0] + math.log10(copies))
+        unit_cost = cache(lambda unit: self.cheapest(unit)[0])
+        for start, end, period in periodic_stretches(value):
+            copies = (end - start) // period
+            cost = unit_cost(value[start : start + period]) + math.log10(copies)
+            yield Segment("repeat", start, start + copies * period, cost)
+
+
+def periodic_stretches(value: str) -> Iterator[tuple[int, int, int]]:
+    """Start, end and smallest period of every maximal stretch that holds its period at least twice.
+
+    Such a stretch covers two neighbouring multiples of its period, so only those places are probed.
+    """
+    longest = [range(0)] * len(value)
+    for period in range(1, len(value) // 2 + 1):
+        end = 0
+        for probe in range(0, len(value) - period, period):
+            if probe + period < end or value[probe] != value[probe + period]:
+                continue
+            # A multiple of a known stretch's period, probed within that stretch, would only find it again.
+            if probe + period < longest[probe].stop and period % longest[probe].step == 0:
+                continue
+            start, end = probe, probe + period
+            while start and value[start - 1] == value[start - 1 + period]:
+                start -= 1
+            while end < len(value) and value[end] == value[end - period]:
+                end += 1
+            if end - start >= 2 * period and value.find(value[start : start + period], start + 1) == start + period:
+                found = range(start, end, period)
+                longest[start:end] = (max(known, found, key=len) for known in longest[start:end])
+                yield start, end, period
+
+
+def _sequences(value: str) -> Iterator[Segment]:
+    """Characters that count up or down, as in "abcd" or "9876", cost the first one, the direction and the length."""
+    start = 0
+    for step, same in groupby(ord(after) - ord(before) for before, after in pairwise(value)):
+        length = len(list(same)) + 1
+        if abs(step) == 1 and length >= 3:
+            yield Segment("sequence", start, start + length, math.log10(len(_KEYS) * 2 * length))
+        start += length - 1
 
 
 def _dates(value: str) -> Iterator[Segment]:

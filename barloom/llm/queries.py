@@ -24,7 +24,8 @@ from barloom.llm import (
 )
 from barloom.llm.corpus import is_held_out, read_table
 from barloom.llm.digests import joined_sha256
-from barloom.llm.tokens import Vocabulary
+from barloom.llm.guess_cost import COMMON_WORDS
+from barloom.llm.tokens import Vocabulary, ranked_words
 from barloom.storage import session_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -36,12 +37,14 @@ QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
 GOOD_QUALITY = 0.7
 
 
-def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 2,048 tokens and give each piece with its ids and their CRC-32.
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The standard tokenizer in the given folder, or else in the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
-    The tokenizer lies in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names.
-    """
-    vocabulary = Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+
+def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents into sequences of 2,048 tokens and give each piece with its ids and their CRC-32."""
+    vocabulary = Vocabulary(tokenizer_file(tokenizer_dir), END_ID)
     pieces = packing.pack(docs, vocabulary, window=2048).withColumn("ids_crc32", F.crc32("ids"))
     placement = ("doc_tokens", "sequence_id", "offset", "source", "doc_position")
     return pieces.select("doc_id", "start", "length", "ids_crc32", *placement, "ids")
@@ -62,14 +65,18 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return standard_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how often each fixed pattern matches, a digest of those spans, and all spans found."""
+def secret_findings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: how often each fixed pattern matches, a digest of those spans, and all spans found.
+
+    Values are priced against the commonest passwords and then the tokenizer's words.
+    """
+    scanner = secret_scan.Scanner([*COMMON_WORDS, *ranked_words(tokenizer_file(tokenizer_dir))])
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     kinds = secret_scan.PATTERN_KINDS
-    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents"), scanner).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
         f"sha2({listed(f'filter(spans, span -> span.kind IN {kinds})')}, 256) AS base_sha256",
@@ -91,7 +98,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the standard mix takes, beside its source's size and target."""
+    """How many words of each document the standard mix takes, and where, beside its source's size and target."""
     return standard_mix(read_table(spark, data_dir, "documents")).usage()
 
 

@@ -96,6 +96,14 @@ def _stems_and_marks(words: pa.Array) -> pa.Array:
     return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts.astype(np.int32)), words.buffers()[2])
 
 
+def ranked_words(tokenizer_file: str, min_letters: int = 4) -> list[str]:
+    """The whole words of a tokenizer that marks word ends, in the order of their ids, which is roughly by frequency."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    ids, end_mark = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+    words = (token.removesuffix(end_mark) for token in sorted(ids, key=ids.get) if token.endswith(end_mark))
+    return [word for word in words if len(word) >= min_letters and word.isascii() and word.isalpha()]
+
+
 class Vocabulary:
     """A tokenizer file. It is read where the job starts and travels to the executors with the tasks."""
 

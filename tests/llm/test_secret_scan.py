@@ -7,8 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm.guess_cost import CHARACTER_COST, JOINT_COST, GuessCost
+from barloom.llm import queries
+from barloom.llm.guess_cost import CHARACTER_COST, JOINT_COST, GuessCost, periodic_stretches
 from barloom.llm.secret_scan import PATTERN_KINDS, Scanner, find_secrets
+from tests.llm import by_definition
 from tests.llm.made_up_corpus import odd_rows, ordered, prose, table
 
 PRICES, SCANNER = GuessCost(), Scanner()
@@ -54,6 +56,8 @@ def test_the_segmentation_is_the_cheapest_of_all(value):
         ("zxcvbnm,./", ["keyboard_walk"]),
         ("1qazXSW@", ["keyboard_walk"]),
         ("k7Qk7Qk7Qk7Q", ["repeat"]),
+        ("k7Qz93LmXw0pB5vRt8YhN2cJ6dGf41sUeA9oZ" * 2, ["repeat"]),
+        ("mnopqrstuv", ["sequence"]),
         ("x9Tq2monkey", ["brute_force", "word"]),
     ],
 )
@@ -63,6 +67,22 @@ def test_patterns(value, patterns):
     assert cost < len(value) * CHARACTER_COST
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.builds(str.__mul__, st.text("ab", max_size=7), st.integers(1, 4)), max_size=5), st.integers(1, 2))
+def test_repeats_of_any_unit_are_found(parts, times):
+    value = "".join(parts) * times
+    found = ((start, end - start, period) for start, end, period in periodic_stretches(value))
+    assert sorted(found) == sorted(by_definition.runs(list(value), min_words=2, min_repeats=2))
+
+
+def test_the_query_prices_everyday_passwords_as_weak(spark, tmp_path):
+    kinds = dict.fromkeys(["basketball", "jennifer123", "liverpool1", "abcdefghij"], "weak")
+    kinds["Zr8wq0Lp3vTn"] = "strong"
+    table(spark, enumerate(f"pwd={value}" for value in kinds)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = [row.spans for row in sorted(queries.secret_findings(spark, tmp_path).collect())]
+    assert found == [f"{kind}:4:{4 + len(value)}" for value, kind in kinds.items()]
+
+
 @pytest.mark.parametrize("text", FINDINGS)
 def test_findings(text):
     assert [(span.kind, text[span.start : span.end]) for span in SCANNER.spans(text)] == FINDINGS[text]
