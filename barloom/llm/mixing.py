@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from barloom.llm.corpus import WORDS, doc_key, keyed, one_per_key
 from barloom.llm.offsets import with_position
+from barloom.session import compute_partitions
 from barloom.storage import materialize
 
+_PLACE = ("slot", "offset")
+
 type Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -37,27 +40,31 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: doc_id, size, source_size, target, taken (its words in the mix, with repeats), source."""
-        return (
-            self._taken()
-            .join(self.targets, "origin")
-            .select("key.doc_id", "size", "source_size", "target", "taken", "origin.source")
-        )
+        """Per input row: doc_id, size, source_size, target, taken, source and slots.
+
+        ``taken`` counts its words in the mix, with repeats, and ``slots`` says where each reading of it begins.
+        """
+        openings = F.sort_array(F.collect_list(F.when(F.col("start") == 0, F.col("slot")))).alias("slots")
+        taken = self.pieces.groupBy("row_id").agg(F.sum("length").alias("taken"), openings)
+        used = self.sizes.join(taken, "row_id", "left").fillna(0, "taken").join(self.targets, "origin")
+        slots = "ifnull(slots, array()) AS slots"
+        return used.selectExpr("key.doc_id", "size", "source_size", "target", "taken", "origin.source", slots)
 
     def documents(self) -> DataFrame:
-        """The mix as whole documents with all their columns: each once for every time that it is taken.
+        """The mix as whole documents with all their columns, in the schedule's order, each as often as it is taken.
 
         The one document of a source at which its quota ends counts if at least half of it is taken. Rows that
         agree in doc_id, text and source are copies, and any of them stands for all.
         """
-        times = F.sum(F.expr("(2 * taken + size) div (2 * size)")).alias("times")
-        wanted = self._taken().filter("taken > 0").groupBy("key").agg(times).filter("times > 0")
-        rows = one_per_key(keyed(self.docs, "text", "source")).join(wanted, "key")
-        return rows.selectExpr("row", "explode(sequence(1, times))").select("row.*")
-
-    def _taken(self) -> DataFrame:
-        taken = self.pieces.groupBy("row_id").agg(F.sum("length").alias("taken"))
-        return self.sizes.join(taken, "row_id", "left").fillna(0, "taken")
+        readings = self.pieces.groupBy("row_id", "epoch").agg(
+            F.min("slot").alias("slot"), F.min_by("offset", "slot").alias("offset"), F.sum("length").alias("taken")
+        )
+        wanted = materialize(readings.join(self.sizes, "row_id").filter("2 * taken >= size").select("key", *_PLACE))
+        rows = one_per_key(keyed(self.docs, "text", "source")).join(wanted, "key").select("row", *_PLACE)
+        # Slots are equally full, so equal ranges of them balance the sort without a pass to sample the rows.
+        n_ranges, n_slots = compute_partitions(self.docs.sparkSession), (wanted.agg(F.max("slot")).first()[0] or 0) + 1
+        ranged = rows.repartitionById(n_ranges, F.expr(f"int(slot * {n_ranges} div {n_slots})"))
+        return ranged.sortWithinPartitions(*_PLACE).select("row.*")
 
 
 def mix(

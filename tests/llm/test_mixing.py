@@ -52,6 +52,26 @@ def test_every_stretch_of_the_schedule_has_the_sources_in_proportion(spark):
         assert all(abs(seen[name] - number * weight / 8) < 4 for name, weight in weights.items())
 
 
+def test_slots_follow_the_van_der_corput_points_and_documents_follow_the_slots(spark, many_partitions):
+    mixed = mix(table(spark, ROWS), {"a": 5, "z": 2, "B": 1}, 0.7, block_words=16)
+    quotas = sorted(mixed.targets.filter("quota > 0").select("origin.source", "quota").collect())
+    owners = [source for source, quota in quotas for _ in range(-(-quota // 16))]
+    bits = (len(owners) - 1).bit_length()
+    points = (int(f"{slot:0{bits}b}"[::-1], 2) for slot in range(1 << bits))
+    pieces = sorted(mixed.pieces.collect(), key=lambda piece: piece[:2])
+    assert {piece.slot: piece.origin.source for piece in pieces} == {
+        slot: owners[point] for slot, point in enumerate(points) if point < len(owners)
+    }
+    taken, openings = Counter(), defaultdict(list)
+    for piece in pieces:
+        assert piece.start == taken[piece.key.doc_id, piece.epoch]
+        taken[piece.key.doc_id, piece.epoch] += piece.length
+        openings[piece.key.doc_id] += [piece.slot] * (piece.start == 0)
+    assert all(row.slots == openings[row.doc_id] for row in mixed.usage().collect())
+    in_order = [doc_id for (doc_id, _), words in taken.items() if 2 * words >= len(split(ROWS[doc_id][1]))]
+    assert [row.doc_id for row in mixed.documents().collect()] == in_order
+
+
 def test_reruns_agree_and_seeds_differ(spark):
     first, again, other = (
         ordered(mix(table(spark, rows, partitions=partitions), (1,), 0.5, seed=seed).usage())
@@ -69,5 +89,5 @@ def test_a_budget_beyond_all_limits_takes_every_row_twice_with_all_columns(spark
 @pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, "", None)]], ids=["no rows", "no words"])
 def test_nothing_to_take(spark, rows):
     mixed = mix(table(spark, rows), (5, 2, 1), 1.5)
-    assert ordered(mixed.usage()) == [(doc_id, 0, 0, 0.0, 0, source) for doc_id, _, source in rows]
+    assert ordered(mixed.usage()) == [(doc_id, 0, 0, 0.0, 0, source, []) for doc_id, _, source in rows]
     assert mixed.documents().count() == 0
