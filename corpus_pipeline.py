@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given. Null, empty, long and repeated rows are treated as the stage's operator
-describes, and no documents give no rows.
+return the columns that they were given. Texts are used whole, other columns may have any names, and no documents
+give no rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,32 +16,47 @@ from barloom.llm.corpus import read_table
 from barloom.llm.line_dedup import without_repeated_lines
 from barloom.llm.near_dedup import Likeness, without_near_duplicates
 from barloom.llm.queries import standard_mix, standard_pieces, standard_toxicity_model
-from barloom.storage import scratch_scope, session_folder
+from barloom.sources.outputs import resumable_job
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels rejects."""
+    """Drop the documents that a model learned from the folder's labels rejects.
+
+    Null and empty texts stay. Every row is judged by its own whole text, also if it is repeated or has no id.
+    """
     return standard_toxicity_model(docs, sf_dir).without_toxic(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove three-line passages seen earlier, and the documents that consist of them. n_chars follows the text."""
+    """Remove three-line passages seen earlier, and the documents that consist of them. n_chars follows the text.
+
+    Null texts and those of under three lines stay as they are. The smallest id has the earliest occurrence.
+    """
     kept = without_repeated_lines(docs, window=3)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in kept.columns else kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are alike by 0.8 or more."""
+    """Keep one document of each group whose five-word shingles are alike by 0.8 or more.
+
+    The smallest id wins, and repeated rows stay once. Null and wordless texts are like no other.
+    """
     return without_near_duplicates(docs, Likeness(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document that is taken twice appears in two rows."""
+    """Bring the sources to their target weights, in the schedule's order. A document taken twice has two rows.
+
+    Null is a source like any other. Null and wordless texts have nothing to give and are not taken.
+    """
     return standard_mix(docs).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens that each hold the sources in the mix's proportions."""
+    """Pack every row into sequences of 2,048 tokens that each hold the sources in the mix's proportions.
+
+    A null or empty text is just its end token, a long one spans sequences, and repeated rows are each packed.
+    """
     return standard_pieces(docs)
 
 
@@ -52,16 +69,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents and return the packed pieces.
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents and return the packed pieces. Restartable.
 
-    Each stage's result is written as Parquet under the checkpoint folder and read again by the next. Its working
-    tables are removed as soon as that result is stored.
+    Each stage's result is written as Parquet under its name, by default in the checkpoint folder, and read again by the
+    next. Started again after a stop with the same ``output_dir`` and inputs, it skips the finished stages.
     """
     docs = read_table(spark, sf_dir, "documents")
-    results = session_folder(spark)
-    for name, stage in STAGES:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet((results / name).path)
-        docs = spark.read.parquet((results / name).path)
+    inputs = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
+    with resumable_job(spark, output_dir, "corpus_pipeline", inputs) as stages:
+        for name, stage in STAGES:
+            docs = stages.stage(name, partial(stage, spark, docs, sf_dir))
     return docs
