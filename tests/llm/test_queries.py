@@ -10,7 +10,9 @@ import pytest
 
 import corpus_pipeline
 from barloom.llm import queries, queries_sql
+from barloom.sources.outputs import Outputs
 from tests.compare import run_sql, to_pandas
+from tests.faults import Stopped, counting_calls
 from tests.llm.made_up_corpus import odd_rows, ordered, prose, table
 
 
@@ -86,6 +88,16 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ordered([piece.doc_id] for piece in first_pieces) == ordered([row.doc_id] for row in after["mixing"])
 
 
+def test_the_pipeline_goes_on_after_a_stop_in_its_last_stage(spark, sample_data, tmp_path):
+    with counting_calls(corpus_pipeline, "standard_pieces", stop_at=1), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, sample_data, tmp_path)
+    with counting_calls(Outputs, "write") as writes:
+        pieces = corpus_pipeline.run(spark, sample_data, tmp_path)
+    assert [name for _, name, _ in writes] == ["packing"]
+    sizes = [len(pd.read_parquet(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:4]]
+    assert 200 > sizes[0] >= sizes[1] >= sizes[2] > 100 and pieces.filter("start = 0").count() == sizes[3]
+
+
 def test_the_pipeline_runs_without_documents(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     pq.write_table(pa.table({"doc_id": [0], "toxic": [0]}), tmp_path / "labels.parquet")
