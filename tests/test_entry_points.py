@@ -74,6 +74,7 @@ def test_only_the_needed_columns_are_read(spark, made_up, capsys):
         "point_in_time_backtest",
         "pooled_return_regression",
         "portfolio_backtest",
+        "return_model_search",
         "scaler_model_chains",
         "stream_model_scoring",
         "svc_poly",
