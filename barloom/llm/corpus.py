@@ -21,10 +21,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def small_footprint(spark: SparkSession) -> Iterator[None]:
+def small_footprint(spark: SparkSession, batch_bytes: int = SLICE_BYTES) -> Iterator[None]:
     """Hand tasks small batches, and let Spark drop a step's shuffle files once its result is in a table."""
     with (
-        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES),
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", batch_bytes),
         setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
     ):
         yield

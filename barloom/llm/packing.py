@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import expand, from_binary, run_starts, slices, to_binary
-from barloom.llm.corpus import type_of
+from barloom.llm.corpus import small_footprint, type_of
 from barloom.llm.offsets import with_position
-from barloom.llm.tokens import Vocabulary
+from barloom.llm.tokens import TEXT_BYTES, Vocabulary
 from barloom.storage import materialize
 
 # Quanta and deficits are whole multiples of one token divided by this.
@@ -97,7 +97,8 @@ def pack(
     """
     if window < 1 or any(not weight > 0 for weight in (weights or {}).values()):
         raise ValueError("the window and all weights must be positive")
-    tokens = materialize(vocabulary.tokenize(docs).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "ids")))
+    with small_footprint(docs.sparkSession, TEXT_BYTES):
+        tokens = materialize(vocabulary.tokenize(docs).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "ids")))
     queue, round_robin = _queues(tokens, window, weights)
     queued = with_position(tokens.withColumn("queue", queue), ["queue"], ["draw", "doc_id", "source"], "doc_tokens")
     dtype = vocabulary.dtype

@@ -16,7 +16,9 @@ from tokenizers import Tokenizer
 from barloom.llm.batches import borders, objects, slices, split_words, to_binary
 from barloom.llm.corpus import type_of
 
-_SLICE_BYTES = 8 << 20
+# Texts are encoded this many bytes at a time. The more, the fewer of their words need a lookup.
+TEXT_BYTES = 8 << 20
+
 _CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 1000
 _PROBE = " Ab cd,\tEF?! g's\n\n12 (é) . "
@@ -86,10 +88,10 @@ class _Encoder:
 def _stems_and_marks(words: pa.Array) -> pa.Array:
     """Two strings per word: its letters in lower case and the punctuation after them, or else all of it and "".
 
-    Only ASCII letters are cut off. Others may normalise to a letter and a mark, which then joins the punctuation.
+    From U+0130 on, a last letter may normalise to a letter and a mark, which then joins the punctuation.
     """
     stems = pc.ascii_rtrim(words, punctuation)
-    is_plain = pc.ascii_is_alpha(stems)
+    is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.less(pc.utf8_slice_codeunits(stems, -1), "\u0130"))
     words = pc.if_else(is_plain, pc.ascii_lower(words), words)
     cuts = np.repeat(borders(pc.binary_length(words).to_numpy()), 2)[:-1]
     cuts[1::2] += pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
@@ -122,7 +124,7 @@ class Vocabulary:
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = None
-            for batch in slices(batches, "text", _SLICE_BYTES):
+            for batch in slices(batches, "text", TEXT_BYTES):
                 encoder = encoder or _Encoder(self._definition, self.dtype)
                 ids, lengths = encoder.encode(batch["text"])
                 ended = to_binary(np.insert(ids, np.cumsum(lengths), self._end_id), lengths + 1)
