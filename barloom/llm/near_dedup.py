@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from barloom.llm import tiles
 from barloom.llm.batches import borders, from_binary, slices, to_binary
 from barloom.llm.components import connected_components, union_find
-from barloom.llm.corpus import doc_key, keyed, one_per_key, type_of
+from barloom.llm.corpus import doc_key, keyed, one_per_key, small_footprint, type_of
 from barloom.llm.superminhash import shingle_sets, signatures
 from barloom.storage import materialize
 
+_TEXT_BYTES = 2 << 20
 _BLOCK_SHINGLES = 500_000
 # A node counts as this many shingles more, which also bounds the number of nodes in a block.
 _NODE_WEIGHT = 256
@@ -77,7 +78,11 @@ def without_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 def _with_first_of_group(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Per input row: key, n_shingles, and the key of the ``first`` document of its group."""
-    texts = docs.select(doc_key("text"), F.col("text").cast("string"))
+    with small_footprint(docs.sparkSession):
+        return _group(docs.select(doc_key("text"), F.col("text").cast("string")), likeness)
+
+
+def _group(texts: DataFrame, likeness: Likeness) -> DataFrame:
     sketches = materialize(_sketches(texts, likeness))
     nodes = materialize(
         sketches.filter("n_shingles > 0")
@@ -105,7 +110,7 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     places = likeness.bands * likeness.band_rows
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_BYTES):
             sets = shingle_sets(batch["text"], likeness.shingle_words)
             last_bytes = signatures(sets, places).astype(np.uint8)
             yield pa.record_batch(
@@ -137,7 +142,7 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> D
         wanted = F.broadcast(wanted)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_BYTES):
             sets = shingle_sets(batch["text"], likeness.shingle_words)
             sizes = np.array(list(map(len, sets)))
             yield pa.record_batch(

@@ -48,7 +48,8 @@ _EXPECTED_TERMS = 100
 _SEED_LOG_ODDS = 3.0
 _UNSEEN_VARIANT_WEIGHT = 0.9
 _LEAST_WEIGHT = 0.05
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
+_TEXT_BYTES = 2 << 20
 
 
 class Term(NamedTuple):
@@ -130,7 +131,7 @@ class _Reader:
 
     def read(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[Hit]], np.ndarray]]:
         """Slices of the batches, each with the hits and the curve's inputs of its rows."""
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_BYTES):
             hits, features = [], []
             for text in _lower_case(batch):
                 words = _WORD.findall(text)
@@ -225,7 +226,7 @@ def fit(
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean documents of a slice each word occurs."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _TEXT_BYTES):
         counts = {True: Counter(), False: Counter()}
         for is_toxic, text in zip(batch["is_toxic"].to_pylist(), _lower_case(batch)):
             counts[is_toxic].update(set(_WORD.findall(text)))
@@ -256,7 +257,7 @@ def _term_weights(
     rank = {row.word: place for place, row in enumerate(suspects.select("word").collect())}
 
     def witness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_BYTES):
             words, witnesses = [], []
             for text in _lower_case(batch):
                 present = sorted(rank.keys() & _WORD.findall(text), key=rank.get)
