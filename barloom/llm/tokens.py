@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from barloom.llm.batches import borders, objects, slices, split_words, to_binary
 from barloom.llm.corpus import type_of
@@ -41,7 +42,13 @@ class _Encoder:
         probe = pa.array([_PROBE])
         end_mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         tokens = self._tokenizer.get_vocab() if end_mark else {}
-        self._last_ids = np.array([number for token, number in tokens.items() if token.endswith(end_mark)])
+        self._ends_word = np.zeros(max(tokens.values(), default=0) + 1, bool)
+        self._ends_word[[number for token, number in tokens.items() if token.endswith(end_mark)]] = True
+        # Words of the letters a to z need neither normalising nor the tokenizer's own rules for splitting.
+        self._bare = self._tokenizer
+        if not any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values()):
+            self._bare = Tokenizer(self._tokenizer.model)
+            self._bare.pre_tokenizer = WhitespaceSplit()
         self._by_word = bool(end_mark) and np.array_equal(self._whole(probe)[0], self._word_by_word(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,18 +73,22 @@ class _Encoder:
         n_known = len(self._known) if len(self._known) <= _CACHED_WORDS else _CACHED_WORDS // 2
         numbered = pa.concat_arrays([self._known[:n_known], words]).dictionary_encode()
         new = numbered.dictionary[n_known:]
-        order = pc.array_sort_indices(pc.utf8_is_alpha(new))
-        ids = [self._known_ids[:n_known], *map(self._encode_words, batched(objects(new.take(order)), _WORDS_PER_CALL))]
+        is_bare = pc.and_(pc.ascii_is_alpha(new), pc.ascii_is_lower(new))
+        kinds = np.asarray(pc.utf8_is_alpha(new), np.int8) + np.asarray(is_bare, np.int8)
+        ids, order = [self._known_ids[:n_known]], np.argsort(kinds, kind="stable")
+        for kind, as_one_text in enumerate((None, self._tokenizer, self._bare)):
+            alike = batched(objects(new.filter(kinds == kind)), _WORDS_PER_CALL)
+            ids += (self._encode_words(some, as_one_text) for some in alike)
         self._known = numbered.dictionary
         self._known_ids = pa.concat_arrays(ids).take(np.r_[:n_known, n_known + np.argsort(order)])
         return self._known_ids.take(numbered.indices[n_known:])
 
-    def _encode_words(self, words: tuple[str, ...]) -> pa.Array:
+    def _encode_words(self, words: tuple[str, ...], as_one_text: Tokenizer | None) -> pa.Array:
         """Words of letters alone go faster as one text, which is then cut at the ids that end a word."""
-        if all(map(str.isalpha, words)):
-            (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        if as_one_text is not None:
+            (encoding,) = as_one_text.encode_batch_fast([" ".join(words)], add_special_tokens=False)
             ids = np.array(encoding.ids, self._dtype)
-            lengths = np.diff(np.flatnonzero(np.isin(ids, self._last_ids)), prepend=-1)
+            lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
             if len(lengths) == len(words):
                 return to_binary(ids, lengths)
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
