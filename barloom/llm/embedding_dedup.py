@@ -1,7 +1,8 @@
 """Groups of near-duplicate vectors, found through a pivot-permutation index (after Amato and Savino 2008).
 
 A vector is described by its nearest pivots in order, and is posted in the inverted lists of the first few. Two
-vectors of a list are candidates if their descriptions share enough pivots, and candidates are verified by cosine.
+vectors of a list are candidates if their descriptions share enough pivots (``pivot_lists``), and only then is their
+cosine computed.
 
 The lists hold one byte per coordinate, and how far that rounding moved the vector. By the triangle inequality this
 settles all candidates but those next to the threshold, and only for them are the full vectors fetched.
@@ -11,27 +12,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm import tiles
 from barloom.llm.batches import from_binary, to_binary
 from barloom.llm.components import connected_components, union_find
 from barloom.llm.corpus import type_of
+from barloom.llm.pivot_lists import PivotIndex, candidates, renumbered
 from barloom.storage import materialize
 
 _BLOCK_VECTORS = 1024
 _MAX_BLOCK_BYTES = 16 << 20
 _POSTING_OVERHEAD_BYTES = 100
 _PIVOTS_PER_ROOT = 4
-_BASE_PIVOTS = 256
-_GROWTH_PER_DOUBLING = 0.2
+_CELLS_PER_PAIR = 8
 _SCORES_AT_ONCE = 4_000_000
 _ROUNDING_MARGIN = 1e-9
 _BLUR_MARGIN = 1e-6
@@ -41,36 +41,19 @@ _POSTING = ("node", "label", "copies", "nearest", "code", "blur", "1 AS weight")
 _FINDINGS = "group long, node long, label long, links long, other long, in_doubt boolean"
 
 
-@dataclass(frozen=True)
-class PivotIndex:
-    """Settings of the index.
-
-    A description has ``depth`` pivots, of which the first ``lists`` list the vector, and candidates share at least
-    ``min_shared``. The pivots come from a sample of four times the square root of the number of distinct vectors,
-    at most ``max_pivots``. Every vector is indexed and no list is cut.
+class Effort:
+    """Counts of the pairs that a search ``retrieved`` from the lists, and of those whose codes it ``multiplied``.
 
-    ``depth`` and ``lists`` hold for up to 256 pivots, and grow by a fifth of their value with each doubling.
+    They are for tuning an index. A task that is run again may count twice.
     """
 
-    depth: int = 16
-    lists: int = 5
-    min_shared: int = 4
-    max_pivots: int = 16_384
-
-    def __post_init__(self):
-        if not (0 < self.lists <= self.depth <= 128 and 0 < self.min_shared <= self.depth):
-            raise ValueError("lists and min_shared lie between 1 and depth, which is at most 128")
-        if not 0 < self.max_pivots <= 1 << 16:
-            raise ValueError("max_pivots lies between 1 and 65,536")
-
-    def for_pivots(self, count: int) -> PivotIndex:
-        """The settings for so many pivots. The denser these lie, the fewer of their nearest two close vectors share."""
-        growth = 1 + _GROWTH_PER_DOUBLING * math.log2(max(count / _BASE_PIVOTS, 1))
-        depth = min(round(self.depth * growth), 128)
-        return replace(self, depth=depth, lists=min(round(self.lists * growth), depth))
+    def __init__(self, spark: SparkSession):
+        self.retrieved, self.multiplied = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
 
 
-def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, index: PivotIndex = PivotIndex()) -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, min_cosine: float = 0.95, index: PivotIndex = PivotIndex(), effort: Effort | None = None
+) -> DataFrame:
     """Link vectors (vec_id, embedding) whose cosine, in double precision, is at least ``min_cosine``.
 
     Returns one row per input row: vec_id, n_links (other rows linked directly), component_id (the smallest id
@@ -88,7 +71,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, index:
     pivots = _pivots(rows, distinct, min_cosine, index)
     index = index.for_pivots(len(pivots))
     described = materialize(_nodes(_describe(rows, pivots, min_cosine, index)))
-    found = _search(described, rows, _block_vectors(distinct, pivots, index), min_cosine, index)
+    verifier = _Verifier(min_cosine, index, effort)
+    found = _search(described, rows, distinct, _block_vectors(distinct, pivots, index), verifier)
 
     roots = connected_components(found.filter("label != other").selectExpr("label AS node", "other"))
     cliques = described.groupBy("label").agg(F.sum("copies").alias("clique_size"), F.min("first_id").alias("first_id"))
@@ -158,7 +142,7 @@ def _describe(rows: DataFrame, pivots: np.ndarray, min_cosine: float, index: Piv
     (how far apart vector and code are at unit length) and, if it is that close to a pivot, a ``clique`` whose
     members are all linked.
     """
-    depth = min(index.depth, len(pivots))
+    depth = index.depth
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
 
     def describe(some: pa.RecordBatch, fitted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -217,77 +201,77 @@ def _block_vectors(distinct: int, pivots: np.ndarray, index: PivotIndex) -> int:
     return max(min(2 * index.lists * distinct // len(pivots), affordable), _BLOCK_VECTORS)
 
 
-def _search(nodes: DataFrame, rows: DataFrame, block_vectors: int, min_cosine: float, index: PivotIndex) -> DataFrame:
-    """Per tile and linked node: its label, the rows that it ``links`` to there, and an ``other`` label it reaches."""
-    pivot = "bigint(conv(hex(substring(nearest, 2 * place - 1, 2)), 16, 10))"
-    places = nodes.withColumn("place", F.expr(f"explode(sequence(1, least({index.lists}, length(nearest) div 2)))"))
-    postings = places.selectExpr(f"shiftleft(length, 32) + {pivot} AS group", *_POSTING)
-    by_codes = partial(_judge_codes, min_cosine, index)
-    settled = materialize(tiles.compare(tiles.lay_out(postings, block_vectors), by_codes, _FINDINGS))
+def _search(nodes: DataFrame, rows: DataFrame, distinct: int, block_vectors: int, verifier: _Verifier) -> DataFrame:
+    """Per list and linked node: its label, the rows that it ``links`` to there, and an ``other`` label it reaches."""
+    pivot, lists = "bigint(conv(hex(substring(nearest, 2 * place - 1, 2)), 16, 10))", verifier.index.lists
+    places = nodes.withColumn("place", F.expr(f"explode(sequence(1, {lists}))"))
+    postings = tiles.lay_out(places.selectExpr(f"shiftleft(length, 32) + {pivot} AS group", *_POSTING), block_vectors)
+    settled = materialize(tiles.compare_blocks(postings, verifier.by_codes, _FINDINGS, distinct * lists))
 
     doubtful = settled.filter("in_doubt").select("group", "node")
-    if doubtful.isEmpty():
+    if not (n_doubtful := doubtful.count()):
         return settled
     doubtful = materialize(doubtful.distinct().join(nodes, "node").selectExpr("group", "digest", *_POSTING))
     full = rows.select("digest", "embedding").join(doubtful, "digest", "left_semi").dropDuplicates(["digest"])
     laid_out = tiles.lay_out(doubtful, block_vectors).join(full, "digest").drop("digest")
-    return settled.union(materialize(tiles.compare(laid_out, partial(_judge_vectors, min_cosine, index), _FINDINGS)))
-
-
-def _judge_codes(min_cosine: float, index: PivotIndex, tile: tiles.Tile) -> dict[str, np.ndarray]:
-    """Link the pairs that their codes prove close, and mark both ends of those that they leave open."""
-    pairs, is_certain = _possible_links(tile, min_cosine, index)
-    return _findings(tile, pairs[:, is_certain], pairs[:, ~is_certain].ravel())
-
-
-def _judge_vectors(min_cosine: float, index: PivotIndex, tile: tiles.Tile) -> dict[str, np.ndarray]:
-    """Settle on full vectors exactly the pairs that their codes leave open."""
-    pairs, is_certain = _possible_links(tile, min_cosine, index)
-    pairs, points = pairs[:, ~is_certain], _unit(_matrix(tile.rows["embedding"]))
-    (probes, left), (targets, right) = (np.unique(ends, return_inverse=True) for ends in pairs)
-    is_close = (points[probes] @ points[targets].T)[left, right] >= min_cosine
-    return _findings(tile, pairs[:, is_close], np.empty(0, int))
+    return settled.union(materialize(tiles.compare_blocks(laid_out, verifier.by_vectors, _FINDINGS, n_doubtful)))
 
 
-def _possible_links(tile: tiles.Tile, min_cosine: float, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
-    """Both ends of the candidates that their codes cannot rule out, and which of them are certainly linked.
-
-    Products of codes are whole numbers and thus exact, so a pair is judged alike in any tile and either order.
-    """
-    candidates = tile.wanted & _are_candidates(tile, index)
-    codes, blur = _unpacked(tile.rows["code"], "i1").astype(float), tile.rows["blur"].to_numpy().astype(float)
-    reach, norms = math.sqrt(2 - 2 * min_cosine), np.sqrt(np.vecdot(codes, codes))
-    cosines = codes[tile.probes] @ codes[tile.targets].T
-    cosines /= norms[tile.probes, None] * norms[tile.targets]
-    left, right = np.nonzero(candidates & (cosines >= 1 - (reach + 2 * blur.max()) ** 2 / 2 - _ROUNDING_MARGIN))
-    distances = np.sqrt(np.maximum(2 - 2 * cosines[left, right], 0))
-    pairs = np.array([tile.probes[left], tile.targets[right]])
-    slack = blur[pairs].sum(axis=0)
-    is_possible = distances - slack <= reach
-    return pairs[:, is_possible], (distances + slack < reach)[is_possible]
-
-
-def _findings(tile: tiles.Tile, linked: np.ndarray, doubtful: np.ndarray) -> dict[str, np.ndarray]:
-    """Reduce a tile's links to one row for each node that has a link or a pair in doubt."""
-    (left, right), size, copies = linked, len(tile.rows), tile.rows["copies"].to_numpy()
-    found = {name: tile.rows[name].to_numpy() for name in ("group", "node", "label")}
+@dataclass(frozen=True)
+class _Verifier:
+    """The two ways in which a task verifies the candidates of a list's blocks."""
+
+    min_cosine: float
+    index: PivotIndex
+    effort: Effort | None
+
+    def by_codes(self, blocks: pa.RecordBatch) -> Iterator[tiles.Findings]:
+        """Link the pairs that their codes prove close, and mark both ends of those that they leave open."""
+        for rows, pairs, is_certain in self._possible_links(blocks):
+            yield _findings(rows, pairs[:, is_certain], pairs[:, ~is_certain].ravel())
+
+    def by_vectors(self, blocks: pa.RecordBatch) -> Iterator[tiles.Findings]:
+        """Settle on full vectors exactly the pairs that their codes leave open."""
+        for rows, pairs, is_certain in self._possible_links(blocks):
+            pairs = pairs[:, ~is_certain]
+            cosines, _ = _dot_products(_unit(_matrix(rows["embedding"])), pairs)
+            yield _findings(rows, pairs[:, cosines >= self.min_cosine], np.empty(0, int))
+
+    def _possible_links(self, blocks: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Rows, the candidates among them that their codes cannot rule out, and which are certainly linked.
+
+        Products of codes are whole numbers and thus exact, so a pair is judged alike in any block and either order.
+        """
+        reach = math.sqrt(2 - 2 * self.min_cosine)
+        for rows, pairs, retrieved in candidates(self.index, blocks):
+            if self.effort:
+                self.effort.retrieved.add(retrieved)
+            if not len(rows):
+                continue
+            codes, blur = _unpacked(rows["code"], "i1").astype(float), rows["blur"].to_numpy().astype(float)
+            (products, multiplied), norms = _dot_products(codes, pairs), np.sqrt(np.vecdot(codes, codes))
+            if self.effort:
+                self.effort.multiplied.add(multiplied)
+            distances = np.sqrt(np.maximum(2 - 2 * products / (norms[pairs[0]] * norms[pairs[1]]), 0))
+            slack = blur[pairs[0]] + blur[pairs[1]]
+            if (is_possible := distances - slack <= reach).any():
+                yield rows, pairs[:, is_possible], (distances + slack < reach)[is_possible]
+
+
+def _dot_products(points: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, int]:
+    """The dot product of each pair, and how many were computed. Pairs that fill much of a matrix come from one."""
+    (probes, left), (targets, right) = (renumbered(ends, len(points)) for ends in pairs)
+    if len(probes) * len(targets) <= _CELLS_PER_PAIR * len(left):
+        return (points[probes] @ points[targets].T)[left, right], len(probes) * len(targets)
+    portions = np.array_split(pairs, pairs.size * points.shape[1] // _SCORES_AT_ONCE + 1, axis=1)
+    return np.concatenate([np.vecdot(*points[some]) for some in portions]), len(left)
+
+
+def _findings(rows: pa.RecordBatch, linked: np.ndarray, doubtful: np.ndarray) -> tiles.Findings:
+    """Reduce some links to one row for each node that has a link or a pair in doubt."""
+    (left, right), size, copies = linked, len(rows), rows["copies"].to_numpy()
+    found = {name: rows[name].to_numpy() for name in ("group", "node", "label")}
     found["links"] = (np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)).astype(np.int64)
     found["other"] = found["label"][union_find(size, left, right)]
     found["in_doubt"] = np.bincount(doubtful, minlength=size) > 0
     return {name: values[(found["links"] > 0) | found["in_doubt"]] for name, values in found.items()}
-
-
-def _are_candidates(tile: tiles.Tile, index: PivotIndex) -> np.ndarray:
-    """Which pairs of a tile share enough pivots, and meet in no list of a lower number, where they count instead."""
-    nearest = _unpacked(tile.rows["nearest"], ">u2").astype(np.int32)
-    own_pivot = tile.rows["group"][0].as_py() % (1 << 32)
-    pivots, local = np.unique(nearest, return_inverse=True)
-
-    def shared(depth: int, counted: np.ndarray) -> np.ndarray:
-        holders = np.zeros((len(pivots), len(tile.targets)), np.uint8)
-        held = local[tile.targets, :depth]
-        holders[held, np.arange(len(tile.targets))[:, None]] = counted[held]
-        return sum(holders[column] for column in local[tile.probes, :depth].T)
-
-    has_enough = shared(index.depth, pivots >= 0) >= min(index.min_shared, nearest.shape[1])
-    return has_enough & (shared(index.lists, pivots < own_pivot) == 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, combinations, product, starmap
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ _TILE = ("group", "low", "high")
 _TILES_PER_BATCH = 256
 _SIDE_ROWS = 2048
 
+Findings = dict[str, np.ndarray]
+
 
 class Tile(NamedTuple):
     """Rows of one or two blocks, and a matrix that tells which ``probes`` are to be compared with which ``targets``."""
@@ -54,11 +56,18 @@ def lay_out(members: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
-def compare(laid_out: DataFrame, examine: Callable[[Tile], dict[str, np.ndarray]], schema: str) -> DataFrame:
+def compare(laid_out: DataFrame, examine: Callable[[Tile], Findings], schema: str) -> DataFrame:
     """Call ``examine`` on every tile. Two members of a group with different labels are wanted in exactly one."""
+    return compare_blocks(laid_out, lambda rows: map(examine, cut(rows)), schema)
+
+
+def compare_blocks(
+    laid_out: DataFrame, examine: Callable[[pa.RecordBatch], Iterable[Findings]], schema: str, n_members: int = 0
+) -> DataFrame:
+    """Call ``examine`` on the rows of every block and of every two partners, in more tasks for more members."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examined = (examine(tile) for rows in groups(batches, _TILE) for tile in _tiles(rows))
+        examined = (found for rows in groups(batches, _TILE) for found in examine(rows))
         for results in batched(examined, _TILES_PER_BATCH):
             yield pa.record_batch({name: np.concatenate([result[name] for result in results]) for name in results[0]})
 
@@ -66,13 +75,13 @@ def compare(laid_out: DataFrame, examine: Callable[[Tile], dict[str, np.ndarray]
         laid_out.withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("partner", "partners")
-        .repartition(compute_partitions(laid_out.sparkSession), *_TILE)
+        .repartition(compute_partitions(laid_out.sparkSession, rows=n_members), *_TILE)
         .sortWithinPartitions(*_TILE)
         .mapInArrow(run, schema)
     )
 
 
-def _tiles(rows: pa.RecordBatch) -> Iterator[Tile]:
+def cut(rows: pa.RecordBatch) -> Iterator[Tile]:
     """Cut the rows of one or two blocks further, so that a block may be far larger than a matrix of its pairs."""
 
     def sides(block: pa.RecordBatch) -> list[pa.RecordBatch]:

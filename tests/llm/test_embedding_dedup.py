@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barloom.llm import embedding_dedup, tiles
+from barloom.llm import embedding_dedup, pivot_lists, tiles
 from barloom.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.made_up_corpus import ordered, table
 from tests.llm.test_near_dedup import smallest_reachable
@@ -76,7 +76,7 @@ def test_large_blocks_are_cut_into_tiles_that_want_each_pair_once(monkeypatch, h
     label, block = draw.integers(6, size=45), draw.integers(high + 1, size=45)
     rows = pa.record_batch({"node": range(45), "label": label, "block": block, "low": [0] * 45, "high": [high] * 45})
     wanted = []
-    for tile in tiles._tiles(rows):
+    for tile in tiles.cut(rows):
         assert max(tile.wanted.shape) <= 7
         nodes = tile.rows["node"].to_pylist()
         wanted += [sorted([nodes[tile.probes[i]], nodes[tile.targets[j]]]) for i, j in np.argwhere(tile.wanted)]
@@ -84,6 +84,42 @@ def test_large_blocks_are_cut_into_tiles_that_want_each_pair_once(monkeypatch, h
     assert sorted(wanted) == [[a, b] for a, b in pairs if label[a] != label[b] and block[a] + block[b] == high]
 
 
+@pytest.mark.parametrize("saving", [0, 10**9], ids=["sublists", "tiles"])
+@pytest.mark.parametrize("high", [0, 1], ids=["one block", "two blocks"])
+def test_both_ways_through_a_list_give_the_candidates_of_the_definition(monkeypatch, high, saving):
+    monkeypatch.setattr(pivot_lists, "_LEAST_SAVING", saving)
+    monkeypatch.setattr(pivot_lists, "_PAIRS_AT_ONCE", 150)
+    monkeypatch.setattr(tiles, "_SIDE_ROWS", 25)
+    draw, size, own = np.random.default_rng(6), 90, 20
+    index = pivot_lists.PivotIndex(depth=9, lists=3, min_shared=4, further=2)
+    others = [pivot for pivot in range(30) if pivot != own]
+    nearest = [np.insert(draw.permutation(others)[:8], draw.integers(3), own) for _ in range(size)]
+    label, block = draw.integers(12, size=size), draw.integers(high + 1, size=size)
+    columns = {"node": range(size), "label": label, "block": block, "low": [0] * size, "high": [high] * size}
+    columns |= {"group": [(8 << 32) + own] * size, "nearest": [row.astype(">u2").tobytes() for row in nearest]}
+
+    def is_candidate(a, b):
+        lists, sublists, pivots = (set(nearest[a][:first]) & set(nearest[b][:first]) for first in (3, 5, 9))
+        is_wanted = label[a] != label[b] and block[a] + block[b] == high
+        return is_wanted and min(lists) == own and len(sublists) >= 2 and len(pivots) >= 4
+
+    found = []
+    for rows, pairs, _ in pivot_lists.candidates(index, pa.record_batch(columns)):
+        found += np.sort(rows["node"].to_numpy()[pairs].T).tolist()
+    assert sorted(found) == [[a, b] for a, b in combinations(range(size), 2) if is_candidate(a, b)]
+    assert len(found) > 200
+
+
+@pytest.mark.parametrize("size", [4000, 16_000, 64_000])
+def test_a_vector_is_multiplied_with_a_few_dozen_others_and_recall_holds(spark, size):
+    draw, effort = np.random.default_rng(7), embedding_dedup.Effort(spark)
+    originals = unit(draw.normal(size=(size - 500, 64)))
+    points = np.vstack([originals, turned(originals[:500], np.full(500, 0.951), draw)])
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(size), "embedding": list(points)})).coalesce(4)
+    assert near_duplicate_vectors(vectors, effort=effort).where("NOT kept").count() >= 0.97 * 500
+    assert 0 < effort.multiplied.value < min(50 * size, effort.retrieved.value / 4)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(2 * unusable, 100))
