@@ -23,8 +23,9 @@ from barloom.streaming.scoring import LiveScoring
 
 HISTORY_END = datetime(2023, 1, 1)
 
-# A replay's few batches each cover weeks.
+# A replay's few batches each cover weeks and most symbols.
 REPLAY_PARTITION_HOURS = 7 * 24
+REPLAY_SYMBOL_BUCKETS = 2
 
 
 def stream_file_ingest(
@@ -53,10 +54,11 @@ def stream_bar_upsert(
     output_dir: str | None = None,
     batches: int = DELIVERIES,
     partition_hours: int = REPLAY_PARTITION_HOURS,
+    symbol_buckets: int = REPLAY_SYMBOL_BUCKETS,
 ) -> DataFrame:
     """The table of clean intraday bars kept current from a feed with corrections and withdrawals."""
     folder = output_folder(spark, output_dir)
-    bars, table = Replay(INTRADAY_BARS, data_dir, folder, batches), CleanBars(folder, partition_hours)
+    bars, table = Replay(INTRADAY_BARS, data_dir, folder, batches), CleanBars(folder, partition_hours, symbol_buckets)
     run_to_end(table.writer(bars.stream()), bars)
     return table.read()
 
@@ -67,10 +69,12 @@ def stream_half_hour_bars(
     output_dir: str | None = None,
     batches: int = DELIVERIES,
     partition_hours: int = REPLAY_PARTITION_HOURS,
+    symbol_buckets: int = REPLAY_SYMBOL_BUCKETS,
 ) -> DataFrame:
     """30-minute bars rolled up from a feed of finer ones, revised by late bars and corrections."""
     folder = output_folder(spark, output_dir)
-    bars, table = Replay(INTRADAY_BARS, data_dir, folder, batches), HalfHourBars(folder, partition_hours)
+    bars = Replay(INTRADAY_BARS, data_dir, folder, batches)
+    table = HalfHourBars(folder, partition_hours, symbol_buckets)
     run_to_end(table.writer(bars.stream()), bars)
     return table.read()
 
@@ -101,11 +105,12 @@ def stream_strategy_returns(
     output_dir: str | None = None,
     batches: int = DELIVERIES,
     partition_hours: int = REPLAY_PARTITION_HOURS,
+    symbol_buckets: int = REPLAY_SYMBOL_BUCKETS,
 ) -> DataFrame:
     """Each intraday strategy's profit per symbol and day, kept current from streams of signals and bars."""
     folder = output_folder(spark, output_dir)
     bars, signals = (Replay(feed, data_dir, folder, batches) for feed in (INTRADAY_BARS, INTRADAY_SIGNALS))
-    profits = StrategyProfits(folder, partition_hours)
+    profits = StrategyProfits(folder, partition_hours, symbol_buckets)
     run_to_end(profits.writer(bars.stream(), signals.stream()), bars, signals)
     return profits.read()
 

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.values import ddl
@@ -18,6 +18,9 @@ from barloom.storage import Location
 _DIGITS = 10
 _LOAD_NO = f"bigint(left(load, {_DIGITS}))"
 
+# Partitions by their numbers, by a condition on the column ``part``, or all of them.
+type Partitions = Collection[int] | Column | None
+
 
 class BatchLog:
     """An append-only table with a folder per numbered batch, so that writing a batch twice doubles nothing."""
@@ -59,7 +62,7 @@ class LoadedTable(ABC):
         self._folder, self._columns, self._partition, self._key = folder.make_folder(), columns, partition, list(key)
 
     @abstractmethod
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows of all or some partitions."""
 
     def has_applied(self, load: str) -> bool:
@@ -94,11 +97,13 @@ class LoadedTable(ABC):
         number = max((int(name.removeprefix("load=")[:_DIGITS]) for name in self._loads()), default=0) + 1
         draft.move_to(self._folder / f"load={number:0{_DIGITS}}{suffix}")
 
-    def _scan(self, partitions: Collection[int] | None, **more_columns: str) -> DataFrame:
+    def _scan(self, partitions: Partitions, **more_columns: str) -> DataFrame:
         reader = self._folder.spark.read.schema(f"{ddl({**self._columns, **more_columns})}, load string, part bigint")
         paths = ((self._folder / name).as_pattern() for name in self._current_loads())
         rows = with_columns(reader.option("basePath", self._folder.path).parquet(*paths), load_no=_LOAD_NO)
-        return rows if partitions is None else rows.where(F.col("part").isin(list(partitions)))
+        if partitions is None:
+            return rows
+        return rows.where(partitions if isinstance(partitions, Column) else F.col("part").isin(list(partitions)))
 
 
 class VersionedRows(LoadedTable):
@@ -115,7 +120,7 @@ class VersionedRows(LoadedTable):
         """Add new rows and new, old or repeated versions."""
         self._append(load, rows.selectExpr(*self._columns))
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows of all or some partitions."""
         return latest_versions(self._scan(partitions), self._key, self._version).selectExpr(*self._columns)
 
@@ -144,7 +149,7 @@ class ReplacedGroups(LoadedTable):
         named = keys.selectExpr(*self._key).join(with_columns(rows, is_empty="false"), self._key, "left")
         self._append(load, named.selectExpr(*self._columns, "ifnull(is_empty, true) AS is_empty"))
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows of all or some partitions."""
         rows = self._scan(partitions, is_empty="boolean")
         if len(self._current_loads()) > 1:

@@ -1,19 +1,21 @@
 """Tables that follow a live intraday feed in which no row is ever too late.
 
 A watermark would drop late corrections, and a state store without one would hold every bar. So the
-newest versions live in tables partitioned by time, and a batch recomputes and writes only the keys it affects.
+newest versions live in tables partitioned by time and symbol. A batch reads only the partitions that it reaches,
+and recomputes and writes only the keys it affects.
 Every batch adds a load to each of a job's ``tables``; compact them now and then, between batches.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from barloom.functions.bars import IS_CLEAN_BAR, PRICES
 from barloom.functions.dates import half_hour_start
+from barloom.functions.windows import EARLIER_ROWS, window
 from barloom.operators.features import with_forward_return
 from barloom.operators.frames import aggregate, union, with_columns
 from barloom.operators.series import Series
@@ -23,16 +25,19 @@ from barloom.sources.stored import LoadedTable, ReplacedGroups, VersionedRows
 from barloom.sources.tables import INTRADAY_BARS, INTRADAY_SIGNALS, Table
 from barloom.storage import Location, materialize
 from barloom.streaming.batches import for_each_stored_batch
+from barloom.streaming.grid import Grid
 
-# A batch scans the partitions that it touches, so match their span to the time that a batch covers.
 PARTITION_HOURS = 24
+SYMBOL_BUCKETS = 16
 
 _HALF_HOURS = (
     {"symbol": "string", "window_start": "timestamp_ntz"}
     | dict.fromkeys(PRICES, "double")
     | {"volume": "bigint", "n_bars": "bigint"}
 )
-_FIRST_BARS = {"symbol": "string", "bar_time": "timestamp_ntz", "open_px": "double", "period": "bigint"}
+_OPENING = {"bar_time": "timestamp_ntz", "open_px": "double"}
+_FIRST_BARS = {"symbol": "string", "period": "bigint", "previous": "bigint"} | _OPENING
+_AFTER_ALL_PERIODS = 1 << 32
 _HALF_HOUR, _STRETCH = ["symbol", "window_start"], ["symbol", "period"]
 _TOTALS = {
     "period": "bigint",
@@ -45,16 +50,12 @@ _TOTALS = {
 }
 
 
-def _period(time: str, hours: int) -> str:
-    return f"floor((unix_date(date({time})) * 24L + hour(CAST({time} AS TIMESTAMP_NTZ))) / {hours})"
-
-
 class CurrentRows:
     """The newest version of every key of an intraday feed, good or not."""
 
-    def __init__(self, folder: Location, feed: Table, partition_hours: int):
-        period = _period("bar_time", partition_hours)
-        self.table = VersionedRows(folder / feed.name, feed.columns, period, feed.key, feed.serial)
+    def __init__(self, folder: Location, feed: Table, grid: Grid):
+        cell = grid.cell(grid.period("bar_time"))
+        self.table = VersionedRows(folder / feed.name, feed.columns, cell, feed.key, feed.serial)
 
     def merge(self, rows: DataFrame, batch_no: int) -> list[int]:
         """Apply a batch once; returns the partitions that it touches."""
@@ -66,9 +67,9 @@ class CurrentRows:
 class CleanBars:
     """Clean intraday bars. A withdrawn bar stays stored but hidden, so an older version cannot return."""
 
-    def __init__(self, folder: Location, partition_hours: int = PARTITION_HOURS):
-        self._folder = folder
-        self._current = CurrentRows(folder, INTRADAY_BARS, partition_hours)
+    def __init__(self, folder: Location, partition_hours: int = PARTITION_HOURS, symbol_buckets: int = SYMBOL_BUCKETS):
+        self._folder, self.grid = folder, Grid(partition_hours, symbol_buckets).kept_in(folder)
+        self._current = CurrentRows(folder, INTRADAY_BARS, self.grid)
         self.tables: list[LoadedTable] = [self._current.table]
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
@@ -88,11 +89,11 @@ class CleanBars:
 class HalfHourBars:
     """Clean bars rolled up by clock half hour."""
 
-    def __init__(self, folder: Location, partition_hours: int = PARTITION_HOURS):
+    def __init__(self, folder: Location, partition_hours: int = PARTITION_HOURS, symbol_buckets: int = SYMBOL_BUCKETS):
         self._folder = folder
-        self._bars = CleanBars(folder, partition_hours)
-        period = _period("window_start", partition_hours)
-        self._table = ReplacedGroups(folder / "half_hours", _HALF_HOURS, period, _HALF_HOUR)
+        self._bars = CleanBars(folder, partition_hours, symbol_buckets)
+        cell = self._bars.grid.cell(self._bars.grid.period("window_start"))
+        self._table = ReplacedGroups(folder / "half_hours", _HALF_HOURS, cell, _HALF_HOUR)
         self.tables = [*self._bars.tables, self._table]
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
@@ -120,22 +121,69 @@ class HalfHourBars:
         return self._table.read()
 
 
+class FirstBars:
+    """Each symbol's first bar per period, with a link to the ``previous`` period in which the symbol has a bar.
+
+    A closing row without a bar, after all periods, links to the symbol's last one. So both neighbours of a period
+    are found from that period on, however long the gap before it, and older partitions are never read.
+    """
+
+    def __init__(self, folder: Location, grid: Grid):
+        self._grid = grid
+        self.table = ReplacedGroups(folder, _FIRST_BARS, grid.cell("period"), _STRETCH)
+
+    def update(self, load: str, changed: DataFrame, cells: list[int], bars: DataFrame) -> DataFrame:
+        """Take in all current ``bars`` of the ``changed`` symbols and periods, which lie in ``cells``.
+
+        Returns the changed periods, also those left without a bar, with their ``previous`` one.
+        """
+        stored = self.table.read(self._grid.onwards(cells)).join(changed, "symbol", "left_semi")
+        opening = f"struct({', '.join(_OPENING)})"
+        sources = [
+            stored.selectExpr(*_STRETCH, f"{opening} AS old", "previous AS old_previous", "period AS old_period"),
+            bars.selectExpr(*_STRETCH, *_OPENING),
+            changed.selectExpr(*_STRETCH, "true AS is_changed"),
+            changed.selectExpr("symbol", f"{_AFTER_ALL_PERIODS} AS period"),
+        ]
+        periods = aggregate(
+            reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), sources),
+            _STRETCH,
+            is_changed="count(is_changed) > 0",
+            old_period="max(old_period)",
+            old_previous="max(old_previous)",
+            bar_time="if(count(is_changed) > 0, min(bar_time), max(old.bar_time))",
+            open_px="if(count(is_changed) > 0, min_by(open_px, bar_time), max(old.open_px))",
+        )
+        among_read = f"max(nvl2(bar_time, period, NULL)) OVER ({window(['symbol'], ['period'])} {EARLIER_ROWS})"
+        before_read = "min_by(old_previous, old_period) OVER (PARTITION BY symbol)"
+        linked = with_columns(periods, previous=f"coalesce({among_read}, {before_read})")
+        altered = materialize(linked.where("is_changed OR previous IS DISTINCT FROM old_previous"))
+        self.table.replace(load, altered, altered.where(f"bar_time IS NOT NULL OR period = {_AFTER_ALL_PERIODS}"))
+        return altered.where("is_changed").selectExpr(*_STRETCH, "previous")
+
+    def following(self, cells: list[int]) -> DataFrame:
+        """Per symbol and ``period``, from some cells on: the first bar after that period."""
+        later = self.table.read(self._grid.onwards(cells)).where("bar_time IS NOT NULL")
+        return later.selectExpr("symbol", "previous AS period", *_OPENING)
+
+
 class StrategyProfits:
     """Each strategy's return per symbol and day, from streams of bars and signals.
 
-    A bar's return needs the next bar, which may lie in any later partition. A small table of each
-    symbol's first bar per partition supplies it, and shows which earlier partition a change reaches.
+    A bar's return needs the next bar, which may lie in any later period. ``FirstBars`` supplies it, and shows
+    which earlier period a change reaches.
     """
 
-    def __init__(self, folder: Location, partition_hours: int = PARTITION_HOURS):
+    def __init__(self, folder: Location, partition_hours: int = PARTITION_HOURS, symbol_buckets: int = SYMBOL_BUCKETS):
         if partition_hours % 24:
             raise ValueError(f"daily totals need partitions of whole days, not of {partition_hours} hours")
-        self._folder, self._period = folder, _period("bar_time", partition_hours)
-        self._bars = CleanBars(folder, partition_hours)
-        self._signals = CurrentRows(folder, INTRADAY_SIGNALS, partition_hours)
-        self._first_bars = ReplacedGroups(folder / "first_bars", _FIRST_BARS, "period", _STRETCH)
-        self._totals = ReplacedGroups(folder / "totals", _TOTALS, "period", _STRETCH)
-        self.tables = [*self._bars.tables, self._signals.table, self._first_bars, self._totals]
+        self._bars = CleanBars(folder, partition_hours, symbol_buckets)
+        grid = self._bars.grid
+        self._folder, self._period = folder, grid.period("bar_time")
+        self._signals = CurrentRows(folder, INTRADAY_SIGNALS, grid)
+        self._first_bars = FirstBars(folder / "first_bars", grid)
+        self._totals = ReplacedGroups(folder / "totals", _TOTALS, grid.cell("period"), _STRETCH)
+        self.tables = [*self._bars.tables, self._signals.table, self._first_bars.table, self._totals]
 
     def writer(self, bars: DataFrame, signals: DataFrame) -> DataStreamWriter:
         """Follow both streams in one query, so that they share a checkpoint."""
@@ -164,19 +212,12 @@ class StrategyProfits:
         """Returns each touched symbol's touched periods, and those with its last bar before them."""
         touched, changed = self._bars.apply(bars, batch_no), self._stretches_of(bars)
         current = with_columns(self._bars.read(touched), period=self._period).join(changed, _STRETCH, "left_semi")
-        firsts = aggregate(current, _STRETCH, open_px="min_by(open_px, bar_time)", bar_time="min(bar_time)")
-        self._first_bars.replace(f"batch-{batch_no}", changed, firsts)
-        marks = self._first_bars.read().join(changed, "symbol", "left_semi").selectExpr("symbol", "period AS held")
-        before = "max(held) OVER (PARTITION BY symbol ORDER BY coalesce(held, period), held NULLS FIRST)"
-        reached = with_columns(marks.unionByName(changed, allowMissingColumns=True), reached=before)
-        periods = "explode(array_compact(array(period, reached))) AS period"
-        return reached.where("period IS NOT NULL").selectExpr("symbol", periods)
+        linked = self._first_bars.update(f"batch-{batch_no}", changed, touched, current)
+        return linked.selectExpr("symbol", "explode(array_compact(array(period, previous))) AS period")
 
     def _totals_of(self, affected: DataFrame, partitions: list[int]) -> DataFrame:
-        bars = with_columns(self._bars.read(partitions), period=self._period).selectExpr(*_FIRST_BARS)
-        firsts = self._first_bars.read().join(affected, "symbol", "left_semi")
-        lent = with_columns(firsts, period="lag(period) OVER (PARTITION BY symbol ORDER BY bar_time)")
-        needed = bars.unionByName(lent).join(affected, _STRETCH, "left_semi")
+        bars = with_columns(self._bars.read(partitions), period=self._period).selectExpr(*_STRETCH, *_OPENING)
+        needed = bars.unionByName(self._first_bars.following(partitions)).join(affected, _STRETCH, "left_semi")
         stretches = Series.of(needed, _STRETCH, ["bar_time"], sized_by=bars)
         returns = with_forward_return(stretches, "open_px").frame("fwd_ret").where("fwd_ret IS NOT NULL")
         trades = returns.join(self._signals.table.read(partitions).where(HAS_SIDE), list(INTRADAY_BARS.key))
