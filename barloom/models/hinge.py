@@ -25,8 +25,8 @@ def solve(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndar
     ``surplus``. Its dual ``price`` and the ``spare`` rest of its cost are driven to where price * surplus and
     spare * slack, which add up to the duality gap, vanish. A fit that does not close the gap raises.
     """
-    rows, units, penalty = _standard_form(features, signs, costs)
-    shares = costs / (2 * costs.sum())
+    signed, units, penalty = _standard_form(features, signs, costs, np.float64)
+    rows, shares = signed.T, costs / (2 * costs.sum())
     model, weighted = np.zeros(len(penalty)), np.empty_like(rows)
     state = np.array([costs / 2, costs / 2, np.ones(len(signs)), np.full(len(signs), 2.0)])
     price, spare, surplus, slack = state
@@ -64,7 +64,8 @@ def solve_from(guess: np.ndarray, features: np.ndarray, signs: np.ndarray, costs
     """The same minimum, found sooner if a model near it is known, such as that of a similar cost.
 
     Rows far from the guess's margin are replaced by one centre per class and side. That can only lower the
-    objective, and does not if they stay on their side, which is checked on all rows.
+    objective, and does not if they stay on their side, which is checked on all rows. Otherwise more rows are taken
+    singly: the next nearest, and the nearest of those that crossed.
     """
     excess = signs * (guess[0] + features @ guess[1:]) - 1
     reach = np.sqrt(np.vecdot(features, features)) + _INTERCEPT_REACH
@@ -84,8 +85,8 @@ def solve_from(guess: np.ndarray, features: np.ndarray, signs: np.ndarray, costs
         crossed = ~is_near & ((reached < 0) != (excess < 0))
         if costs[crossed] @ abs(reached[crossed]) <= RELATIVE_GAP * (costs @ np.maximum(-reached, 0)):
             return model
-        is_near |= crossed
-        size = 2 * is_near.sum()
+        is_near[nearest_first[crossed[nearest_first]][:size]] = True
+        size = 3 * size // 2
     return solve(features, signs, costs)
 
 
@@ -108,8 +109,8 @@ class _RoughFit:
     """
 
     def __init__(self, features: np.ndarray, signs: np.ndarray, importance: np.ndarray):
-        columns, self._units, self._penalty = _standard_form(features, signs, importance)
-        self._rows, self._weights = columns.T.astype(np.float32, order="C"), importance.astype(np.float32)
+        self._rows, self._units, self._penalty = _standard_form(features, signs, importance, np.float32)
+        self._weights = importance.astype(np.float32)
         squares = np.vecdot(features, features)
         self._reach = (np.sqrt(squares / (squares.mean() or 1)) + 1e-3).astype(np.float32)
         self._leverage = np.vecdot(self._rows, self._rows)
@@ -141,7 +142,8 @@ class _RoughFit:
         own = self._weights * rounded_curvature(shortfall, radius * self._reach)
         chances = np.minimum(2 * own * self._leverage / ((own * self._leverage).mean() + 1e-30), 1)
         drawn = np.flatnonzero(self._draws < chances)
-        weighted = self._rows[drawn] * np.sqrt(own[drawn] / chances[drawn])[:, None]
+        weighted = self._rows.take(drawn, axis=0)
+        weighted *= np.sqrt(own[drawn] / chances[drawn])[:, None]
         system = (weighted.T @ weighted).astype(float)
         return system + np.diag(1e-5 * system.diagonal() + _RIDGE)
 
@@ -157,12 +159,14 @@ def rounded_curvature(shortfall: np.ndarray, radius: np.ndarray | float) -> np.n
     return radius**2 / 2 / squares / np.sqrt(squares)
 
 
-def _standard_form(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The intercept and each feature as a row of signed values of size 1, their units, and their penalties."""
-    units = np.append(1, np.sqrt(np.maximum(costs @ features**2 / costs.sum(), 1e-24)))
-    rows = np.empty((len(units), len(signs)))
-    rows[0], rows[1:] = signs, features.T * signs / units[1:, None]
-    return rows, units, np.append(0, units[1:] ** -2)
+def _standard_form(features: np.ndarray, signs: np.ndarray, costs: np.ndarray, dtype: type) -> tuple[np.ndarray, ...]:
+    """The intercept and each feature as a column of signed values of size 1, their units, and their penalties."""
+    squares = np.einsum("r,rf,rf->f", costs, features, features) / costs.sum()
+    units = np.append(1, np.sqrt(np.maximum(squares, 1e-24)))
+    signed = np.ones((len(signs), len(units)), dtype)
+    np.divide(features, units[1:], out=signed[:, 1:])
+    signed *= signs[:, None].astype(dtype)
+    return signed, units, np.append(0, units[1:] ** -2)
 
 
 def _near_rows(features: np.ndarray) -> int:

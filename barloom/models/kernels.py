@@ -14,6 +14,9 @@ _REDUNDANT = 1e-9
 # Similarities stop at exp(-30), which keeps their products clear of slow subnormal numbers.
 _LOWEST_EXPONENT = -30.0
 
+# So many similarities stay in a processor's cache between being computed and being used.
+_SIMILARITIES_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class Kernel:
@@ -38,6 +41,14 @@ class Kernel:
         exponents = left @ (self.gamma * right).T
         return np.exp(np.clip(exponents, _LOWEST_EXPONENT, 0, out=exponents), out=exponents)
 
+    def combined(self, points: np.ndarray, landmarks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The ``similarities`` times a matrix with a row per landmark, without holding them all."""
+        result = np.empty((len(points), weights.shape[1]))
+        step = max(_SIMILARITIES_AT_ONCE // max(len(landmarks), 1), 2 * weights.shape[1], 1)
+        for start in range(0, len(points), step):
+            result[start : start + step] = self.similarities(points[start : start + step], landmarks) @ weights
+        return result
+
     def whitening(self, landmarks: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
         """The landmarks worth keeping, and the matrix that turns their similarities into features.
 
