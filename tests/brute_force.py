@@ -117,14 +117,36 @@ def svc_dual(kernel: np.ndarray, signs: np.ndarray, cost: float, steps: int = 50
     return multipliers, (may_rise.max() + may_fall.min()) / 2
 
 
-def svc_predictions(x: np.ndarray, labels: np.ndarray, unseen: np.ndarray, setting) -> np.ndarray:
+def svc_dual_by_newton(kernel: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+    """The same by a primal-dual method on the whole kernel matrix, which also converges at very high costs."""
+    quadratic, intercept = cost * kernel * np.outer(signs, signs), 0.0
+    shares, surplus, loss = np.full(len(signs), 0.5), np.ones(len(signs)), np.ones(len(signs))
+    surplus, loss = surplus + np.maximum(quadratic @ shares - 1, 0), loss + np.maximum(1 - quadratic @ shares, 0)
+    for _ in range(200):
+        excess, gap = quadratic @ shares + intercept * signs - 1, shares @ surplus + (1 - shares) @ loss
+        if gap < 1e-5 * shares.sum() and abs(signs @ shares) < 1e-6 * shares.sum():
+            return cost * shares * signs, intercept
+        aim = 0.1 * gap / (2 * len(signs))
+        system = quadratic + np.diag(surplus / shares + loss / (1 - shares))
+        free, tied = np.linalg.solve(system, np.column_stack([aim / shares - aim / (1 - shares) - excess, signs])).T
+        shift = signs @ (shares + free) / (signs @ tied)
+        move = free - shift * tied
+        more_surplus, more_loss = (aim - surplus * move) / shares - surplus, (aim + loss * move) / (1 - shares) - loss
+        shrinking = np.max([-move / shares, move / (1 - shares), -more_surplus / surplus, -more_loss / loss])
+        length = 0.99 / max(0.99, shrinking)
+        shares, intercept = shares + length * move, intercept + length * shift
+        surplus, loss = surplus + length * more_surplus, loss + length * more_loss
+    raise ArithmeticError("the exact classifier did not converge")
+
+
+def svc_predictions(x: np.ndarray, labels: np.ndarray, unseen: np.ndarray, setting, solve=svc_dual) -> np.ndarray:
     """Labels voted by exact classifiers of each pair of classes."""
     classes = np.unique(labels)
     votes = np.zeros((len(unseen), len(classes)))
     for low, high in combinations(range(len(classes)), 2):
         own = np.isin(labels, classes[[low, high]])
         signs = np.where(labels[own] == classes[high], 1, -1)
-        multipliers, intercept = svc_dual(kernel_matrix(x[own], x[own], setting), signs, setting.c)
+        multipliers, intercept = solve(kernel_matrix(x[own], x[own], setting), signs, setting.c)
         positive = kernel_matrix(unseen, x[own], setting) @ multipliers + intercept > 0
         votes[:, high] += positive
         votes[:, low] += ~positive
