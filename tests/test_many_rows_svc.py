@@ -59,3 +59,12 @@ def test_many_rows_are_fitted_without_a_shuffle(spark, task_rows, monkeypatch):
     problem = margins.Problem(feature_maps.choose(Kernel(), POINTS, 1), 0, 1, 1.0)
     assert not shuffles
     assert_at_minimum(problem, *margins.fit(points, [problem], n_rows=N_ROWS))
+
+
+def test_a_fit_that_estimates_do_not_finish_goes_on_exactly(monkeypatch):
+    monkeypatch.setattr(margins, "_CURVATURE_ROWS", N_ROWS // 10)
+    monkeypatch.setattr(margins, "_ESTIMATED_STEPS", 2)
+    problem = margins.Problem(feature_maps.choose(Kernel(), POINTS, 1), 0, 1, 1.0)
+    with counting_calls(margins, "_estimated_derivatives") as estimates:
+        assert_at_minimum(problem, *margins.fit(LocalPoints(), [problem], n_rows=N_ROWS))
+    assert len(estimates) == 2
