@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -113,13 +115,20 @@ def from_binary(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a part holds at most ``size`` bytes of a column, plus one row.
 
-    A Python worker outlives its task, so at the end the memory that Arrow has kept for reuse is given back.
+    A Python worker outlives its task, so at the end the memory that it has kept for reuse is given back.
     """
     for batch in batches:
         before = borders(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, stop in pairwise([*run_starts(before // size), len(batch)]):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system: Arrow's, and where the C library can do so, that of NumPy and Python."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

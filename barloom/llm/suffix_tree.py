@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barloom.llm.batches import borders, hash_words, run_starts, scramble, slices, widened
+from barloom.llm.batches import borders, hash_words, release_memory, run_starts, scramble, slices, widened
 from barloom.llm.corpus import small_footprint, type_of
 from barloom.llm.exchange import Exchange, buckets_for
-from barloom.storage import materialize, scratch_scope
+from barloom.storage import LARGE_ROWS, materialize, scratch_scope
 
 # Added to the count of every word at the root, and given to one more outcome that stands for all unseen words.
 PSEUDO_COUNT = 0.1
@@ -40,7 +40,7 @@ _NONE = -1
 _TEXT_BYTES = 1 << 20
 _SLICES_PER_TALLY = 6
 _BATCHES_PER_PACK = 50
-_BUCKETS_PER_TASK = 16
+_BUCKETS_PER_TASK = 4
 # Rough figures that only size the buckets: the bytes of a word, and how many requests and entries a rare key brings.
 _BYTES_PER_WORD = 5
 _ENTRIES_PER_RARE_KEY = 4
@@ -179,6 +179,8 @@ class SuffixTree:
 
         def reply(found: list[pa.Table]) -> pa.RecordBatch:
             sums = _totals(pa.concat_tables(found), ["row_id"])
+            found.clear()
+            release_memory()
             return widened(answers.pack(dict(zip(_ANSWER, map(np.asarray, sums.columns)))), arrow_schema)
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +190,6 @@ class SuffixTree:
                 found += join.gains(batch)
                 if sum(map(len, found)) > _HELD_COUNTS:
                     yield reply(found)
-                    found = []
             if found:
                 yield reply(found)
 
@@ -203,7 +204,7 @@ class SuffixTree:
         both = entries.in_final_buckets(rare).unionByName(requests.in_final_buckets(walked), allowMissingColumns=True)
         partitions = max(walked.sparkSession.sparkContext.defaultParallelism, requests.n_buckets // _BUCKETS_PER_TASK)
         both = both.repartition(partitions, "bucket").sortWithinPartitions("bucket", F.isnull("key"))
-        joined = materialize(both.mapInArrow(look_up, schema))
+        joined = materialize(both.mapInArrow(look_up, schema), **LARGE_ROWS)
         replies = answers.in_final_buckets(joined.filter("row_id IS NULL").select("bucket", *_ANSWER))
         replies = replies.repartition("bucket").sortWithinPartitions("bucket")
         gains = replies.mapInArrow(add_up, f"row_id long, {_GAINS}")
