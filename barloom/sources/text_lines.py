@@ -91,8 +91,11 @@ class Lines:
         stored = materialize(with_columns(scanned, _place="monotonically_increasing_id()", _bytes="octet_length(line)"))
         keys = [name for name in scanned.columns if name != "line"]
         counts = {"_first": "min(_place)", "_last": "max(_place)", "_bytes": "sum(_bytes + 1)"}
-        openings = aggregate(stored.where("split = 0"), keys, **counts, header="min_by(line, _place)")
-        splits = openings.unionByName(aggregate(stored.where("split > 0"), keys, **counts), allowMissingColumns=True)
+        counted = materialize(aggregate(stored, keys, **counts))
+        # Headers are looked up by their place, because an aggregate of strings would sort all lines of a first split.
+        openings = counted.where("split = 0").select("_first")
+        headers = stored.where("split = 0").selectExpr("_place AS _first", "line AS header")
+        splits = counted.join(headers.join(openings, "_first", "left_semi"), "_first", "left")
         in_file = window(["path"], ["split"])
         # Counting a line feed for every line gives one byte too many if the last has none, less any dropped mark.
         is_cut_off = f"sum(_bytes) OVER ({in_file} {ROWS_SO_FAR}) - size IN (1, {1 - len(BOM_UTF8)})"

@@ -15,6 +15,7 @@ from barloom.sources.text_lines import Lines
 from barloom.sources.vendor_csv import BULK_FILES, DAILY_FILES, parse_lines
 from barloom.storage import Location
 from tests.compare import assert_same_rows, run_sql
+from tests.faults import counting_calls
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
@@ -44,6 +45,16 @@ def test_line_numbers_and_headers_do_not_depend_on_the_splits(spark, tmp_path, m
     assert lines.splits.count() > 2 * files.count()
 
 
+def test_a_header_is_found_without_sorting_the_lines_behind_it(spark, tmp_path, capsys):
+    (tmp_path / "file").write_text("head\n" + "line\n" * 100)
+    with counting_calls(text_lines, "materialize") as stored:
+        lines = Lines.of(text_lines.scan(spark.read, str(tmp_path)))
+    for (rows,) in stored:
+        rows.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    assert lines.splits.select("header").collect() == [("head",)]
+
+
 def test_delivered_files_give_the_same_rows_and_quarantine_in_small_splits(spark, made_up, tmp_path):
     with setting(spark, SPLIT_SIZE, 2496):
         rows = ingest.daily_file_ingest(spark, made_up, tmp_path)
