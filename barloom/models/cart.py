@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 
 # Feature values this close count as equal and are never separated.
@@ -22,8 +24,8 @@ def split_rows(
     the value for regression and class indicators for classification: the fall in their weighted
     variance is then the fall in squared error or in Gini impurity.
     """
-    sums = np.vstack([weights, weights * targets])
-    training = np.flatnonzero(weights)
+    training, weighted = np.flatnonzero(weights), weights * targets
+    unequal = None if (weights[training] == 1).all() else weights
     leaves, splits = np.empty(len(weights), dtype=object), []
     pending = [("", training[np.argsort(features[:, training], axis=1, kind="stable")], np.flatnonzero(weights == 0))]
     goes_low = np.zeros(len(weights), dtype=bool)
@@ -31,28 +33,34 @@ def split_rows(
         path, sorted_rows, routed = pending.pop()
         rows = sorted_rows[0]
         may_split = len(path) < max_depth and len(rows) >= 2 * min_leaf and np.ptp(targets[:, rows], axis=1).any()
-        best = _best_split(features, sums, sorted_rows, min_leaf) if may_split else None
+        best = _best_split(features, unequal, weighted, sorted_rows, min_leaf) if may_split else None
         if best is None:
             leaves[rows] = leaves[routed] = path
             continue
         feature, threshold = best
         splits.append((path, feature, threshold))
         goes_low[rows] = features[feature, rows] <= threshold
-        low, routed_low = goes_low[sorted_rows], features[feature, routed] <= threshold
-        pending.append((path + "0", sorted_rows[low].reshape(len(features), -1), routed[routed_low]))
-        pending.append((path + "1", sorted_rows[~low].reshape(len(features), -1), routed[~routed_low]))
+        low, routed_low = goes_low.take(sorted_rows.ravel()), features[feature, routed] <= threshold
+        pending.append((path + "0", sorted_rows.compress(low).reshape(len(features), -1), routed[routed_low]))
+        pending.append((path + "1", sorted_rows.compress(~low).reshape(len(features), -1), routed[~routed_low]))
     return leaves, splits
 
 
 def _best_split(
-    features: np.ndarray, sums: np.ndarray, sorted_rows: np.ndarray, min_leaf: int
+    features: np.ndarray, weights: np.ndarray | None, weighted: np.ndarray, sorted_rows: np.ndarray, min_leaf: int
 ) -> tuple[int, float] | None:
+    """Without ``weights`` every row counts once. A feature's values are only looked at if one of its cuts may win."""
     best, best_grade = None, -np.inf
     last_low = slice(min_leaf - 1, sorted_rows.shape[1] - min_leaf)
+    counts = np.arange(1.0, sorted_rows.shape[1] + 1)
     for feature, rows in enumerate(sorted_rows):
-        values, running = features[feature].take(rows), sums.take(rows, axis=1).cumsum(axis=1)
-        low, high = running[:, last_low], running[:, -1:] - running[:, last_low]
-        merits = (low[1:] ** 2).sum(axis=0) / low[0] + (high[1:] ** 2).sum(axis=0) / high[0]
+        sizes = counts if weights is None else weights.take(rows).cumsum()
+        running = [own.take(rows).cumsum() for own in weighted]
+        merits = reduce(np.add, (own[last_low] ** 2 for own in running)) / sizes[last_low]
+        merits += reduce(np.add, ((own[-1] - own[last_low]) ** 2 for own in running)) / (sizes[-1] - sizes[last_low])
+        if np.log(merits.max() + LEAST_MERIT) * MERIT_STEPS < best_grade:
+            continue
+        values = features[feature].take(rows)
         merits[np.diff(values)[last_low] <= EQUAL_VALUES] = -1
         leaders = np.flatnonzero(merits >= max(merits.max(), 0) * (1 - 2 / MERIT_STEPS))
         grades = np.floor(np.log(merits[leaders] + LEAST_MERIT) * MERIT_STEPS + 0.5)
