@@ -23,16 +23,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barloom.models.cart import EQUAL_VALUES, LEAST_MERIT, MERIT_STEPS
+from barloom.session import setting, small_batches
 from barloom.storage import LARGE_ROWS, materialize
 
 # A value's rank among at most so many sampled ones decides its bin.
 _RANKS = (1 << 16) - 1
 _BLOCK_ROWS = 2048
 _ROWS_AT_ONCE = 1 << 17
+_MASKED_ONE_IN = 8
 _HELD_VALUES = 1 << 22
 # A level whose nodes have more bins than this over all features is worked through in halves.
 _HELD_BINS = 1 << 21
+_SPLITS_PER_TASK = 8
+# The first look at single values opens so many bins, and as many again for every _BINS_PER_OPENING of a feature.
 _FIRST_OPENED = 96
+_BINS_PER_OPENING = 256
 _OPENED_GROWTH = 4
 _BINS_PER_GROUP = 64
 # The blocks are written anew, without the rows that have left, once they hold this many times what is needed.
@@ -116,18 +121,33 @@ def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
 
 
 def descend(tests: Tests, starts: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each node without a test, and the rows that reach it from the nodes where they start."""
+    """Each node without a test, and the rows that reach it from the nodes where they start.
+
+    Noisy targets give long chains of splits that each shed few rows. While a node holds a good part of all rows, they
+    are marked in a mask, since comparing a whole feature is far cheaper than picking out their values.
+    """
     order = np.argsort(starts, kind="stable")
     runs = np.split(order, np.flatnonzero(np.diff(starts[order])) + 1)
     pending = [(int(starts[rows[0]]), rows) for rows in runs if len(rows)]
     while pending:
         node, rows = pending.pop()
+        if node in tests and _MASKED_ONE_IN * len(rows) > len(starts):
+            is_own, n_own = np.zeros(len(starts), bool), len(rows)
+            is_own[rows] = True
+            while node in tests and _MASKED_ONE_IN * n_own > len(starts):
+                feature, threshold, lower = tests[node]
+                is_low = is_own & (values[feature] <= threshold)
+                sides, larger = (is_low, is_own ^ is_low), int(2 * np.count_nonzero(is_low) < n_own)
+                if len(shed := np.flatnonzero(sides[1 - larger])):
+                    pending.append((lower + 1 - larger, shed))
+                node, is_own, n_own = lower + larger, sides[larger], n_own - len(shed)
+            rows = np.flatnonzero(is_own)
         if node not in tests:
             yield node, rows
             continue
         feature, threshold, lower = tests[node]
         is_low = values[feature].take(rows) <= threshold
-        pending += (child for child in enumerate((rows[is_low], rows[~is_low]), lower) if len(child[1]))
+        pending += (child for child in enumerate(map(rows.compress, (is_low, ~is_low)), lower) if len(child[1]))
 
 
 def split_large_nodes(
@@ -192,11 +212,14 @@ def _reaching(
 
 def _best_splits(blocks: DataFrame, tests: Tests, level: Mapping[int, Node]) -> dict[int, _Split]:
     """The best split of each impure node that has an allowed one."""
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    spark = blocks.sparkSession
+    cores = spark.sparkContext.defaultParallelism
 
     def one_pass(send: Callable, sent: str, keys: list[str], receive: Callable, received: str) -> list[dict]:
         groups = blocks.coalesce(cores).mapInArrow(send, sent).repartition(cores, *keys).groupBy(*keys)
-        return groups.applyInArrow(receive, f"node bigint, {received}").toArrow().to_pylist()
+        # Small splits are shared evenly among the tasks, where a few large ones would give some twice the work.
+        with small_batches(spark), setting(spark, "spark.sql.files.minPartitionNum", _SPLITS_PER_TASK * cores):
+            return groups.applyInArrow(receive, f"node bigint, {received}").toArrow().to_pylist()
 
     best, doubtful = {}, {}
     send, sent = partial(_sum_bins, tests, level), "node bigint, cells binary, extremes binary"
@@ -208,7 +231,8 @@ def _best_splits(blocks: DataFrame, tests: Tests, level: Mapping[int, Node]) ->
     while True:
         opened = {}
         for number, (bins, total) in doubtful.items():
-            now, later = np.split(bins[_may_win(bins[:, 0], best[number])], [n_opened])
+            n_own = n_opened * (1 + level[number].n_bins // _BINS_PER_OPENING)
+            now, later = np.split(bins[_may_win(bins[:, 0], best[number])], [n_own])
             doubtful[number] = later, total
             for feature in set(now[:, 1]):
                 own = now[now[:, 1] == feature]

@@ -39,3 +39,24 @@ def test_a_deep_tree_stores_no_more_tables_than_a_shallow_one(spark, task_rows):
         n_tables.append(len(writes))
         assert (tree.nodes.count(), tree.rows.count()) == (2 * depth + 1, 40)
     assert n_tables[0] == n_tables[1]
+
+
+class CountedValues(np.ndarray):
+    """Counts the values that are picked out of it."""
+
+    n_picked = 0
+
+    def take(self, places):
+        CountedValues.n_picked += len(places)
+        return np.asarray(self).take(places)
+
+
+def test_a_chain_of_splits_does_not_pick_out_the_rows_that_stay(monkeypatch):
+    monkeypatch.setattr(CountedValues, "n_picked", 0)
+    x = np.random.default_rng(0).permutation(1000)
+    tests = {2 * depth: (0, 20 * depth + 19.5, 2 * depth + 1) for depth in range(49)}
+    reached = dict(large_nodes.descend(tests, np.zeros(1000, int), x[None].view(CountedValues)))
+    assert {node: list(rows) for node, rows in reached.items()} == {
+        min(2 * step + 1, 98): list(np.flatnonzero(x // 20 == step)) for step in range(50)
+    }
+    assert CountedValues.n_picked < len(x)
